@@ -7,13 +7,15 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linemill.functions.strings import PADDING_PATTERN
+
 DateOrder = Literal["mdy", "dmy"]
 
 # The weekday labels of the trip reports, from Sunday to Saturday.
 WEEKDAYS = ("SUN", "MON", "TUE", "WED", "THR", "FRI", "SAT")
 
 # Optional padding, two numbers of one or two digits, and a year from 1600 to 2999.
-DATE_PATTERN = r"\A[\x00-\x20]*+[0-9]{1,2}/[0-9]{1,2}/(?:1[6-9]|2[0-9])[0-9]{2}(?![0-9])"
+DATE_PATTERN = rf"\A{PADDING_PATTERN}\d\d?/\d\d?/(?:1[6-9]|2\d)\d\d(?!\d)"
 
 
 def parse_date(text: Column, order: DateOrder = "mdy") -> Column:

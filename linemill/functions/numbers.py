@@ -1,8 +1,4 @@
-"""Strict number parsing.
-
-Spark's casts also accept padding, ``NaN``, hexadecimal floats and suffixes such as ``1d``, so a
-pattern decides what a number is and the cast only converts it.
-"""
+"""Strict number parsing, on top of Spark's more lenient casts."""
 
 from __future__ import annotations
 
@@ -11,21 +7,26 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
-DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+from linemill.functions.strings import PADDING_PATTERN, is_unpadded
+
+DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 TIE_DECIMALS = 9
 
 
-def parse_integer(text: Column) -> Column:
-    """The 64-bit integer that all of the text spells, or null."""
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
+def parse_integer(text: Column, padded: bool = False) -> Column:
+    """The 64-bit integer that the text spells as a sign and ASCII digits, or null."""
+    # Beyond that, the cast only forgives padding and DEL, so no regular expression is needed.
+    allowed = ~text.contains("\N{DELETE}")
+    return F.when(allowed if padded else allowed & is_unpadded(text), text.try_cast("bigint"))
 
 
-def parse_decimal(text: Column) -> Column:
-    """The finite double that all of the text spells, or null."""
-    number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(is_finite(number), number)
+def parse_decimal(text: Column, padded: bool = False) -> Column:
+    """The finite double that the text spells, or null; ``NaN``, ``0x1p3`` and ``1d`` are none."""
+    margin = PADDING_PATTERN if padded else ""
+    spelt = text.rlike(rf"\A{margin}{DECIMAL_PATTERN}{margin}\z")
+    number = F.when(spelt, text.try_cast("double"))
+    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def is_finite(number: Column) -> Column:

@@ -16,4 +16,5 @@ def row_hash(df: DataFrame) -> Column:
 
     It does not depend on the order of the rows in a partition, which a retry may change.
     """
-    return F.xxhash64(*df.columns, F.spark_partition_id())
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*hashable, F.spark_partition_id())

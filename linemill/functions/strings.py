@@ -9,29 +9,36 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space is space, tab, LF, CR and form feed; padding is U+0000 to U+0020.
-WHITE_SPACE = r" \t\n\r\f"
+WHITE_SPACE = " \t\n\r\f"
 PADDING = "".join(map(chr, range(0x21)))
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-WORD_PATTERN = f"[^{WHITE_SPACE}]++"
+PADDING_PATTERN = r"[\x00-\x20]*+"
 LINE_END_PATTERN = r"(?:\r\n?|\n)"
 
 
+def is_unpadded(text: Column) -> Column:
+    """Whether the text both starts and ends with a character that is not padding."""
+    return (text >= "!") & (F.substring(text, -1, 1) >= "!")
+
+
 def trim_padding(text: Column) -> Column:
     """Remove spaces and control characters at both ends; Spark's ``trim`` takes only spaces."""
     # Two comparisons are far cheaper than trimming by a character set, and most text is clean.
-    unpadded = (text >= "!") & (F.substring(text, -1, 1) >= "!")
-    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(PADDING)))
+    return F.when(is_unpadded(text), text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def split_words(text: Column) -> Column:
     """The longest runs without white space, with case and punctuation kept."""
-    return F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
+    # Cutting at one character skips the regex engine, which more than pays for the replacing.
+    for other in WHITE_SPACE.replace(" ", ""):
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return split_tokens(text, " ")
 
 
 def has_word(text: Column) -> Column:
     """Whether the text holds anything but white space."""
-    return text.rlike(WORD_PATTERN)
+    return text.rlike(f"[^{WHITE_SPACE}]")
 
 
 def split_tokens(text: Column, delimiter: str) -> Column:

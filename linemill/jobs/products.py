@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import parse_integer
-from linemill.functions.strings import trim_padding
 from linemill.jobs.results import protect_sources, replace_result
 from linemill.operators.incremental import upsert, upsert_latest
 from linemill.operators.joins import (
@@ -116,7 +115,7 @@ def price_by_description(products: DataFrame, codes: DataFrame) -> DataFrame:
 
     Products are summed per code ahead of the join, which then has one row per code on each side.
     """
-    price = parse_integer(trim_padding(F.col("price"))).cast("double")
+    price = parse_integer(F.col("price"), padded=True).cast("double")
     per_code = products.groupBy("code").agg(
         F.count("*").alias("n_products"), F.count(price).alias("n_priced"), F.sum(price).alias("sum")
     )

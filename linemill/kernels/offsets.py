@@ -17,19 +17,37 @@ LF, CR = b"\n\r"
 WHITE_SPACE = b" \t\n\r\f"
 SLICE_BYTES = 256 * 1024
 
+Batches = Iterable[pa.RecordBatch]
 
-def locate_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def locate_lines(batches: Batches) -> Batches:
     """One row per line: ``line_offset`` and ``line``."""
     for batch, data, bounds in _slices(batches):
         starts = _line_starts(data, bounds)
-        content = (data != LF) & (data != CR)
         rows, shift = _place(batch, bounds, starts)
-        lines = _strings(data[content], np.add.reduceat(content, starts, dtype=np.int64))
+        lines = _strings(data, (data != LF) & (data != CR), starts)
         yield _emit(batch, rows, line_offset=starts + shift, line=lines)
 
 
-def locate_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def locate_words(batches: Batches) -> Batches:
     """One row per word: ``byte_offset``, ``word`` and ``nominal_offset``."""
+    for batch, rows, words in _words(batches):
+        yield _emit(batch, rows, **words)
+
+
+def list_offsets(offset: str, batches: Batches) -> Batches:
+    """One row per passage and distinct ``word``, with that word's ``offsets`` in text order."""
+    for batch, rows, words in _words(batches):
+        keys = rows << 32 | words["word"].dictionary_encode().indices.to_numpy()
+        order = np.argsort(keys, kind="stable")
+        edges = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1)).astype(np.int32)
+        first = order[edges[:-1]]
+        offsets = pa.ListArray.from_arrays(edges, words[offset][order])
+        yield _emit(batch, rows[first], word=words["word"].take(first), offsets=offsets)
+
+
+def _words(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
+    """Slices that have words, with each word's row in the slice and its three columns."""
     is_word_byte = ~np.isin(np.arange(256), list(WHITE_SPACE))
     for batch, data, bounds in _slices(batches):
         content = is_word_byte[data]
@@ -46,23 +64,20 @@ def locate_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         line = np.searchsorted(line_starts, starts, side="right") - 1
         first_word = np.searchsorted(starts, line_starts)[line]
         rows, shift = _place(batch, bounds, starts)
-        yield _emit(
-            batch,
-            rows,
-            byte_offset=starts + shift,
-            word=_strings(data[content], np.add.reduceat(content, starts, dtype=np.int64)),
-            nominal_offset=line_starts[line] + shift + before - before[first_word],
-        )
-
-
-def _slices(
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        words = {
+            "byte_offset": starts + shift,
+            "word": _strings(data, content, starts),
+            "nominal_offset": line_starts[line] + shift + before - before[first_word],
+        }
+        yield batch, rows, words
+
+
+def _slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Runs of rows with about ``SLICE_BYTES`` of text: the rows, their bytes and their bounds."""
     for batch in batches:
         text = batch["text"].fill_null("").cast(pa.large_binary())
         _, bound_buffer, byte_buffer = text.buffers()
-        bounds = np.frombuffer(bound_buffer, np.int64)[text.offset : text.offset + len(text) + 1]
+        bounds = np.frombuffer(bound_buffer, np.int64, len(text) + 1, offset=8 * text.offset)
         cuts = np.flatnonzero(np.diff(bounds[:-1] // SLICE_BYTES)) + 1
         for first, end in pairwise([0, *cuts, len(text)]):
             if bounds[end] > bounds[first]:
@@ -85,9 +100,11 @@ def _place(
     return rows, (batch["start"].to_numpy() - bounds[:-1])[rows]
 
 
-def _strings(data: np.ndarray, lengths: np.ndarray) -> pa.StringArray:
-    bounds = np.append(0, np.cumsum(lengths)).astype(np.int32)
-    return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(bounds), pa.py_buffer(data))
+def _strings(data: np.ndarray, content: np.ndarray, starts: np.ndarray) -> pa.StringArray:
+    """The ``content`` bytes from each start up to the next."""
+    bounds = np.append(0, np.cumsum(np.add.reduceat(content, starts, dtype=np.int64)))
+    buffers = pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[content])
+    return pa.StringArray.from_buffers(len(starts), *buffers)
 
 
 def _emit(batch: pa.RecordBatch, rows: np.ndarray, **columns) -> pa.RecordBatch:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.kernels import offsets
+from linemill.kernels.offsets import list_offsets, locate_words
+from linemill.operators.aggregates import group_count
 from linemill.operators.joins import attach
 from linemill.operators.words import word_count
+from linemill.plans.lineage import checkpoint
 from linemill.sources.passages import cut_passages, map_passages
 from linemill.sources.stored import StoredTable
 
@@ -29,7 +32,7 @@ def token_offsets(passages: DataFrame) -> DataFrame:
     on single-spaced, unindented ASCII.
     """
     added = "byte_offset bigint, word string, nominal_offset bigint"
-    return map_passages(passages, offsets.locate_words, added)
+    return map_passages(passages, locate_words, added)
 
 
 def inverted_index(
@@ -37,14 +40,19 @@ def inverted_index(
 ) -> DataFrame:
     """Per word and file, the number ``n`` of its occurrences and their ascending ``offsets``.
 
-    Rows are per file, so no list grows with the corpus however common its word is.
+    Rows are per file, so no list grows with the corpus however common its word is. The lists of a
+    file that is a single passage are final as they are; only the others are shuffled and merged.
     """
-    lists = (
-        _postings(passages, mode, by)
+    several = group_count(passages, *by, name="n_passages").where(F.col("n_passages") > 1)
+    counted = attach(passages, several, by)
+    whole = _offset_lists(counted.where(F.isnull("n_passages")), mode, by)
+    merged = (
+        _offset_lists(counted.where(F.isnotnull("n_passages")), mode, by)
         .groupBy("word", *by)
-        .agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+        .agg(F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets"))
     )
-    return lists.select("word", *by, F.size("offsets").cast("bigint").alias("n"), "offsets")
+    n = F.size("offsets").cast("bigint").alias("n")
+    return whole.unionByName(merged).select("word", *by, n, "offsets")
 
 
 def index_lines(
@@ -55,25 +63,27 @@ def index_lines(
 ) -> DataFrame:
     """``(word, postings)`` in word order, with ``"file:offset "`` for every occurrence.
 
-    A word with up to ``per_line`` occurrences has one row. A longer list is dealt out over rows of
-    about that many, each sorted by file and offset, so a common word is built by many tasks.
+    A word with up to ``per_line`` occurrences has one row. A longer list is dealt out, passage by
+    passage, over rows of about that many, so many tasks share a common word. Every row is sorted
+    by file and offset.
     """
     long_lists = (
         word_count(passages, "text", "whitespace")
         .where(F.col("n") > per_line)
         .select("word", F.ceil(F.col("n") / per_line).alias("n_parts"))
     )
-    part = F.pmod(F.xxhash64("file_id", "offset"), F.coalesce("n_parts", F.lit(1)))
-    in_order = F.sort_array(F.collect_list(F.struct("file_name", "offset")))
-    texts = F.transform(
-        in_order, lambda at: F.concat(at["file_name"], F.lit(separator), at["offset"], F.lit(" "))
-    )
+    lists = attach(_offset_lists(passages, mode, ["file_name", "file_id"]), long_lists, "word")
+    place = F.struct("file_name", "file_id", F.col("offsets")[0])
+    part = F.pmod(F.xxhash64(place), F.coalesce("n_parts", F.lit(1)))
+    lead, space = F.concat("file_name", F.lit(separator)), F.lit(" ")
+    offsets = F.col("offsets").cast("array<string>")
+    text = F.concat(lead, F.call_function("array_join", offsets, F.concat(space, lead)), space)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
     return (
-        attach(_postings(passages, mode, ["file_id", "file_name"]), long_lists, "word")
-        .select("word", part.alias("part"), "file_name", "offset")
+        lists.select("word", part.alias("part"), place.alias("place"), text.alias("text"))
         .repartitionByRange("word", "part")
         .groupBy("word", "part")
-        .agg(F.array_join(texts, "").alias("postings"))
+        .agg(F.array_join(in_order["text"], "").alias("postings"))
         .sortWithinPartitions("word", "part")
         .drop("part")
     )
@@ -104,7 +114,7 @@ class StoredIndex:
 
 def _replace_older_versions(stored: DataFrame, files: DataFrame) -> DataFrame:
     indexed = stored.where(F.isnull("word")).select("file_name", F.col("file_id").alias("old_id"))
-    newer = (
+    newer = checkpoint(
         files.groupBy("file_name")
         .agg(F.max("file_id").alias("file_id"))
         .join(indexed, "file_name", "left")
@@ -118,8 +128,10 @@ def _replace_older_versions(stored: DataFrame, files: DataFrame) -> DataFrame:
     return kept.unionByName(added).unionByName(newer, allowMissingColumns=True)
 
 
-def _postings(passages: DataFrame, mode: OffsetMode, by: Sequence[str]) -> DataFrame:
+def _offset_lists(passages: DataFrame, mode: OffsetMode, by: Sequence[str]) -> DataFrame:
+    """``(*by, word, offsets)`` for each passage on its own."""
     if mode not in _OFFSET_COLUMNS:
         raise ValueError(f"mode must be 'nominal' or 'bytes', not {mode!r}")
-    words = token_offsets(passages.select(*by, "start", "text"))
-    return words.select("word", *by, F.col(_OFFSET_COLUMNS[mode]).alias("offset"))
+    kernel = partial(list_offsets, _OFFSET_COLUMNS[mode])
+    added = "word string, offsets array<bigint>"
+    return map_passages(passages.select(*by, "start", "text"), kernel, added)

@@ -64,18 +64,21 @@ def source_bytes(df: DataFrame) -> int | None:
 def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out over the cores, ahead of costly work, if the scan cannot be trusted to.
 
-    An input that the cluster reads in a single wave of tasks is as slow as its largest row group.
-    A larger input evens out over the waves and is left where it is.
+    An input that the cluster reads in a single wave of tasks, like the batch of a stream, is as
+    slow as its largest row group. A larger one evens out over the waves and is left where it is.
     """
     if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    size = source_bytes(df)
-    one_wave = cores * _sql_settings(spark).filesMaxPartitionBytes()
+        return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    spark, size = df.sparkSession, source_bytes(df)
+    one_wave = spark.sparkContext.defaultParallelism * _sql_settings(spark).filesMaxPartitionBytes()
     if size is None or not MIN_TASK_BYTES < size <= one_wave:
         return df
-    return df.repartition(min(cores, math.ceil(size / MIN_TASK_BYTES)), *keys)
+    return df.repartition(useful_tasks(spark, size), *keys)
+
+
+def useful_tasks(spark: SparkSession, n_bytes: float) -> int:
+    """How many of the cores are worth starting for this much stored input."""
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / MIN_TASK_BYTES)))
 
 
 def _sql_settings(spark: SparkSession):

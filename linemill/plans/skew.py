@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,8 @@ from linemill.plans.sizing import looks_small, shuffle_partitions
 JoinType = Literal["inner", "left", "right", "full"]
 
 # A hot key is cut into tiles. Several tiles per partition even out the luck of hashing them.
-TILES_PER_PARTITION = 8
-MIN_TILE_ROWS = 20_000
+TILES_PER_PARTITION = 16
+MIN_TILE_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -79,34 +81,19 @@ def find_hot_keys(
 ) -> HotKeys:
     """Count the keys of both sides and lay out a grid for each one that exceeds a tile.
 
-    A tile is a fixed share of the whole join, so there are at most ``TILES_PER_PARTITION`` hot
-    keys per shuffle partition however large the data is. Nothing is counted if Spark is going to
-    broadcast a side of a join of type ``how``, since rows are then not gathered by key.
+    There are ``TILES_PER_PARTITION`` tiles to give out per shuffle partition, and only that many
+    keys can exceed one, so what is collected and broadcast does not grow with the data. Nothing is
+    counted if Spark is going to broadcast a side of a join of type ``how``, since rows are then
+    not gathered by key.
     """
     on = list(on)
     if _needs_no_salt(left, right, how):
         return HotKeys(on)
-    spark = left.sparkSession
-    n_left, n_right = F.col("n_left"), F.col("n_right")
-    work = n_left.cast("double") * n_right + n_left + n_right
-    counts = count_keys(left, right, on)
-    fair_share = counts.agg(F.sum(work)).scalar() / (shuffle_partitions(spark) * TILES_PER_PARTITION)
-    tiles = F.col("_tiles")
-    # Of all grids with that many tiles, this one copies the fewest rows.
-    best_height = F.round(F.sqrt(tiles * F.try_divide(n_left, n_right))).cast("bigint")
-    height = F.greatest(F.least(best_height, tiles), F.lit(1))
-    grids = (
-        counts.withColumn("_tiles", F.ceil(work / F.greatest(fair_share, F.lit(MIN_TILE_ROWS))))
-        .where(tiles > 1)
-        .select(
-            *on,
-            height.alias("_height"),
-            F.ceil(tiles / height).alias("_width"),
-            ((n_left > 0) & (n_right > 0)).alias("_paired"),
-        )
-        .toArrow()
-    )
-    return HotKeys(on, spark.createDataFrame(grids) if grids.num_rows else None)
+    n_tiles = shuffle_partitions(left.sparkSession) * TILES_PER_PARTITION
+    rows_in_and_out = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0) - 1
+    counts = count_keys(left, right, on).withColumn("work", rows_in_and_out)
+    grids = _lay_out_grids(counts.orderBy(F.desc("work")).limit(n_tiles).toArrow(), on, n_tiles)
+    return HotKeys(on, left.sparkSession.createDataFrame(grids) if grids.num_rows else None)
 
 
 def count_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -119,6 +106,20 @@ def count_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     )
 
 
+def _lay_out_grids(heaviest: pa.Table, on: list[str], n_tiles: int) -> pa.Table:
+    n_left, n_right, work = (heaviest[name].to_numpy() for name in ("n_left", "n_right", "work"))
+    tiles = np.ceil(work / max(work.sum() / n_tiles, MIN_TILE_ROWS))
+    # Of all grids with that many tiles, this one copies the fewest rows.
+    height = np.clip(np.round(np.sqrt(tiles * n_left / np.maximum(n_right, 1))), 1, tiles)
+    grids = {
+        **{name: heaviest[name] for name in on},
+        "_height": height.astype(np.int64),
+        "_width": np.ceil(tiles / height).astype(np.int64),
+        "_paired": (n_left > 0) & (n_right > 0),
+    }
+    return pa.table(grids).filter(tiles > 1)
+
+
 def _needs_no_salt(left: DataFrame, right: DataFrame, how: JoinType) -> bool:
     if how == "inner":
         return looks_small(right) or looks_small(left)

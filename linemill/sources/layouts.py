@@ -44,6 +44,10 @@ class Layout:
     delimiter: str = " "
     trim: bool = False
 
+    def trims(self, field: Field) -> bool:
+        """Whether the field may be padded."""
+        return self.trim if field.trim is None else field.trim
+
 
 MOVIES = Layout(
     "movie",

@@ -23,15 +23,15 @@ COMPRESSED_NAME_PATTERN = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _SPLIT = ["file_id", "file_name", "file_size", "split_start", "split_length"]
 
 
-def read_passages(spark: SparkSession, source: Source, size: int = PASSAGE_SIZE) -> DataFrame:
-    """Passages of about ``size`` characters, from text files or from a table of whole files.
+def read_passages(spark: SparkSession, source: Source) -> DataFrame:
+    """Passages of about ``PASSAGE_SIZE`` characters, from text files or a table of whole files.
 
     The table has the columns ``file_id``, ``file_name`` and ``body``. The id of a text file is its
     full path.
     """
     if isinstance(source, DataFrame):
-        return cut_passages(source, size)
-    return _read_text_files(spark, source_paths(source), size)
+        return cut_passages(source)
+    return _read_text_files(spark, source_paths(source))
 
 
 def read_lines_with_offsets(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,11 +46,11 @@ def map_passages(passages: DataFrame, kernel: Callable, added: str) -> DataFrame
     return passages.mapInArrow(kernel, f"{carried}, {added}" if carried else added)
 
 
-def cut_passages(files: DataFrame, size: int = PASSAGE_SIZE) -> DataFrame:
-    """Cut each ``body`` at the first line end after every ``size`` characters."""
+def cut_passages(files: DataFrame) -> DataFrame:
+    """Cut each ``body`` at the first line end after every ``PASSAGE_SIZE`` characters."""
     body = F.col("body")
-    pattern = rf"(?s).{{1,{size}}}+[^\r\n]*+{LINE_END_PATTERN}?"
-    texts = F.when(F.octet_length(body) <= size, F.array(body)).otherwise(
+    pattern = rf"(?s).{{1,{PASSAGE_SIZE}}}+[^\r\n]*+{LINE_END_PATTERN}?"
+    texts = F.when(F.octet_length(body) <= PASSAGE_SIZE, F.array(body)).otherwise(
         F.regexp_extract_all(body, F.lit(pattern), 0)
     )
     sizes = F.transform("_texts", lambda text: F.octet_length(text))
@@ -67,7 +67,7 @@ def cut_passages(files: DataFrame, size: int = PASSAGE_SIZE) -> DataFrame:
     return spread(cut.select("file_id", "file_name", F.inline(passages)), "file_id", "start")
 
 
-def _read_text_files(spark: SparkSession, paths: list[str], size: int) -> DataFrame:
+def _read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read files split by split, and place each split by the bytes that earlier splits hold.
 
     Spark's text source tells no offsets. Cut at LF alone, however, every record takes up its own
@@ -87,7 +87,7 @@ def _read_text_files(spark: SparkSession, paths: list[str], size: int) -> DataFr
     in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))
     passages = (
         records.withColumn("offset", F.sum(length).over(so_far) - length)
-        .groupBy(*_SPLIT, F.floor(F.col("offset") / size))
+        .groupBy(*_SPLIT, F.floor(F.col("offset") / PASSAGE_SIZE))
         .agg(F.min("offset").alias("offset"), F.array_join(in_order["text"], "").alias("text"))
     )
     resplit = F.raise_error("the files were split anew; set spark.sql.files.minPartitionNum")

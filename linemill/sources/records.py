@@ -78,7 +78,7 @@ def _pieces(layout: Layout) -> Column:
 def _pieces_and_numbers(layout: Layout, strict: bool) -> Column:
     numbers = []
     for field in _number_fields(layout):
-        number = _NUMBER_PARSERS[field.kind](_text(layout, field))
+        number = _NUMBER_PARSERS[field.kind](_piece(layout, field), padded=layout.trims(field))
         if strict:
             complaint = F.concat(F.lit(f"bad {field.name} in {layout.name} line: "), "line")
             number = F.coalesce(number, F.when(~_is_short(layout), F.raise_error(complaint)))
@@ -110,15 +110,17 @@ def _is_short(layout: Layout) -> Column:
     return F.isnull("_pieces") | (F.size("_pieces") < layout.min_pieces)
 
 
-def _text(layout: Layout, field: Field) -> Column:
-    pieces = F.col("_pieces")
+def _piece(layout: Layout, field: Field) -> Column:
     if field.through is None:
-        text = F.try_element_at(pieces, F.lit(field.position))
-    else:
-        length = F.greatest(F.size(pieces) + (field.through + 2 - field.position), F.lit(0))
-        text = F.array_join(F.slice(pieces, field.position, length), layout.delimiter)
-    if layout.trim if field.trim is None else field.trim:
+        return F.try_element_at("_pieces", F.lit(field.position))
+    length = F.greatest(F.size("_pieces") + (field.through + 2 - field.position), F.lit(0))
+    return F.array_join(F.slice("_pieces", field.position, length), layout.delimiter)
+
+
+def _text(layout: Layout, field: Field) -> Column:
+    text = _piece(layout, field)
+    if layout.trims(field):
         text = trim_padding(text)
     if field.min_pieces:
-        text = F.when(F.size(pieces) >= field.min_pieces, text).otherwise("")
+        text = F.when(F.size("_pieces") >= field.min_pieces, text).otherwise("")
     return text

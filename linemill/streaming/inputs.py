@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.plans.lineage import new_folder
+from linemill.plans.sizing import source_bytes, useful_tasks
 from linemill.sources.tables import SCHEMAS, load_table, table_path
 from linemill.sources.text import base_name
 
@@ -32,14 +33,16 @@ def replay_table(
 ) -> DataFrame:
     """A whole stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A table of enough files is read where it lies. One of fewer is first copied into that many.
+    A table of enough files is read where it lies. Otherwise its rows are first copied, unchanged,
+    into enough files to give every batch several tasks.
     """
-    table = load_table(spark, tables, name)
-    folder, n_files = table_path(tables, name), len(table.inputFiles())
-    if n_files < max(batches, 2):
-        folder, n_files = new_folder(spark, f"{name}-arrivals"), batches
-        table.repartition(batches, table.columns[0]).write.parquet(folder)
-    return stream_table(spark, folder, SCHEMAS[name], math.ceil(n_files / batches))
+    folder, table = table_path(tables, name), load_table(spark, tables, name)
+    if len(table.inputFiles()) < max(batches, 2):
+        n_files = batches * useful_tasks(spark, source_bytes(table) / batches)
+        folder = new_folder(spark, f"{name}-arrivals")
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / n_files)).parquet(folder)
+        table = spark.read.schema(table.schema).parquet(folder)
+    return stream_table(spark, folder, SCHEMAS[name], math.ceil(len(table.inputFiles()) / batches))
 
 
 def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
