@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,9 @@ def run_kmeans_auto_start(spark: SparkSession, source: Source, output: str, k: i
     ``Centres.from_frame`` takes the stored table, so a later run can assign points to them.
     """
     protect_sources(spark, output, source)
-    centres, sizes = learn_centres(read_records(spark, source, POINTS, strict=False), plane(), k)
+    require_positive(k)
+    points, strips = read_records(spark, source, POINTS, strict=False), math.isqrt(k)
+    centres, sizes = learn_centres(points, plane(), k, grid={0: strips, 1: k // strips})
     return write_table(centres.to_frame(spark, n=sizes), output)
 
 

@@ -109,7 +109,7 @@ def weekly_profiles(trips: DataFrame, min_reports: int) -> DataFrame:
 def profile_clusters(trips: DataFrame, k: int, min_reports: int = 28) -> DataFrame:
     """Group the bases into ``k`` kinds by their ``weekly_profiles``."""
     profiles = checkpoint(weekly_profiles(trips, min_reports))
-    centres, _ = learn_centres(profiles, F.col("profile"), k)
+    centres, _ = learn_centres(profiles, F.col("profile"), k, grid={WEEKDAYS.index("SAT"): k})
     return kmeans_assign(profiles, centres, F.col("profile")).drop("distance")
 
 

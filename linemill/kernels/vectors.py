@@ -53,7 +53,8 @@ def cluster_sums(
     """Per centre, the weighted sums over its points of 1, the squared distance and each axis."""
     labels, distances = nearest(block, centres)
     terms = (np.ones(len(labels)), distances, *block)
-    return np.column_stack([np.bincount(labels, term * weights, len(centres)) for term in terms])
+    sums = [np.bincount(labels, term * weights, len(centres)) for term in terms]
+    return np.column_stack(sums)[: len(centres)]
 
 
 def pack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

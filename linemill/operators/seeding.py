@@ -2,25 +2,28 @@
 
 The start follows "Scalable K-Means++" (Bahmani et al., 2012): a few passes draw candidates, far
 ones more readily, and one more weighs them by the points they stand for. Several starts are made
-from that summary, whose size depends on ``k`` alone. They are refined together on all points, and
-the cheapest result wins.
+from that summary, whose size depends on ``k`` alone. A grid of equally full cells is one more
+start, as it is hard to beat on evenly spread data. All are refined together on all points, and the
+cheapest result wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from linemill.kernels import vectors
 from linemill.operators.blocks import ClusterSums, PointBlocks, point_blocks
 from linemill.operators.kmeans import Centres
 from linemill.operators.ordering import require_positive
+from linemill.plans.lineage import checkpoint
 
 CANDIDATES_PER_CENTRE = 4
 WEIGHTED_DRAWS = 2
-SAMPLE_PER_CENTRE = 64
 SUMMARY_STARTS = 12
 SUMMARY_ITERATIONS = 12
 REFINED_STARTS = 2
@@ -28,33 +31,41 @@ MAX_ITERATIONS = 100
 
 
 def learn_centres(
-    points: DataFrame, vector: Column, k: int, tolerance: float = 0.002, seed: int = 0
+    points: DataFrame,
+    vector: Column,
+    k: int,
+    grid: Mapping[int, int],
+    tolerance: float = 0.002,
+    seed: int = 0,
 ) -> tuple[Centres, np.ndarray]:
     """``k`` centres and their sizes, or one centre per distinct point if there are fewer.
 
     Every centre has points, and one more iteration would save under ``tolerance`` of the cost.
+    ``grid`` tells into how many slices the grid start cuts which axes of the vector, in turn.
     """
     require_positive(k)
-    with point_blocks(points, vector) as blocks:
-        sample = blocks.draw(SAMPLE_PER_CENTRE * k, seed)
-        if not len(sample):
+    points = checkpoint(points.select(vector.alias("vector")))
+    with point_blocks(points, F.col("vector")) as blocks:
+        candidates = _draw_candidates(blocks, k, seed)
+        if not len(candidates):
             return Centres.numbered([]), np.zeros(0, np.int64)
-        candidates = _draw_candidates(blocks, sample[: CANDIDATES_PER_CENTRE * k], k, seed)
         [weighed] = blocks.cluster_sums([candidates])
         used = weighed.counts > 0
         if np.count_nonzero(used) <= k:
             return Centres.numbered(candidates[used]), weighed.counts[used]
-        summary = weighed.means(candidates)[used]
+        summary, dimensions = weighed.means(candidates)[used], candidates.shape[1]
         starts = _summary_starts(summary, weighed.counts[used], k, np.random.default_rng(seed))
-        positions, sums = _refine(blocks, [*starts, _median_cut(sample, k)], candidates, tolerance)
+        starts.append(np.resize(_grid_means(points, grid, dimensions), (k, dimensions)))
+        positions, sums = _refine(blocks, starts, candidates, tolerance)
     return Centres.numbered(positions), sums.counts
 
 
-def _draw_candidates(blocks: PointBlocks, first: np.ndarray, k: int, seed: int) -> np.ndarray:
+def _draw_candidates(blocks: PointBlocks, k: int, seed: int) -> np.ndarray:
     """Distinct points that cover the data: more than ``k``, or else all that there are."""
-    candidates = np.unique(first, axis=0)
+    size = CANDIDATES_PER_CENTRE * k
+    candidates = np.unique(blocks.draw(size, seed), axis=0)
     for done in count(1):
-        drawn = blocks.draw(CANDIDATES_PER_CENTRE * k, seed + done, away_from=candidates)
+        drawn = blocks.draw(size, seed + done, away_from=candidates)
         if not len(drawn):
             break
         candidates = np.unique(np.vstack([candidates, drawn]), axis=0)
@@ -83,30 +94,38 @@ def _summary_starts(
     return [centres for _, centres in sorted(runs, key=lambda run: run[0])[:REFINED_STARTS]]
 
 
-def _median_cut(sample: np.ndarray, k: int) -> np.ndarray:
-    """The means of ``k`` equally full boxes, which is the better start for evenly spread data."""
-    if k == 1:
-        return sample.mean(axis=0, keepdims=True)
-    ordered = sample[np.argsort(sample[:, sample.var(axis=0).argmax()])]
-    lower = k // 2
-    cut = len(sample) * lower // k
-    return np.vstack([_median_cut(ordered[:cut], lower), _median_cut(ordered[cut:], k - lower)])
+def _grid_means(points: DataFrame, grid: Mapping[int, int], dimensions: int) -> np.ndarray:
+    """The means of the grid's cells, cut at quantiles. Each pass returns one row per cell."""
+    vector, cell = F.col("vector"), F.col("cell")
+    cells = points.withColumn("cell", F.lit(0))
+    for axis, slices in grid.items():
+        if slices > 1:
+            quantiles = F.percentile_approx(vector[axis], [i / slices for i in range(1, slices)])
+            per_cell = cells.groupBy("cell").agg(quantiles).collect()
+            cuts = F.create_map(*(F.lit(entry) for row in per_cell for entry in row))[cell]
+            passed = sum((vector[axis] > cuts[i]).cast("int") for i in range(slices - 1))
+            cells = cells.withColumn("cell", cell * slices + passed)
+    means = cells.groupBy("cell").agg(*(F.avg(vector[axis]) for axis in range(dimensions)))
+    return np.array(sorted(means.collect()))[:, 1:]
 
 
 def _refine(
     blocks: PointBlocks, starts: list[np.ndarray], spares: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, ClusterSums]:
     """Iterate on all starts until the cheapest one uses every centre and has stopped gaining."""
-    sums = blocks.cluster_sums(starts)
+
+    def advance(runs: list[tuple[np.ndarray, ClusterSums]]) -> list[tuple[np.ndarray, ClusterSums]]:
+        moved = [_move(centres, sums, spares) for centres, sums in runs]
+        return list(zip(moved, blocks.cluster_sums(moved)))
+
+    runs = advance(list(zip(starts, blocks.cluster_sums(starts))))
     for _ in range(MAX_ITERATIONS):
-        best = min(range(len(starts)), key=lambda start: sums[start].cost)
-        result = starts[best], sums[best]
-        moved = [_move(centres, found, spares) for centres, found in zip(starts, sums)]
-        moved_sums = blocks.cluster_sums(moved)
-        if sums[best].counts.all() and moved_sums[best].cost >= (1 - tolerance) * sums[best].cost:
+        best = np.argmin([sums.cost for _, sums in runs])
+        centres, sums = runs[best]
+        runs = advance(runs)
+        if sums.counts.all() and runs[best][1].cost >= (1 - tolerance) * sums.cost:
             break
-        starts, sums = moved, moved_sums
-    return result
+    return centres, sums
 
 
 def _move(centres: np.ndarray, sums: ClusterSums, spares: np.ndarray) -> np.ndarray:

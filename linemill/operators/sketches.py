@@ -45,6 +45,8 @@ def frequent_items(df: DataFrame, col: str, share: float) -> DataFrame:
     return (
         df.groupBy(_merge_group())
         .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        # An ungrouped merge would hand on an unfilled sketch from an empty partition, and fail.
+        .groupBy(F.lit("all"))
         .agg(F.sum("n").alias("n"), merged.alias("sketch"))
         .select("n", F.inline(items))
         .where(F.col("count") >= F.col("n") * (0.75 * share))

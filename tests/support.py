@@ -8,14 +8,17 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from linemill.queries import all_queries
+from linemill.sources import filesystem
 
 SPARK_TYPE_NAMES = {
     "VARCHAR": "string",
@@ -109,6 +112,14 @@ def plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def stopping_before_publish() -> Iterator[None]:
+    """Expect the block to be stopped once it has written its data but not yet published it."""
+    with mock.patch.object(filesystem, "publish_text", side_effect=InterruptedError):
+        with pytest.raises(InterruptedError):
+            yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
