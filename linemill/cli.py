@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from linemill.jobs import corpus, matrices, movies, points, products, staff, trips, videos
+from linemill.queries import run_query
 from linemill.session import build_session
 
 ENTRY_POINTS = (
@@ -16,20 +17,27 @@ ENTRY_POINTS = (
     trips.run_weekday_totals_day_first,
     trips.run_load_trips,
     trips.run_secondary_sort_trips,
+    trips.run_weekday_totals_merge,
+    trips.run_stream_weekday_totals,
     videos.run_top_categories_by_rating,
+    videos.run_stream_top_categories,
     staff.run_select_high_salaries,
     corpus.run_word_count,
     corpus.run_inverted_index,
+    corpus.run_stream_word_count,
     products.run_lookup_join_large,
     products.run_lookup_join_small,
     products.run_product_code_joins,
     products.run_sort_products_by_key,
+    products.run_code_dictionary_upsert,
     matrices.run_matrix_add_folder,
     matrices.run_matrix_add_pair,
     matrices.run_matrix_multiply,
+    matrices.run_stream_matrix_sum,
     points.run_kmeans_fit,
     points.run_kmeans_single_round,
     points.run_kmeans_auto_start,
+    run_query,
 )
 
 
@@ -46,8 +54,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for job in ENTRY_POINTS:
         name = job.__name__.removeprefix("run_").replace("_", "-")
-        summary = inspect.getdoc(job).splitlines()[0]
-        _add_parameters(commands.add_parser(name, help=summary, description=summary), job)
+        text = inspect.getdoc(job)
+        _add_parameters(commands.add_parser(name, help=text.splitlines()[0], description=text), job)
     return parser
 
 

@@ -11,6 +11,7 @@ from linemill.operators.words import passage_lines, tokenize, word_count
 from linemill.sources.passages import cut_passages, read_passages
 from linemill.sources.sinks import write_key_values
 from linemill.sources.text import Source, read_lines
+from linemill.streaming.inputs import stream_text
 from linemill.streaming.outputs import StreamJob, keep_totals
 
 
@@ -29,6 +30,11 @@ def run_inverted_index(
     return inverted_index(passages, mode)
 
 
+def run_stream_word_count(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """Add the text files that have arrived since the last run to the counts kept in FOLDER."""
+    return keep_word_counts(stream_text(spark, inbox), folder).catch_up()
+
+
 def read_corpus_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The ``line`` of every file, for work that needs no offsets."""
     if isinstance(source, DataFrame):

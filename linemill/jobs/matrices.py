@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.results import create_result, replace_result
-from linemill.operators.incremental import add_totals
-from linemill.operators.matrix import CELL, COORDINATES, matrix_add, matrix_multiply, product_terms
+from linemill.operators.incremental import totals_table
+from linemill.operators.matrix import (
+    CELL,
+    COORDINATES,
+    matrix_add,
+    matrix_multiply,
+    multiply_tiled,
+    product_terms,
+)
 from linemill.plans.sizing import collect_bounded
 from linemill.sources.layouts import MATRIX, MATRIX_SINGLE_SPACED
-from linemill.sources.records import read_records
-from linemill.sources.stored import StoredTable
+from linemill.sources.records import parse_records, read_records
 from linemill.sources.text import Source
+from linemill.streaming.inputs import stream_text
 from linemill.streaming.outputs import StreamJob, keep_totals
 
 # The base names of the two operands of a product.
@@ -39,14 +46,22 @@ def run_matrix_add_pair(
 
 
 def run_matrix_multiply(
-    spark: SparkSession, source: Source, output: str, strict: bool = False
+    spark: SparkSession, source: Source, output: str, strict: bool = False, tiled: bool = False
 ) -> DataFrame:
-    """Multiply a folder's matrix_a.txt by its matrix_b.txt, replacing the output."""
+    """Multiply a folder's matrix_a.txt by its matrix_b.txt, replacing the output.
+
+    ``tiled`` gives the same result, and much sooner if both matrices are dense.
+    """
     a, b = (read_matrix(spark, source, name, strict) for name in (LEFT_OPERAND, RIGHT_OPERAND))
-    product = matrix_multiply(a, b)
+    product = multiply_tiled(a, b) if tiled else matrix_multiply(a, b)
     return replace_result(product, output, [source], "{row_id} {col_id}", "{value}", COORDINATES)
 
 
+def run_stream_matrix_sum(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """Add the matrix files that have arrived since the last run to the sum kept in FOLDER."""
+    return keep_sum(parse_records(stream_text(spark, inbox), MATRIX), folder).catch_up()
+
+
 def read_matrix(spark: SparkSession, source: Source, name: str, strict: bool = False) -> DataFrame:
     """The records of the file with exactly this base name."""
     return read_records(spark, source, MATRIX, strict, F.col("file_name") == name).select(CELL)
@@ -64,8 +79,7 @@ class StoredProduct:
     _FIRST_PRODUCT = "/first product"
 
     def __init__(self, path: str, b: DataFrame) -> None:
-        schema = "row_id bigint, col_id bigint, value bigint"
-        self._table = StoredTable(b.sparkSession, path, schema, keys=["row_id"])
+        self._table = totals_table(path, b.select(CELL), COORDINATES)
         self._b = b
 
     def read(self) -> DataFrame:
@@ -85,9 +99,9 @@ class StoredProduct:
         if files is None:
             raise ValueError(f"deliver at most {MAX_CORRECTION_FILES} correction files at a time")
         names = set(files["file_name"].to_pylist())
-        applied = names & self._table.receipts().keys()
+        applied = names & self._table.version().receipts.keys()
         if names - applied:
             self._add(corrections.where(~F.col("file_name").isin(applied)), sorted(names - applied))
 
     def _add(self, cells: DataFrame, names: list[str]) -> None:
-        add_totals(self._table, product_terms(cells, self._b), COORDINATES, dict.fromkeys(names, 0))
+        self._table.merge(product_terms(cells, self._b), dict.fromkeys(names, 0))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.functions.numbers import parse_integer
 from linemill.jobs.results import protect_sources, replace_result
-from linemill.operators.incremental import upsert, upsert_latest
+from linemill.operators.incremental import latest_table
 from linemill.operators.joins import (
     join_full,
     latest_per_key,
@@ -21,7 +21,6 @@ from linemill.sources.filesystem import require_absent
 from linemill.sources.layouts import CODES, CODES_POSITIONAL, PRODUCTS, PRODUCTS_NUMERIC
 from linemill.sources.records import read_records
 from linemill.sources.sinks import write_formatted, write_table
-from linemill.sources.stored import StoredTable
 from linemill.sources.text import Source
 from linemill.streaming.joins import join_streams, lookup_stream
 from linemill.streaming.outputs import StreamJob
@@ -36,6 +35,7 @@ JOIN_SUFFIXES = {
     "right": "_rightOuterJoin",
     "full": "_fullOuterJoin",
 }
+JOINED_LINE = "{code}|{product_id}|{price}|{description}"
 
 _PRODUCT = ["product_id", "price", "code"]
 
@@ -79,17 +79,23 @@ def run_product_code_joins(
         "full": full,
     }
     for how, rows in results.items():
-        write_formatted(rows, prefix + JOIN_SUFFIXES[how], "{code}|{product_id}|{price}|{description}")
-    return union_all(*(rows.select(F.lit(how).alias("join_type"), "*") for how, rows in results.items()))
+        write_formatted(rows, prefix + JOIN_SUFFIXES[how], JOINED_LINE)
+    labelled = (rows.select(F.lit(how).alias("join_type"), "*") for how, rows in results.items())
+    return union_all(*labelled)
 
 
 def run_sort_products_by_key(spark: SparkSession, source: Source, output: str) -> DataFrame:
-    """Number the products of a mixed folder by code and id, and write them so ordered as Parquet."""
+    """Write the products of a mixed folder as Parquet, sorted and numbered by code and id."""
     protect_sources(spark, output, source)
     products = read_products(spark, source).select("line_id", "code", "product_id", "price")
     return write_table(with_sequence(products, ["code", "product_id", "line_id"]), output)
 
 
+def run_code_dictionary_upsert(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """Upsert a delivery of code lines into the stored dictionary."""
+    return upsert_codes(read_dictionary(spark, source), table)
+
+
 def is_product_file() -> Column:
     """Whether ``file_name`` names a file of products."""
     return F.col("file_name").contains(PRODUCT_FILE_MARK)
@@ -115,9 +121,11 @@ def price_by_description(products: DataFrame, codes: DataFrame) -> DataFrame:
 
     Products are summed per code ahead of the join, which then has one row per code on each side.
     """
-    price = parse_integer(F.col("price"), padded=True).cast("double")
+    price = parse_integer(F.col("price"), padded=True).cast("decimal(20,0)")
     per_code = products.groupBy("code").agg(
-        F.count("*").alias("n_products"), F.count(price).alias("n_priced"), F.sum(price).alias("sum")
+        F.count("*").alias("n_products"),
+        F.count(price).alias("n_priced"),
+        F.sum(price).alias("total"),
     )
     return (
         per_code.join(latest_per_key(codes, "code", "line_id"), "code", "left")
@@ -125,7 +133,7 @@ def price_by_description(products: DataFrame, codes: DataFrame) -> DataFrame:
         .agg(
             F.sum("n_products").alias("n_products"),
             F.sum("n_priced").alias("n_priced"),
-            F.try_divide(F.sum("sum"), F.sum("n_priced")).alias("mean_price"),
+            F.try_divide(F.sum("total").cast("double"), F.sum("n_priced")).alias("mean_price"),
         )
     )
 
@@ -161,22 +169,25 @@ def upsert_codes(codes: DataFrame, path: str) -> DataFrame:
 
     Returns every stored code with its ``old_description`` and the ``outcome`` of this upsert.
     """
-    table = StoredTable(codes.sparkSession, path, "code string, description string", ["code"])
-    before = table.read().toDF("code", "old_description")
-    upsert(table, latest_per_key(codes, "code", "line_id").select("code", "description"))
+    entries = latest_per_key(codes, "code", "line_id").select("code", "description")
+    # Line ids of different deliveries say nothing about each other; the later upsert wins.
+    table = latest_table(path, entries.withColumn("upsert_no", F.lit(0)), "code", "upsert_no")
+    before = table.read().select("code", F.col("description").alias("old_description"))
+    table.merge(entries.withColumn("upsert_no", F.lit(table.version().number)))
     outcome = (
         F.when(F.isnull("old_description"), "inserted")
         .when(F.col("old_description") != F.col("description"), "updated")
         .otherwise("unchanged")
     )
-    return table.read().join(before, "code", "left").withColumn("outcome", outcome)
+    after = table.read().drop("upsert_no")
+    return after.join(before, "code", "left").withColumn("outcome", outcome)
 
 
 def upsert_listings(products: DataFrame, path: str) -> DataFrame:
     """Upsert products into the table of latest listings at ``path``, and return that table."""
     listings = products.select(*_PRODUCT, "line_id")
-    table = StoredTable(products.sparkSession, path, listings.schema, ["product_id"])
-    upsert_latest(table, listings, "line_id")
+    table = latest_table(path, listings, "product_id", "line_id")
+    table.merge(listings)
     return table.read()
 
 

@@ -62,11 +62,12 @@ def date_orders(trips: DataFrame) -> DataFrame:
     A date is evidence for an order if it is a real calendar date in that order alone.
     """
     text = F.col("date")
+    weekday_mdy, weekday_dmy = (F.dayofweek(parse_date(text, order)) for order in ("mdy", "dmy"))
     readings = trips.select(
         "file_name",
         is_calendar_date(text, "mdy").alias("mdy"),
         is_calendar_date(text, "dmy").alias("dmy"),
-        (F.dayofweek(parse_date(text, "mdy")) != F.dayofweek(parse_date(text, "dmy"))).alias("moves"),
+        (weekday_mdy != weekday_dmy).alias("moves"),
     )
     month_first, day_first = F.col("n_month_first"), F.col("n_day_first")
     verdict = F.when(month_first > day_first, "mdy").when(month_first < day_first, "dmy")
@@ -97,11 +98,12 @@ def weekday_totals_by_file_order(trips: DataFrame) -> DataFrame:
 def weekly_profiles(trips: DataFrame, min_reports: int) -> DataFrame:
     """Each base's shares of its trips from Sunday to Saturday, given enough dated reports."""
     days = dated(trips).select("base", F.dayofweek("trip_date").alias("day"), "trips")
+    total = F.sum("trips")
     shares = (
-        F.try_divide(F.sum(F.when(F.col("day") == day, F.col("trips")).otherwise(0)), F.sum("trips"))
+        F.try_divide(F.sum(F.when(F.col("day") == day, F.col("trips")).otherwise(0)), total)
         for day in range(1, len(WEEKDAYS) + 1)
     )
-    usable = (F.count("*") >= min_reports) & (F.sum("trips") > 0)
+    usable = (F.count("*") >= min_reports) & (total > 0)
     profiles = days.groupBy("base").agg(F.array(*shares).alias("profile"), usable.alias("usable"))
     return profiles.where("usable").drop("usable")
 

@@ -9,14 +9,14 @@ from linemill.functions.dates import DateOrder, parse_date, week_start, weekday_
 from linemill.functions.strings import render
 from linemill.jobs.results import create_result, protect_sources, replace_result
 from linemill.operators.aggregates import group_sums
-from linemill.operators.incremental import add_totals
+from linemill.operators.incremental import totals_table
 from linemill.operators.ordering import with_sequence
 from linemill.operators.relational import with_weekday
 from linemill.sources.layouts import TRIPS, TRIPS_UNPADDED
 from linemill.sources.records import classify_lines, parse_records, read_records
 from linemill.sources.sinks import write_table
-from linemill.sources.stored import StoredTable
 from linemill.sources.text import Source, read_lines
+from linemill.streaming.inputs import stream_text
 from linemill.streaming.outputs import StreamJob, keep_totals
 
 BASE_AND_WEEKDAY = ["base", "weekday"]
@@ -72,6 +72,18 @@ def run_secondary_sort_trips(spark: SparkSession, source: Source, output: str) -
     return write_table(numbered, output)
 
 
+def run_weekday_totals_merge(
+    spark: SparkSession, source: Source, delivery: str, table: str
+) -> DataFrame:
+    """Add a delivery to the stored weekday totals, unless one of that name is already in them."""
+    return merge_weekday_totals(read_records(spark, source, TRIPS, strict=False), delivery, table)
+
+
+def run_stream_weekday_totals(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """Add the report files that have arrived since the last run to the totals kept in FOLDER."""
+    return keep_weekday_totals(parse_records(stream_text(spark, inbox), TRIPS), folder).catch_up()
+
+
 def with_trip_date(trips: DataFrame) -> DataFrame:
     """Add the ``trip_date``, read month first; it is null if unreadable."""
     return trips.withColumn("trip_date", parse_date(F.col("date")))
@@ -91,9 +103,9 @@ def weekday_totals(trips: DataFrame, order: DateOrder = "mdy") -> DataFrame:
 
 def merge_weekday_totals(trips: DataFrame, delivery: str, path: str) -> DataFrame:
     """Add a named delivery to the totals stored at ``path``, once, and return those totals."""
-    amounts = _weekday_amounts(trips).withColumn("n_reports", F.lit(1).cast("bigint"))
-    table = StoredTable(trips.sparkSession, path, amounts.schema, keys=["base"])
-    add_totals(table, amounts, BASE_AND_WEEKDAY, {delivery: 0})
+    amounts = _weekday_amounts(trips).withColumn("n_reports", F.lit(1))
+    table = totals_table(path, amounts, BASE_AND_WEEKDAY)
+    table.merge(amounts, {delivery: 0})
     return table.read()
 
 

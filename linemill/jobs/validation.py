@@ -10,7 +10,7 @@ from linemill.sources.records import classify_lines
 
 
 def file_report(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Per file, the lines that are usable, that are dropped as short, and that fail a strict job."""
+    """Per file, how many lines are usable, are dropped as short, or fail a strict job."""
     status = F.col("status")
     return (
         classify_lines(lines, layout)

@@ -11,8 +11,9 @@ from linemill.operators.aggregates import group_average, leaderboard, top_k_by_a
 from linemill.operators.ordering import top_k, top_k_per_group
 from linemill.operators.sketches import distinct_counts
 from linemill.sources.layouts import VIDEOS
-from linemill.sources.records import read_records
+from linemill.sources.records import parse_records, read_records
 from linemill.sources.text import Source
+from linemill.streaming.inputs import stream_text
 from linemill.streaming.outputs import StreamJob, keep_summary
 
 
@@ -25,6 +26,12 @@ def run_top_categories_by_rating(
     return replace_result(best, output, [source], "{category}", "{average}", order=["place"])
 
 
+def run_stream_top_categories(spark: SparkSession, inbox: str, folder: str, k: int) -> DataFrame:
+    """Update the leaderboard kept in FOLDER with the files that have arrived since the last run."""
+    videos = parse_records(stream_text(spark, inbox), VIDEOS)
+    return keep_top_categories(videos, k, folder).catch_up()
+
+
 def best_videos(videos: DataFrame, k: int) -> DataFrame:
     """Each category's ``k`` best videos, at their highest rating, beside the category's mean."""
     candidates = videos.groupBy("category", "video_id").agg(F.max("rating").alias("rating"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from linemill.kernels import vectors
 from linemill.operators.aggregates import group_sums
-from linemill.plans.sizing import partition_count, spread
+from linemill.plans.sizing import partition_count
 
 SLOT_SCHEMA = "slot bigint, total double"
 MAX_COLLECTED_SLOTS = 1_000_000
@@ -70,8 +70,7 @@ class PointBlocks:
 def point_blocks(points: DataFrame, vector: Column) -> Iterator[PointBlocks]:
     """Parse and pack the points once. The cache keeps its lineage, so lost blocks are rebuilt."""
     rows = points.select(vector.cast("array<double>"))
-    blocks = spread(rows.mapInArrow(vectors.pack_blocks, "dimensions bigint, block binary"))
-    blocks.persist()
+    blocks = rows.mapInArrow(vectors.pack_blocks, "dimensions bigint, block binary").persist()
     try:
         yield PointBlocks(blocks)
     finally:

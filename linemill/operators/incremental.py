@@ -1,4 +1,4 @@
-"""Merging deliveries into a stored table: additive totals, and upserts by key."""
+"""The two common kinds of stored table: running totals, and the latest row per key."""
 
 from __future__ import annotations
 
@@ -7,24 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from linemill.operators.aggregates import group_sums
-from linemill.operators.joins import latest_per_key
-from linemill.sources.stored import Receipts, StoredTable
+from linemill.operators.joins import Keys, latest_per_key
+from linemill.sources.stored import StoredTable
 
 
-def add_totals(
-    table: StoredTable, amounts: DataFrame, keys: Sequence[str], receipts: Receipts
-) -> None:
-    """Add ``amounts`` to the stored sums per key; ``receipts`` make a replay change nothing."""
-    table.merge(amounts, lambda stored, new: group_sums(stored.unionByName(new), keys), receipts)
+def totals_table(path: str, like: DataFrame, keys: Sequence[str]) -> StoredTable:
+    """A table to which rows ``like`` these add: all other columns are summed per key.
 
+    Adding twice counts twice, so merges into it should carry receipts.
+    """
+    schema = group_sums(like, keys).schema
+    return StoredTable(like.sparkSession, path, schema, lambda rows: group_sums(rows, keys))
 
-def upsert_latest(table: StoredTable, rows: DataFrame, order_by: str) -> None:
-    """Keep the row with the greatest ``order_by`` per key, in whatever order deliveries come."""
-    table.merge(
-        rows, lambda stored, new: latest_per_key(stored.unionByName(new), table.keys, order_by)
-    )
 
+def latest_table(path: str, like: DataFrame, keys: Keys, order_by: str) -> StoredTable:
+    """A table that keeps the row with the greatest ``order_by`` per key, among rows ``like`` these.
 
-def upsert(table: StoredTable, rows: DataFrame) -> None:
-    """Let ``rows``, one per key, replace the stored rows of their keys or join the table."""
-    table.merge(rows, lambda stored, new: stored.join(new, table.keys, "anti").unionByName(new))
+    Deliveries may come in any order and any number of times.
+    """
+    return StoredTable(
+        like.sparkSession, path, like.schema, lambda rows: latest_per_key(rows, keys, order_by)
+    )

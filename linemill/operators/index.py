@@ -92,40 +92,49 @@ def index_lines(
 class StoredIndex:
     """An inverted index of the latest version of every file name, updated as versions arrive.
 
-    Beside its postings each name has one row without a word, which records the indexed version.
-    That row keeps an old version from returning, even where the latest one has no words.
+    Beside its postings each version has one header row. The header keeps an older version from
+    returning, even where the latest one has no words.
     """
 
+    _SCHEMA = "word string, file_name string, file_id bigint, offsets array<bigint>, header boolean"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "word string, file_name string, file_id bigint, offsets array<bigint>"
-        self._table = StoredTable(spark, path, schema, keys=["file_name"])
+        self._table = StoredTable(spark, path, self._SCHEMA, _drop_replaced_versions)
 
     def read(self) -> DataFrame:
         """``(word, file_name, offsets)`` as of the last complete update."""
-        return self._table.read().where(F.col("word").isNotNull()).drop("file_id")
+        return self._table.read().where(~F.col("header")).select("word", "file_name", "offsets")
 
     def update(self, files: DataFrame) -> None:
         """Index ``(file_id, file_name, body)`` rows; a greater id is a later version of a name.
 
         Only the delivered files are read. Delivering a version again changes nothing.
         """
-        self._table.merge(files, _replace_older_versions)
-
-
-def _replace_older_versions(stored: DataFrame, files: DataFrame) -> DataFrame:
-    indexed = stored.where(F.isnull("word")).select("file_name", F.col("file_id").alias("old_id"))
-    newer = checkpoint(
-        files.groupBy("file_name")
-        .agg(F.max("file_id").alias("file_id"))
-        .join(indexed, "file_name", "left")
-        .where(F.isnull("old_id") | (F.col("file_id") > F.col("old_id")))
-        .drop("old_id")
+        headers = self._table.read().where("header")
+        newer = checkpoint(
+            files.groupBy("file_name")
+            .agg(F.max("file_id").alias("file_id"))
+            .join(headers.select("file_name", F.col("file_id").alias("old")), "file_name", "left")
+            .where(F.isnull("old") | (F.col("file_id") > F.col("old")))
+            .select("file_name", "file_id", F.lit(True).alias("header"))
+        )
+        passages = cut_passages(files.join(newer, "file_id", "semi"))
+        postings = inverted_index(passages, by=["file_name", "file_id"]).drop("n")
+        self._table.merge(
+            newer.unionByName(postings.withColumn("header", F.lit(False)), allowMissingColumns=True)
+        )
+
+
+def _drop_replaced_versions(rows: DataFrame) -> DataFrame:
+    """Only names with several headers are looked up, so the postings normally stay unshuffled."""
+    contested = (
+        rows.where("header")
+        .groupBy("file_name")
+        .agg(F.min("file_id").alias("oldest"), F.max("file_id").alias("latest"))
+        .where(F.col("oldest") < F.col("latest"))
     )
-    successors = newer.withColumnRenamed("file_id", "new_id")
-    kept = attach(stored, successors, "file_name").where(F.isnull("new_id")).select(stored.columns)
-    passages = cut_passages(files.join(newer, "file_id", "semi"))
-    added = inverted_index(passages, by=["file_name", "file_id"]).drop("n")
-    return kept.unionByName(added).unionByName(newer, allowMissingColumns=True)
+    is_current = F.col("file_id") == F.coalesce("latest", "file_id")
+    return attach(rows, contested, "file_name").where(is_current).select(rows.columns)
 
 
 def _offset_lists(passages: DataFrame, mode: OffsetMode, by: Sequence[str]) -> DataFrame:

@@ -66,9 +66,10 @@ class Centres:
         return Centres(self.ids, np.where(sums.counts[:, None] > 0, rounded, self.positions))
 
     def to_frame(self, spark: SparkSession, **columns: np.ndarray) -> DataFrame:
-        """Rows ``(cluster_id, x, y)``, followed by any ``columns`` with a value per centre."""
+        """Rows ``(cluster_id, x, y, *columns)`` in one partition, to be saved as one file."""
         x, y = self.positions.reshape(-1, 2).T
-        return spark.createDataFrame(pa.table({"cluster_id": self.ids, "x": x, "y": y, **columns}))
+        rows = pa.table({"cluster_id": self.ids, "x": x, "y": y, **columns})
+        return spark.createDataFrame(rows).coalesce(1)
 
 
 @dataclass(frozen=True)

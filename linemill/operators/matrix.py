@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linemill.kernels.tiles import multiply_tiles
 from linemill.operators.aggregates import group_sums
-from linemill.operators.joins import attach
+from linemill.operators.joins import attach, join_inner
 from linemill.operators.ordering import require_positive
 from linemill.operators.relational import union_all
 from linemill.plans.lineage import checkpoint
@@ -21,7 +24,10 @@ from linemill.plans.skew import count_keys, find_hot_keys
 
 COORDINATES = ["row_id", "col_id"]
 CELL = [*COORDINATES, "value"]
+CELL_SCHEMA = "row_id bigint, col_id bigint, value bigint"
 
+TILE_SIDE = 256
+SMALL_GRID_CELLS = 1_000_000
 GRID_BAND_WIDTH = 1024
 
 # A product multiplies the vector by less than 2**160, so five of them cannot overflow a double.
@@ -68,9 +74,34 @@ def product_terms(a: DataFrame, b: DataFrame) -> DataFrame:
     return hot_keys.join(left, right).select(*COORDINATES, value.alias("value"))
 
 
+def multiply_tiled(a: DataFrame, b: DataFrame, side: int = TILE_SIDE) -> DataFrame:
+    """The result of ``matrix_multiply``, for dense operands.
+
+    Spark joins square tiles instead of cells and each task multiplies its pairs of tiles whole, so
+    the shuffles carry about one row for every ``side`` terms.
+    """
+    left = _tiles(a, side).toDF("tile_row", "inner", "left")
+    right = _tiles(b, side).toDF("inner", "tile_col", "right")
+    pairs = join_inner(left, right, "inner").select("left", "right")
+    return matrix_add(pairs.mapInArrow(multiply_tiles, CELL_SCHEMA))
+
+
 def multiply_dense(a: DataFrame, b: DataFrame) -> DataFrame:
-    """``a`` times ``b`` as a full grid of the rows of ``a`` by the columns of ``b``."""
-    return matrix_add(product_terms(a, b), _zero_grid(a, b))
+    """``a`` times ``b`` as a full grid of the rows of ``a`` by the columns of ``b``.
+
+    If ``b`` is small, its rows are broadcast, and ``a`` takes a single pass and a single shuffle.
+    """
+    weights = _small_grid(b)
+    if weights is None:
+        return matrix_add(product_terms(a, b), _zero_grid(a, b))
+    rows_of_b, col_ids = weights
+    row_of_b = F.coalesce("weights", F.array_repeat(F.lit(0), len(col_ids)))
+    terms = (
+        a.join(F.broadcast(rows_of_b), "col_id", "left")
+        .select("row_id", "value", F.posexplode(row_of_b).alias("place", "weight"))
+        .select("row_id", F.lit(col_ids)[F.col("place")], F.col("value") * F.col("weight"))
+    )
+    return matrix_add(terms.toDF(*CELL))
 
 
 def column_similarity(matrix: DataFrame) -> DataFrame:
@@ -138,20 +169,38 @@ def _inner_indices(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
     return a.select(F.col("col_id").alias("inner")), b.select(F.col("row_id").alias("inner"))
 
 
-def _count_terms(a: DataFrame, b: DataFrame):
+def _count_terms(a: DataFrame, b: DataFrame) -> Column:
     counts = count_keys(*_inner_indices(a, b), ["inner"])
     return counts.agg(F.sum(F.col("n_left").cast("double") * F.col("n_right"))).scalar()
 
 
+def _tiles(matrix: DataFrame, side: int) -> DataFrame:
+    """The two coordinates of each tile and its cells, of which there are at most ``side**2``."""
+    corner = [F.col(name) - F.pmod(name, F.lit(side)) for name in COORDINATES]
+    return checkpoint(matrix_add(matrix).groupBy(corner).agg(F.collect_list(F.struct(CELL))))
+
+
+def _small_grid(matrix: DataFrame) -> tuple[DataFrame, np.ndarray] | None:
+    """A small matrix as full rows ``(col_id, weights)`` with the ids of its columns, else ``None``.
+
+    A row's index is named ``col_id`` after the column of the left operand that it meets.
+    """
+    cells = collect_bounded(matrix_add(matrix), SMALL_GRID_CELLS)
+    if cells is None:
+        return None
+    (row_ids, rows), (col_ids, cols) = (np.unique_inverse(cells[name]) for name in COORDINATES)
+    if len(row_ids) * len(col_ids) > SMALL_GRID_CELLS or len(col_ids) > GRID_BAND_WIDTH:
+        return None
+    grid = np.zeros((len(row_ids), len(col_ids)), np.int64)
+    grid[rows, cols] = cells["value"]
+    table = pa.table({"col_id": row_ids, "weights": pa.array(list(grid), pa.list_(pa.int64()))})
+    return matrix.sparkSession.createDataFrame(table), col_ids
+
+
 def _zero_grid(a: DataFrame, b: DataFrame) -> DataFrame:
     """A zero for each row of ``a`` and each column of ``b``: exactly the cells of the result."""
-    rows, columns = a.select("row_id").distinct(), b.select("col_id").distinct()
-    zero = F.lit(0).cast("bigint").alias("value")
-    narrow = collect_bounded(columns, GRID_BAND_WIDTH)
-    if narrow is not None:
-        col_ids = F.lit(narrow["col_id"].to_numpy())
-        return rows.select("row_id", F.explode(col_ids).alias("col_id"), zero)
+    rows, columns = a.select("row_id").distinct(), checkpoint(b.select("col_id").distinct())
     n_bands = math.ceil(columns.count() / GRID_BAND_WIDTH)
     columns = columns.withColumn("band", F.pmod(F.hash("col_id"), F.lit(n_bands)))
     rows = rows.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(n_bands - 1))))
-    return find_hot_keys(rows, columns, ["band"]).join(rows, columns).select(*COORDINATES, zero)
+    return join_inner(rows, columns, "band").select(*COORDINATES, F.lit(0).alias("value"))

@@ -21,13 +21,13 @@ from linemill.plans.lineage import checkpoint
 def files_with_all_words(passages: DataFrame, searches: DataFrame) -> DataFrame:
     """The files that hold every word of a search, with the ``n_hits`` of its distinct words."""
     terms = _terms(searches)
-    return (
-        join_inner(_term_counts(passages, terms), terms, "word")
-        .groupBy("search_id", "file_id", "n_terms")
-        .agg(F.count("*").alias("n_found"), F.sum("n").alias("n_hits"))
-        .where(F.col("n_found") == F.col("n_terms"))
-        .select("search_id", "file_id", "n_hits")
-    )
+    return _holding_all(_term_counts(passages, terms), terms, "file_id")
+
+
+def look_up_in_index(index: DataFrame, searches: DataFrame) -> DataFrame:
+    """``files_with_all_words`` by name, from an index ``(word, file_name, offsets)`` alone."""
+    counts = index.select("word", "file_name", F.size("offsets").alias("n"))
+    return _holding_all(counts, _terms(searches), "file_name")
 
 
 def best_files(passages: DataFrame, searches: DataFrame, k: int) -> DataFrame:
@@ -79,6 +79,16 @@ def _terms(searches: DataFrame) -> DataFrame:
     )
 
 
+def _holding_all(counts: DataFrame, terms: DataFrame, file: str) -> DataFrame:
+    return (
+        join_inner(counts, terms, "word")
+        .groupBy("search_id", file, "n_terms")
+        .agg(F.count("*").alias("n_found"), F.sum("n").alias("n_hits"))
+        .where(F.col("n_found") == F.col("n_terms"))
+        .select("search_id", file, "n_hits")
+    )
+
+
 def _term_counts(passages: DataFrame, terms: DataFrame) -> DataFrame:
     """``(word, file_id, n)`` for the searched words only."""
     words = tokenize(passages.select("file_id", "text"), "text")

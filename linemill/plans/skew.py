@@ -66,7 +66,11 @@ class HotKeys:
         self, left: DataFrame, right: DataFrame, how: JoinType = "inner", hint: str | None = None
     ) -> DataFrame:
         """The rows of ``left.join(right, on, how)``, with hot keys spread over their tiles."""
-        left, right = self.salt(left, "left"), self.salt(right, "right")
+        if self.grids is not None:
+            # With a fixed count, Spark does not coalesce tiles of little input but much output.
+            n_partitions = shuffle_partitions(left.sparkSession)
+            left = self.salt(left, "left").repartition(n_partitions, *self.salted_on)
+            right = self.salt(right, "right").repartition(n_partitions, *self.salted_on)
         joined = left.join(right.hint(hint) if hint else right, self.salted_on, how)
         if self.grids is None:
             return joined

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from linemill.queries import corpus, files, matrices, movies, points, products, staff, trips, videos
+from linemill.sources.filesystem import require_absent
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -24,3 +25,12 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def run_query(spark: SparkSession, name: str, tables: str, output: str) -> None:
+    """Run any query by name on a folder of Parquet tables, into a new Parquet folder."""
+    queries = all_queries()
+    if name not in queries:
+        raise ValueError(f"unknown query {name!r}; choose from {', '.join(sorted(queries))}")
+    require_absent(spark, output)
+    queries[name](spark, tables).write.parquet(output)

@@ -22,6 +22,7 @@ _SCORED_WORDS = f"""(
 _TERMS = f"""(
     SELECT *, count(*) OVER (PARTITION BY search_id) AS n_terms
     FROM (SELECT DISTINCT search_id, unnest({sql.words("phrase")}) AS word FROM search_phrases))"""
+_LATEST_VERSIONS = "(SELECT file_name, max(file_id) AS file_id FROM corpus_files GROUP BY ALL)"
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
@@ -108,7 +109,7 @@ def word_pair_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 WORD_PAIR_COUNTS_SQL = f"""
-SELECT word, next_word, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY word) AS next_share
+SELECT word, next_word, count(*) AS n, n / sum(count(*)) OVER (PARTITION BY word) AS next_share
 FROM (SELECT unnest(list) AS word, unnest(list[2:]) AS next_word
       FROM (SELECT {sql.words("line")} AS list FROM ({READ_LINES_WITH_OFFSETS_SQL})))
 WHERE next_word IS NOT NULL
@@ -170,8 +171,7 @@ def inverted_index_update(spark: SparkSession, tables: str) -> DataFrame:
 
 INVERTED_INDEX_UPDATE_SQL = f"""
 SELECT word, file_name, list_sort(list(nominal_offset)) AS offsets
-FROM ({TOKEN_OFFSETS_SQL})
-JOIN (SELECT file_name, max(file_id) AS file_id FROM corpus_files GROUP BY file_name) USING (file_id)
+FROM ({TOKEN_OFFSETS_SQL}) JOIN {_LATEST_VERSIONS} USING (file_id)
 GROUP BY word, file_name"""
 
 
@@ -187,6 +187,18 @@ GROUP BY search_id, file_id
 HAVING count(DISTINCT word) = max(n_terms)"""
 
 
+def search_stored_index(spark: SparkSession, tables: str) -> DataFrame:
+    """For each search, the names whose latest version holds all its words, by the stored index."""
+    stored = index.StoredIndex(spark, new_folder(spark, "index"))
+    stored.update(_files(spark, tables))
+    return search.look_up_in_index(stored.read(), _searches(spark, tables))
+
+
+SEARCH_STORED_INDEX_SQL = f"""
+SELECT search_id, file_name, n_hits
+FROM ({SEARCH_ALL_WORDS_SQL}) JOIN {_LATEST_VERSIONS} USING (file_id)"""
+
+
 def search_exact_phrase(spark: SparkSession, tables: str) -> DataFrame:
     """For each search, the files in which its words stand next to each other in order."""
     return search.phrase_matches(_passages(spark, tables), _searches(spark, tables))

@@ -146,6 +146,17 @@ MATRIX_MULTIPLY_DENSE_SQL = _sum_sql(
 )
 
 
+def matrix_gram_dense(spark: SparkSession, tables: str) -> DataFrame:
+    """The transpose of the dense measurements D times D: the dot products of its columns."""
+    [d] = _named(spark, tables, "d")
+    return matrix.multiply_tiled(matrix.transpose(d), d)
+
+
+MATRIX_GRAM_DENSE_SQL = _product_sql(
+    f"SELECT col_id AS row_id, row_id AS col_id, value FROM ({_named_sql('d')})", _named_sql("d")
+)
+
+
 def matrix_product_update(spark: SparkSession, tables: str) -> DataFrame:
     """The stored product of A and B, after the ``delta_`` files have corrected A."""
     a, b = _named(spark, tables, "a", "b")

@@ -86,11 +86,10 @@ def top_genres_by_year(spark: SparkSession, tables: str) -> DataFrame:
 
 
 TOP_GENRES_BY_YEAR_SQL = rf"""
-SELECT release_year,
-       row_number() OVER (PARTITION BY release_year ORDER BY count(*) DESC, genre)::INTEGER AS place,
-       genre, count(*) AS n
+SELECT release_year, row_number() OVER most::INTEGER AS place, genre, count(*) AS n
 FROM (SELECT TRY_CAST(regexp_extract({sql.trimmed("title")}, '\(([0-9]{{4}})\)$', 1) AS INTEGER)
              AS release_year, unnest(genres) AS genre
       FROM {_MOVIES})
 GROUP BY release_year, genre
+WINDOW most AS (PARTITION BY release_year ORDER BY count(*) DESC, genre)
 QUALIFY place <= 3"""

@@ -15,8 +15,9 @@ def integer(text: str) -> str:
 
 def decimal(text: str) -> str:
     """SQL for the text as a finite double, or null."""
-    return rf"""CASE WHEN regexp_full_match({text}, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-        AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"""
+    pattern = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
+    number = f"TRY_CAST({text} AS DOUBLE)"
+    return f"if(regexp_full_match({text}, '{pattern}') AND isfinite({number}), {number}, NULL)"
 
 
 def tokens(text: str, delimiter: str) -> str:
@@ -107,7 +108,9 @@ CODE_LINES = classified(CODE_FILES, tokens("line", "|"), 2, "p[1] AS code, p[2]
 DICTIONARY_LINES = classified(
     "dictionary_lines", tokens("line", "|"), 2, "p[1] AS code, p[2] AS description"
 )
-MATRIX_COLUMNS = f"{integer('p[1]')} AS row_id, {integer('p[2]')} AS col_id, {integer('p[3]')} AS value"
+MATRIX_COLUMNS = (
+    f"{integer('p[1]')} AS row_id, {integer('p[2]')} AS col_id, {integer('p[3]')} AS value"
+)
 MATRIX_LINES = classified("matrix_lines", words("line"), 3, MATRIX_COLUMNS, "row_id, col_id, value")
 POINT_LINES = classified(
     "point_lines",

@@ -99,4 +99,5 @@ SORT_BY_KEY_SQL = f"SELECT line_id, emp_id, dept_id, salary FROM {_EMPLOYEES} OR
 
 def approx_salary_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated salary percentiles per department, for placing a selection threshold."""
-    return sketches.percentiles(_employees(spark, tables), "dept_id", "salary", (25, 50, 75, 90, 99))
+    employees = _employees(spark, tables)
+    return sketches.percentiles(employees, "dept_id", "salary", pcts=(25, 50, 75, 90, 99))

@@ -131,14 +131,16 @@ FROM {_TRIPS}"""
 def weekday_totals_merge(spark: SparkSession, tables: str) -> DataFrame:
     """Stored weekday totals after three deliveries by arrival time, one of them sent twice."""
     path = new_folder(spark, "weekday-totals")
-    received = F.col("received_at").cast("date")
-    delivery = (
-        F.when(received < date(2024, 1, 1), "first")
-        .when(received < date(2024, 7, 1), "second")
-        .otherwise("third")
-    )
+    received = F.col("received_at")
+    january, july = (F.lit(day).cast("timestamp_ntz") for day in ("2024-01-01", "2024-07-01"))
+    deliveries = {
+        "first": received < january,
+        "second": (received >= january) & (received < july),
+        "third": (received >= july) | received.isNull(),
+    }
     for name in ("first", "second", "second", "third"):
-        totals = trips.merge_weekday_totals(_trips(spark, tables).where(delivery == name), name, path)
+        reports = _trips(spark, tables).where(deliveries[name])
+        totals = trips.merge_weekday_totals(reports, name, path)
     return totals
 
 

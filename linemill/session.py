@@ -18,7 +18,9 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "linemill", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "linemill", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and partition counts come from the submitter."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()

@@ -3,125 +3,86 @@
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linemill.plans.lineage import checkpoint
-from linemill.plans.sizing import source_bytes
 from linemill.sources import filesystem
 
-BUCKET_BYTES = 1024**3
-MAX_BUCKETS = 65_536
+# A folder up to this size is cheap enough to rewrite with every merge.
+SMALL_FOLDER_BYTES = 1024**3
+# A larger one is rewritten once the folders after it have grown to this share of it.
+REWRITE_SHARE = 0.5
 
 # What has been merged: per delivery name, the last of its numbered batches.
 Receipts = Mapping[str, int]
 
 
 @dataclass(frozen=True)
-class _Version:
-    """One complete state of a table; ``folders`` has each bucket's folder, or none if empty."""
+class Version:
+    """One complete state of a table: its folders with their sizes, oldest first."""
 
     number: int = 0
-    folders: list[str | None] = field(default_factory=lambda: [None])
+    folders: dict[str, int] = field(default_factory=dict)
     receipts: dict[str, int] = field(default_factory=dict)
 
+    def holds(self, receipts: Receipts) -> bool:
+        """Whether all of these deliveries are already in it."""
+        return all(self.receipts.get(name, -1) >= batch for name, batch in receipts.items())
 
+
+@dataclass(frozen=True)
 class StoredTable:
     """A table under ``path`` for one writer at a time.
 
-    An update writes new Parquet folders and then publishes a small version file that names them,
-    so a job that stops halfway leaves the previous version readable. Rows are hashed by ``keys``
-    into buckets of about ``BUCKET_BYTES``, and a merge rewrites only the buckets that it touches.
-    Nothing is ever deleted: a DataFrame from ``read`` keeps its rows across later updates.
+    An update writes a new Parquet folder and then publishes a small version file that names it, so
+    a job that stops halfway leaves the previous version readable. Nothing is ever deleted, and a
+    DataFrame from ``read`` keeps its rows across later updates.
+
+    ``fold`` reduces stored and delivered rows to the table's rows, say by summing them per key. It
+    must give the same result if some of the rows were folded before.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.keys = list(keys)
+    spark: SparkSession
+    path: str
+    schema: StructType | str
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self) -> DataFrame:
         """The rows of the last complete version; none before the first update."""
-        return self._read(self._current().folders)
-
-    def receipts(self) -> Receipts:
-        """The deliveries that the last complete version contains."""
-        return self._current().receipts
+        folders = self.version().folders
+        return self.fold(self._scan(folders)) if len(folders) > 1 else self._scan(folders)
 
-    def replace(self, rows: DataFrame, receipts: Receipts | None = None) -> None:
-        """Make ``rows`` the whole table, unless it already holds all of the ``receipts``."""
-        current = self._current()
-        if not _is_replay(current, receipts):
-            self._publish(current, self._write_all(rows), receipts)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        receipts: Receipts | None = None,
-    ) -> None:
-        """Store ``combine(stored, changes)``, unless the table already holds the ``receipts``.
+    def merge(self, changes: DataFrame, receipts: Receipts | None = None) -> None:
+        """Fold ``changes`` into the table, unless it already holds their ``receipts``.
 
-        ``combine`` sees at least the stored rows that share their ``keys`` with a change, and must
-        pass on the others.
+        A small table is rewritten whole. A large one keeps its large folders until enough changes
+        have gathered behind them, and ``read`` folds those in meanwhile. Over time, merging thus
+        costs in proportion to the deliveries and not to the table.
         """
-        current = self._current()
-        if _is_replay(current, receipts):
+        current = self.version()
+        if receipts and current.holds(receipts):
             return
-        folders = list(current.folders)
-        touched = [0]
-        if len(folders) > 1:
-            changes = checkpoint(changes)
-            buckets = changes.select(self._bucket(len(folders))).distinct()
-            touched = [row[0] for row in buckets.collect()]
-        merged = combine(self._read(folders[bucket] for bucket in touched), changes)
-        if len(touched) == len(folders):
-            folders = self._write_all(merged)
-        else:
-            for bucket, folder in self._write_buckets(merged, len(folders), touched).items():
-                folders[bucket] = folder
-        self._publish(current, folders, receipts)
-
-    def _write_all(self, rows: DataFrame) -> list[str | None]:
-        """Write a whole table, which is the moment to fit the number of buckets to its size."""
-        n_buckets = min(math.ceil((source_bytes(rows) or 0) / BUCKET_BYTES), MAX_BUCKETS)
-        if self.keys and n_buckets > 1:
-            return list(self._write_buckets(rows, n_buckets, range(n_buckets)).values())
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return [folder]
-
-    def _write_buckets(
-        self, rows: DataFrame, n_buckets: int, buckets: Iterable[int]
-    ) -> dict[int, str | None]:
-        parent = f"data/{uuid.uuid4().hex}"
-        bucketed = rows.withColumn("_bucket", self._bucket(n_buckets)).hint("rebalance", "_bucket")
-        bucketed.write.partitionBy("_bucket").parquet(f"{self.path}/{parent}")
-        folders = {bucket: f"{parent}/_bucket={bucket}" for bucket in buckets}
-        return {
-            bucket: folder if filesystem.exists(self.spark, f"{self.path}/{folder}") else None
-            for bucket, folder in folders.items()
-        }
-
-    def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(n_buckets))
-
-    def _read(self, folders: Iterable[str | None]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders if folder]
-        rows = self.spark.read.schema(self.schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+        kept = _settled(current.folders)
+        reopened = self._scan(folder for folder in current.folders if folder not in kept)
+        self._publish(current, kept, self.fold(reopened.unionByName(changes)), receipts)
+
+    def replace(self, rows: DataFrame, receipts: Receipts | None = None) -> None:
+        """Make ``rows`` the whole table, unless it already holds their ``receipts``."""
+        current = self.version()
+        if not (receipts and current.holds(receipts)):
+            self._publish(current, {}, rows, receipts)
 
-    def _current(self) -> _Version:
+    def compact(self) -> None:
+        """Rewrite the table as a single folder, so that reading it is a plain scan again."""
+        if len(self.version().folders) > 1:
+            self.replace(self.read())
+
+    def version(self) -> Version:
         """The last published version. Numbers have no gaps, so a binary search finds it."""
 
         def is_unpublished(number: int) -> bool:
@@ -132,26 +93,37 @@ class StoredTable:
             beyond *= 2
         last = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unpublished) - 1
         if last == 0:
-            return _Version()
-        return _Version(**json.loads(filesystem.read_text(self.spark, self._version_path(last))))
+            return Version()
+        return Version(**json.loads(filesystem.read_text(self.spark, self._version_path(last))))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        return rows if paths else rows.limit(0)
 
     def _publish(
-        self, current: _Version, folders: list[str | None], receipts: Receipts | None
+        self, current: Version, kept: dict[str, int], rows: DataFrame, receipts: Receipts | None
     ) -> None:
-        version = replace(
-            current,
+        folder = f"data/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        version = Version(
             number=current.number + 1,
-            folders=folders,
+            folders={**kept, folder: filesystem.size(self.spark, f"{self.path}/{folder}")},
             receipts={**current.receipts, **(receipts or {})},
         )
-        path = self._version_path(version.number)
-        filesystem.publish_text(self.spark, path, json.dumps(asdict(version)))
+        text = json.dumps(asdict(version))
+        filesystem.publish_text(self.spark, self._version_path(version.number), text)
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
 
-def _is_replay(version: _Version, receipts: Receipts | None) -> bool:
-    return bool(receipts) and all(
-        version.receipts.get(name, -1) >= batch for name, batch in receipts.items()
-    )
+def _settled(folders: dict[str, int]) -> dict[str, int]:
+    """The leading folders that are not yet worth rewriting."""
+    kept, later = {}, sum(folders.values())
+    for folder, size in folders.items():
+        later -= size
+        if size <= SMALL_FOLDER_BYTES or later >= REWRITE_SHARE * size:
+            break
+        kept[folder] = size
+    return kept

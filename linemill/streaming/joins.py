@@ -72,7 +72,7 @@ def join_streams(left: DataFrame, right: DataFrame, on: str, folder: str) -> Str
 
 
 def _probe(new: DataFrame, history: DataFrame, on: str) -> DataFrame:
-    """Join new rows with history. A few keys become a filter that skips most of its sorted files."""
+    """Join new rows with history. A few keys become a filter that skips most of its pages."""
     if not looks_small(history):
         keys = collect_bounded(new.select(on).distinct(), MAX_PROBED_KEYS)
         if keys is not None:

@@ -37,12 +37,13 @@ def learn_clusters(points: DataFrame, start: Centres, folder: str, decay: float
     table = StoredTable(spark, f"{folder}/result", untrained.schema)
 
     def learn_batch(batch: DataFrame, batch_id: int) -> None:
-        model = (table.read() if table.receipts() else untrained).toArrow().sort_by("cluster_id")
+        stored = table.read() if table.version().number else untrained
+        model = stored.toArrow().sort_by("cluster_id")
         weights = model["weight"].to_numpy() * decay
         with point_blocks(batch, plane()) as blocks:
             centres, won = _absorb(blocks, Centres.from_rows(model), weights, seed=batch_id)
         moved = centres.to_frame(spark, n=model["n"].to_numpy() + won, weight=weights + won)
-        table.replace(moved.coalesce(1), batch_receipt(batch_id))
+        table.replace(moved, batch_receipt(batch_id))
 
     return StreamJob(points.writeStream.foreachBatch(learn_batch), folder, table.read)
 
@@ -58,6 +59,6 @@ def _absorb(
     if len(idle) and len(fresh := blocks.draw(len(idle), seed, away_from=positions)):
         positions[idle[: len(fresh)]] = fresh
         [sums] = blocks.cluster_sums([positions])
-    pull = np.divide(sums.counts, weights + sums.counts, np.zeros(len(weights)), where=sums.counts > 0)
+    pull = sums.counts / np.maximum(weights + sums.counts, 1)
     moved = positions + pull[:, None] * (sums.means(positions) - positions)
     return Centres(centres.ids, moved), sums.counts

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from linemill.operators.aggregates import group_sums
-from linemill.operators.incremental import add_totals
+from linemill.operators.incremental import totals_table
 from linemill.sources import filesystem
 from linemill.sources.stored import Receipts, StoredTable
 
@@ -60,11 +59,10 @@ def keep_totals(amounts: DataFrame, keys: Sequence[str], folder: str) -> StreamJ
     Each batch is added to the stored table, which is the only copy of the totals. Nothing waits in
     a state store, so no watermark is needed and a row counts however late it comes.
     """
-    schema = group_sums(amounts, keys).schema
-    table = StoredTable(amounts.sparkSession, f"{folder}/result", schema, keys)
+    table = totals_table(f"{folder}/result", amounts, keys)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
-        add_totals(table, batch, keys, batch_receipt(batch_id))
+        table.merge(batch, batch_receipt(batch_id))
 
     return StreamJob(amounts.writeStream.foreachBatch(add_batch), folder, table.read)
 

@@ -1,4 +1,4 @@
-"""Small tables full of hard cases. All of their text, the corrupt parts too, is made up for tests."""
+"""Small tables full of hard cases. All their text, the corrupt parts too, is made up."""
 
 from __future__ import annotations
 

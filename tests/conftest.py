@@ -50,11 +50,10 @@ def empty_tables(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Lower every size limit, so that small input takes the paths that are meant for large input."""
+    """Lower every size limit, so that small input takes the paths meant for large input."""
     monkeypatch.setattr(skew, "MIN_TILE_ROWS", 4)
     monkeypatch.setattr(passages, "PASSAGE_SIZE", 40)
-    monkeypatch.setattr(stored, "BUCKET_BYTES", 1)
-    monkeypatch.setattr(stored, "MAX_BUCKETS", 5)
+    monkeypatch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
     monkeypatch.setattr(matrix, "GRID_BAND_WIDTH", 3)
     monkeypatch.setattr(blocks, "MAX_COLLECTED_SLOTS", 0)
     monkeypatch.setattr(factorization, "MAX_NARROW_COLUMNS", 2)

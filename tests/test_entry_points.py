@@ -9,7 +9,8 @@ from pyspark.errors import PySparkException
 
 from linemill import cli
 from linemill.operators.kmeans import Centres, kmeans_assign
-from tests.support import assert_rows, frame, write_files, written_lines
+from linemill.sources.stored import StoredTable
+from tests.support import SQL, assert_matches_sql, assert_rows, frame, write_files, written_lines
 
 MOVIES = [
     "1::Alpha (1995)::Comedy|Drama",
@@ -234,6 +235,31 @@ def test_every_trip_line_is_loaded_or_rejected(run, spark):
     assert_rows(rejected, [("trips", "short", "B2,1/1/2015,3"), ("trips", "bad", "a,b,c,d")])
 
 
+@pytest.mark.parametrize(
+    ("command", "lines", "expected"),
+    [
+        ("weekday-totals-merge IN monday OUT/result", TRIPS[:2], [("B1", "THR", 300, 30, 2)]),
+        ("stream-weekday-totals IN OUT", TRIPS[:2], [("B1", "THR", 300, 30)]),
+        ("stream-top-categories IN OUT 1", VIDEOS, [(1, "Music", 2, 4.5)]),
+        ("stream-word-count IN OUT", ["a b a"], [("a", 2), ("b", 1)]),
+        ("stream-matrix-sum IN OUT", ["0 1 2", "0 1 3"], [(0, 1, 5)]),
+        ("code-dictionary-upsert IN OUT/result", ["K1|old", "K1|new"], [("K1", "new", 1)]),
+    ],
+)
+def test_running_twice_on_the_same_files_counts_them_once(run, spark, command, lines, expected):
+    run(command, {"input": lines})
+    path = run(command, {}) / "result"
+    [folder] = StoredTable(spark, str(path), schema="").version().folders
+    assert_rows(spark.read.parquet(str(path / folder)), expected)
+
+
+def test_any_query_runs_by_name(run, spark, awkward_tables):
+    result = spark.read.parquet(str(run(f"query join_key_audit {awkward_tables} OUT", {})))
+    assert_matches_sql(result, SQL["join_key_audit"], awkward_tables)
+    with pytest.raises(ValueError, match="unknown query"):
+        run(f"query nothing {awkward_tables} OUT", {})
+
+
 def stored_in_name_order(folder: Path, *columns: str) -> list[tuple]:
     parts = sorted(folder.glob("part-*"))
     assert len(parts) > 1

@@ -17,6 +17,7 @@ from tests.test_matrix import assert_near_best_factors
 
 DATED_TRIPS = f"{sql.with_dates(sql.valid(sql.TRIP_LINES))} WHERE trip_date IS NOT NULL"
 POINTS = f"SELECT x, y FROM {sql.valid(sql.POINT_LINES)} ORDER BY line_id"
+PCTS = (25, 50, 75, 90, 99)
 CUTOFF = date(2024, 10, 1)
 
 
@@ -67,7 +68,7 @@ def test_frequent_items_among_many_more_than_the_sketch_holds(spark):
 
 
 def assert_percentiles(estimates: list[tuple], groups: dict) -> None:
-    assert {row[:2] for row in estimates} == {(key, p) for key in groups for p in (25, 50, 75, 90, 99)}
+    assert {row[:2] for row in estimates} == {(key, pct) for key in groups for pct in PCTS}
     for key, pct, n, value in estimates:
         places = np.flatnonzero(np.sort(groups[key]) == value) + 1
         assert n == len(groups[key])
@@ -75,13 +76,14 @@ def assert_percentiles(estimates: list[tuple], groups: dict) -> None:
 
 
 def test_salary_quantiles(query, exact):
-    salaries = exact(f"SELECT dept_id, list(salary) FROM {sql.valid(sql.EMPLOYEE_LINES)} GROUP BY 1")
+    employees = sql.valid(sql.EMPLOYEE_LINES)
+    salaries = exact(f"SELECT dept_id, list(salary) FROM {employees} GROUP BY 1")
     assert_percentiles(query("approx_salary_quantiles"), dict(salaries))
 
 
 def test_percentiles_of_a_large_group_keep_all_64_bits(spark):
     values = spark.range(2**60 + 1, 2**60 + 600_001, 2, numPartitions=9).withColumn("key", F.lit(0))
-    estimates = rows(sketches.percentiles(values, "key", "id", (25, 50, 75, 90, 99)))
+    estimates = rows(sketches.percentiles(values, "key", "id", PCTS))
     assert_percentiles(estimates, {0: 2**60 + np.arange(1, 600_001, 2)})
 
 
@@ -90,7 +92,8 @@ def test_uploaders_per_category(query, exact):
         f"""SELECT category, count(*), count(DISTINCT nullif(uploader, ''))
             FROM {sql.valid(sql.VIDEO_LINES)} GROUP BY 1"""
     )
-    for found, true in zip(sorted(query("approx_uploaders_per_category")), sorted(truth), strict=True):
+    estimates = query("approx_uploaders_per_category")
+    for found, true in zip(sorted(estimates), sorted(truth), strict=True):
         assert found[:2] == true[:2] and is_near(found[2], true[2])
 
 
@@ -153,7 +156,9 @@ def test_streamed_centres_improve_on_their_start(query, exact):
 
 
 def test_base_profiles_group_better_than_by_saturday_alone(query, exact):
-    shares = ", ".join(f"sum(if(dayofweek(trip_date) = {day}, trips, 0)) / sum(trips)" for day in range(7))
+    shares = ", ".join(
+        f"sum(if(dayofweek(trip_date) = {day}, trips, 0)) / sum(trips)" for day in range(7)
+    )
     truth = exact(
         f"""SELECT base, [{shares}] FROM {DATED_TRIPS}
             GROUP BY base HAVING count(*) >= 28 AND sum(trips) > 0 ORDER BY base"""
@@ -178,8 +183,9 @@ def error_ratio(predictions: list[tuple], reports: list[tuple]) -> float:
         for key in (base, None):
             sums[key] += np.array([trips, vehicles]) * (day < CUTOFF)
     later = sorted(report for report in reports if report[2] >= CUTOFF)
+    assert len(predictions) == len(later)
     errors = np.zeros(2)
-    for found, (line_id, base, day, vehicles, trips) in zip(sorted(predictions), later, strict=True):
+    for found, (line_id, base, day, vehicles, trips) in zip(sorted(predictions), later):
         assert found[:4] == (line_id, base, day, trips) and 0 <= found[4] < np.inf
         rate = np.divide(*sums[base if sums[base][1] > 0 else None])
         errors += np.abs(np.array([found[4], max(vehicles * rate, 0)]) - trips)

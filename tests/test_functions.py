@@ -76,7 +76,7 @@ def test_numbers_follow_their_grammar(spark, padded, ansi):
 
 @pytest.mark.parametrize("order", ["mdy", "dmy"])
 def test_every_month_and_day_rolls_over(spark, order):
-    parts = {f"{a}/{b}/{year}": (a, b, year) for a, b, year in product(*[range(100)] * 2, [2024])}
+    parts = {f"{a}/{b}/{y}": (a, b, y) for a, b, y in product(range(100), range(100), [1600, 2023])}
     parsed = evaluate(spark, lambda text: dates.parse_date(text, order), parts)
     fitting = evaluate(spark, lambda text: dates.is_calendar_date(text, order), parts)
     for text, (a, b, year) in parts.items():
@@ -89,8 +89,9 @@ def test_every_month_and_day_rolls_over(spark, order):
 
 def test_unreadable_dates_have_the_empty_weekday(spark):
     labels = evaluate(spark, lambda text: dates.weekday_label(dates.parse_date(text)), ODD_DATES)
-    unreadable = {"1/1/1599", "1/1/3000", "1/1/20245", "001/2/2024", "1/ 2/2024", "1-2-2024", "1/2/24"}
-    assert {text for text, label in labels.items() if label == ""} == unreadable
+    wrong_year = {"1/1/1599", "1/1/3000", "1/1/20245", "1/2/24"}
+    wrong_shape = {"001/2/2024", "1/ 2/2024", "1-2-2024"}
+    assert {text for text, label in labels.items() if label == ""} == wrong_year | wrong_shape
     assert labels["2/30/2023"] == "THR"
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from linemill.jobs.matrices import StoredProduct
 from linemill.jobs.products import upsert_codes, upsert_listings
-from linemill.operators.incremental import add_totals, upsert
-from linemill.sources import filesystem
-from linemill.sources.stored import StoredTable
+from linemill.operators.incremental import totals_table
+from linemill.sources import filesystem, stored
 from tests.support import assert_rows, frame, stopping_before_publish
 
 TOTALS = "key bigint, n bigint"
@@ -15,11 +14,11 @@ TOTALS = "key bigint, n bigint"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path / "table"), TOTALS, ["key"])
+    return totals_table(str(tmp_path / "table"), frame(spark, TOTALS, []), ["key"])
 
 
 def add(table, amounts, receipts):
-    add_totals(table, frame(table.spark, TOTALS, amounts), ["key"], receipts)
+    table.merge(frame(table.spark, TOTALS, amounts), receipts)
 
 
 def test_a_delivery_counts_once(table):
@@ -32,7 +31,7 @@ def test_a_delivery_counts_once(table):
 def test_the_latest_of_many_versions_is_read(table):
     for batch in range(9):
         add(table, [(1, 1)], {"stream": batch})
-        assert table.receipts() == {"stream": batch}
+        assert table.version().receipts == {"stream": batch}
     add(table, [(1, 1)], {"stream": 4})
     assert_rows(table.read(), [(1, 9)])
 
@@ -41,7 +40,7 @@ def test_a_stop_while_writing_leaves_the_last_version(spark, table):
     add(table, [(1, 5)], {"a": 0})
     failing = frame(spark, TOTALS, [(2, 1)]).withColumn("n", F.raise_error("stop").cast("bigint"))
     with pytest.raises(Exception, match="stop"):
-        add_totals(table, failing, ["key"], {"b": 0})
+        table.merge(failing, {"b": 0})
     with stopping_before_publish():
         add(table, [(2, 1)], {"b": 0})
     assert_rows(table.read(), [(1, 5)])
@@ -57,23 +56,28 @@ def test_a_version_is_published_only_once(spark, tmp_path):
     assert filesystem.read_text(spark, path) == "first"
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, table, as_if_large):
-    upsert(table, frame(spark, TOTALS, [(key, 0) for key in range(100)]))
+def test_small_deliveries_do_not_rewrite_a_large_table(table, monkeypatch):
+    monkeypatch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
+    add(table, [(key, 0) for key in range(9000)], {"bulk": 0})
     before = table.read()
-    upsert(table, frame(spark, TOTALS, [(7, 1)]))
-    assert len(before.inputFiles()) == 5
-    assert len(set(table.read().inputFiles()) - set(before.inputFiles())) == 1
-    assert_rows(table.read(), [(key, int(key == 7)) for key in range(100)])
-    assert_rows(before, [(key, 0) for key in range(100)])
-
-
-def test_a_merge_may_empty_a_bucket_or_touch_none(spark, table, as_if_large):
-    rows = frame(spark, TOTALS, [(1, 1)])
-    upsert(table, rows)
-    upsert(table, rows.limit(0))
-    assert_rows(table.read(), [(1, 1)])
-    table.merge(rows, lambda stored, gone: stored.join(gone, "key", "anti"))
-    assert_rows(table.read(), [])
+    for batch in range(6):
+        add(table, [(7, 1)], {"stream": batch})
+        assert len(table.version().folders) <= 3
+    assert set(before.inputFiles()) < set(table.read().inputFiles())
+    assert_rows(before, [(key, 0) for key in range(9000)])
+    expected = [(key, 6 * (key == 7)) for key in range(9000)]
+    assert_rows(table.read(), expected)
+    table.compact()
+    assert len(table.version().folders) == 1
+    assert_rows(table.read(), expected)
+
+
+def test_a_large_table_is_rewritten_once_enough_has_gathered(table, monkeypatch):
+    monkeypatch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
+    for batch, n_folders in enumerate([1, 2, 1]):
+        add(table, [(key, 1) for key in range(900)], {"stream": batch})
+        assert len(table.version().folders) == n_folders
+    assert_rows(table.read(), [(key, 3) for key in range(900)])
 
 
 def test_an_older_listing_never_replaces_a_newer_one(spark, tmp_path):

@@ -19,7 +19,8 @@ def cloud(spark):
 
 
 def test_a_tie_goes_to_the_lowest_id(spark):
-    centres = Centres.from_frame(frame(spark, CENTRES, [(9, 0.0, 0.0), (4, 6.0, 0.0), (7, 0.0, 0.0)]))
+    given = [(9, 0.0, 0.0), (4, 6.0, 0.0), (7, 0.0, 0.0)]
+    centres = Centres.from_frame(frame(spark, CENTRES, given))
     points = frame(spark, POINTS, [(3.0, 4.0), (0.0, 1.0)])
     assert rows(kmeans.kmeans_assign(points, centres)) == [(3.0, 4.0, 4, 5.0), (0.0, 1.0, 7, 1.0)]
 

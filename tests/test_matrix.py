@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark.errors import ArithmeticException
+from pyspark.errors import PySparkException
 
 from linemill.operators import matrix
 from linemill.operators.factorization import low_rank_factors
@@ -34,6 +34,13 @@ def test_product_of_a_full_column_and_a_full_row(spark, as_if_large):
     assert np.array_equal(to_dense(product, (30, 25)), a @ b)
 
 
+@pytest.mark.parametrize("scale", [1, 2**25 + 1, 2**28 + 1], ids=["float", "64 bits", "unbounded"])
+def test_tiles_give_the_cells_of_the_plain_product(spark, scale):
+    a = cells(spark, sparse(1, (30, 20)) * scale).union(frame(spark, SCHEMA, [(-9, 3, 0)] * 2))
+    b = cells(spark, sparse(2, (20, 25)) * scale // 2)
+    assert_rows(matrix.multiply_tiled(a, b, side=8), matrix.matrix_multiply(a, b).collect())
+
+
 @pytest.mark.parametrize("shapes", [(2, 20, 20, 20), (20, 20, 20, 2)])
 def test_chain_is_the_same_from_either_end(spark, shapes):
     a, b, c = (sparse(seed, shapes[seed : seed + 2]) for seed in range(3))
@@ -48,10 +55,13 @@ def test_repeated_cells_add_and_zeros_stay(spark):
     assert_rows(matrix.multiply_dense(a, b), [(0, 7, 0), (0, 8, 0), (1, 7, 0), (1, 8, 0)])
 
 
-@pytest.mark.parametrize("operation", [matrix.matrix_add, matrix.matrix_multiply])
+@pytest.mark.parametrize(
+    "operation",
+    [matrix.matrix_add, matrix.matrix_multiply, matrix.multiply_dense, matrix.multiply_tiled],
+)
 def test_results_beyond_64_bits_fail(spark, operation):
     huge = frame(spark, SCHEMA, [(0, 0, 2**62)])
-    with pytest.raises(ArithmeticException):
+    with pytest.raises(PySparkException, match="(?i)overflow"):
         operation(huge, huge).collect()
 
 

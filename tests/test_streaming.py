@@ -130,5 +130,6 @@ def test_streamed_centres_find_the_clouds_despite_a_stop(spark, tmp_path, stops)
 
 @pytest.mark.parametrize(("decay", "x"), [(1.0, 3.0), (0.5, 4.0)])
 def test_decay_favours_later_batches(spark, tmp_path, decay, x):
-    [centre] = learn_from(spark, tmp_path, Centres.numbered([(9.0, 9.0)]), [[(0, 0)], [(6, 0)]], decay)
+    start = Centres.numbered([(9.0, 9.0)])
+    [centre] = learn_from(spark, tmp_path, start, [[(0, 0)], [(6, 0)]], decay)
     assert (centre.x, centre.y, centre.n) == (x, 0.0, 2)
