@@ -18,6 +18,7 @@ WHITE_SPACE = b" \t\n\r\f"
 SLICE_BYTES = 256 * 1024
 
 Batches = Iterable[pa.RecordBatch]
+Slices = Iterable[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]
 
 
 def locate_lines(batches: Batches) -> Batches:
@@ -29,15 +30,15 @@ def locate_lines(batches: Batches) -> Batches:
         yield _emit(batch, rows, line_offset=starts + shift, line=lines)
 
 
-def locate_words(batches: Batches) -> Batches:
+def locate_words(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
     """One row per word: ``byte_offset``, ``word`` and ``nominal_offset``."""
-    for batch, rows, words in _words(batches):
+    for batch, rows, words in _words(_slices(batches, slice_bytes)):
         yield _emit(batch, rows, **words)
 
 
 def list_offsets(offset: str, batches: Batches) -> Batches:
     """One row per passage and distinct ``word``, with that word's ``offsets`` in text order."""
-    for batch, rows, words in _words(batches):
+    for batch, rows, words in _words(_slices(batches)):
         keys = rows << 32 | words["word"].dictionary_encode().indices.to_numpy()
         order = np.argsort(keys, kind="stable")
         edges = np.flatnonzero(np.diff(keys[order], prepend=-1, append=-1)).astype(np.int32)
@@ -46,10 +47,10 @@ def list_offsets(offset: str, batches: Batches) -> Batches:
         yield _emit(batch, rows[first], word=words["word"].take(first), offsets=offsets)
 
 
-def _words(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
+def _words(slices: Slices) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
     """Slices that have words, with each word's row in the slice and its three columns."""
     is_word_byte = ~np.isin(np.arange(256), list(WHITE_SPACE))
-    for batch, data, bounds in _slices(batches):
+    for batch, data, bounds in slices:
         content = is_word_byte[data]
         after_gap = np.append(True, ~content)
         after_gap[bounds] = True
@@ -72,13 +73,13 @@ def _words(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]
         yield batch, rows, words
 
 
-def _slices(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Runs of rows with about ``SLICE_BYTES`` of text: the rows, their bytes and their bounds."""
+def _slices(batches: Batches, size: int = SLICE_BYTES) -> Slices:
+    """Runs of rows with about ``size`` bytes of text: the rows, their bytes and their bounds."""
     for batch in batches:
         text = batch["text"].fill_null("").cast(pa.large_binary())
         _, bound_buffer, byte_buffer = text.buffers()
         bounds = np.frombuffer(bound_buffer, np.int64, len(text) + 1, offset=8 * text.offset)
-        cuts = np.flatnonzero(np.diff(bounds[:-1] // SLICE_BYTES)) + 1
+        cuts = np.flatnonzero(np.diff(bounds[:-1] // size)) + 1
         for first, end in pairwise([0, *cuts, len(text)]):
             if bounds[end] > bounds[first]:
                 data = np.frombuffer(byte_buffer, np.uint8)[bounds[first] : bounds[end]]

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.kernels.offsets import list_offsets, locate_words
+from linemill.kernels.postings import join_lines, render_postings
 from linemill.operators.aggregates import group_count
 from linemill.operators.joins import attach
-from linemill.operators.words import word_count
 from linemill.plans.lineage import checkpoint
 from linemill.sources.passages import cut_passages, map_passages
 from linemill.sources.stored import StoredTable
@@ -21,7 +21,9 @@ OffsetMode = Literal["nominal", "bytes"]
 
 POSTINGS_PER_LINE = 100_000
 
-_OFFSET_COLUMNS = {"nominal": "nominal_offset", "bytes": "byte_offset"}
+# Spark makes ranges equal in rows, not in bytes. These two keep the rows it sorts of like size.
+POSTINGS_PER_PIECE = 32
+TEXT_BYTES_PER_ROW = 2048
 
 
 def token_offsets(passages: DataFrame) -> DataFrame:
@@ -61,32 +63,25 @@ def index_lines(
     separator: str = ":",
     per_line: int = POSTINGS_PER_LINE,
 ) -> DataFrame:
-    """``(word, postings)`` in word order, with ``"file:offset "`` for every occurrence.
+    """``(word, n, postings)`` with ``"file:offset "`` per occurrence, by word, file and offset.
 
-    A word with up to ``per_line`` occurrences has one row. A longer list is dealt out, passage by
-    passage, over rows of about that many, so many tasks share a common word. Every row is sorted
-    by file and offset.
+    A word with up to ``per_line`` occurrences has one row. A longer list continues on further rows
+    of at most that many, and may run on over partitions, so many tasks share a common word.
     """
-    long_lists = (
-        word_count(passages, "text", "whitespace")
-        .where(F.col("n") > per_line)
-        .select("word", F.ceil(F.col("n") / per_line).alias("n_parts"))
-    )
-    lists = attach(_offset_lists(passages, mode, ["file_name", "file_id"]), long_lists, "word")
-    place = F.struct("file_name", "file_id", F.col("offsets")[0])
-    part = F.pmod(F.xxhash64(place), F.coalesce("n_parts", F.lit(1)))
-    lead, space = F.concat("file_name", F.lit(separator)), F.lit(" ")
-    offsets = F.col("offsets").cast("array<string>")
-    text = F.concat(lead, F.call_function("array_join", offsets, F.concat(space, lead)), space)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "text")))
-    return (
-        lists.select("word", part.alias("part"), place.alias("place"), text.alias("text"))
-        .repartitionByRange("word", "part")
-        .groupBy("word", "part")
-        .agg(F.array_join(in_order["text"], "").alias("postings"))
-        .sortWithinPartitions("word", "part")
-        .drop("part")
+    per_piece = min(per_line, POSTINGS_PER_PIECE)
+    render = partial(render_postings, _offset_column(mode), separator, per_piece)
+    schema = "word string, passage_no bigint, offset bigint, n bigint, postings string"
+    pieces = checkpoint(_in_file_order(passages).mapInArrow(render, schema))
+    totals = pieces.groupBy("word").agg(F.sum("n").alias("total"))
+    # A range may end inside a long list, but never inside a short one.
+    place_if_long = F.when(F.isnotnull("total"), F.col("passage_no"))
+    ordered = (
+        attach(pieces, totals.where(F.col("total") > per_line), "word")
+        .repartitionByRange("word", place_if_long)
+        .sortWithinPartitions("word", "passage_no", "offset")
+        .select("word", "n", "postings")
     )
+    return ordered.mapInArrow(partial(join_lines, per_line), ordered.schema)
 
 
 class StoredIndex:
@@ -137,10 +132,25 @@ def _drop_replaced_versions(rows: DataFrame) -> DataFrame:
     return attach(rows, contested, "file_name").where(is_current).select(rows.columns)
 
 
+def _in_file_order(passages: DataFrame) -> DataFrame:
+    """Sorted and numbered passages. Rows without text give a long one its weight in the sort."""
+    n_extra = F.floor(F.octet_length("text") / TEXT_BYTES_PER_ROW)
+    return (
+        passages.withColumn("row", F.explode(F.sequence(F.lit(0), n_extra)))
+        .withColumn("text", F.when(F.col("row") == 0, F.col("text")))
+        .orderBy("file_name", "file_id", "start")
+        .select(F.monotonically_increasing_id().alias("passage_no"), "file_name", "start", "text")
+    )
+
+
 def _offset_lists(passages: DataFrame, mode: OffsetMode, by: Sequence[str]) -> DataFrame:
     """``(*by, word, offsets)`` for each passage on its own."""
-    if mode not in _OFFSET_COLUMNS:
-        raise ValueError(f"mode must be 'nominal' or 'bytes', not {mode!r}")
-    kernel = partial(list_offsets, _OFFSET_COLUMNS[mode])
+    kernel = partial(list_offsets, _offset_column(mode))
     added = "word string, offsets array<bigint>"
     return map_passages(passages.select(*by, "start", "text"), kernel, added)
+
+
+def _offset_column(mode: OffsetMode) -> str:
+    if mode not in ("nominal", "bytes"):
+        raise ValueError(f"mode must be 'nominal' or 'bytes', not {mode!r}")
+    return "nominal_offset" if mode == "nominal" else "byte_offset"

@@ -2,14 +2,14 @@
 
 import random
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 
 from linemill.operators import index, search
 from linemill.sources.passages import cut_passages
 from tests.awkward_tables import random_text
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, settings
 
 FILE_SCHEMA = "file_id bigint, file_name string, body string"
 FILES = [(no, f"{no % 7}.txt", random_text(random.Random(no), 15 * no)) for no in range(10)]
@@ -40,18 +40,20 @@ def test_index_lists_every_occurrence(passages):
     assert_rows(index.inverted_index(passages), expected)
 
 
-def test_only_long_lists_continue_on_further_lines(passages):
-    lines = rows(index.index_lines(passages, per_line=50))
-    assert [word for word, _ in lines] == sorted(word for word, _ in lines)
+@pytest.mark.parametrize("batch_rows", [1, 7, 10_000])
+def test_only_long_lists_continue_on_further_lines(spark, passages, batch_rows):
     expected = defaultdict(list)
-    for (word, name), offsets in nominal_postings(FILES).items():
-        expected[word] += [f"{name}:{offset}" for offset in offsets]
-    n_lines = Counter(word for word, _ in lines)
-    assert max(n_lines.values()) > 1
+    for file in sorted(FILES, key=lambda file: (file[1], file[0])):
+        for (word, name), offsets in nominal_postings([file]).items():
+            expected[word] += [f"{name}:{offset} " for offset in offsets]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        lines = index.index_lines(passages, per_line=50).collect()
+    assert [line.word for line in lines] == sorted(line.word for line in lines)
+    assert max(line.n for line in lines) <= 50 < max(map(len, expected.values()))
     for word, postings in expected.items():
-        written = "".join(text for key, text in lines if key == word)
-        assert sorted(written.split()) == sorted(postings)
-        assert (n_lines[word] == 1) == (len(postings) <= 50)
+        own = [line.postings for line in lines if line.word == word]
+        assert "".join(own) == "".join(postings)
+        assert len(own) == 1 or len(postings) > 50
 
 
 def test_phrases_match_across_lines_and_passages(spark, passages):
