@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linemill.kernels import vectors
 from linemill.operators.aggregates import group_sums
+from linemill.operators.ordering import top_k
 from linemill.plans.sizing import partition_count
 
 SLOT_SCHEMA = "slot bigint, total double"
@@ -62,7 +63,7 @@ class PointBlocks:
         """Up to ``size`` random points: uniform, or by squared distance from given centres."""
         lottery = partial(vectors.draw_points, away_from, size, seed)
         entries = self._blocks.mapInArrow(lottery, "ticket double, point array<double>")
-        winners = entries.orderBy(F.desc("ticket")).limit(size).collect()
+        winners = top_k(entries, [F.desc("ticket")], size).collect()
         return np.array([winner.point for winner in winners])
 
 

@@ -28,6 +28,7 @@ SUMMARY_STARTS = 12
 SUMMARY_ITERATIONS = 12
 REFINED_STARTS = 2
 MAX_ITERATIONS = 100
+MAX_QUANTILE_POINTS = 10_000_000
 
 
 def learn_centres(
@@ -53,9 +54,10 @@ def learn_centres(
         used = weighed.counts > 0
         if np.count_nonzero(used) <= k:
             return Centres.numbered(candidates[used]), weighed.counts[used]
-        summary, dimensions = weighed.means(candidates)[used], candidates.shape[1]
+        summary = weighed.means(candidates)[used]
         starts = _summary_starts(summary, weighed.counts[used], k, np.random.default_rng(seed))
-        starts.append(np.resize(_grid_means(points, grid, dimensions), (k, dimensions)))
+        cells = _grid_cells(points, grid, n_points=int(weighed.counts.sum()))
+        starts.append(_cell_means(cells, shape=starts[0].shape))
         positions, sums = _refine(blocks, starts, candidates, tolerance)
     return Centres.numbered(positions), sums.counts
 
@@ -94,19 +96,25 @@ def _summary_starts(
     return [centres for _, centres in sorted(runs, key=lambda run: run[0])[:REFINED_STARTS]]
 
 
-def _grid_means(points: DataFrame, grid: Mapping[int, int], dimensions: int) -> np.ndarray:
-    """The means of the grid's cells, cut at quantiles. Each pass returns one row per cell."""
+def _grid_cells(points: DataFrame, grid: Mapping[int, int], n_points: int) -> DataFrame:
+    """Every point with its ``cell``. The cuts are estimated quantiles, collected once per cell."""
     vector, cell = F.col("vector"), F.col("cell")
+    share = min(MAX_QUANTILE_POINTS / n_points, 1.0)
     cells = points.withColumn("cell", F.lit(0))
     for axis, slices in grid.items():
         if slices > 1:
             quantiles = F.percentile_approx(vector[axis], [i / slices for i in range(1, slices)])
-            per_cell = cells.groupBy("cell").agg(quantiles).collect()
+            per_cell = cells.sample(fraction=share, seed=0).groupBy("cell").agg(quantiles).collect()
             cuts = F.create_map(*(F.lit(entry) for row in per_cell for entry in row))[cell]
             passed = sum((vector[axis] > cuts[i]).cast("int") for i in range(slices - 1))
             cells = cells.withColumn("cell", cell * slices + passed)
-    means = cells.groupBy("cell").agg(*(F.avg(vector[axis]) for axis in range(dimensions)))
-    return np.array(sorted(means.collect()))[:, 1:]
+    return cells
+
+
+def _cell_means(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The cells' means as centres, repeated if ties have left too few cells."""
+    means = cells.groupBy("cell").agg(*(F.avg(F.col("vector")[axis]) for axis in range(shape[1])))
+    return np.resize(sorted(means.drop("cell").collect()), shape)
 
 
 def _refine(

@@ -1,4 +1,8 @@
-"""One-pass estimates, for sizing a job before running it."""
+"""One-pass estimates, for sizing a job before running it.
+
+Each task fills sketches of a fixed size. These merge in two steps, so that even for a group that is
+present in every split of the input no task receives more than a few thousand of them.
+"""
 
 from __future__ import annotations
 
@@ -13,8 +17,7 @@ from linemill.plans.skew import count_keys
 DISTINCT_PRECISION = 14
 # This many retained values keep the rank of a quantile within about 0.1%.
 QUANTILE_PRECISION = 4096
-# Sketches of a whole table merge in this many groups first, so no task merges one per input split.
-MERGE_GROUPS = 256
+SKETCHES_PER_MERGE = 2048
 
 
 def distinct_counts(df: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
@@ -22,12 +25,9 @@ def distinct_counts(df: DataFrame, value: Column | str, by: Sequence[str] = ())
 
     Null values count as rows only. Without ``by`` there is exactly one row, even for no input.
     """
-    sketches = df.groupBy(*(by or [_merge_group()])).agg(
-        F.count("*").alias("n"), F.hll_sketch_agg(value, DISTINCT_PRECISION).alias("sketch")
-    )
-    if not by:
-        sketches = sketches.agg(_total("n").alias("n"), F.hll_union_agg("sketch").alias("sketch"))
-    return sketches.select(*by, "n", F.hll_sketch_estimate("sketch").alias("n_distinct"))
+    sketches = _sketches(df, by, F.hll_sketch_agg(value, DISTINCT_PRECISION))
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy(*by).agg(_total("n").alias("n"), estimate.alias("n_distinct"))
 
 
 def frequent_items(df: DataFrame, col: str, share: float) -> DataFrame:
@@ -43,8 +43,7 @@ def frequent_items(df: DataFrame, col: str, share: float) -> DataFrame:
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     items = F.call_function("approx_top_k_estimate", F.col("sketch"), reported)
     return (
-        df.groupBy(_merge_group())
-        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        _sketches(df, [], sketch)
         # An ungrouped merge would hand on an unfilled sketch from an empty partition, and fail.
         .groupBy(F.lit("all"))
         .agg(F.sum("n").alias("n"), merged.alias("sketch"))
@@ -60,12 +59,16 @@ def percentiles(df: DataFrame, key: str, value: str, pcts: Sequence[int]) -> Dat
     Each estimate is one of the group's own values. A KLL sketch keeps all 64 bits of it, where
     ``percentile_approx`` would pass it through a double.
     """
-    sketches = df.groupBy(key).agg(
-        F.count("*").alias("n"), F.kll_sketch_agg_bigint(value, QUANTILE_PRECISION).alias("sketch")
-    )
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_PRECISION)
     found = F.kll_sketch_get_quantile_bigint("sketch", F.lit([pct / 100 for pct in pcts]))
     by_pct = F.explode(F.map_from_arrays(F.lit(list(pcts)), found)).alias("pct", value)
-    return sketches.select(key, "n", by_pct).select(key, "pct", "n", value)
+    return (
+        _sketches(df, [key], F.kll_sketch_agg_bigint(value, QUANTILE_PRECISION))
+        .groupBy(key)
+        .agg(F.sum("n").alias("n"), merged.alias("sketch"))
+        .select(key, "n", by_pct)
+        .select(key, "pct", "n", value)
+    )
 
 
 def join_size(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
@@ -85,8 +88,10 @@ def join_size(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
     )
 
 
-def _merge_group() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
+def _sketches(df: DataFrame, by: Sequence[str], sketch: Column) -> DataFrame:
+    """The first step: ``n`` and ``sketch`` per group and run of neighbouring partitions."""
+    run = F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)
+    return df.groupBy(*by, run).agg(F.count("*").alias("n"), sketch.alias("sketch"))
 
 
 def _total(count: Column | str) -> Column:

@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,8 +83,8 @@ def find_hot_keys(
 ) -> HotKeys:
     """Count the keys of both sides and lay out a grid for each one that exceeds a tile.
 
-    There are ``TILES_PER_PARTITION`` tiles to give out per shuffle partition, and only that many
-    keys can exceed one, so what is collected and broadcast does not grow with the data. Nothing is
+    A tile is a fixed share of the whole join, so at most ``TILES_PER_PARTITION`` keys per shuffle
+    partition exceed one: what is collected and broadcast does not grow with the data. Nothing is
     counted if Spark is going to broadcast a side of a join of type ``how``, since rows are then
     not gathered by key.
     """
@@ -94,9 +92,11 @@ def find_hot_keys(
     if _needs_no_salt(left, right, how):
         return HotKeys(on)
     n_tiles = shuffle_partitions(left.sparkSession) * TILES_PER_PARTITION
+    counts = count_keys(left, right, on)
     rows_in_and_out = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0) - 1
-    counts = count_keys(left, right, on).withColumn("work", rows_in_and_out)
-    grids = _lay_out_grids(counts.orderBy(F.desc("work")).limit(n_tiles).toArrow(), on, n_tiles)
+    tile = F.greatest(counts.agg(F.sum(rows_in_and_out)).scalar() / n_tiles, F.lit(MIN_TILE_ROWS))
+    hot = counts.withColumn("n_tiles", F.ceil(rows_in_and_out / tile)).where(F.col("n_tiles") > 1)
+    grids = _lay_out_grids(hot, on).toArrow()
     return HotKeys(on, left.sparkSession.createDataFrame(grids) if grids.num_rows else None)
 
 
@@ -110,18 +110,17 @@ def count_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
     )
 
 
-def _lay_out_grids(heaviest: pa.Table, on: list[str], n_tiles: int) -> pa.Table:
-    n_left, n_right, work = (heaviest[name].to_numpy() for name in ("n_left", "n_right", "work"))
-    tiles = np.ceil(work / max(work.sum() / n_tiles, MIN_TILE_ROWS))
+def _lay_out_grids(hot: DataFrame, on: list[str]) -> DataFrame:
+    n_left, n_right, n_tiles = F.col("n_left"), F.col("n_right"), F.col("n_tiles")
     # Of all grids with that many tiles, this one copies the fewest rows.
-    height = np.clip(np.round(np.sqrt(tiles * n_left / np.maximum(n_right, 1))), 1, tiles)
-    grids = {
-        **{name: heaviest[name] for name in on},
-        "_height": height.astype(np.int64),
-        "_width": np.ceil(tiles / height).astype(np.int64),
-        "_paired": (n_left > 0) & (n_right > 0),
-    }
-    return pa.table(grids).filter(tiles > 1)
+    ideal = F.round(F.sqrt(n_tiles * F.try_divide(n_left, n_right))).cast("bigint")
+    height = F.greatest(F.least(ideal, n_tiles), F.lit(1))
+    return hot.select(
+        *on,
+        height.alias("_height"),
+        F.ceil(n_tiles / height).alias("_width"),
+        ((n_left > 0) & (n_right > 0)).alias("_paired"),
+    )
 
 
 def _needs_no_salt(left: DataFrame, right: DataFrame, how: JoinType) -> bool:

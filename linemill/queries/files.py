@@ -1,4 +1,4 @@
-"""Queries about files as such: reading, routing, checking and writing them."""
+"""Queries about files as such: routing, checking and writing them."""
 
 from __future__ import annotations
 
@@ -16,34 +16,11 @@ from linemill.sources import layouts, records, sinks, text
 from linemill.sources.tables import load_table
 
 
-def _exported(spark: SparkSession, tables: str, name: str) -> str:
-    folder = new_folder(spark, name)
-    sinks.export_lines(load_table(spark, tables, name), folder)
-    return folder
-
-
 def _tagged_relations(spark: SparkSession, tables: str) -> DataFrame:
     lines = load_table(spark, tables, "relation_lines")
     return text.read_tagged(spark, lines, {"products": is_product_file()}, default="codes")
 
 
-def read_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The movie catalogue, exported as a text folder and read from there line by line."""
-    return text.read_lines(spark, _exported(spark, tables, "movie_lines")).select("line")
-
-
-READ_LINES_SQL = "SELECT line FROM movie_lines WHERE line IS NOT NULL"
-
-
-def read_records(spark: SparkSession, tables: str) -> DataFrame:
-    """The points, exported as a text folder and loaded from there as typed records."""
-    folder = _exported(spark, tables, "point_lines")
-    return records.read_records(spark, folder, layouts.POINTS, strict=False).select("x", "y")
-
-
-READ_RECORDS_SQL = f"SELECT x, y FROM {sql.valid(sql.POINT_LINES)}"
-
-
 def drop_short_records(spark: SparkSession, tables: str) -> DataFrame:
     """The raw trip lines that have all four pieces, whether or not their numbers parse."""
     lines = load_table(spark, tables, "trip_lines").select("line_id", "line")

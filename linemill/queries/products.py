@@ -200,12 +200,13 @@ FROM {_DICTIONARY} stored FULL JOIN {_LATEST_CODES} delivered USING (code)"""
 
 
 def product_listing_upsert(spark: SparkSession, tables: str) -> DataFrame:
-    """Each product's latest listing, after the files are upserted in two unordered deliveries."""
+    """Each product's latest listing, after the last file is upserted first and the rest later."""
     path = new_folder(spark, "listings")
-    listings = products.read_products(spark, _lines(spark, tables))
-    comes_first = F.xxhash64("file_name") < 0
-    products.upsert_listings(listings.where(comes_first), path)
-    return products.upsert_listings(listings.where(~comes_first), path)
+    files = _lines(spark, tables).where(is_product_file())
+    listings = products.read_products(spark, files)
+    in_last_file = F.col("file_name") == files.agg(F.max("file_name")).first()[0]
+    products.upsert_listings(listings.where(in_last_file), path)
+    return products.upsert_listings(listings.where(~in_last_file), path)
 
 
 PRODUCT_LISTING_UPSERT_SQL = f"""

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from linemill.operators.incremental import totals_table
+from linemill.plans.lineage import checkpoint
 from linemill.sources import filesystem
 from linemill.sources.stored import Receipts, StoredTable
 
@@ -77,7 +78,8 @@ def keep_summary(
     table = StoredTable(groups.sparkSession, f"{folder}/result", finish(groups).schema)
 
     def replace_summary(current: DataFrame, _: int) -> None:
-        table.replace(finish(current))
+        # The state is committed by reading all of it once, which ``finish`` alone may not do.
+        table.replace(finish(checkpoint(current)))
 
     writer = groups.writeStream.outputMode("complete").foreachBatch(replace_summary)
     return StreamJob(writer, folder, table.read)

@@ -13,7 +13,7 @@ from linemill.sources.layouts import EMPLOYEES, POINTS
 from linemill.sources.records import parse_records
 from linemill.sources.tables import SCHEMAS
 from linemill.streaming.inputs import replay_table, stream_table, stream_text
-from linemill.streaming.kmeans import learn_clusters
+from linemill.streaming.kmeans import learn_clusters, track_clusters
 from linemill.streaming.outputs import StreamJob, append_rows
 from tests.support import QUERIES, SQL, assert_matches_sql, assert_rows, frame, write_files
 
@@ -109,6 +109,11 @@ def test_a_table_is_replayed_whole_in_several_batches(spark, tmp_path, n_files):
     assert len(list((tmp_path / "job" / "progress" / "commits").glob("[0-9]*"))) == 3
 
 
+def test_tracking_no_centres_gives_no_rows(spark, tmp_path):
+    points = parse_records(arrive(spark, tmp_path / "inbox", (1, "a.csv", "1,2")), POINTS)
+    assert_rows(track_clusters(points, Centres.numbered([]), str(tmp_path / "job")).catch_up(), [])
+
+
 def learn_from(spark, folder: Path, start: Centres, batches, decay: float = 1.0) -> list:
     """Feed each batch of points to a run of its own; returns the final centres."""
     for number, points in enumerate(batches):
