@@ -113,7 +113,7 @@ class StoredIndex:
             .where(F.isnull("old") | (F.col("file_id") > F.col("old")))
             .select("file_name", "file_id", F.lit(True).alias("header"))
         )
-        passages = cut_passages(files.join(newer, "file_id", "semi"))
+        passages = cut_passages(files).join(newer, "file_id", "semi")
         postings = inverted_index(passages, by=["file_name", "file_id"]).drop("n")
         self._table.merge(
             newer.unionByName(postings.withColumn("header", F.lit(False)), allowMissingColumns=True)

@@ -19,17 +19,17 @@ from linemill.plans.sizing import looks_small, shuffle_partitions
 
 JoinType = Literal["inner", "left", "right", "full"]
 
-# A hot key is cut into tiles. Several tiles per partition even out the luck of hashing them.
-TILES_PER_PARTITION = 16
-MIN_TILE_ROWS = 5_000
+# A hot key is cut into shards. Several shards per partition even out the luck of hashing them.
+SHARDS_PER_PARTITION = 16
+MIN_SHARD_ROWS = 5_000
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of one join that are too heavy for a task, each with a grid of tiles.
+    """The keys of one join that are too heavy for a task, each with a grid of shards.
 
     A left row of a hot key picks one grid row and is copied along it, and a right row does the
-    same with a grid column, so every pair meets in exactly one tile. Other keys have one tile.
+    same with a grid column, so every pair meets in exactly one shard. Other keys have one shard.
     """
 
     on: list[str]
@@ -38,52 +38,52 @@ class HotKeys:
     @property
     def salted_on(self) -> list[str]:
         """The columns on which two salted sides are joined."""
-        return self.on if self.grids is None else [*self.on, "_tile"]
+        return self.on if self.grids is None else [*self.on, "_shard"]
 
     def salt(self, df: DataFrame, side: Literal["left", "right"]) -> DataFrame:
-        """Place the rows of one side on their tiles."""
+        """Place the rows of one side on their shards."""
         if self.grids is None:
             return df
         height, width = (F.coalesce(name, F.lit(1)) for name in ("_height", "_width"))
         if side == "left":
             first = F.pmod("_hash", height) * width
-            tiles = F.sequence(first, first + width - 1)
+            shards = F.sequence(first, first + width - 1)
         else:
-            tiles = F.sequence(F.pmod("_hash", width), height * width - 1, width)
+            shards = F.sequence(F.pmod("_hash", width), height * width - 1, width)
         return (
             df.withColumn("_hash", row_hash(df))
             .join(F.broadcast(self.grids), self.on, "left")
             .select(
                 *df.columns,
                 F.coalesce("_paired", F.lit(False)).alias(f"_{side}_paired"),
-                F.explode(tiles).alias("_tile"),
+                F.explode(shards).alias("_shard"),
             )
         )
 
     def join(
         self, left: DataFrame, right: DataFrame, how: JoinType = "inner", hint: str | None = None
     ) -> DataFrame:
-        """The rows of ``left.join(right, on, how)``, with hot keys spread over their tiles."""
+        """The rows of ``left.join(right, on, how)``, with hot keys spread over their shards."""
         if self.grids is not None:
-            # With a fixed count, Spark does not coalesce tiles of little input but much output.
+            # With a fixed count, Spark does not coalesce shards of little input but much output.
             n_partitions = shuffle_partitions(left.sparkSession)
             left = self.salt(left, "left").repartition(n_partitions, *self.salted_on)
             right = self.salt(right, "right").repartition(n_partitions, *self.salted_on)
         joined = left.join(right.hint(hint) if hint else right, self.salted_on, how)
         if self.grids is None:
             return joined
-        # A copy that is alone in its tile is not unmatched: its key has partners in other tiles.
+        # A copy that is alone in its shard is not unmatched: its key has partners in other shards.
         matched = F.col("_left_paired").isNotNull() & F.col("_right_paired").isNotNull()
         unmatched = ~F.coalesce("_left_paired", "_right_paired")
-        return joined.where(matched | unmatched).drop("_tile", "_left_paired", "_right_paired")
+        return joined.where(matched | unmatched).drop("_shard", "_left_paired", "_right_paired")
 
 
 def find_hot_keys(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType = "full"
 ) -> HotKeys:
-    """Count the keys of both sides and lay out a grid for each one that exceeds a tile.
+    """Count the keys of both sides and lay out a grid for each one that exceeds a shard.
 
-    A tile is a fixed share of the whole join, so at most ``TILES_PER_PARTITION`` keys per shuffle
+    A shard is a fixed share of the whole join, so at most ``SHARDS_PER_PARTITION`` keys per shuffle
     partition exceed one: what is collected and broadcast does not grow with the data. Nothing is
     counted if Spark is going to broadcast a side of a join of type ``how``, since rows are then
     not gathered by key.
@@ -91,11 +91,12 @@ def find_hot_keys(
     on = list(on)
     if _needs_no_salt(left, right, how):
         return HotKeys(on)
-    n_tiles = shuffle_partitions(left.sparkSession) * TILES_PER_PARTITION
     counts = count_keys(left, right, on)
-    rows_in_and_out = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0) - 1
-    tile = F.greatest(counts.agg(F.sum(rows_in_and_out)).scalar() / n_tiles, F.lit(MIN_TILE_ROWS))
-    hot = counts.withColumn("n_tiles", F.ceil(rows_in_and_out / tile)).where(F.col("n_tiles") > 1)
+    # A key's work is the rows that go in plus the pairs that come out.
+    work = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0) - 1
+    all_shards = shuffle_partitions(left.sparkSession) * SHARDS_PER_PARTITION
+    per_shard = F.greatest(counts.agg(F.sum(work)).scalar() / all_shards, F.lit(MIN_SHARD_ROWS))
+    hot = counts.withColumn("n_shards", F.ceil(work / per_shard)).where(F.col("n_shards") > 1)
     grids = _lay_out_grids(hot, on).toArrow()
     return HotKeys(on, left.sparkSession.createDataFrame(grids) if grids.num_rows else None)
 
@@ -111,14 +112,14 @@ def count_keys(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFram
 
 
 def _lay_out_grids(hot: DataFrame, on: list[str]) -> DataFrame:
-    n_left, n_right, n_tiles = F.col("n_left"), F.col("n_right"), F.col("n_tiles")
-    # Of all grids with that many tiles, this one copies the fewest rows.
-    ideal = F.round(F.sqrt(n_tiles * F.try_divide(n_left, n_right))).cast("bigint")
-    height = F.greatest(F.least(ideal, n_tiles), F.lit(1))
+    n_left, n_right, n_shards = F.col("n_left"), F.col("n_right"), F.col("n_shards")
+    # Of all grids with that many shards, this one copies the fewest rows.
+    ideal = F.round(F.sqrt(n_shards * F.try_divide(n_left, n_right))).cast("bigint")
+    height = F.greatest(F.least(ideal, n_shards), F.lit(1))
     return hot.select(
         *on,
         height.alias("_height"),
-        F.ceil(n_tiles / height).alias("_width"),
+        F.ceil(n_shards / height).alias("_width"),
         ((n_left > 0) & (n_right > 0)).alias("_paired"),
     )
 

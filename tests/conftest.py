@@ -14,6 +14,9 @@ from linemill.sources.tables import SCHEMAS
 from tests.awkward_tables import write_tables
 from tests.support import settings
 
+# Thousands of tiny jobs are over before the optimising compiler would pay off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,6 +25,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -51,7 +55,7 @@ def empty_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Lower every size limit, so that small input takes the paths meant for large input."""
-    monkeypatch.setattr(skew, "MIN_TILE_ROWS", 4)
+    monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 4)
     monkeypatch.setattr(passages, "PASSAGE_SIZE", 40)
     monkeypatch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
     monkeypatch.setattr(matrix, "GRID_BAND_WIDTH", 3)
