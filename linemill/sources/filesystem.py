@@ -8,6 +8,27 @@ from collections.abc import Iterable
 from pyspark.sql import SparkSession
 
 
+class OwnFolders:
+    """Hands out new folder names below ``parent``, and can remove those folders but no others."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self._spark = spark
+        self._parent = parent
+        self._made: dict[str, str] = {}
+
+    def new_name(self) -> str:
+        """A name that nothing has used yet."""
+        name = uuid.uuid4().hex
+        self._made[name] = f"{self._parent}/{name}"
+        return name
+
+    def discard(self, name: str) -> None:
+        """Remove the folder if this object has named it; leave any other alone."""
+        if name in self._made:
+            system, location = _locate(self._spark, self._made.pop(name))
+            system.delete(location, True)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-import uuid
 from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -17,6 +17,8 @@ from linemill.sources import filesystem
 SMALL_FOLDER_BYTES = 1024**3
 # A larger one is rewritten once the folders after it have grown to this share of it.
 REWRITE_SHARE = 0.5
+# Readers of a version have this many further updates to finish.
+GRACE_UPDATES = 20
 
 # What has been merged: per delivery name, the last of its numbered batches.
 Receipts = Mapping[str, int]
@@ -35,22 +37,31 @@ class Version:
         return all(self.receipts.get(name, -1) >= batch for name, batch in receipts.items())
 
 
-@dataclass(frozen=True)
 class StoredTable:
     """A table under ``path`` for one writer at a time.
 
     An update writes a new Parquet folder and then publishes a small version file that names it, so
-    a job that stops halfway leaves the previous version readable. Nothing is ever deleted, and a
-    DataFrame from ``read`` keeps its rows across later updates.
+    a job that stops halfway leaves the previous version readable. A DataFrame from ``read`` keeps
+    its rows for ``GRACE_UPDATES`` more updates. After that, a long-running writer removes the
+    superseded folders that it has made itself; those of earlier runs stay.
 
     ``fold`` reduces stored and delivered rows to the table's rows, say by summing them per key. It
     must give the same result if some of the rows were folded before.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType | str
-    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.fold = fold
+        self._own = filesystem.OwnFolders(spark, f"{path}/data")
+        self._superseded: deque[set[str]] = deque()
 
     def read(self) -> DataFrame:
         """The rows of the last complete version; none before the first update."""
@@ -97,22 +108,27 @@ class StoredTable:
         return Version(**json.loads(filesystem.read_text(self.spark, self._version_path(last))))
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
         rows = self.spark.read.schema(self.schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
     def _publish(
         self, current: Version, kept: dict[str, int], rows: DataFrame, receipts: Receipts | None
     ) -> None:
-        folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        folder = self._own.new_name()
+        location = f"{self.path}/data/{folder}"
+        rows.write.parquet(location)
         version = Version(
             number=current.number + 1,
-            folders={**kept, folder: filesystem.size(self.spark, f"{self.path}/{folder}")},
+            folders={**kept, folder: filesystem.size(self.spark, location)},
             receipts={**current.receipts, **(receipts or {})},
         )
         text = json.dumps(asdict(version))
         filesystem.publish_text(self.spark, self._version_path(version.number), text)
+        self._superseded.append(current.folders.keys() - kept.keys())
+        if len(self._superseded) > GRACE_UPDATES:
+            for name in self._superseded.popleft():
+                self._own.discard(name)
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

@@ -250,7 +250,7 @@ def test_running_twice_on_the_same_files_counts_them_once(run, spark, command, l
     run(command, {"input": lines})
     path = run(command, {}) / "result"
     [folder] = StoredTable(spark, str(path), schema="").version().folders
-    assert_rows(spark.read.parquet(str(path / folder)), expected)
+    assert_rows(spark.read.parquet(str(path / "data" / folder)), expected)
 
 
 def test_any_query_runs_by_name(run, spark, awkward_tables):

@@ -1,5 +1,7 @@
 """Stored tables: replays, stops halfway, and how much a merge rewrites."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,18 @@ def test_a_large_table_is_rewritten_once_enough_has_gathered(table, monkeypatch)
     assert_rows(table.read(), [(key, 3) for key in range(900)])
 
 
+def test_a_writer_clears_away_only_its_own_superseded_folders(spark, table, monkeypatch):
+    monkeypatch.setattr(stored, "GRACE_UPDATES", 2)
+    add(table, [(1, 1)], {"earlier run": 0})
+    snapshots = [table.read()]
+    writer = totals_table(table.path, frame(spark, TOTALS, []), ["key"])
+    for batch in range(6):
+        add(writer, [(1, 1)], {"stream": batch})
+        snapshots.append(writer.read())
+    assert len(list(Path(table.path, "data").iterdir())) == 4
+    assert [snapshots[no].first().n for no in (0, 4, 5, 6)] == [1, 5, 6, 7]
+
+
 def test_an_older_listing_never_replaces_a_newer_one(spark, tmp_path):
     schema = "product_id string, price string, code string, line_id bigint"
     old, new = [("7", "1", "K", 1), ("007", "2", "K", 2)], [("7", "3", "K", 3)]
