@@ -22,21 +22,17 @@ from linemill.plans.lineage import checkpoint
 
 @dataclass(frozen=True)
 class DemandModel:
-    """Trips per vehicle: ``(base, base_rate, day_rates)``, and per weekday for unseen bases."""
+    """Trips per vehicle: rows ``(base, day, rate)``, and one rate per day for unseen bases."""
 
-    bases: DataFrame
+    rates: DataFrame
     default_rates: list[float]
 
     def predict(self, reports: DataFrame) -> DataFrame:
         """Add ``predicted_trips`` to rows with ``base``, ``trip_date`` and ``active_vehicles``."""
-        day = F.dayofweek("trip_date")
-        rate = F.coalesce(
-            F.try_element_at("day_rates", day),
-            "base_rate",
-            F.try_element_at(F.lit(self.default_rates), day),
-        )
+        rate = F.coalesce("rate", F.try_element_at(F.lit(self.default_rates), "day"))
         predicted = F.greatest(F.col("active_vehicles") * rate, F.lit(0.0))
-        rated = attach(reports, self.bases, "base")
+        by_day = reports.withColumn("day", F.dayofweek("trip_date"))
+        rated = attach(by_day, self.rates, ["base", "day"])
         return rated.select(*reports.columns, predicted.alias("predicted_trips"))
 
 
@@ -48,12 +44,15 @@ def fit_demand(reports: DataFrame) -> DemandModel:
     overall = pooled[None].rate if pooled else 0.0
     trust = F.col("vehicles") / (F.col("vehicles") + _prior_vehicles(pooled.get(None)))
     rate = trust * F.col("rate") + (1 - trust) * F.col("base_rate")
-    bases = days.groupBy("base").agg(
-        F.max("base_rate").alias("base_rate"),
-        F.map_from_entries(F.collect_list(F.struct("day", rate))).alias("day_rates"),
+    week = list(range(1, len(WEEKDAYS) + 1))
+    rates = (
+        days.groupBy("base", "base_rate")
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", rate))).alias("seen"))
+        .withColumn("day", F.explode(F.lit(week)))
+        .withColumn("rate", F.coalesce(F.try_element_at("seen", "day"), "base_rate"))
+        .select("base", "day", "rate")
     )
-    week = range(1, len(WEEKDAYS) + 1)
-    return DemandModel(bases, [pooled[day].rate if day in pooled else overall for day in week])
+    return DemandModel(rates, [pooled[day].rate if day in pooled else overall for day in week])
 
 
 def backtest_demand(trips: DataFrame, cutoff: date) -> DataFrame:

@@ -27,7 +27,9 @@ CELL = [*COORDINATES, "value"]
 CELL_SCHEMA = "row_id bigint, col_id bigint, value bigint"
 
 TILE_SIDE = 256
+# A right operand with up to this many cells, zeros included, takes 8 MB and is broadcast.
 SMALL_GRID_CELLS = 1_000_000
+# A full grid is laid out in bands of about this many columns.
 GRID_BAND_WIDTH = 1024
 
 # A product multiplies the vector by less than 2**160, so five of them cannot overflow a double.
@@ -67,11 +69,10 @@ def chain_product(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
 
 def product_terms(a: DataFrame, b: DataFrame) -> DataFrame:
     """The product before its sums: one cell for each pair of cells that share the inner index."""
-    left = matrix_add(a).toDF("row_id", "inner", "left_value")
-    right = matrix_add(b).toDF("inner", "col_id", "right_value")
-    hot_keys = find_hot_keys(*_inner_indices(a, b), ["inner"])
-    value = F.col("left_value") * F.col("right_value")
-    return hot_keys.join(left, right).select(*COORDINATES, value.alias("value"))
+    # Hot indices are counted on the raw records, which spares summing repeated cells twice.
+    hot_keys = find_hot_keys(*_as_operands(a, b), ["inner"], "inner")
+    pairs = hot_keys.join(*_as_operands(matrix_add(a), matrix_add(b)))
+    return pairs.select(*COORDINATES, (F.col("left") * F.col("right")).alias("value"))
 
 
 def multiply_tiled(a: DataFrame, b: DataFrame, side: int = TILE_SIDE) -> DataFrame:
@@ -80,10 +81,8 @@ def multiply_tiled(a: DataFrame, b: DataFrame, side: int = TILE_SIDE) -> DataFra
     Spark joins square tiles instead of cells and each task multiplies its pairs of tiles whole, so
     the shuffles carry about one row for every ``side`` terms.
     """
-    left = _tiles(a, side).toDF("tile_row", "inner", "left")
-    right = _tiles(b, side).toDF("inner", "tile_col", "right")
-    pairs = join_inner(left, right, "inner").select("left", "right")
-    return matrix_add(pairs.mapInArrow(multiply_tiles, CELL_SCHEMA))
+    pairs = join_inner(*_as_operands(_tiles(a, side), _tiles(b, side)), "inner")
+    return matrix_add(pairs.select("left", "right").mapInArrow(multiply_tiles, CELL_SCHEMA))
 
 
 def multiply_dense(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -107,7 +106,8 @@ def multiply_dense(a: DataFrame, b: DataFrame) -> DataFrame:
 def column_similarity(matrix: DataFrame) -> DataFrame:
     """``dot`` and ``cosine`` of all columns ``col_a <= col_b`` that have a row in common.
 
-    The cosine is null if a column has length zero.
+    This is the sparse product of the transpose with the matrix, so only cells that share a row
+    meet, and a long row is split like any hot key. The cosine is null at length zero.
     """
     cells = checkpoint(matrix_add(matrix))
     upper = product_terms(transpose(cells), cells).where(F.col("row_id") <= F.col("col_id"))
@@ -165,19 +165,24 @@ def power_iteration(matrix: DataFrame, iterations: int) -> DataFrame:
     return indices.join(vector, "col_id", "left").fillna(0.0, "weight").toDF("idx", "weight")
 
 
-def _inner_indices(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return a.select(F.col("col_id").alias("inner")), b.select(F.col("row_id").alias("inner"))
+def _as_operands(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a product, with the index that they share named ``inner``."""
+    return (
+        a.select(CELL).toDF("row_id", "inner", "left"),
+        b.select(CELL).toDF("inner", "col_id", "right"),
+    )
 
 
 def _count_terms(a: DataFrame, b: DataFrame) -> Column:
-    counts = count_keys(*_inner_indices(a, b), ["inner"])
+    counts = count_keys(*_as_operands(a, b), ["inner"])
     return counts.agg(F.sum(F.col("n_left").cast("double") * F.col("n_right"))).scalar()
 
 
 def _tiles(matrix: DataFrame, side: int) -> DataFrame:
-    """The two coordinates of each tile and its cells, of which there are at most ``side**2``."""
+    """A matrix of tiles: each ``value`` is a list of at most ``side**2`` cells."""
     corner = [F.col(name) - F.pmod(name, F.lit(side)) for name in COORDINATES]
-    return checkpoint(matrix_add(matrix).groupBy(corner).agg(F.collect_list(F.struct(CELL))))
+    tiles = matrix_add(matrix).groupBy(corner).agg(F.collect_list(F.struct(CELL)))
+    return checkpoint(tiles.toDF(*CELL))
 
 
 def _small_grid(matrix: DataFrame) -> tuple[DataFrame, np.ndarray] | None:

@@ -21,7 +21,7 @@ JoinType = Literal["inner", "left", "right", "full"]
 
 # A hot key is cut into shards. Several shards per partition even out the luck of hashing them.
 SHARDS_PER_PARTITION = 16
-MIN_SHARD_ROWS = 5_000
+MIN_SHARD_ROWS = 500
 
 
 @dataclass(frozen=True)

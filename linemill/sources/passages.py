@@ -106,9 +106,8 @@ def _place_splits(records: DataFrame) -> DataFrame:
     whole_file = Window.partitionBy("file_id")
     so_far = F.sum("n_bytes").over(whole_file.orderBy("split_start"))
     # Spark drops a leading mark silently; it shows as bytes that no record accounts for.
-    marked = (F.col("file_size") > F.sum("n_bytes").over(whole_file)) & ~F.col("file_name").rlike(
-        COMPRESSED_NAME_PATTERN
-    )
+    is_plain = ~F.col("file_name").rlike(COMPRESSED_NAME_PATTERN)
+    marked = is_plain & (F.col("file_size") > F.sum("n_bytes").over(whole_file))
     return splits.select(
         *_SPLIT,
         (so_far - F.col("n_bytes")).alias("bytes_before"),

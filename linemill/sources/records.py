@@ -27,7 +27,10 @@ def read_records(
     strict: bool = True,
     files: Column | None = None,
 ) -> DataFrame:
-    """Load delimited text as a typed table; see ``read_lines`` and ``parse_records``."""
+    """Load delimited text as a typed table, failing on a bad line unless ``strict`` is off.
+
+    ``source`` and ``files`` are those of ``read_lines``.
+    """
     return parse_records(read_lines(spark, source, files), layout, strict)
 
 

@@ -1,7 +1,7 @@
 """Joining a stream with a fixed table or with another stream.
 
-Where a batch is written by hand it gets a folder of its own, named by its number. A batch that runs
-again after a stop writes the same rows to the same folder, so no row is lost or repeated.
+Each batch is written to a folder of its own, named by its number. A batch that runs again after a
+stop writes the same rows to the same folder, so no row is lost or repeated.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linemill.operators.joins import fill_misses, join_inner, join_left, latest_per_key
 from linemill.plans.lineage import checkpoint
 from linemill.plans.sizing import collect_bounded, fits_broadcast, looks_small
-from linemill.streaming.outputs import StreamJob, append_rows, read_appended
+from linemill.streaming.outputs import StreamJob, read_appended
 
 MAX_PROBED_KEYS = 1000
 
@@ -27,12 +27,14 @@ def lookup_stream(
     The table is reduced and measured once. If it is too large to broadcast, each batch is salted.
     """
     entries = checkpoint(latest_per_key(dim, on, order_by).drop(order_by))
-    if fits_broadcast(entries):
-        joined = facts.join(F.broadcast(entries), on, "left")
-        return append_rows(fill_misses(joined, facts, default), folder)
+    is_small = fits_broadcast(entries)
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_result(fill_misses(join_left(batch, entries, on), batch, default), folder, batch_id)
+        if is_small:
+            joined = batch.join(F.broadcast(entries), on, "left")
+        else:
+            joined = join_left(batch, entries, on)
+        _write_result(fill_misses(joined, batch, default), folder, batch_id)
 
     schema = fill_misses(facts.join(entries, on, "left"), facts, default).schema
     result = partial(read_appended, facts.sparkSession, folder, schema)

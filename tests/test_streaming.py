@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from linemill.jobs import corpus, products, staff
@@ -18,7 +19,7 @@ from linemill.streaming.outputs import StreamJob, append_rows
 from tests.support import QUERIES, SQL, assert_matches_sql, assert_rows, frame, write_files
 
 LINES = SCHEMAS["relation_lines"]
-FILE_SINK_QUERIES = {"stream_high_salaries", "stream_product_lookup"}
+STREAM_QUERIES = [name for name in SQL if name.startswith("stream_")]
 
 
 @pytest.fixture
@@ -47,9 +48,7 @@ def stops(monkeypatch) -> list[int]:
     return stopped
 
 
-@pytest.mark.parametrize(
-    "name", [name for name in SQL if name.startswith("stream_") and name not in FILE_SINK_QUERIES]
-)
+@pytest.mark.parametrize("name", sorted({*STREAM_QUERIES} - {"stream_high_salaries"}))
 def test_a_batch_that_runs_twice_counts_once(spark, awkward_tables, stops, name):
     assert_matches_sql(QUERIES[name](spark, awkward_tables), SQL[name], awkward_tables)
     assert stops == [1]
@@ -76,6 +75,18 @@ def test_a_new_run_appends_only_new_rows(spark, tmp_path):
     assert_rows(job.catch_up(), [(1, "e1", 3500000), (2, "e1", 3500000)])
 
 
+def test_the_files_of_a_stopped_batch_stay_hidden(spark, tmp_path):
+    for line_id in range(4):
+        lines = arrive(spark, tmp_path / "inbox", (line_id, "staff", "e1|d1|3500000|x"))
+    employees, folder = parse_records(lines, EMPLOYEES), str(tmp_path / "job")
+    failing = employees.where(F.isnull(F.assert_true(F.col("line_id") != 3)))
+    with pytest.raises(StreamingQueryException):
+        staff.append_high_earners(failing, folder).catch_up()
+    resumed = staff.append_high_earners(employees, folder)
+    assert_rows(resumed.result(), [])
+    assert_rows(resumed.catch_up(), [(line_id, "e1", 3500000) for line_id in range(4)])
+
+
 def test_partners_meet_across_runs(spark, tmp_path):
     arrivals = [("relation_a", "p1|5|K"), ("codes", "K|Toys"), ("relation_a", "p2|5|K")]
     for line_id, arrival in enumerate(arrivals):
