@@ -15,7 +15,6 @@ from linemill.operators.joins import (
     lookup_join_shuffle,
 )
 from linemill.operators.ordering import with_sequence
-from linemill.operators.relational import union_all
 from linemill.plans.lineage import checkpoint
 from linemill.sources.filesystem import require_absent
 from linemill.sources.layouts import CODES, CODES_POSITIONAL, PRODUCTS, PRODUCTS_NUMERIC
@@ -72,16 +71,16 @@ def run_product_code_joins(
     right = read_records(spark, codes, CODES_POSITIONAL).select("code", "description")
     full = checkpoint(join_full(left, right, "code"))
     has_product, has_code = F.col("product_id").isNotNull(), F.col("description").isNotNull()
-    results = {
-        "inner": full.where(has_product & has_code),
-        "left": full.where(has_product),
-        "right": full.where(has_code),
-        "full": full,
+    belongs = {
+        "inner": has_product & has_code,
+        "left": has_product,
+        "right": has_code,
+        "full": F.lit(True),
     }
-    for how, rows in results.items():
-        write_formatted(rows, prefix + JOIN_SUFFIXES[how], JOINED_LINE)
-    labelled = (rows.select(F.lit(how).alias("join_type"), "*") for how, rows in results.items())
-    return union_all(*labelled)
+    for how, condition in belongs.items():
+        write_formatted(full.where(condition), prefix + JOIN_SUFFIXES[how], JOINED_LINE)
+    labels = F.array(*(F.when(condition, how) for how, condition in belongs.items()))
+    return full.select(F.explode(labels).alias("join_type"), "*").dropna(subset="join_type")
 
 
 def run_sort_products_by_key(spark: SparkSession, source: Source, output: str) -> DataFrame:

@@ -19,9 +19,11 @@ from linemill.plans.sizing import looks_small, shuffle_partitions
 
 JoinType = Literal["inner", "left", "right", "full"]
 
-# A hot key is cut into shards. Several shards per partition even out the luck of hashing them.
-SHARDS_PER_PARTITION = 16
-MIN_SHARD_ROWS = 500
+# A hot key is cut into shards. Many shards per partition even out the luck of hashing them.
+SHARDS_PER_PARTITION = 64
+MIN_SHARD_ROWS = 250
+# A key that would fill no more shards than this is left whole.
+COLD_SHARDS = 4
 
 
 @dataclass(frozen=True)
@@ -81,12 +83,12 @@ class HotKeys:
 def find_hot_keys(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType = "full"
 ) -> HotKeys:
-    """Count the keys of both sides and lay out a grid for each one that exceeds a shard.
+    """Count the keys of both sides and lay out a grid for each hot one.
 
-    A shard is a fixed share of the whole join, so at most ``SHARDS_PER_PARTITION`` keys per shuffle
-    partition exceed one: what is collected and broadcast does not grow with the data. Nothing is
-    counted if Spark is going to broadcast a side of a join of type ``how``, since rows are then
-    not gathered by key.
+    A shard is a fixed share of the whole join, so there are fewer hot keys per shuffle partition
+    than ``SHARDS_PER_PARTITION / COLD_SHARDS``: what is collected and broadcast does not grow with
+    the data. Nothing is counted if Spark is going to broadcast a side of a join of type ``how``,
+    since rows are then not gathered by key.
     """
     on = list(on)
     if _needs_no_salt(left, right, how):
@@ -96,8 +98,8 @@ def find_hot_keys(
     work = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0) - 1
     all_shards = shuffle_partitions(left.sparkSession) * SHARDS_PER_PARTITION
     per_shard = F.greatest(counts.agg(F.sum(work)).scalar() / all_shards, F.lit(MIN_SHARD_ROWS))
-    hot = counts.withColumn("n_shards", F.ceil(work / per_shard)).where(F.col("n_shards") > 1)
-    grids = _lay_out_grids(hot, on).toArrow()
+    sized = counts.withColumn("n_shards", F.ceil(work / per_shard))
+    grids = _lay_out_grids(sized.where(F.col("n_shards") > COLD_SHARDS), on).toArrow()
     return HotKeys(on, left.sparkSession.createDataFrame(grids) if grids.num_rows else None)
 
 

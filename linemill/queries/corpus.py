@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from linemill.jobs import corpus
 from linemill.operators import index, search, sketches, words
-from linemill.plans.lineage import checkpoint, new_folder
+from linemill.operators.joins import attach
+from linemill.plans.lineage import new_folder
 from linemill.queries import record_sql as sql
 from linemill.sources import passages
 from linemill.sources.tables import load_table
@@ -162,10 +163,12 @@ GROUP BY word, file_name"""
 def inverted_index_update(spark: SparkSession, tables: str) -> DataFrame:
     """A stored index of each name's first version, after the later versions have replaced it."""
     files = _files(spark, tables)
-    first_versions = checkpoint(files.groupBy("file_name").agg(F.min("file_id").alias("file_id")))
+    ids = files.groupBy("file_name").agg(F.min("file_id").alias("first"), F.count("*").alias("n"))
+    versions = attach(files, ids.where(F.col("n") > 1), "file_name")
+    is_first = F.col("file_id") == F.coalesce("first", "file_id")
     stored = index.StoredIndex(spark, new_folder(spark, "index"))
-    stored.update(files.join(first_versions, "file_id", "semi"))
-    stored.update(files.join(first_versions, "file_id", "anti"))
+    stored.update(versions.where(is_first))
+    stored.update(versions.where(~is_first))
     return stored.read()
 
 
