@@ -6,13 +6,10 @@ import os
 
 import pytest
 
-from linemill.operators import blocks, factorization, matrix
-from linemill.plans import skew
 from linemill.session import build_session
-from linemill.sources import passages, stored
 from linemill.sources.tables import SCHEMAS
 from tests.awkward_tables import write_tables
-from tests.support import settings
+from tests.support import lowered_limits
 
 # Thousands of tiny jobs are over before the optimising compiler would pay off.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -53,20 +50,6 @@ def empty_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Lower every size limit, so that small input takes the paths meant for large input."""
-    monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 4)
-    monkeypatch.setattr(passages, "PASSAGE_SIZE", 40)
-    monkeypatch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
-    monkeypatch.setattr(matrix, "GRID_BAND_WIDTH", 3)
-    monkeypatch.setattr(blocks, "MAX_COLLECTED_SLOTS", 0)
-    monkeypatch.setattr(factorization, "MAX_NARROW_COLUMNS", 2)
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.files.maxPartitionBytes": 8192,
-        "spark.sql.files.openCostInBytes": 0,
-        "spark.sql.shuffle.partitions": 3,
-    }
-    with settings(spark, limits):
+def as_if_large(spark):
+    with lowered_limits(spark):
         yield

@@ -17,8 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from linemill.operators import blocks, factorization, matrix, sketches
+from linemill.plans import skew
 from linemill.queries import all_queries
-from linemill.sources import filesystem
+from linemill.sources import filesystem, passages, stored
 
 SPARK_TYPE_NAMES = {
     "VARCHAR": "string",
@@ -120,6 +122,27 @@ def stopping_before_publish() -> Iterator[None]:
             yield
 
 
+@contextmanager
+def lowered_limits(spark: SparkSession) -> Iterator[None]:
+    """Lower every size limit, so that small input takes the paths meant for large input."""
+    session_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.files.maxPartitionBytes": 8192,
+        "spark.sql.files.openCostInBytes": 0,
+        "spark.sql.shuffle.partitions": 3,
+    }
+    with settings(spark, session_limits), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(skew, "MIN_SHARD_ROWS", 4)
+        patch.setattr(passages, "PASSAGE_SIZE", 40)
+        patch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
+        patch.setattr(matrix, "GRID_BAND_WIDTH", 3)
+        patch.setattr(blocks, "MAX_COLLECTED_SLOTS", 0)
+        patch.setattr(factorization, "MAX_NARROW_COLUMNS", 2)
+        patch.setattr(sketches, "SKETCHES_PER_MERGE", 1)
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

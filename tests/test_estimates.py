@@ -59,7 +59,7 @@ def test_frequent_words(query, exact):
     assert_frequent(dict(query("approx_frequent_words")), counts)
 
 
-def test_frequent_items_among_many_more_than_the_sketch_holds(spark):
+def test_frequent_items_among_many_more_than_the_sketch_holds(spark, as_if_large):
     number = F.col("id")
     item = F.when(number % 1000 < 5, number % 1000).when(number % 2100 == 7, -1).otherwise(number)
     items = spark.range(400_000, numPartitions=12).select(item.cast("string").alias("item"))
@@ -81,7 +81,7 @@ def test_salary_quantiles(query, exact):
     assert_percentiles(query("approx_salary_quantiles"), dict(salaries))
 
 
-def test_percentiles_of_a_large_group_keep_all_64_bits(spark):
+def test_percentiles_of_a_large_group_keep_all_64_bits(spark, as_if_large):
     values = spark.range(2**60 + 1, 2**60 + 600_001, 2, numPartitions=9).withColumn("key", F.lit(0))
     estimates = rows(sketches.percentiles(values, "key", "id", PCTS))
     assert_percentiles(estimates, {0: 2**60 + np.arange(1, 600_001, 2)})
@@ -97,6 +97,12 @@ def test_uploaders_per_category(query, exact):
         assert found[:2] == true[:2] and is_near(found[2], true[2])
 
 
+def test_distinct_counts_survive_the_merging_of_sketches(spark, as_if_large):
+    values = spark.range(900_000, numPartitions=9).select((F.col("id") % 250_000).alias("value"))
+    [(n, n_distinct)] = rows(sketches.distinct_counts(values, "value"))
+    assert n == 900_000 and is_near(n_distinct, 250_000)
+
+
 def test_join_size(query, exact):
     audit = exact(f"SELECT n_products, n_code_lines, join_rows FROM ({SQL['join_key_audit']})")
     n_products, n_code_lines, join_rows = np.reshape(audit, (-1, 3)).sum(axis=0)

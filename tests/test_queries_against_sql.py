@@ -1,27 +1,31 @@
 """Every query with an exact result gives the names, types and rows of its SQL."""
 
-import pytest
-
-from tests.support import QUERIES, SQL, assert_matches_sql
-
-every_exact_query = pytest.mark.parametrize("name", SQL)
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
+import pytest
 
-@every_exact_query
-def test_on_sample_tables(spark, sample_tables, name):
-    assert_matches_sql(QUERIES[name](spark, sample_tables), SQL[name], sample_tables)
+from tests.support import QUERIES, SQL, assert_matches_sql, lowered_limits
 
 
-@every_exact_query
-def test_on_awkward_rows(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), SQL[name], awkward_tables)
+@pytest.fixture(
+    scope="module",
+    params=["sample_tables", "awkward_tables", "awkward_tables as_if_large", "empty_tables"],
+)
+def comparisons(request, spark) -> dict[str, Future]:
+    """The outcome of each selected query. They run side by side, as one keeps few cores busy."""
+    folder, _, as_if_large = request.param.partition(" ")
+    tables = request.getfixturevalue(folder)
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
 
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, tables), SQL[name], tables)
 
-@every_exact_query
-def test_on_the_paths_for_large_input(spark, awkward_tables, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), SQL[name], awkward_tables)
+    with lowered_limits(spark) if as_if_large else nullcontext(), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
 
 
-@every_exact_query
-def test_without_input(spark, empty_tables, name):
-    assert_matches_sql(QUERIES[name](spark, empty_tables), SQL[name], empty_tables)
+@pytest.mark.parametrize("name", SQL)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
