@@ -47,6 +47,11 @@ def latest_per_key(df: DataFrame, on: Keys, order_by: str) -> DataFrame:
     return latest.select([name if name in keys else f"_latest.{name}" for name in df.columns])
 
 
+def lookup_entries(dim: DataFrame, on: Keys, order_by: str) -> DataFrame:
+    """What a lookup can find: each key's latest row, computed once for sizing and for joining."""
+    return checkpoint(latest_per_key(dim, on, order_by).drop(order_by))
+
+
 def lookup_join_shuffle(
     facts: DataFrame, dim: DataFrame, on: Keys, order_by: str, default: str | None = ""
 ) -> DataFrame:
@@ -54,16 +59,15 @@ def lookup_join_shuffle(
 
     Every fact gives exactly one row. Without a ``dim`` row, its text columns are ``default``.
     """
-    entries = latest_per_key(dim, on, order_by).drop(order_by)
-    hot_keys = find_hot_keys(facts, dim.select(_names(on)).distinct(), _names(on))
-    return fill_misses(hot_keys.join(facts, entries, "left", hint="merge"), facts, default)
+    entries = lookup_entries(dim, on, order_by)
+    return fill_misses(_attach_shuffled(facts, entries, _names(on)), facts, default)
 
 
 def lookup_join_broadcast(
     facts: DataFrame, dim: DataFrame, on: Keys, order_by: str, default: str | None = "null"
 ) -> DataFrame:
     """As ``lookup_join_shuffle``, but the facts stay where they are if ``dim`` measures small."""
-    entries = checkpoint(latest_per_key(dim, on, order_by).drop(order_by))
+    entries = lookup_entries(dim, on, order_by)
     return fill_misses(_attach_measured(facts, entries, _names(on)), facts, default)
 
 
@@ -88,6 +92,10 @@ def fill_misses(joined: DataFrame, facts: DataFrame, default: str | None) -> Dat
 def _attach_measured(rows: DataFrame, per_key: DataFrame, on: list[str]) -> DataFrame:
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), on, "left")
+    return _attach_shuffled(rows, per_key, on)
+
+
+def _attach_shuffled(rows: DataFrame, per_key: DataFrame, on: list[str]) -> DataFrame:
     return find_hot_keys(rows, per_key, on).join(rows, per_key, "left", hint="merge")
 
 

@@ -1,7 +1,7 @@
 """Answering a batch of searches ``(search_id, phrase)`` over passages.
 
-Words match whole and exactly. A null or blank phrase finds nothing. Words that no search asks for
-are dropped ahead of the first shuffle.
+Words match whole and exactly. A null or blank phrase finds nothing. While the searches are few
+enough to broadcast, words that none of them asks for are never shuffled.
 """
 
 from __future__ import annotations
@@ -73,10 +73,10 @@ def phrase_matches(passages: DataFrame, searches: DataFrame) -> DataFrame:
 
 
 def _terms(searches: DataFrame) -> DataFrame:
+    """``(search_id, n_terms, word)`` for each distinct word of each search."""
     words = F.array_distinct(split_words(F.col("phrase")))
-    return searches.select(
-        "search_id", F.size(words).alias("n_terms"), F.explode(words).alias("word")
-    )
+    sized = searches.select("search_id", F.size(words).alias("n_terms"), words.alias("words"))
+    return sized.select("search_id", "n_terms", F.explode("words").alias("word"))
 
 
 def _holding_all(counts: DataFrame, terms: DataFrame, file: str) -> DataFrame:

@@ -82,7 +82,7 @@ def rarity(passages: DataFrame, n_files: Column) -> Column:
 def keywords(passages: DataFrame, k: int) -> DataFrame:
     """Each file's ``k`` most distinctive words, scored by occurrences times ``rarity``."""
     per_file = checkpoint(words_per_file(passages))
-    spread = group_count(per_file, "word", name="n_files")
+    holders = group_count(per_file, "word", name="n_files")
     score = F.col("n") * rarity(passages, F.col("n_files"))
-    scored = attach(per_file, spread, "word").select(*per_file.columns, score.alias("score"))
+    scored = attach(per_file, holders, "word").select(*per_file.columns, score.alias("score"))
     return top_k_per_group(scored, ["file_id"], [tie_rounded("score").desc(), "word"], k)

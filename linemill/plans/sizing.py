@@ -1,4 +1,4 @@
-"""Size checks that stand in front of every broadcast and every collect."""
+"""Size checks for broadcasts, collects and the parallelism of small inputs."""
 
 from __future__ import annotations
 
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+# What a value takes in a broadcast table, beside the bytes of its text.
 FIELD_BYTES = 16
+# Less stored input than this is not worth a task of its own.
 MIN_TASK_BYTES = 256 * 1024
 
 

@@ -11,8 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import fill_misses, join_inner, join_left, latest_per_key
-from linemill.plans.lineage import checkpoint
+from linemill.operators.joins import fill_misses, join_inner, join_left, lookup_entries
 from linemill.plans.sizing import collect_bounded, fits_broadcast, looks_small
 from linemill.streaming.outputs import StreamJob, read_appended
 
@@ -26,7 +25,7 @@ def lookup_stream(
 
     The table is reduced and measured once. If it is too large to broadcast, each batch is salted.
     """
-    entries = checkpoint(latest_per_key(dim, on, order_by).drop(order_by))
+    entries = lookup_entries(dim, on, order_by)
     is_small = fits_broadcast(entries)
 
     def join_batch(batch: DataFrame, batch_id: int) -> None:
