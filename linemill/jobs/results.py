@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linemill.operators.ordering import Order, sort_by_key
 from linemill.plans.lineage import checkpoint
+from linemill.plans.sizing import partition_count
 from linemill.sources.filesystem import require_absent, require_apart
 from linemill.sources.sinks import write_formatted, write_key_values
 from linemill.sources.text import Source, source_paths
@@ -22,7 +23,10 @@ def replace_result(
     """
     protect_sources(result.sparkSession, output, *sources)
     result = checkpoint(result)
-    write_key_values(sort_by_key(result, order), output, key, value)
+    # A result that Spark has found small enough for one partition needs no further shuffle.
+    is_split = partition_count(result) > 1
+    ordered = sort_by_key(result, order) if is_split else result.sortWithinPartitions(*order)
+    write_key_values(ordered, output, key, value)
     return result
 
 

@@ -147,6 +147,11 @@ def test_sorted_lines_replace_an_earlier_result(run, tmp_path, case):
     assert written_lines(run(case.command, case.files)) == case.lines
 
 
+@each(REPLACING)
+def test_lines_stay_sorted_across_many_files(run, as_if_large, case):
+    assert written_lines(run(case.command, case.files)) == case.lines
+
+
 @each(CREATING)
 def test_lines_never_replace_an_earlier_result(run, case):
     output = run(case.command, case.files)
