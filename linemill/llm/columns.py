@@ -14,8 +14,13 @@ UTF32_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
 def whole_text() -> Column:
-    """The ``text`` column, with null as empty and broken UTF-8 as U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    """The ``text`` column, with null as empty and broken UTF-8 as U+FFFD.
+
+    Naming the column twice keeps Spark from inlining its definition. Spark cannot plan a Python
+    function whose argument holds deeply nested lambdas, as a redacted text does.
+    """
+    text = F.col("text").cast("string")
+    return F.when(text.isNull(), "").otherwise(F.make_valid_utf8(text))
 
 
 def spare_name() -> str:
