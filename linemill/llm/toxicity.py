@@ -160,17 +160,20 @@ def _previous(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndar
 def _count_expressions(labelled: DataFrame) -> DataFrame:
     """``COUNTS`` of frequent word pairs, and those and ``CONTINUATIONS`` of all words.
 
-    Words have a null ``context``. Each distinct pair adds one to its word's continuation count,
-    divided between the classes as its occurrences are, so that copies of a text add nothing.
+    A pair counts once per document, so that one repetitive text cannot taint it. Words have a null
+    ``context``. Each distinct pair adds one to its word's continuation count, divided between the
+    classes as its documents are, so that copies of a text add nothing.
     """
 
     def word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(pc.binary_length(batch["text"]).to_numpy()):
                 ids, offsets = word_ids(batch["text"][part])
-                toxic = np.repeat(batch["label"][part].to_numpy(), np.diff(offsets))
-                context = _previous(ids, offsets, START_OF_TEXT)
-                yield pa.record_batch({"context": context, "word": ids, "toxic": toxic})
+                context, row = _previous(ids, offsets, START_OF_TEXT), owners_of(offsets)
+                seen = pa.table({"context": context, "word": ids, "row": row})
+                seen = seen.group_by(seen.column_names, use_threads=False).aggregate([])
+                toxic = batch["label"][part].take(seen["row"])
+                yield from seen.set_column(2, "toxic", toxic).to_batches()
 
     pairs = (
         labelled.select("label", whole_text().alias("text"))
@@ -202,6 +205,7 @@ def _estimate(counts: DataFrame, max_expressions: int) -> KneserNey:
     stored = (share * max_expressions >= 1) & (ordinary + toxic >= MIN_COUNT)
     stems, words, pairs = (level.where(stored).toArrow() for level in (stems, words, pairs))
     stems, words = stems.sort_by("stem"), words.sort_by("word")
+    pairs = pairs.filter(pc.is_in(pairs["context"], words["word"].combine_chunks()))
     pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
 
     stem_keys, stem_counts = stems["stem"].to_numpy(), _by_class(stems, CONTINUATIONS)
@@ -256,8 +260,9 @@ def _discount(
     def by_context(values: np.ndarray) -> np.ndarray:
         return np.bincount(contexts, values, len(context_totals))
 
-    kept = np.maximum(counts.sum(axis=1) - DISCOUNT, 0)
-    shared_backoff = (context_totals - by_context(kept))[:, None]
+    pooled = counts.sum(axis=1)
+    kept = np.maximum(pooled - DISCOUNT, 0)
+    shared_backoff = (np.maximum(context_totals, by_context(pooled)) - by_context(kept))[:, None]
     masses = kept[:, None] * lean
     totals = np.column_stack([by_context(column) for column in masses.T]) + shared_backoff
     probabilities, backoff = masses / totals[contexts], shared_backoff / totals
