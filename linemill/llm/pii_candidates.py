@@ -102,7 +102,9 @@ GENERATORS = (
         "phone",
         r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
     ),
-    Generator("phone", r"(?<!\d)[+(]?\d(?:[ ()./-]{0,2}\d){6,14}+(?!\d)"),
+    Generator("phone", r"(?<!\d)(?:0\d(?:[ .]\d\d){4}|[6-9]\d\d(?: \d\d){3})(?!\d)"),
+    Generator("phone", r"(?<!\d)(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,4}(?!\d)"),
+    Generator("phone", r"(?<!\d)(?:\+|\((?=\d{1,5}\)))?\d(?:[ ()./-]{0,2}\d){6,14}+(?!\d)"),
 )
 
 

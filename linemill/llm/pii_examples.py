@@ -42,8 +42,8 @@ SHAPES = {
             "2001:&&#::#",
             "1##[.]##[.]1##[.]#",
             "##.1##.##[.]1##",
+            "1##.##.#.1##",
         ),
-        NO_CUE: ("1##.##.#.1##", "##.1##.1##.##"),
         NEVER: (
             "1#:3#:0#",
             "#:##:##",
@@ -54,8 +54,14 @@ SHAPES = {
         ),
     },
     "card": {
-        COUNTER_CUE: ("4### #### #### ###=", "5###-####-####-###=", "37## ###### ####="),
-        NO_CUE: ("###############=", "####.####.####.###=", "34############="),
+        COUNTER_CUE: (
+            "4### #### #### ###=",
+            "5###-####-####-###=",
+            "37## ###### ####=",
+            "###############=",
+            "34############=",
+        ),
+        NO_CUE: ("####.####.####.###=",),
         OWN_CUE: (
             "4###########=",
             "###############~",
