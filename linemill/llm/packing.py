@@ -35,7 +35,7 @@ SEQUENCE_SCHEMA = (
     "token_starts array<bigint>, cu_seqlens array<int>, input_ids binary, position_ids binary"
 )
 # The text that one shard stands for. Thousands of documents leave best fit little to waste.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 # What a document takes in a task beside its tokens.
 ROW_BYTES = 64
 

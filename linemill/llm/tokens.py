@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +28,10 @@ from linemill.llm.columns import whole_text
 # How the public byte-level BPE vocabularies cut a text before merging its bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-# The more text is encoded at once, the more of its words are repeats that cost nothing.
-ENCODING_BYTES = 16 << 20
+# A task encodes so much text at once, and remembers the ids of so many stretches beyond that.
+ENCODING_BYTES = 2 << 20
+REMEMBERED_STRETCHES = 200_000
+MAX_REMEMBERED_CHARS = 64
 
 
 def tokenizer_file(name: str) -> str:
@@ -63,10 +66,11 @@ def token_pieces(documents: DataFrame, encoding: tiktoken.Encoding, max_tokens:
     shared = documents.sparkSession.sparkContext.broadcast(encoding)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = text_encoder(shared.value)
         for batch in batches:
             sizes = pc.binary_length(batch["text"]).to_numpy()
             for part in slices(sizes, ENCODING_BYTES, len(batch)):
-                ids, offsets = encode_texts(batch["text"][part], shared.value)
+                ids, offsets = encode(batch["text"][part])
                 pieces = offsets_of(-(-np.diff(offsets) // max_tokens))
                 owners, token_start = owners_of(pieces), positions_of(pieces) * max_tokens
                 cuts = np.append(offsets[owners] + token_start, len(ids))
@@ -83,22 +87,36 @@ def token_pieces(documents: DataFrame, encoding: tiktoken.Encoding, max_tokens:
     return texts.mapInArrow(cut, "doc_id bigint, token_start bigint, n_tokens bigint, ids binary")
 
 
-def encode_texts(texts: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, each followed by the end-of-text id, and their offsets.
+def text_encoder(
+    encoding: tiktoken.Encoding,
+) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """A function from texts to all their ids, each followed by end of text, and their offsets.
 
     ``SPLIT_PATTERN`` always cuts before a space that has a visible character beside it. The
-    stretches between such spaces can thus be encoded apart, and each distinct one only once.
+    stretches between such spaces can thus be encoded apart, and a repeated one only once.
     """
-    data, offsets = raw_bytes(texts)
-    visible = (data > ord(" ")) & (data <= ord("~"))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    stretches = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
-    distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
-    id_lists = pa.large_list(pa.from_numpy_dtype(unsigned_type(encoding.n_vocab)))
-    encoded = pa.array(map(encoding.encode_ordinary, distinct), id_lists).take(stretches.indices)
-    borders = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
-    ids = np.insert(encoded.values.to_numpy(), borders[1:], encoding.eot_token)
-    return ids, borders + np.arange(len(borders))
+    id_type, remembered = unsigned_type(encoding.n_vocab), {}
+
+    def encode_stretch(stretch: str) -> bytes:
+        ids = encoding.encode_ordinary(stretch)
+        packed = struct.pack(f"<{len(ids)}{id_type.char}", *ids)
+        if len(stretch) <= MAX_REMEMBERED_CHARS and len(remembered) < REMEMBERED_STRETCHES:
+            remembered[stretch] = packed
+        return packed
+
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = raw_bytes(texts)
+        visible = (data > ord(" ")) & (data <= ord("~"))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = binary_array(data, cuts).view(pa.large_string()).dictionary_encode()
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        packed = [remembered.get(stretch) or encode_stretch(stretch) for stretch in distinct]
+        id_bytes, starts = raw_bytes(pa.array(packed, pa.large_binary()).take(stretches.indices))
+        borders = starts[np.searchsorted(cuts, offsets)] // id_type.itemsize
+        ids = np.insert(id_bytes.view(id_type), borders[1:], encoding.eot_token)
+        return ids, borders + np.arange(len(borders))
+
+    return encode
