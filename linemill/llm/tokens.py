@@ -25,8 +25,11 @@ from linemill.llm.batches import (
 )
 from linemill.llm.columns import whole_text
 
-# How the public byte-level BPE vocabularies cut a text before merging its bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the public byte-level BPE vocabularies cut a text before merging its bytes. White space is
+# taken 65,536 characters at a time, as a far longer run would overflow the matcher's stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"
+)
 END_OF_TEXT = "<|endoftext|>"
 # A task encodes so much text at once, and remembers the ids of so many stretches beyond that.
 ENCODING_BYTES = 2 << 20
