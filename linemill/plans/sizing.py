@@ -78,6 +78,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(useful_tasks(spark, size), *keys)
 
 
+def scan_tasks(spark: SparkSession, n_bytes: int) -> int:
+    """How many tasks read this much stored input, none more than Spark would give one."""
+    needed = math.ceil(n_bytes / _sql_settings(spark).filesMaxPartitionBytes())
+    return max(needed, useful_tasks(spark, n_bytes))
+
+
 def useful_tasks(spark: SparkSession, n_bytes: float) -> int:
     """How many of the cores are worth starting for this much stored input."""
     return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / MIN_TASK_BYTES)))

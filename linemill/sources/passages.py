@@ -6,21 +6,35 @@ Text operators work on passages rather than on files, so many tasks can share on
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.functions.strings import BYTE_ORDER_MARK, LINE_END_PATTERN
+from linemill.functions.strings import LINE_END_PATTERN
 from linemill.kernels import offsets
-from linemill.plans.sizing import spread
+from linemill.kernels.ranges import read_ranges
+from linemill.plans.sizing import scan_tasks, spread
 from linemill.sources.text import Source, base_name, source_paths
 
 PASSAGE_SIZE = 128 * 1024
 
-COMPRESSED_NAME_PATTERN = r"\.(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+# Several ranges per task even out the luck of hashing them.
+RANGES_PER_TASK = 16
 
-_SPLIT = ["file_id", "file_name", "file_size", "split_start", "split_length"]
+# Arrow's codec for each ending of a compressed file's name.
+CODECS = {
+    "bz2": "bz2",
+    "deflate": "gzip",
+    "gz": "gzip",
+    "gzip": "gzip",
+    "lz4": "lz4",
+    "snappy": "snappy",
+    "zst": "zstd",
+    "zstd": "zstd",
+}
 
 
 def read_passages(spark: SparkSession, source: Source) -> DataFrame:
@@ -31,12 +45,16 @@ def read_passages(spark: SparkSession, source: Source) -> DataFrame:
     """
     if isinstance(source, DataFrame):
         return cut_passages(source)
-    return _read_text_files(spark, source_paths(source))
+    return read_files(list_files(spark, source))
 
 
 def read_lines_with_offsets(spark: SparkSession, source: Source) -> DataFrame:
     """``(file_id, file_name, line_offset, line)``: each line with the byte at which it starts."""
-    passages = read_passages(spark, source)
+    return locate_lines(read_passages(spark, source))
+
+
+def locate_lines(passages: DataFrame) -> DataFrame:
+    """One row per line of the passages, with its ``line_offset``."""
     return map_passages(passages, offsets.locate_lines, "line_offset bigint, line string")
 
 
@@ -67,49 +85,44 @@ def cut_passages(files: DataFrame) -> DataFrame:
     return spread(cut.select("file_id", "file_name", F.inline(passages)), "file_id", "start")
 
 
-def _read_text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read files split by split, and place each split by the bytes that earlier splits hold.
+def list_files(spark: SparkSession, source: Source) -> DataFrame:
+    """``(file_id, file_name, uri, length, modified_at)`` of the files that are not empty."""
+    return describe_files(spark.read.format("binaryFile").load(source_paths(source)))
 
-    Spark's text source tells no offsets. Cut at LF alone, however, every record takes up its own
-    length plus one byte, whatever mix of line ends the file has.
-    """
-    records = spark.read.text(paths, lineSep="\n").select(
+
+def describe_files(binary_files: DataFrame) -> DataFrame:
+    """The columns of ``list_files`` from a batch or stream of binary files, which stay unread."""
+    return binary_files.select(
         F.col("_metadata.file_path").alias("file_id"),
         base_name().alias("file_name"),
-        F.col("_metadata.file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_block_length").alias("split_length"),
-        F.monotonically_increasing_id().alias("no"),
-        F.concat("value", F.lit("\n")).alias("text"),
-    )
-    length = F.octet_length("text")
-    so_far = Window.partitionBy(_SPLIT).orderBy("no").rowsBetween(Window.unboundedPreceding, 0)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))
-    passages = (
-        records.withColumn("offset", F.sum(length).over(so_far) - length)
-        .groupBy(*_SPLIT, F.floor(F.col("offset") / PASSAGE_SIZE))
-        .agg(F.min("offset").alias("offset"), F.array_join(in_order["text"], "").alias("text"))
-    )
-    resplit = F.raise_error("the files were split anew; set spark.sql.files.minPartitionNum")
-    start = F.col("offset") + F.coalesce("bytes_before", resplit)
-    return passages.join(_place_splits(records), _SPLIT, "left").select(
-        "file_id",
-        "file_name",
-        F.when(start == 0, 0).otherwise(start + F.octet_length("mark")).alias("start"),
-        F.when(start == 0, F.concat("mark", "text")).otherwise(F.col("text")).alias("text"),
+        F.col("_metadata.file_path").alias("uri"),
+        "length",
+        F.col("modificationTime").alias("modified_at"),
     )
 
 
-def _place_splits(records: DataFrame) -> DataFrame:
-    """Per split, the ``bytes_before`` its first record and its file's byte order ``mark``."""
-    splits = records.groupBy(_SPLIT).agg(F.sum(F.octet_length("text")).alias("n_bytes"))
-    whole_file = Window.partitionBy("file_id")
-    so_far = F.sum("n_bytes").over(whole_file.orderBy("split_start"))
-    # Spark drops a leading mark silently; it shows as bytes that no record accounts for.
-    is_plain = ~F.col("file_name").rlike(COMPRESSED_NAME_PATTERN)
-    marked = is_plain & (F.col("file_size") > F.sum("n_bytes").over(whole_file))
-    return splits.select(
-        *_SPLIT,
-        (so_far - F.col("n_bytes")).alias("bytes_before"),
-        F.when(marked, BYTE_ORDER_MARK).otherwise("").alias("mark"),
+def codec_of_file() -> Column:
+    """The compression that ``file_name`` tells of, or null."""
+    ending = F.lower(F.regexp_extract("file_name", r"\.(\w+)\z", 1))
+    return F.create_map(*(F.lit(name) for pair in CODECS.items() for name in pair))[ending]
+
+
+def read_files(files: DataFrame) -> DataFrame:
+    """The passages of the files that ``list_files`` has given, in one pass over their bytes.
+
+    Only descriptions of byte ranges are dealt out, never text. A compressed file is one range, and
+    its offsets count plain bytes.
+    """
+    n_bytes = files.agg(F.sum("length")).first()[0] or 1
+    n_tasks = scan_tasks(files.sparkSession, n_bytes)
+    range_bytes = math.ceil(n_bytes / (n_tasks * RANGES_PER_TASK))
+    last = F.when(F.isnull("codec"), F.col("length") - 1).otherwise(0)
+    ranges = (
+        files.select("file_id", "file_name", "uri", "length", codec_of_file().alias("codec"))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(range_bytes))))
+        .withColumn("end", F.col("first") + range_bytes)
+        .repartition(n_tasks, "uri", "first")
     )
+    schema = f"{files.select('file_id', 'file_name').schema.toDDL()}, start bigint, text binary"
+    passages = ranges.mapInArrow(partial(read_ranges, PASSAGE_SIZE), schema)
+    return passages.withColumn("text", F.col("text").cast("string"))

@@ -8,13 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linemill.operators.index import token_offsets
-from linemill.sources import layouts
+from linemill.sources import layouts, passages
 from linemill.sources.passages import read_lines_with_offsets, read_passages
 from linemill.sources.records import classify_lines, parse_records, read_records
 from linemill.sources.sinks import export_lines
 from linemill.sources.text import read_lines, read_tagged
 from tests.awkward_tables import random_text
-from tests.support import assert_rows, frame, line_frame, rows, settings, write_files
+from tests.support import assert_rows, frame, line_frame, plan, rows, settings, write_files
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": 61, "spark.sql.files.openCostInBytes": 0}
 MARK = "\N{BYTE ORDER MARK}"
@@ -44,6 +44,25 @@ def test_line_offsets_in_a_folder(spark, tmp_path, splits):
         assert_rows(lines.drop("file_id"), expected_lines(FILES))
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\r"])
+def test_a_large_file_is_shared_in_bounded_passages(spark, tmp_path, monkeypatch, end):
+    # Ranges of an odd size end inside characters and between CR and LF.
+    files = {"large.txt": "".join(f"é𝒶{'x' * (no % 9)}{end}" for no in range(3000))}
+    monkeypatch.setattr(passages, "PASSAGE_SIZE", 50)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 3001}):
+        folder = write_files(tmp_path, files)
+        found = read_passages(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+        assert_rows(read_lines_with_offsets(spark, folder).drop("file_id"), expected_lines(files))
+    assert max(len(row.text.encode()) for row in found) < 70
+    assert len({row.task for row in found}) > 10
+
+
+def test_a_folder_is_read_without_moving_its_text(spark, tmp_path):
+    text = plan(read_lines_with_offsets(spark, write_files(tmp_path, FILES)))
+    assert text.count("FileScan") == text.count("Exchange") == 1 and "content" not in text
+    assert text.index("Exchange") > text.rindex("MapInArrow")
+
+
 def test_line_offsets_in_a_table(spark, as_if_large):
     files = [(no, *file) for no, file in enumerate(FILES.items())]
     table = frame(spark, "file_id bigint, file_name string, body string", files)
