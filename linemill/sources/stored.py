@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections import deque
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +13,10 @@ from pyspark.sql.types import StructType
 
 from linemill.sources import filesystem
 
-# A folder up to this size is cheap enough to rewrite with every merge.
+# By default, a folder up to this size is cheap enough to rewrite with every merge.
 SMALL_FOLDER_BYTES = 1024**3
 # A larger one is rewritten once the folders after it have grown to this share of it.
 REWRITE_SHARE = 0.5
-# Readers of a version have this many further updates to finish.
-GRACE_UPDATES = 20
 
 # What has been merged: per delivery name, the last of its numbered batches.
 Receipts = Mapping[str, int]
@@ -42,11 +40,13 @@ class StoredTable:
 
     An update writes a new Parquet folder and then publishes a small version file that names it, so
     a job that stops halfway leaves the previous version readable. A DataFrame from ``read`` keeps
-    its rows for ``GRACE_UPDATES`` more updates. After that, a long-running writer removes the
+    its rows for ``grace_updates`` more updates. After that, a long-running writer removes the
     superseded folders that it has made itself; those of earlier runs stay.
 
     ``fold`` reduces stored and delivered rows to the table's rows, say by summing them per key. It
-    must give the same result if some of the rows were folded before.
+    must give the same result if some of the rows were folded before. Every file is sorted by the
+    columns ``sort_by``, so that a filter on them skips most of its pages. A folder of more than
+    ``small_bytes`` is rewritten only once enough changes have gathered behind it.
     """
 
     def __init__(
@@ -55,11 +55,17 @@ class StoredTable:
         path: str,
         schema: StructType | str,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        sort_by: Sequence[str] = (),
+        small_bytes: int | None = None,
+        grace_updates: int = 20,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.fold = fold
+        self.sort_by = sort_by
+        self.small_bytes = small_bytes
+        self.grace_updates = grace_updates
         self._own = filesystem.OwnFolders(spark, f"{path}/data")
         self._superseded: deque[set[str]] = deque()
 
@@ -78,7 +84,8 @@ class StoredTable:
         current = self.version()
         if receipts and current.holds(receipts):
             return
-        kept = _settled(current.folders)
+        small_bytes = SMALL_FOLDER_BYTES if self.small_bytes is None else self.small_bytes
+        kept = _settled(current.folders, small_bytes)
         reopened = self._scan(folder for folder in current.folders if folder not in kept)
         self._publish(current, kept, self.fold(reopened.unionByName(changes)), receipts)
 
@@ -117,7 +124,7 @@ class StoredTable:
     ) -> None:
         folder = self._own.new_name()
         location = f"{self.path}/data/{folder}"
-        rows.write.parquet(location)
+        (rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows).write.parquet(location)
         version = Version(
             number=current.number + 1,
             folders={**kept, folder: filesystem.size(self.spark, location)},
@@ -126,7 +133,7 @@ class StoredTable:
         text = json.dumps(asdict(version))
         filesystem.publish_text(self.spark, self._version_path(version.number), text)
         self._superseded.append(current.folders.keys() - kept.keys())
-        if len(self._superseded) > GRACE_UPDATES:
+        if len(self._superseded) > self.grace_updates:
             for name in self._superseded.popleft():
                 self._own.discard(name)
 
@@ -134,12 +141,12 @@ class StoredTable:
         return f"{self.path}/versions/{number:010d}.json"
 
 
-def _settled(folders: dict[str, int]) -> dict[str, int]:
+def _settled(folders: dict[str, int], small_bytes: int) -> dict[str, int]:
     """The leading folders that are not yet worth rewriting."""
     kept, later = {}, sum(folders.values())
     for folder, size in folders.items():
         later -= size
-        if size <= SMALL_FOLDER_BYTES or later >= REWRITE_SHARE * size:
+        if size <= small_bytes or later >= REWRITE_SHARE * size:
             break
         kept[folder] = size
     return kept

@@ -82,11 +82,10 @@ def test_a_large_table_is_rewritten_once_enough_has_gathered(table, monkeypatch)
     assert_rows(table.read(), [(key, 3) for key in range(900)])
 
 
-def test_a_writer_clears_away_only_its_own_superseded_folders(spark, table, monkeypatch):
-    monkeypatch.setattr(stored, "GRACE_UPDATES", 2)
+def test_a_writer_clears_away_only_its_own_superseded_folders(spark, table):
     add(table, [(1, 1)], {"earlier run": 0})
     snapshots = [table.read()]
-    writer = totals_table(table.path, frame(spark, TOTALS, []), ["key"])
+    writer = stored.StoredTable(spark, table.path, TOTALS, table.fold, grace_updates=2)
     for batch in range(6):
         add(writer, [(1, 1)], {"stream": batch})
         snapshots.append(writer.read())
