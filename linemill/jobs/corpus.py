@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.results import create_result, protect_sources
-from linemill.operators.index import index_lines, inverted_index
+from linemill.operators.index import (
+    FileVersions,
+    StoredIndex,
+    index_lines,
+    index_pieces,
+    merge_pieces,
+)
+from linemill.operators.search import concordance
 from linemill.operators.words import passage_lines, tokenize, word_count
+from linemill.plans.lineage import checkpoint
 from linemill.sources.passages import cut_passages, read_passages
-from linemill.sources.sinks import write_key_values
+from linemill.sources.sinks import write_key_values, write_table
 from linemill.sources.text import Source, read_lines
 from linemill.streaming.inputs import stream_text
 from linemill.streaming.outputs import StreamJob, keep_totals
@@ -25,9 +33,32 @@ def run_inverted_index(
 ) -> DataFrame:
     """Write the file and offset of every occurrence of every word, replacing the output."""
     protect_sources(spark, output, source)
-    passages = read_passages(spark, source)
-    write_key_values(index_lines(passages, mode, separator), output, "{word}", "{postings}")
-    return inverted_index(passages, mode)
+    pieces = checkpoint(index_pieces(read_passages(spark, source), mode))
+    write_key_values(index_lines(pieces, separator), output, "{word}", "{postings}")
+    return merge_pieces(pieces)
+
+
+def run_inverted_index_update(spark: SparkSession, source: Source, index: str) -> DataFrame:
+    """Bring the index stored in INDEX up to date, reading only new and changed files."""
+    stored = StoredIndex(spark, index)
+    stored.update(source)
+    return stored.read()
+
+
+def run_word_concordance(
+    spark: SparkSession, source: Source, index: str, words: str | DataFrame, output: str
+) -> DataFrame:
+    """Write every line that holds one of WORDS as Parquet, replacing the output.
+
+    WORDS are separated by white space, or are those of a table ``(search_id, phrase)``. The index
+    stored in INDEX is first brought up to date, which reads no text if it already is.
+    """
+    protect_sources(spark, output, source, index)
+    if isinstance(words, str):
+        words = spark.range(1).select(F.col("id").alias("search_id"), F.lit(words).alias("phrase"))
+    stored = StoredIndex(spark, index)
+    stored.update(source)
+    return write_table(concordance(stored, FileVersions(spark, source), words), output)
 
 
 def run_stream_word_count(spark: SparkSession, inbox: str, folder: str) -> DataFrame:

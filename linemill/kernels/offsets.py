@@ -30,9 +30,9 @@ def locate_lines(batches: Batches) -> Batches:
         yield _emit(batch, rows, line_offset=starts + shift, line=lines)
 
 
-def locate_words(batches: Batches, slice_bytes: int = SLICE_BYTES) -> Batches:
+def locate_words(batches: Batches) -> Batches:
     """One row per word: ``byte_offset``, ``word`` and ``nominal_offset``."""
-    for batch, rows, words in _words(_slices(batches, slice_bytes)):
+    for batch, rows, words in _words(_slices(batches)):
         yield _emit(batch, rows, **words)
 
 
@@ -47,6 +47,32 @@ def list_offsets(offset: str, batches: Batches) -> Batches:
         yield _emit(batch, rows[first], word=words["word"].take(first), offsets=offsets)
 
 
+def quote_lines(batches: Batches) -> Batches:
+    """One row per word and line of a passage's ``hits``, which are sorted ``(word, offset)``.
+
+    ``line_no`` goes on from the passage's ``lines_before``.
+    """
+    for batch, data, bounds in _slices(batches):
+        rows = batch["hits"].value_parent_indices().to_numpy()
+        words, offsets = batch["hits"].flatten().flatten()
+        starts = _line_starts(data, bounds)
+        positions = offsets.to_numpy() - (batch["start"].to_numpy() - bounds[:-1])[rows]
+        lines = np.searchsorted(starts, positions, side="right") - 1
+        keys = lines << 32 | words.dictionary_encode().indices.to_numpy()
+        edges = np.flatnonzero(np.diff(keys, prepend=-1, append=-1)).astype(np.int32)
+        rows, lines = rows[edges[:-1]], lines[edges[:-1]]
+        first_no = batch["lines_before"].to_numpy() + 1 - np.searchsorted(starts, bounds[:-1])
+        yield pa.record_batch(
+            {
+                "word": words.take(edges[:-1]),
+                "file_name": batch["file_name"].take(rows),
+                "line_no": first_no[rows] + lines,
+                "line": _strings(data, (data != LF) & (data != CR), starts).take(lines),
+                "offsets": pa.ListArray.from_arrays(edges, offsets),
+            }
+        )
+
+
 def _words(slices: Slices) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
     """Slices that have words, with each word's row in the slice and its three columns."""
     is_word_byte = ~np.isin(np.arange(256), list(WHITE_SPACE))
@@ -73,13 +99,13 @@ def _words(slices: Slices) -> Iterator[tuple[pa.RecordBatch, np.ndarray, dict]]:
         yield batch, rows, words
 
 
-def _slices(batches: Batches, size: int = SLICE_BYTES) -> Slices:
-    """Runs of rows with about ``size`` bytes of text: the rows, their bytes and their bounds."""
+def _slices(batches: Batches) -> Slices:
+    """Runs of rows with about ``SLICE_BYTES`` of text: the rows, their bytes and their bounds."""
     for batch in batches:
         text = batch["text"].fill_null("").cast(pa.large_binary())
         _, bound_buffer, byte_buffer = text.buffers()
         bounds = np.frombuffer(bound_buffer, np.int64, len(text) + 1, offset=8 * text.offset)
-        cuts = np.flatnonzero(np.diff(bounds[:-1] // size)) + 1
+        cuts = np.flatnonzero(np.diff(bounds[:-1] // SLICE_BYTES)) + 1
         for first, end in pairwise([0, *cuts, len(text)]):
             if bounds[end] > bounds[first]:
                 data = np.frombuffer(byte_buffer, np.uint8)[bounds[first] : bounds[end]]

@@ -1,4 +1,4 @@
-"""The text of index lines: built per slice of passages, then joined up after Spark's sort."""
+"""The text of index lines, joined up from short pieces after Spark's sort."""
 
 from __future__ import annotations
 
@@ -6,25 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linemill.kernels.offsets import Batches, locate_words
-
-# The more text a slice has, the fewer rows are left of it for the shuffle.
-SLICE_BYTES = 4 * 1024**2
-
-
-def render_postings(offset: str, separator: str, per_piece: int, passages: Batches) -> Batches:
-    """Pieces ``(word, passage_no, offset, n, postings)``, each placed by its first occurrence."""
-    for found in locate_words(passages, SLICE_BYTES):
-        found = found.take(np.argsort(found["word"].dictionary_encode().indices, kind="stable"))
-        parts = found["file_name"], separator, found[offset].cast(pa.string()), " "
-        postings = {
-            "word": found["word"],
-            "passage_no": found["passage_no"],
-            "offset": found[offset],
-            "n": np.ones(len(found), np.int64),
-            "postings": pc.binary_join_element_wise(*parts, ""),
-        }
-        yield _join_runs(pa.record_batch(postings), per_piece)
+from linemill.kernels.offsets import Batches
 
 
 def join_lines(per_line: int, batches: Batches) -> Batches:

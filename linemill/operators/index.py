@@ -1,4 +1,8 @@
-"""A positional inverted index over passages: as a table, as text lines, and kept up to date."""
+"""A positional inverted index over passages: as a table, as text lines, and kept up to date.
+
+The corpus is read and cut into words once, into *pieces* ``(word, file_name, offsets)``. A piece
+holds a word's occurrences in one passage, so it stays small however large a file or common a word.
+"""
 
 from __future__ import annotations
 
@@ -6,24 +10,25 @@ from collections.abc import Sequence
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.kernels.offsets import list_offsets, locate_words
-from linemill.kernels.postings import join_lines, render_postings
-from linemill.operators.aggregates import group_count
-from linemill.operators.joins import attach
+from linemill.kernels.postings import join_lines
+from linemill.operators.joins import attach, join_inner, latest_per_key
 from linemill.plans.lineage import checkpoint
-from linemill.sources.passages import cut_passages, map_passages
+from linemill.plans.sizing import collect_bounded, fits_broadcast
+from linemill.sources.passages import cut_passages, list_files, map_passages, read_files
 from linemill.sources.stored import StoredTable
+from linemill.sources.text import Source
 
 OffsetMode = Literal["nominal", "bytes"]
 
 POSTINGS_PER_LINE = 100_000
-
-# Spark makes ranges equal in rows, not in bytes. These two keep the rows it sorts of like size.
-POSTINGS_PER_PIECE = 32
-TEXT_BYTES_PER_ROW = 2048
+# Spark makes ranges equal in rows, not in bytes. This keeps the rows that it sorts of like size.
+POSTINGS_PER_ROW = 32
+# Up to so many looked-up words become a filter of the scan; more would touch most pages anyway.
+MAX_PUSHED_WORDS = 10_000
 
 
 def token_offsets(passages: DataFrame) -> DataFrame:
@@ -37,87 +42,131 @@ def token_offsets(passages: DataFrame) -> DataFrame:
     return map_passages(passages, locate_words, added)
 
 
-def inverted_index(
-    passages: DataFrame, mode: OffsetMode = "nominal", by: Sequence[str] = ("file_name",)
+def index_pieces(
+    passages: DataFrame, mode: OffsetMode = "nominal", by: Sequence[str] = ("file_name", "file_id")
 ) -> DataFrame:
-    """Per word and file, the number ``n`` of its occurrences and their ascending ``offsets``.
+    """``(*by, word, offsets)`` for each passage on its own, without a shuffle."""
+    if mode not in ("nominal", "bytes"):
+        raise ValueError(f"mode must be 'nominal' or 'bytes', not {mode!r}")
+    kernel = partial(list_offsets, "nominal_offset" if mode == "nominal" else "byte_offset")
+    added = "word string, offsets array<bigint>"
+    return map_passages(passages.select(*by, "start", "text"), kernel, added)
 
-    Rows are per file, so no list grows with the corpus however common its word is. The lists of a
-    file that is a single passage are final as they are; only the others are shuffled and merged.
-    """
-    several = group_count(passages, *by, name="n_passages").where(F.col("n_passages") > 1)
-    counted = attach(passages, several, by)
-    whole = _offset_lists(counted.where(F.isnull("n_passages")), mode, by)
-    merged = (
-        _offset_lists(counted.where(F.isnotnull("n_passages")), mode, by)
-        .groupBy("word", *by)
-        .agg(F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets"))
-    )
-    n = F.size("offsets").cast("bigint").alias("n")
-    return whole.unionByName(merged).select("word", *by, n, "offsets")
+
+def inverted_index(passages: DataFrame, mode: OffsetMode = "nominal") -> DataFrame:
+    """Per word and file name, the number ``n`` of its occurrences and their ``offsets``."""
+    return merge_pieces(index_pieces(passages, mode, by=["file_name"]))
+
+
+def merge_pieces(pieces: DataFrame) -> DataFrame:
+    """The rows of ``inverted_index``. No list grows with the corpus, only with a file's size."""
+    offsets = F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets")
+    merged = pieces.repartition("word", "file_name").groupBy("word", "file_name").agg(offsets)
+    return merged.select("word", "file_name", _n_postings().alias("n"), "offsets")
 
 
 def index_lines(
-    passages: DataFrame,
-    mode: OffsetMode = "nominal",
-    separator: str = ":",
-    per_line: int = POSTINGS_PER_LINE,
+    pieces: DataFrame, separator: str = ":", per_line: int = POSTINGS_PER_LINE
 ) -> DataFrame:
     """``(word, n, postings)`` with ``"file:offset "`` per occurrence, by word, file and offset.
 
     A word with up to ``per_line`` occurrences has one row. A longer list continues on further rows
-    of at most that many, and may run on over partitions, so many tasks share a common word.
+    of at most that many, and may run on over partitions, so many tasks share a common word. The
+    pieces are read several times, so they should be stored ones.
     """
-    per_piece = min(per_line, POSTINGS_PER_PIECE)
-    render = partial(render_postings, _offset_column(mode), separator, per_piece)
-    schema = "word string, passage_no bigint, offset bigint, n bigint, postings string"
-    pieces = checkpoint(_in_file_order(passages).mapInArrow(render, schema))
-    totals = pieces.groupBy("word").agg(F.sum("n").alias("total"))
+    per_row = min(per_line, POSTINGS_PER_ROW)
+    totals = pieces.groupBy("word").agg(F.sum(_n_postings()).alias("total"))
+    place = F.col("file_name"), F.col("file_id"), F.col("offsets")[0]
     # A range may end inside a long list, but never inside a short one.
-    place_if_long = F.when(F.isnotnull("total"), F.col("passage_no"))
+    place_if_long = (F.when(F.isnotnull("total"), part) for part in place)
+    head = F.concat("file_name", F.lit(separator))
+    numbers = F.col("offsets").cast("array<string>")
+    listed = F.call_function("concat_ws", F.concat(F.lit(" "), head), numbers)
     ordered = (
         attach(pieces, totals.where(F.col("total") > per_line), "word")
-        .repartitionByRange("word", place_if_long)
-        .sortWithinPartitions("word", "passage_no", "offset")
-        .select("word", "n", "postings")
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("offsets"), F.lit(per_row))))
+        .withColumn("offsets", F.slice("offsets", F.col("first"), per_row))
+        .repartitionByRange("word", *place_if_long)
+        .sortWithinPartitions("word", *place)
+        .select("word", _n_postings(), F.concat(head, listed, F.lit(" ")))
+        .toDF("word", "n", "postings")
     )
     return ordered.mapInArrow(partial(join_lines, per_line), ordered.schema)
 
 
+class FileVersions:
+    """The latest version of every file name in a text folder or a table of whole files.
+
+    In a table, a greater ``file_id`` is a later version. In a folder, the ``file_id`` is the time
+    of the file's last change, and empty files are not seen.
+    """
+
+    def __init__(self, spark: SparkSession, source: Source) -> None:
+        if isinstance(source, DataFrame):
+            self._files, self._read = source, cut_passages
+        else:
+            listed = list_files(spark, source).withColumn("file_id", F.unix_micros("modified_at"))
+            listed = listed.withColumn("recency", F.struct("file_id", "uri"))
+            self._files = checkpoint(latest_per_key(listed, "file_name", "recency"))
+            self._read = read_files
+
+    def latest(self) -> DataFrame:
+        """``(file_name, file_id)`` of each name, without reading any text."""
+        return self._files.groupBy("file_name").agg(F.max("file_id").alias("file_id"))
+
+    def passages(self, versions: DataFrame) -> DataFrame:
+        """The passages of the given stored ``(file_name, file_id)`` rows, and of no other file."""
+        versions = versions.select("file_name", "file_id")
+        versions = F.broadcast(versions) if fits_broadcast(versions) else versions
+        return self._read(self._files.join(versions, versions.columns, "semi"))
+
+
 class StoredIndex:
     """An inverted index of the latest version of every file name, updated as versions arrive.
 
-    Beside its postings each version has one header row. The header keeps an older version from
-    returning, even where the latest one has no words.
+    It holds pieces with their sizes, sorted by word within each file. Beside them each version has
+    one header row. The header keeps an older version from returning, even where the latest one has
+    no words.
     """
 
-    _SCHEMA = "word string, file_name string, file_id bigint, offsets array<bigint>, header boolean"
+    _SCHEMA = (
+        "word string, file_name string, file_id bigint, n bigint, offsets array<bigint>, "
+        "header boolean"
+    )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, self._SCHEMA, _drop_replaced_versions)
+        self._table = StoredTable(spark, path, self._SCHEMA, _drop_replaced_versions, ["word"])
 
     def read(self) -> DataFrame:
         """``(word, file_name, offsets)`` as of the last complete update."""
-        return self._table.read().where(~F.col("header")).select("word", "file_name", "offsets")
+        return merge_pieces(self._table.read().where(~F.col("header"))).drop("n")
 
-    def update(self, files: DataFrame) -> None:
-        """Index ``(file_id, file_name, body)`` rows; a greater id is a later version of a name.
+    def look_up(self, words: DataFrame) -> DataFrame:
+        """The pieces ``(word, file_name, n, offsets)`` of the values in the column ``word``."""
+        words = words.select("word").dropna().distinct()
+        pieces = self._table.read().drop("file_id", "header")
+        few = collect_bounded(words, MAX_PUSHED_WORDS)
+        if few is None:
+            return join_inner(pieces, words, "word")
+        return pieces.where(F.col("word").isin(few["word"].to_pylist()))
 
-        Only the delivered files are read. Delivering a version again changes nothing.
+    def update(self, source: Source) -> None:
+        """Index those ``FileVersions`` of a source that are later than the stored ones.
+
+        No other file is opened. Delivering a version again changes nothing.
         """
+        files = FileVersions(self._table.spark, source)
         headers = self._table.read().where("header")
         newer = checkpoint(
-            files.groupBy("file_name")
-            .agg(F.max("file_id").alias("file_id"))
+            files.latest()
             .join(headers.select("file_name", F.col("file_id").alias("old")), "file_name", "left")
             .where(F.isnull("old") | (F.col("file_id") > F.col("old")))
             .select("file_name", "file_id", F.lit(True).alias("header"))
         )
-        passages = cut_passages(files).join(newer, "file_id", "semi")
-        postings = inverted_index(passages, by=["file_name", "file_id"]).drop("n")
-        self._table.merge(
-            newer.unionByName(postings.withColumn("header", F.lit(False)), allowMissingColumns=True)
-        )
+        if not newer.isEmpty():
+            pieces = checkpoint(index_pieces(files.passages(newer)))
+            pieces = pieces.withColumns({"n": _n_postings(), "header": F.lit(False)})
+            self._table.merge(newer.unionByName(pieces, allowMissingColumns=True))
 
 
 def _drop_replaced_versions(rows: DataFrame) -> DataFrame:
@@ -132,25 +181,5 @@ def _drop_replaced_versions(rows: DataFrame) -> DataFrame:
     return attach(rows, contested, "file_name").where(is_current).select(rows.columns)
 
 
-def _in_file_order(passages: DataFrame) -> DataFrame:
-    """Sorted and numbered passages. Rows without text give a long one its weight in the sort."""
-    n_extra = F.floor(F.octet_length("text") / TEXT_BYTES_PER_ROW)
-    return (
-        passages.withColumn("row", F.explode(F.sequence(F.lit(0), n_extra)))
-        .withColumn("text", F.when(F.col("row") == 0, F.col("text")))
-        .orderBy("file_name", "file_id", "start")
-        .select(F.monotonically_increasing_id().alias("passage_no"), "file_name", "start", "text")
-    )
-
-
-def _offset_lists(passages: DataFrame, mode: OffsetMode, by: Sequence[str]) -> DataFrame:
-    """``(*by, word, offsets)`` for each passage on its own."""
-    kernel = partial(list_offsets, _offset_column(mode))
-    added = "word string, offsets array<bigint>"
-    return map_passages(passages.select(*by, "start", "text"), kernel, added)
-
-
-def _offset_column(mode: OffsetMode) -> str:
-    if mode not in ("nominal", "bytes"):
-        raise ValueError(f"mode must be 'nominal' or 'bytes', not {mode!r}")
-    return "nominal_offset" if mode == "nominal" else "byte_offset"
+def _n_postings() -> Column:
+    return F.size("offsets").cast("bigint")

@@ -6,17 +6,22 @@ enough to broadcast, words that none of them asks for are never shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.numbers import tie_rounded
-from linemill.functions.strings import split_words
-from linemill.operators.aggregates import group_count
+from linemill.functions.strings import LINE_END_PATTERN, split_words
+from linemill.kernels.offsets import quote_lines
+from linemill.operators.aggregates import group_count, group_sums
+from linemill.operators.index import FileVersions, StoredIndex
 from linemill.operators.joins import attach, join_inner
 from linemill.operators.ordering import top_k_per_group
 from linemill.operators.words import rarity, tokenize
 from linemill.plans.lineage import checkpoint
 
+# Offsets and passages meet in blocks of 2**17 bytes, about the size of a passage.
+BLOCK_BITS = 17
+
 
 def files_with_all_words(passages: DataFrame, searches: DataFrame) -> DataFrame:
     """The files that hold every word of a search, with the ``n_hits`` of its distinct words."""
@@ -24,10 +29,34 @@ def files_with_all_words(passages: DataFrame, searches: DataFrame) -> DataFrame:
     return _holding_all(_term_counts(passages, terms), terms, "file_id")
 
 
-def look_up_in_index(index: DataFrame, searches: DataFrame) -> DataFrame:
-    """``files_with_all_words`` by name, from an index ``(word, file_name, offsets)`` alone."""
-    counts = index.select("word", "file_name", F.size("offsets").alias("n"))
-    return _holding_all(counts, _terms(searches), "file_name")
+def look_up_in_index(index: StoredIndex, searches: DataFrame) -> DataFrame:
+    """``files_with_all_words`` by name, from the counts in a stored index alone."""
+    terms = _terms(searches)
+    counts = group_sums(index.look_up(terms).drop("offsets"), ["word", "file_name"])
+    return _holding_all(counts, terms, "file_name")
+
+
+def concordance(index: StoredIndex, files: FileVersions, searches: DataFrame) -> DataFrame:
+    """``(word, file_name, line_no, line, offsets)`` for every line that holds a searched word.
+
+    The postings come from the index, which must be up to date with ``files``. Only files that have
+    some are read. Postings find their passage by its extent alone, so a text meets its postings
+    once and not once for each.
+    """
+    postings = checkpoint(index.look_up(_terms(searches)))
+    wanted = files.latest().join(postings.select("file_name").distinct(), "file_name", "semi")
+    passages = checkpoint(files.passages(checkpoint(wanted)).drop("file_id"))
+    offset = F.col("offset")
+    hits = postings.select("word", "file_name", F.explode("offsets").alias("offset"))
+    hits = hits.withColumn("block", _block(offset))
+    by_passage = (
+        join_inner(hits, _extents(passages), ["file_name", "block"])
+        .where(offset.between(F.col("start"), F.col("last")))
+        .groupBy("file_name", "start", "lines_before")
+        .agg(F.sort_array(F.collect_list(F.struct("word", offset))).alias("hits"))
+    )
+    schema = "word string, file_name string, line_no bigint, line string, offsets array<bigint>"
+    return passages.join(by_passage, ["file_name", "start"]).mapInArrow(quote_lines, schema)
 
 
 def best_files(passages: DataFrame, searches: DataFrame, k: int) -> DataFrame:
@@ -111,6 +140,24 @@ def _in_context(texts: DataFrame) -> DataFrame:
     )
 
 
+def _extents(passages: DataFrame) -> DataFrame:
+    """Each passage's ``last`` byte and ``lines_before``, once per ``block`` that it touches."""
+    sizes = passages.select(
+        "file_name",
+        "start",
+        (F.col("start") + F.octet_length("text") - 1).alias("last"),
+        F.regexp_count("text", F.lit(LINE_END_PATTERN)).alias("n_lines"),
+    )
+    so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("start"))
+    numbered = sizes.withColumn("lines_before", so_far - F.col("n_lines"))
+    blocks = F.sequence(_block(F.col("start")), _block(F.col("last")))
+    return checkpoint(numbered.withColumn("block", F.explode(blocks)))
+
+
+def _block(offset: Column) -> Column:
+    return F.shiftright(offset, BLOCK_BITS)
+
+
 def _words_before(passages: DataFrame) -> DataFrame:
     """For passages that do not open their file, the number of words in the earlier ones."""
     earlier = (

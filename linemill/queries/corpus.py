@@ -10,7 +10,7 @@ from linemill.operators import index, search, sketches, words
 from linemill.operators.joins import attach
 from linemill.plans.lineage import new_folder
 from linemill.queries import record_sql as sql
-from linemill.sources import passages
+from linemill.sources import filesystem, passages
 from linemill.sources.tables import load_table
 from linemill.streaming.inputs import replay_table
 
@@ -163,12 +163,14 @@ GROUP BY word, file_name"""
 def inverted_index_update(spark: SparkSession, tables: str) -> DataFrame:
     """A stored index of each name's first version, after the later versions have replaced it."""
     files = _files(spark, tables)
-    ids = files.groupBy("file_name").agg(F.min("file_id").alias("first"), F.count("*").alias("n"))
-    versions = attach(files, ids.where(F.col("n") > 1), "file_name")
-    is_first = F.col("file_id") == F.coalesce("first", "file_id")
+    firsts = files.groupBy("file_name").agg(F.min("file_id").alias("file_id"))
+    versions = attach(files, firsts.select("file_id", F.lit("first").alias("delivery")), "file_id")
+    deliveries = new_folder(spark, "deliveries")
+    versions.fillna("later", "delivery").write.partitionBy("delivery").parquet(deliveries)
     stored = index.StoredIndex(spark, new_folder(spark, "index"))
-    stored.update(versions.where(is_first))
-    stored.update(versions.where(~is_first))
+    for path in (f"{deliveries}/delivery=first", f"{deliveries}/delivery=later"):
+        if filesystem.exists(spark, path):
+            stored.update(spark.read.schema(files.schema).parquet(path))
     return stored.read()
 
 
@@ -194,7 +196,7 @@ def search_stored_index(spark: SparkSession, tables: str) -> DataFrame:
     """For each search, the names whose latest version holds all its words, by the stored index."""
     stored = index.StoredIndex(spark, new_folder(spark, "index"))
     stored.update(_files(spark, tables))
-    return search.look_up_in_index(stored.read(), _searches(spark, tables))
+    return search.look_up_in_index(stored, _searches(spark, tables))
 
 
 SEARCH_STORED_INDEX_SQL = f"""
@@ -202,6 +204,23 @@ SELECT search_id, file_name, n_hits
 FROM ({SEARCH_ALL_WORDS_SQL}) JOIN {_LATEST_VERSIONS} USING (file_id)"""
 
 
+def word_concordance(spark: SparkSession, tables: str) -> DataFrame:
+    """Every line of a name's latest version that holds a searched word, by the stored index."""
+    stored, output = new_folder(spark, "index"), new_folder(spark, "concordance")
+    files, searches = _files(spark, tables), _searches(spark, tables)
+    return corpus.run_word_concordance(spark, files, stored, searches, output)
+
+
+WORD_CONCORDANCE_SQL = f"""
+SELECT word, file_name, line_no, line, list_sort(list(nominal_offset)) AS offsets
+FROM (SELECT * FROM ({TOKEN_OFFSETS_SQL}) WHERE word IN (SELECT word FROM {_TERMS})) found
+ASOF JOIN (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY line_offset) AS line_no
+           FROM ({READ_LINES_WITH_OFFSETS_SQL})) lines
+ON found.file_id = lines.file_id AND byte_offset >= line_offset
+WHERE found.file_id IN (SELECT file_id FROM {_LATEST_VERSIONS})
+GROUP BY ALL"""
+
+
 def search_exact_phrase(spark: SparkSession, tables: str) -> DataFrame:
     """For each search, the files in which its words stand next to each other in order."""
     return search.phrase_matches(_passages(spark, tables), _searches(spark, tables))

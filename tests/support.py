@@ -13,11 +13,12 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from linemill.operators import blocks, factorization, matrix, sketches
+from linemill.operators import blocks, factorization, index, matrix, sketches
 from linemill.plans import skew
 from linemill.queries import all_queries
 from linemill.sources import filesystem, passages, stored
@@ -114,6 +115,18 @@ def plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter of how many of them have been computed so far."""
+    counter = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), counter
+
+
 @contextmanager
 def stopping_before_publish() -> Iterator[None]:
     """Expect the block to be stopped once it has written its data but not yet published it."""
@@ -139,6 +152,7 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(matrix, "GRID_BAND_WIDTH", 3)
         patch.setattr(blocks, "MAX_COLLECTED_SLOTS", 0)
         patch.setattr(factorization, "MAX_NARROW_COLUMNS", 2)
+        patch.setattr(index, "MAX_PUSHED_WORDS", 2)
         patch.setattr(sketches, "SKETCHES_PER_MERGE", 1)
         yield
 

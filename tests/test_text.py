@@ -1,15 +1,17 @@
 """The index and the searches against plain Python."""
 
+import os
 import random
 import re
 from collections import defaultdict
 
 import pytest
 
+from linemill.jobs import corpus
 from linemill.operators import index, search
 from linemill.sources.passages import cut_passages
 from tests.awkward_tables import random_text
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, counting_reads, frame, plan, settings, write_files
 
 FILE_SCHEMA = "file_id bigint, file_name string, body string"
 FILES = [(no, f"{no % 7}.txt", random_text(random.Random(no), 15 * no)) for no in range(10)]
@@ -47,7 +49,7 @@ def test_only_long_lists_continue_on_further_lines(spark, passages, batch_rows):
         for (word, name), offsets in nominal_postings([file]).items():
             expected[word] += [f"{name}:{offset} " for offset in offsets]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
-        lines = index.index_lines(passages, per_line=50).collect()
+        lines = index.index_lines(index.index_pieces(passages), per_line=50).collect()
     assert [line.word for line in lines] == sorted(line.word for line in lines)
     assert max(line.n for line in lines) <= 50 < max(map(len, expected.values()))
     for word, postings in expected.items():
@@ -77,3 +79,50 @@ def test_stored_index_keeps_only_the_latest_versions(spark, tmp_path):
         stored.update(frame(spark, FILE_SCHEMA, delivery))
     expected = nominal_postings([first[1], later[1]])
     assert_rows(stored.read(), [(*key, offsets) for key, offsets in expected.items()])
+
+
+def test_both_forms_of_the_index_come_from_one_read(spark, tmp_path, as_if_large):
+    files, reads = counting_reads(frame(spark, FILE_SCHEMA, FILES))
+    table = corpus.run_inverted_index(spark, files, str(tmp_path))
+    assert table.count() == len(nominal_postings(FILES)) and reads.value == len(FILES)
+
+
+def test_updating_from_a_folder_opens_only_changed_files(spark, tmp_path, as_if_large):
+    folder, stored = tmp_path / "texts", str(tmp_path / "index")
+
+    def deliver(files, modified):
+        write_files(folder, files)
+        for name in files:
+            os.utime(folder / name, (modified, modified))
+
+    deliver({"a": "old words", "b": "kept words"}, 1000)
+    corpus.run_inverted_index_update(spark, str(folder), stored)
+    deliver({"b": "would show if it were read"}, 1000)
+    deliver({"a": "new words", "c": "added"}, 2000)
+    expected = nominal_postings([(0, "a", "new words"), (0, "b", "kept words"), (0, "c", "added")])
+    found = corpus.run_inverted_index_update(spark, str(folder), stored)
+    assert_rows(found, [(*key, offsets) for key, offsets in expected.items()])
+
+
+def test_a_search_reads_only_the_counts_of_its_words(spark, tmp_path):
+    stored = index.StoredIndex(spark, str(tmp_path))
+    stored.update(frame(spark, FILE_SCHEMA, FILES))
+    searches = frame(spark, "search_id bigint, phrase string", [(1, "be")])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        text = plan(search.look_up_in_index(stored, searches))
+    assert "EqualTo(word,be)" in text and "offsets" not in text
+
+
+def test_concordance_of_a_folder(spark, tmp_path, as_if_large):
+    filler = "nothing here\r" * 30
+    files = {"a.txt": f"𝒶  be be,\r\n\n{filler}be or be\nbe or be", "b.txt": "Be"}
+    folder, output = write_files(tmp_path / "texts", files), str(tmp_path / "out")
+    found = corpus.run_word_concordance(spark, folder, str(tmp_path / "index"), "be or x", output)
+    expected = [
+        ("be", 1, "𝒶  be be,", [3]),
+        ("be", 33, "be or be", [405, 411]),
+        ("or", 33, "be or be", [408]),
+        ("be", 34, "be or be", [414, 420]),
+        ("or", 34, "be or be", [417]),
+    ]
+    assert_rows(found, [(word, "a.txt", *place) for word, *place in expected])
