@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from linemill.jobs import corpus, matrices, movies, points, products, staff, trips, videos
 from linemill.queries import run_query
 from linemill.session import build_session
+from linemill.streaming.inbox import run_stream_text_inbox
 
 ENTRY_POINTS = (
     movies.run_genre_count,
@@ -19,17 +20,23 @@ ENTRY_POINTS = (
     trips.run_secondary_sort_trips,
     trips.run_weekday_totals_merge,
     trips.run_stream_weekday_totals,
+    trips.run_stream_weekly_trips,
     videos.run_top_categories_by_rating,
     videos.run_stream_top_categories,
     staff.run_select_high_salaries,
+    staff.run_stream_high_salaries,
     corpus.run_word_count,
     corpus.run_inverted_index,
+    corpus.run_inverted_index_update,
+    corpus.run_word_concordance,
     corpus.run_stream_word_count,
     products.run_lookup_join_large,
     products.run_lookup_join_small,
     products.run_product_code_joins,
     products.run_sort_products_by_key,
     products.run_code_dictionary_upsert,
+    products.run_stream_product_lookup,
+    products.run_stream_product_code_join,
     matrices.run_matrix_add_folder,
     matrices.run_matrix_add_pair,
     matrices.run_matrix_multiply,
@@ -37,6 +44,7 @@ ENTRY_POINTS = (
     points.run_kmeans_fit,
     points.run_kmeans_single_round,
     points.run_kmeans_auto_start,
+    run_stream_text_inbox,
     run_query,
 )
 

@@ -21,6 +21,7 @@ from linemill.sources.layouts import CODES, CODES_POSITIONAL, PRODUCTS, PRODUCTS
 from linemill.sources.records import read_records
 from linemill.sources.sinks import write_formatted, write_table
 from linemill.sources.text import Source
+from linemill.streaming.inbox import stream_inbox
 from linemill.streaming.joins import join_streams, lookup_stream
 from linemill.streaming.outputs import StreamJob
 
@@ -95,6 +96,21 @@ def run_code_dictionary_upsert(spark: SparkSession, source: Source, table: str)
     return upsert_codes(read_dictionary(spark, source), table)
 
 
+def run_stream_product_lookup(
+    spark: SparkSession, inbox: str, dictionary: Source, folder: str
+) -> DataFrame:
+    """Append the products that have arrived since the last run to FOLDER, with descriptions."""
+    arrived = read_products(spark, stream_inbox(spark, inbox, folder))
+    return append_described(arrived, read_dictionary(spark, dictionary), folder).catch_up()
+
+
+def run_stream_product_code_join(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """Append to FOLDER the pairs of products and codes that newly arrived files complete."""
+    lines = stream_inbox(spark, inbox, folder).select("line_id", "file_name", "line")
+    job = append_code_matches(read_products(spark, lines), read_codes(spark, lines), folder)
+    return job.catch_up()
+
+
 def is_product_file() -> Column:
     """Whether ``file_name`` names a file of products."""
     return F.col("file_name").contains(PRODUCT_FILE_MARK)

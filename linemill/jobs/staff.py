@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from linemill.jobs.results import protect_sources
 from linemill.operators.joins import attach
 from linemill.operators.relational import select_project
+from linemill.plans.lineage import checkpoint
 from linemill.sources.layouts import EMPLOYEES
-from linemill.sources.records import read_records
+from linemill.sources.records import parse_records, read_records
 from linemill.sources.sinks import write_key_values
+from linemill.streaming.inbox import stream_inbox
 from linemill.streaming.outputs import StreamJob, append_rows
 
 # A high earner is paid this much or more.
@@ -26,10 +28,19 @@ def run_select_high_salaries(
     lines = source if isinstance(source, DataFrame) else f"{source}/relation"
     protect_sources(spark, f"{output}/prosel", lines)
     selected = high_earners(read_records(spark, lines, EMPLOYEES, strict))
+    if strict:
+        # A bad line must fail the job before the earlier result is replaced.
+        selected = checkpoint(selected)
     write_key_values(selected, f"{output}/prosel", "{emp_id}|{salary}", "")
     return selected
 
 
+def run_stream_high_salaries(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """Append the high earners of the files that have arrived since the last run to FOLDER."""
+    employees = parse_records(stream_inbox(spark, inbox, folder), EMPLOYEES)
+    return append_high_earners(employees, folder).catch_up()
+
+
 def high_earners(employees: DataFrame, cols: Sequence[str] = ("emp_id", "salary")) -> DataFrame:
     """The given columns of everyone who is paid at least ``HIGH_SALARY``."""
     return select_project(employees, F.col("salary") >= HIGH_SALARY, cols)

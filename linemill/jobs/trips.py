@@ -16,6 +16,7 @@ from linemill.sources.layouts import TRIPS, TRIPS_UNPADDED
 from linemill.sources.records import classify_lines, parse_records, read_records
 from linemill.sources.sinks import write_table
 from linemill.sources.text import Source, read_lines
+from linemill.streaming.inbox import stream_inbox
 from linemill.streaming.inputs import stream_text
 from linemill.streaming.outputs import StreamJob, keep_totals
 
@@ -84,6 +85,12 @@ def run_stream_weekday_totals(spark: SparkSession, inbox: str, folder: str) -> D
     return keep_weekday_totals(parse_records(stream_text(spark, inbox), TRIPS), folder).catch_up()
 
 
+def run_stream_weekly_trips(spark: SparkSession, inbox: str, folder: str) -> DataFrame:
+    """Add newly arrived report files to the weekly totals kept in FOLDER, noting late ones."""
+    trips = parse_records(stream_inbox(spark, inbox, folder), TRIPS)
+    return keep_weekly_trips(trips, folder).catch_up()
+
+
 def with_trip_date(trips: DataFrame) -> DataFrame:
     """Add the ``trip_date``, read month first; it is null if unreadable."""
     return trips.withColumn("trip_date", parse_date(F.col("date")))

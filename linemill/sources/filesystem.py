@@ -35,6 +35,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it is there, and return its full URI."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return system.makeQualified(location).toUri().toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files of a folder."""
     system, location = _locate(spark, path)

@@ -17,7 +17,7 @@ REPLAY_BATCHES = 3
 
 def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """``(file_name, line)`` of the text files that arrive in a folder."""
-    lines = spark.readStream.options(**_batch_limit(files_per_batch)).text(folder)
+    lines = spark.readStream.options(**batch_limit(files_per_batch)).text(folder)
     return lines.select(base_name().alias("file_name"), F.col("value").alias("line"))
 
 
@@ -25,7 +25,7 @@ def stream_table(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).options(**_batch_limit(files_per_batch)).parquet(folder)
+    return spark.readStream.schema(schema).options(**batch_limit(files_per_batch)).parquet(folder)
 
 
 def replay_table(
@@ -45,5 +45,6 @@ def replay_table(
     return stream_table(spark, folder, SCHEMAS[name], math.ceil(len(table.inputFiles()) / batches))
 
 
-def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+def batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    """The option that gives a file stream batches of at most so many files."""
     return {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.joins import fill_misses, join_inner, join_left, lookup_entries
-from linemill.plans.sizing import collect_bounded, fits_broadcast, looks_small
-from linemill.streaming.outputs import StreamJob, read_appended
+from linemill.plans.lineage import checkpoint
+from linemill.plans.sizing import fits_broadcast, looks_small
+from linemill.sources.stored import StoredTable
+from linemill.streaming.outputs import StreamJob, batch_receipt, read_appended, write_batch
 
-MAX_PROBED_KEYS = 1000
+# A bitmap of 2**26 bits is at most a million rows of two numbers.
+KEY_BITS = 26
 
 
 def lookup_stream(
@@ -33,7 +36,7 @@ def lookup_stream(
             joined = batch.join(F.broadcast(entries), on, "left")
         else:
             joined = join_left(batch, entries, on)
-        _write_result(fill_misses(joined, batch, default), folder, batch_id)
+        write_batch(fill_misses(joined, batch, default), folder, batch_id)
 
     schema = fill_misses(facts.join(entries, on, "left"), facts, default).schema
     result = partial(read_appended, facts.sparkSession, folder, schema)
@@ -45,41 +48,55 @@ def join_streams(left: DataFrame, right: DataFrame, on: str, folder: str) -> Str
 
     Partners may arrive any time apart, so no row can be forgotten. Spark's stream-stream join
     would hold them all in its state store, with a hot key in one partition for good. Here they are
-    kept as Parquet, and every batch is an ordinary join that is sized and salted afresh.
+    kept in a stored table, sorted by side and key, whose folders merge as they grow. Every batch is
+    an ordinary join, sized and salted afresh, with only those stored rows that may have its keys.
     """
-    spark = left.sparkSession
     columns = {"left": left.columns, "right": right.columns}
     arrivals = left.withColumn("_side", F.lit("left")).unionByName(
         right.withColumn("_side", F.lit("right")), allowMissingColumns=True
     )
-    seen_schema = arrivals.withColumn("_batch", F.lit(0).cast("bigint")).schema
-
-    def join_batch(batch: DataFrame, batch_id: int) -> None:
-        by_key = batch.sortWithinPartitions("_side", on).write.partitionBy("_side")
-        by_key.parquet(f"{folder}/seen/_batch={batch_id}", mode="overwrite")
-        seen = spark.read.schema(seen_schema).parquet(f"{folder}/seen")
+    schema = arrivals.withColumn("_batch", F.lit(0).cast("bigint")).schema
+    spark = left.sparkSession
+    seen = StoredTable(spark, f"{folder}/seen", schema, sort_by=["_side", on], small_bytes=0)
 
-        def rows(side: str, batches: Column) -> DataFrame:
-            return seen.where((F.col("_side") == side) & batches).select(columns[side])
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.col("_side") == name).select(columns[name])
 
-        now, earlier = F.col("_batch") == batch_id, F.col("_batch") < batch_id
-        pairs = _probe(rows("left", now), rows("right", now | earlier), on).unionByName(
-            _probe(rows("right", now), rows("left", earlier), on)
+    def join_batch(batch: DataFrame, batch_id: int) -> None:
+        new = checkpoint(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        seen.merge(new, batch_receipt(batch_id))
+        so_far = seen.read()
+        earlier = so_far.where(F.col("_batch") < batch_id)
+        pairs = _probe(side(new, "left"), side(so_far, "right"), on).unionByName(
+            _probe(side(new, "right"), side(earlier, "left"), on)
         )
-        _write_result(pairs, folder, batch_id)
+        write_batch(pairs, folder, batch_id)
 
     result = partial(read_appended, spark, folder, left.join(right, on).schema)
     return StreamJob(arrivals.writeStream.foreachBatch(join_batch), folder, result)
 
 
-def _probe(new: DataFrame, history: DataFrame, on: str) -> DataFrame:
-    """Join new rows with history. A few keys become a filter that skips most of its pages."""
-    if not looks_small(history):
-        keys = collect_bounded(new.select(on).distinct(), MAX_PROBED_KEYS)
-        if keys is not None:
-            history = history.where(F.col(on).isin(keys[on].to_pylist()))
-    return join_inner(new, history, on)
+def possible_partners(history: DataFrame, new: DataFrame, on: str) -> DataFrame:
+    """The rows of ``history`` whose key is among those of ``new``, and few others, unshuffled.
+
+    The scan skips pages outside the range of the new keys. What it reads is tested against a bitmap
+    of their hashes, which has ``2 ** KEY_BITS`` bits at most however many keys there are.
+    """
+    least, greatest = new.agg(F.min(on), F.max(on)).first()
+    slot = F.shiftrightunsigned(F.xxhash64(on), 64 - KEY_BITS)
+    word, place = F.shiftright(slot, 6).alias("_word"), (slot % 64).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = new.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    return (
+        history.where(F.col(on).between(least, greatest))
+        .select("*", word)
+        .join(F.broadcast(bitmap), "_word")
+        .where(F.getbit("_bits", place) == 1)
+        .select(history.columns)
+    )
 
 
-def _write_result(rows: DataFrame, folder: str, batch_id: int) -> None:
-    rows.write.parquet(f"{folder}/result/_batch={batch_id}", mode="overwrite")
+def _probe(new: DataFrame, history: DataFrame, on: str) -> DataFrame:
+    if not (looks_small(new) or looks_small(history)):
+        history = checkpoint(possible_partners(history, new, on))
+    return join_inner(new, history, on)

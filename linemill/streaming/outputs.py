@@ -47,6 +47,11 @@ def append_rows(rows: DataFrame, folder: str) -> StreamJob:
     return StreamJob(writer, folder, partial(read_appended, rows.sparkSession, folder, rows.schema))
 
 
+def write_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
+    """Append a batch's rows in a folder of its own, which the batch replaces if it runs again."""
+    rows.write.parquet(f"{folder}/result/_batch={batch_id}", mode="overwrite")
+
+
 def read_appended(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows that a job has appended to its result; none before its first batch."""
     path = f"{folder}/result"

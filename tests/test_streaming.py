@@ -1,5 +1,8 @@
 """Stream jobs that stop and resume give what an unbroken run gives."""
 
+import gzip
+import os
+from datetime import date, datetime
 from pathlib import Path
 
 import numpy as np
@@ -8,15 +11,19 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from linemill.jobs import corpus, products, staff
+from linemill.jobs import corpus, products, staff, trips
 from linemill.operators.kmeans import Centres
+from linemill.sources import filesystem
 from linemill.sources.layouts import EMPLOYEES, POINTS
 from linemill.sources.records import parse_records
 from linemill.sources.tables import SCHEMAS
+from linemill.streaming.inbox import land_text
 from linemill.streaming.inputs import replay_table, stream_table, stream_text
+from linemill.streaming.joins import possible_partners
 from linemill.streaming.kmeans import learn_clusters, track_clusters
 from linemill.streaming.outputs import StreamJob, append_rows
-from tests.support import QUERIES, SQL, assert_matches_sql, assert_rows, frame, write_files
+from tests.support import QUERIES, SQL, assert_matches_sql, assert_rows, frame, plan, write_files
+from tests.test_sources import expected_lines
 
 LINES = SCHEMAS["relation_lines"]
 STREAM_QUERIES = [name for name in SQL if name.startswith("stream_")]
@@ -97,6 +104,85 @@ def test_partners_meet_across_runs(spark, tmp_path):
     assert_rows(pairs.select("product_line_id", "code_line_id"), [(0, 1), (2, 1)])
 
 
+def test_history_without_a_key_of_the_batch_is_never_shuffled(spark, as_if_large):
+    history = spark.range(200_000).select(F.col("id").cast("string").alias("code"), "id")
+    partners = possible_partners(history, history.where("id % 40 = 0").select("code"), "code")
+    assert partners.where("id % 40 = 0").count() == 5000 and partners.count() < 5050
+    history_side = plan(partners).split("BroadcastExchange")[0]
+    assert "Range" in history_side and "Exchange" not in history_side
+
+
+def deliver(inbox: Path, files: dict, at: datetime) -> str:
+    folder = write_files(inbox, files)
+    for name in files:
+        os.utime(inbox / name, (at.timestamp(), at.timestamp()))
+    return folder
+
+
+def test_landed_lines_keep_their_ids_and_times_through_stops(spark, tmp_path, stops, monkeypatch):
+    files = {"c": "é\r\n\r\nx", "b b": "same\rsame\r", "a.gz": "long\n" * 300, "d": "last\n"}
+    arrivals = {name: datetime(2024, 1, day, 12) for day, name in enumerate(files, 1)}
+    inbox = tmp_path / "inbox"
+    for name, text in files.items():
+        write_files(inbox, {name: text})
+        if name.endswith(".gz"):
+            (inbox / name).write_bytes(gzip.compress(text.encode()))
+        os.utime(inbox / name, (arrivals[name].timestamp(),) * 2)
+
+    def land(name):
+        return land_text(spark, str(inbox), str(tmp_path / name), 1).catch_up().orderBy("line_id")
+
+    landed = land("stopped after storing").collect()
+    assert stops == [1] and len({row.line_id for row in landed}) == len(landed)
+    lines = [(row.file_name, row.line_offset, row.line) for row in landed]
+    assert lines == list(expected_lines(files))
+    assert all(row.received_at == arrivals[row.file_name] for row in landed)
+
+    publish, failures = filesystem.publish_text, ["0000000002"]
+
+    def publish_or_stop(session, path, text):
+        if failures and path.endswith(failures[0]):
+            raise RuntimeError(f"stopped by the test at {failures.pop()}")
+        publish(session, path, text)
+
+    monkeypatch.setattr(filesystem, "publish_text", publish_or_stop)
+    assert land("stopped while storing").collect() == landed and not failures
+
+
+def test_stream_jobs_take_an_inbox_and_resume(spark, tmp_path, stops):
+    dictionary = write_files(tmp_path / "dictionary", {"codes": ["K|Toys"]})
+
+    def look_up(session, inbox, folder):
+        return products.run_stream_product_lookup(session, inbox, dictionary, folder)
+
+    def join(session, inbox, folder):
+        pairs = products.run_stream_product_code_join(session, inbox, folder)
+        return pairs.select("product_line_id", "code_line_id", "description")
+
+    rich, product = ["e1|d|3500000|x"], {"relation_a": ["p1|5|K"]}
+    report = ["B1,1/3/2024,1,7"]
+    cases = [
+        (staff.run_stream_high_salaries, {"a": rich}, {"b": rich}),
+        (look_up, product, {"relation_a2": ["p2|6|L"]}),
+        (join, product, {"codes": ["K|Toys"]}),
+        (trips.run_stream_weekly_trips, {"a": report}, {"b": report}),
+    ]
+    results = [
+        [(0, "e1", 3500000), (15, "e1", 3500000)],
+        [(0, "p1", "5", "K", "Toys"), (7, "p2", "6", "L", "null")],
+        [(0, 7, "Toys")],
+        [("B1", date(2023, 12, 31), 2, 14, 1, 7)],
+    ]
+    for (run, early, late), expected in zip(cases, results):
+        inbox, folder = tmp_path / run.__name__ / "inbox", str(tmp_path / run.__name__ / "job")
+        stops.clear()
+        assert run(spark, write_files(inbox, {}), folder).count() == 0
+        run(spark, deliver(inbox, early, datetime(2024, 1, 4)), folder)
+        run(spark, deliver(inbox, late, datetime(2024, 1, 9)), folder)
+        assert_rows(run(spark, str(inbox), folder), expected)
+        assert stops == [1]
+
+
 def test_a_running_job_picks_up_text_files(spark, tmp_path):
     inbox = write_files(tmp_path / "inbox", {"first.txt": ["to be"]})
     job = corpus.keep_word_counts(stream_text(spark, inbox), str(tmp_path / "job"))
