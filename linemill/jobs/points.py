@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linemill.jobs.results import protect_sources
+from linemill.jobs.results import protect_sources, replace_result
 from linemill.operators.blocks import point_blocks
-from linemill.operators.kmeans import Centres, iterate, kmeans_fit, plane
+from linemill.operators.kmeans import Centres, centroid, iterate, kmeans_fit, plane
 from linemill.operators.ordering import require_positive
 from linemill.operators.seeding import learn_centres
 from linemill.sources import filesystem
@@ -38,7 +39,8 @@ def run_kmeans_single_round(
     spark: SparkSession, source: Source, output: str, strict: bool = False
 ) -> DataFrame:
     """Write the centroid of all points, which one iteration yields, replacing the output."""
-    return run_kmeans_fit(spark, source, output, iterations=1, strict=strict)
+    mean = centroid(read_records(spark, source, POINTS, strict))
+    return replace_result(mean, output, [source], "{cluster_id}", "{x},{y}", ["cluster_id"])
 
 
 def run_kmeans_auto_start(spark: SparkSession, source: Source, output: str, k: int) -> DataFrame:
@@ -57,10 +59,12 @@ def resumable_kmeans(points: DataFrame, start: Centres, iterations: int, folder:
     """Save the centres after every iteration, going on from those that ``folder`` already holds.
 
     Returns the centres and their sizes for every ``round_no`` up to ``iterations``. Saved centres
-    count only once Spark has marked their folder as complete.
+    count only once Spark has marked their folder as complete. A folder that was begun from another
+    ``start`` is refused.
     """
     require_positive(iterations, "iterations")
     spark = points.sparkSession
+    _require_same_start(spark, start, folder)
     paths = [f"{folder}/iteration-{number:06d}" for number in range(1, iterations + 1)]
     done = 0
     while done < iterations and filesystem.exists(spark, f"{paths[done]}/_SUCCESS"):
@@ -71,3 +75,11 @@ def resumable_kmeans(points: DataFrame, start: Centres, iterations: int, folder:
             moved = step.after.to_frame(spark, n=step.sums.counts)
             write_table(moved.select(F.lit(number).alias("round_no"), "*"), paths[number - 1])
     return spark.read.parquet(*paths)
+
+
+def _require_same_start(spark: SparkSession, start: Centres, folder: str) -> None:
+    digest = sha256(start.ids.astype("<i8").tobytes() + start.positions.astype("<f8").tobytes())
+    if not filesystem.exists(spark, f"{folder}/start"):
+        filesystem.publish_text(spark, f"{folder}/start", digest.hexdigest())
+    elif filesystem.read_text(spark, f"{folder}/start") != digest.hexdigest():
+        raise ValueError(f"{folder} holds a run from another start")

@@ -12,37 +12,46 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 
+# Squares below this have lost digits. The factor brings them, or overflowed ones, back into range.
+LEAST_SQUARE = np.finfo(np.float64).tiny
+RESCALING = 2.0**600
+
 
 def to_block(vectors: pa.Array) -> np.ndarray:
     """A column of equally long arrays as a block."""
     return np.ascontiguousarray(vectors.flatten().to_numpy().reshape(len(vectors), -1).T)
 
 
-def squared_distances(block: np.ndarray, centre: np.ndarray) -> np.ndarray:
+def squared_distances(block: np.ndarray, centre: np.ndarray, scale: float = 1.0) -> np.ndarray:
     """From differences rather than dot products, which would blur ties and near misses."""
     with np.errstate(over="ignore"):
         gaps = block - centre[:, None]
+        if scale != 1:
+            gaps *= scale
         return np.square(gaps, out=gaps).sum(axis=0)
 
 
 def nearest(block: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, the first one in a tie, and its squared distance."""
-    labels = np.zeros(block.shape[1], np.int64)
-    best = np.full(block.shape[1], np.inf)
-    for label, centre in enumerate(centres):
-        distances = squared_distances(block, centre)
-        np.putmask(labels, distances < best, label)
-        np.fmin(best, distances, out=best)
-    return labels, best
+    """Each point's nearest centre, the first one in a tie, and its squared distance.
+
+    Points whose square is too large or too small for a double are decided on scaled differences.
+    """
+    labels, squares = _nearest_at_scale(block, centres, 1.0)
+    for lost, scale in ((np.isinf(squares), 1 / RESCALING), (squares < LEAST_SQUARE, RESCALING)):
+        if lost.any():
+            labels[lost] = _nearest_at_scale(block[:, lost], centres, scale)[0]
+    return labels, squares
 
 
 def labeller(ids: np.ndarray, centres: np.ndarray) -> Callable[[pa.Array], pa.Array]:
     """A function from vectors to the ``cluster_id`` and ``distance`` of their nearest centres."""
 
     def nearest_centre(vectors: pa.Array) -> pa.Array:
-        labels, distances = nearest(to_block(vectors), centres)
-        columns = [ids[labels], np.sqrt(distances)]
-        return pa.StructArray.from_arrays(columns, ["cluster_id", "distance"])
+        block = to_block(vectors)
+        labels, squares = nearest(block, centres)
+        distances, lost = np.sqrt(squares), np.isinf(squares) | (squares < LEAST_SQUARE)
+        distances[lost] = np.hypot.reduce(block[:, lost] - centres[labels[lost]].T, initial=0.0)
+        return pa.StructArray.from_arrays([ids[labels], distances], ["cluster_id", "distance"])
 
     return nearest_centre
 
@@ -109,6 +118,18 @@ def draw_points(
         yield pa.record_batch({"ticket": entries[0], "point": list(entries[1:].T)})
 
 
+def _nearest_at_scale(
+    block: np.ndarray, centres: np.ndarray, scale: float
+) -> tuple[np.ndarray, np.ndarray]:
+    labels = np.zeros(block.shape[1], np.int64)
+    best = np.full(block.shape[1], np.inf)
+    for label, centre in enumerate(centres):
+        squares = squared_distances(block, centre, scale)
+        np.putmask(labels, squares < best, label)
+        np.fmin(best, squares, out=best)
+    return labels, best
+
+
 def _unpack_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for dimensions, block in zip(batch["dimensions"].to_pylist(), batch["block"]):

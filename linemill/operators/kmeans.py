@@ -39,14 +39,16 @@ class Centres:
         return cls(np.arange(len(positions), dtype=np.int32), np.asarray(positions, np.float64))
 
     @classmethod
-    def from_frame(cls, centres: DataFrame) -> Centres:
-        """From rows ``(cluster_id, x, y)``."""
-        return cls.from_rows(_collect_centres(centres.select("cluster_id", "x", "y")))
+    def from_frame(cls, centres: DataFrame, max_centres: int = MAX_CENTRES) -> Centres:
+        """From rows ``(cluster_id, x, y)``; fails if there are more than ``max_centres``."""
+        return cls.from_rows(_collect_centres(centres.select("cluster_id", "x", "y"), max_centres))
 
     @classmethod
-    def sets_from_frame(cls, centres: DataFrame, by: str) -> dict[str, Centres]:
-        """From rows ``(cluster_id, x, y)``, one set for each value of the column ``by``."""
-        rows = _collect_centres(centres.select(by, "cluster_id", "x", "y"))
+    def sets_from_frame(
+        cls, centres: DataFrame, by: str, max_centres: int = MAX_CENTRES
+    ) -> dict[str, Centres]:
+        """As ``from_frame``, with one set for each value of the column ``by``."""
+        rows = _collect_centres(centres.select(by, "cluster_id", "x", "y"), max_centres)
         names = np.array(rows[by].to_pylist(), dtype=object)
         return {name: cls.from_rows(rows.filter(names == name)) for name in sorted(set(names))}
 
@@ -123,8 +125,12 @@ def kmeans_assign(points: DataFrame, centres: Centres, vector: Column | None = N
 
 def kmeans_step(points: DataFrame, centres: Centres) -> DataFrame:
     """``(cluster_id, x, y, n)``: the unrounded mean and size of every cluster that has points."""
-    clusters = kmeans_assign(points.select("x", "y"), centres).groupBy("cluster_id")
-    return clusters.agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
+    return _cluster_means(kmeans_assign(points.select("x", "y"), centres))
+
+
+def centroid(points: DataFrame) -> DataFrame:
+    """``kmeans_step`` from centres that coincide: the first takes all points, at any distance."""
+    return _cluster_means(points.withColumn("cluster_id", F.lit(0)))
 
 
 def kmeans_fit(
@@ -187,8 +193,13 @@ def farthest_points(points: DataFrame, centres: Centres, k: int, tie_break: str)
     return top_k_per_group(assigned, ["cluster_id"], [F.desc("distance"), tie_break], k)
 
 
-def _collect_centres(centres: DataFrame) -> pa.Table:
-    rows = collect_bounded(centres, MAX_CENTRES)
+def _cluster_means(assigned: DataFrame) -> DataFrame:
+    clusters = assigned.groupBy("cluster_id")
+    return clusters.agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("n"))
+
+
+def _collect_centres(centres: DataFrame, max_centres: int) -> pa.Table:
+    rows = collect_bounded(centres, max_centres)
     if rows is None:
-        raise ValueError(f"k-means takes at most {MAX_CENTRES} centres")
+        raise ValueError(f"k-means takes at most {max_centres} centres; raise max_centres for more")
     return rows

@@ -27,8 +27,6 @@ WEIGHTED_DRAWS = 2
 SUMMARY_STARTS = 12
 SUMMARY_ITERATIONS = 12
 REFINED_STARTS = 2
-MAX_ITERATIONS = 100
-MAX_QUANTILE_POINTS = 10_000_000
 
 
 def learn_centres(
@@ -38,10 +36,12 @@ def learn_centres(
     grid: Mapping[int, int],
     tolerance: float = 0.002,
     seed: int = 0,
+    max_iterations: int = 100,
 ) -> tuple[Centres, np.ndarray]:
     """``k`` centres and their sizes, or one centre per distinct point if there are fewer.
 
-    Every centre has points, and one more iteration would save under ``tolerance`` of the cost.
+    Every centre has points, and one more iteration would save under ``tolerance`` of the cost. If
+    ``max_iterations`` do not lead there, the job fails rather than return unfinished centres.
     ``grid`` tells into how many slices the grid start cuts which axes of the vector, in turn.
     """
     require_positive(k)
@@ -56,9 +56,8 @@ def learn_centres(
             return Centres.numbered(candidates[used]), weighed.counts[used]
         summary = weighed.means(candidates)[used]
         starts = _summary_starts(summary, weighed.counts[used], k, np.random.default_rng(seed))
-        cells = _grid_cells(points, grid, n_points=int(weighed.counts.sum()))
-        starts.append(_cell_means(cells, shape=starts[0].shape))
-        positions, sums = _refine(blocks, starts, candidates, tolerance)
+        starts.append(_cell_means(_grid_cells(points, grid), shape=starts[0].shape))
+        positions, sums = _refine(blocks, starts, candidates, tolerance, max_iterations)
     return Centres.numbered(positions), sums.counts
 
 
@@ -96,15 +95,14 @@ def _summary_starts(
     return [centres for _, centres in sorted(runs, key=lambda run: run[0])[:REFINED_STARTS]]
 
 
-def _grid_cells(points: DataFrame, grid: Mapping[int, int], n_points: int) -> DataFrame:
+def _grid_cells(points: DataFrame, grid: Mapping[int, int]) -> DataFrame:
     """Every point with its ``cell``. The cuts are estimated quantiles, collected once per cell."""
     vector, cell = F.col("vector"), F.col("cell")
-    share = min(MAX_QUANTILE_POINTS / n_points, 1.0)
     cells = points.withColumn("cell", F.lit(0))
     for axis, slices in grid.items():
         if slices > 1:
             quantiles = F.percentile_approx(vector[axis], [i / slices for i in range(1, slices)])
-            per_cell = cells.sample(fraction=share, seed=0).groupBy("cell").agg(quantiles).collect()
+            per_cell = cells.groupBy("cell").agg(quantiles).collect()
             cuts = F.create_map(*(F.lit(entry) for row in per_cell for entry in row))[cell]
             passed = sum((vector[axis] > cuts[i]).cast("int") for i in range(slices - 1))
             cells = cells.withColumn("cell", cell * slices + passed)
@@ -118,7 +116,11 @@ def _cell_means(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
 
 
 def _refine(
-    blocks: PointBlocks, starts: list[np.ndarray], spares: np.ndarray, tolerance: float
+    blocks: PointBlocks,
+    starts: list[np.ndarray],
+    spares: np.ndarray,
+    tolerance: float,
+    max_iterations: int,
 ) -> tuple[np.ndarray, ClusterSums]:
     """Iterate on all starts until the cheapest one uses every centre and has stopped gaining."""
 
@@ -127,13 +129,13 @@ def _refine(
         return list(zip(moved, blocks.cluster_sums(moved)))
 
     runs = advance(list(zip(starts, blocks.cluster_sums(starts))))
-    for _ in range(MAX_ITERATIONS):
+    for _ in range(max_iterations):
         best = np.argmin([sums.cost for _, sums in runs])
         centres, sums = runs[best]
         runs = advance(runs)
         if sums.counts.all() and runs[best][1].cost >= (1 - tolerance) * sums.cost:
-            break
-    return centres, sums
+            return centres, sums
+    raise RuntimeError(f"the centres have not settled after {max_iterations} iterations")
 
 
 def _move(centres: np.ndarray, sums: ClusterSums, spares: np.ndarray) -> np.ndarray:

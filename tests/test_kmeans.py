@@ -3,11 +3,12 @@
 import numpy as np
 import pytest
 
-from linemill.jobs.points import resumable_kmeans
+from linemill.jobs.points import resumable_kmeans, run_kmeans_single_round
 from linemill.operators import kmeans
 from linemill.operators.blocks import PointBlocks
 from linemill.operators.kmeans import Centres
-from tests.support import assert_rows, frame, rows, write_files
+from linemill.operators.seeding import learn_centres
+from tests.support import assert_rows, frame, line_frame, plan, rows, write_files
 
 POINTS = "x double, y double"
 CENTRES = "cluster_id bigint, x double, y double"
@@ -33,10 +34,9 @@ def test_without_centres_there_are_no_rows(spark, cloud):
     assert kmeans.kmeans_costs(cloud, {}, 3).collect() == []
 
 
-def test_too_many_centres_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_CENTRES", 1)
+def test_too_many_centres_are_refused(spark):
     with pytest.raises(ValueError, match="at most 1 centres"):
-        Centres.from_frame(frame(spark, CENTRES, [(0, 0.0, 0.0), (1, 1.0, 1.0)]))
+        Centres.from_frame(frame(spark, CENTRES, [(0, 0.0, 0.0), (1, 1.0, 1.0)]), max_centres=1)
 
 
 def test_only_centres_with_points_are_rounded(spark):
@@ -71,3 +71,31 @@ def test_a_second_run_goes_on_from_the_last_complete_iteration(cloud, tmp_path,
     monkeypatch.setattr(PointBlocks, "cluster_sums", counted)
     assert_rows(resumable_kmeans(cloud, start, 5, str(tmp_path / "stopped")), unbroken)
     assert len(passes) == 2
+
+
+@pytest.mark.parametrize("other", [[(0.0, 0.0), (0.0, 1.0), (5.0, 5.0)], [(0.0, 0.0), (0.0, 2.0)]])
+def test_a_folder_from_another_start_is_refused(cloud, tmp_path, other):
+    resumable_kmeans(cloud, Centres.numbered([(0.0, 0.0), (0.0, 1.0)]), 1, str(tmp_path))
+    with pytest.raises(ValueError, match="another start"):
+        resumable_kmeans(cloud, Centres.numbered(other), 2, str(tmp_path))
+
+
+@pytest.mark.parametrize("scale", [1e200, 1e-200])
+def test_distances_whose_squares_leave_the_range_of_doubles(spark, scale):
+    centres = Centres.numbered([(0.0, 0.0), (0.9 * scale, 0.0)])
+    far, exact = kmeans.kmeans_assign(frame(spark, POINTS, [(scale, 0), (0, 0)]), centres).collect()
+    assert (far.cluster_id, far.distance / scale) == (1, pytest.approx(0.1))
+    assert (exact.cluster_id, exact.distance) == (0, 0.0)
+
+
+def test_a_single_iteration_is_one_aggregate_without_python_or_cache(spark, cloud, tmp_path):
+    text = plan(kmeans.centroid(cloud))
+    assert text.count("Exchange") == 1 and "Arrow" not in text and "InMemory" not in text
+    lines = line_frame(spark, ["1,2", "3,8", "x,y"])
+    assert rows(run_kmeans_single_round(spark, lines, str(tmp_path))) == [(0, 2.0, 5.0, 2)]
+
+
+def test_centres_that_have_not_settled_are_not_returned(spark):
+    cloud = frame(spark, POINTS, np.random.default_rng(1).normal(size=(5000, 2)).tolist())
+    with pytest.raises(RuntimeError, match="not settled after 1 iterations"):
+        learn_centres(cloud, kmeans.plane(), 6, {0: 6}, tolerance=1e-12, max_iterations=1)
