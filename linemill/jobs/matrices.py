@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linemill.jobs.results import create_result, replace_result
 from linemill.operators.incremental import totals_table
+from linemill.operators.joins import attach
 from linemill.operators.matrix import (
     CELL,
     COORDINATES,
@@ -15,7 +16,7 @@ from linemill.operators.matrix import (
     multiply_tiled,
     product_terms,
 )
-from linemill.plans.sizing import collect_bounded
+from linemill.plans.lineage import checkpoint
 from linemill.sources.layouts import MATRIX, MATRIX_SINGLE_SPACED
 from linemill.sources.records import parse_records, read_records
 from linemill.sources.text import Source
@@ -26,8 +27,6 @@ from linemill.streaming.outputs import StreamJob, keep_totals
 LEFT_OPERAND = "matrix_a.txt"
 RIGHT_OPERAND = "matrix_b.txt"
 
-MAX_CORRECTION_FILES = 1_000_000
-
 
 def run_matrix_add_folder(
     spark: SparkSession, source: Source, output: str, strict: bool = False
@@ -73,35 +72,37 @@ def keep_sum(cells: DataFrame, folder: str) -> StreamJob:
 
 
 class StoredProduct:
-    """The product of a matrix with a fixed matrix ``b``, kept current as the first is corrected."""
+    """The product of a matrix with a fixed matrix ``b``, kept current as the first is corrected.
 
-    # No file can have this name, so it cannot collide with the receipt of a correction.
-    _FIRST_PRODUCT = "/first product"
+    Beside the cells, its table has a row for each file that is ``applied``. Both are thus published
+    in one step, and however many files there are, their names stay in Spark.
+    """
 
     def __init__(self, path: str, b: DataFrame) -> None:
-        self._table = totals_table(path, b.select(CELL), COORDINATES)
         self._b = b
+        self._table = totals_table(path, _unnamed(b), ["applied", *COORDINATES])
 
     def read(self) -> DataFrame:
         """The product as of the last complete step."""
-        return self._table.read()
+        return self._table.read().where(F.isnull("applied")).select(CELL)
 
     def start(self, a: DataFrame) -> None:
         """Store ``a`` times ``b``, unless that has been done."""
-        self._add(a, [self._FIRST_PRODUCT])
+        self._table.merge(_unnamed(product_terms(a, self._b)), {"first product": 0})
 
     def correct(self, corrections: DataFrame) -> None:
         """Add the effect of cells that are added to ``a``; each ``file_name`` applies only once.
 
         As ``(a + d) b = a b + d b``, this never reads ``a`` again.
         """
-        files = collect_bounded(corrections.select("file_name").distinct(), MAX_CORRECTION_FILES)
-        if files is None:
-            raise ValueError(f"deliver at most {MAX_CORRECTION_FILES} correction files at a time")
-        names = set(files["file_name"].to_pylist())
-        applied = names & self._table.version().receipts.keys()
-        if names - applied:
-            self._add(corrections.where(~F.col("file_name").isin(applied)), sorted(names - applied))
-
-    def _add(self, cells: DataFrame, names: list[str]) -> None:
-        self._table.merge(product_terms(cells, self._b), dict.fromkeys(names, 0))
+        delivered = corrections.select("file_name", F.col("file_name").alias("applied")).distinct()
+        applied = self._table.read().select("applied").dropna()
+        new = checkpoint(delivered.join(applied, "applied", "anti"))
+        if not new.isEmpty():
+            cells = attach(corrections, new, "file_name").dropna(subset="applied")
+            terms = product_terms(cells, self._b)
+            self._table.merge(terms.unionByName(new.select("applied"), allowMissingColumns=True))
+
+
+def _unnamed(cells: DataFrame) -> DataFrame:
+    return cells.select(*CELL, F.lit(None).cast("string").alias("applied"))

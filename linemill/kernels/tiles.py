@@ -1,8 +1,13 @@
-"""The exact product of two integer matrix tiles."""
+"""Exact products and sums of integer matrix tiles.
+
+A tile is a square of ``side`` by ``side`` places. It travels as two lists: the ``places`` that have
+a cell, numbered row by row, and the ``values`` of those cells.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -10,40 +15,77 @@ import pyarrow as pa
 # Doubles hold every integer below this, so sums that stay under it can use the fast float product.
 EXACT_FLOAT_LIMIT = 2.0**53
 
+Batches = Iterable[pa.RecordBatch]
+# A tile's first row and column, its values as a grid, and a grid that tells where it has cells.
+Tile = tuple[tuple[int, int], np.ndarray, np.ndarray]
+
+
+def multiply_tiles(side: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The products of the rows' ``left`` and ``right`` tiles, each run of one corner summed."""
+
+    def products() -> Iterator[Tile]:
+        for batch in batches:
+            for corner, left, right in zip(_corners(batch), batch["left"], batch["right"]):
+                (a, has_a), (b, has_b) = _unpack(left, side), _unpack(right, side)
+                rows, cols = has_a.any(axis=1), has_b.any(axis=0)
+                grid, met = np.zeros_like(a), np.zeros_like(has_a)
+                grid[np.ix_(rows, cols)] = _exact_product(a[rows], b[:, cols])
+                met[np.ix_(rows, cols)] = has_a[rows].astype(np.float32) @ has_b[:, cols]
+                yield corner, grid, met
+
+    for (row_id, col_id), grid, has_cell in _add_neighbours(products()):
+        lists = [np.flatnonzero(has_cell).astype(np.int32)], [grid[has_cell]]
+        tile = pa.StructArray.from_arrays(list(map(pa.array, lists)), ["places", "values"])
+        yield pa.record_batch({"row_id": [row_id], "col_id": [col_id], "value": tile})
+
+
+def add_tiles(side: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The cells of the sum of each run of tiles with the same corner."""
+    tiles = (
+        (corner, *_unpack(tile, side))
+        for batch in batches
+        for corner, tile in zip(_corners(batch), batch["value"])
+    )
+    for (row_id, col_id), grid, has_cell in _add_neighbours(tiles):
+        rows, cols = np.nonzero(has_cell)
+        yield pa.record_batch(
+            {"row_id": row_id + rows, "col_id": col_id + cols, "value": grid[rows, cols]}
+        )
 
-def multiply_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The cells of the product of each row's two tiles, which are lists of distinct cells."""
-    for batch in batches:
-        for left, right in zip(batch["left"], batch["right"]):
-            rows, left_inner, left_values = (part.to_numpy() for part in left.values.flatten())
-            right_inner, cols, right_values = (part.to_numpy() for part in right.values.flatten())
-            inner = np.union1d(left_inner, right_inner)
-            row_ids, a, has_a = _dense(rows, left_inner, left_values, inner)
-            col_ids, b, has_b = _dense(cols, right_inner, right_values, inner)
-            met = np.nonzero(has_a @ has_b.T)
-            values = _exact_product(a, b.T)[met]
-            yield pa.record_batch(
-                {"row_id": row_ids[met[0]], "col_id": col_ids[met[1]], "value": values}
-            )
-
-
-def _dense(
-    outer: np.ndarray, inner: np.ndarray, values: np.ndarray, all_inner: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's distinct outer indices, its values as a grid, and a grid of 1 where it has cells."""
-    ids, places = np.unique(outer, return_inverse=True)
-    at = places, np.searchsorted(all_inner, inner)
-    grid, has_cell = (np.zeros((len(ids), len(all_inner)), kind) for kind in (np.int64, np.float32))
-    grid[at], has_cell[at] = values, 1
-    return ids, grid, has_cell
+
+def _corners(batch: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    return zip(batch["row_id"].to_pylist(), batch["col_id"].to_pylist())
+
+
+def _unpack(tile: pa.StructScalar, side: int) -> tuple[np.ndarray, np.ndarray]:
+    grid, has_cell = np.zeros(side * side, np.int64), np.zeros(side * side, bool)
+    places = tile["places"].values.to_numpy()
+    grid[places], has_cell[places] = tile["values"].values.to_numpy(), True
+    return grid.reshape(side, side), has_cell.reshape(side, side)
+
+
+def _add_neighbours(tiles: Iterable[Tile]) -> Iterator[Tile]:
+    """Raises ``OverflowError`` if a sum does not fit 64 bits."""
+    for corner, run in groupby(tiles, lambda tile: tile[0]):
+        _, total, has_cell = next(run)
+        for _, grid, more_cells in run:
+            before, total, has_cell = total, total + grid, has_cell | more_cells
+            if ((total < before) != (grid < 0)).any():
+                raise OverflowError("a cell of the product does not fit 64 bits")
+        yield corner, total, has_cell
 
 
 def _exact_product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Raises ``OverflowError`` if a result does not fit 64 bits."""
+    """Only rows with terms too large for doubles are multiplied as integers, which is far slower.
+
+    Raises ``OverflowError`` if a result does not fit 64 bits.
+    """
     float_a, float_b = a.astype(np.float64), b.astype(np.float64)
-    bound = 2 * np.abs(float_a).sum(axis=1).max() * np.abs(float_b).max()
-    if bound < EXACT_FLOAT_LIMIT:
-        return (float_a @ float_b).astype(np.int64)
-    if bound < np.iinfo(np.int64).max:
-        return a @ b
-    return (a.astype(object) @ b.astype(object)).astype(np.int64)
+    bounds = 2 * (np.abs(float_a) @ np.abs(float_b)).max(axis=1)
+    small, huge = bounds < EXACT_FLOAT_LIMIT, bounds >= np.iinfo(np.int64).max
+    product = np.empty((len(a), b.shape[1]), np.int64)
+    product[small] = float_a[small] @ float_b
+    product[~small & ~huge] = a[~small & ~huge] @ b
+    if huge.any():
+        product[huge] = a[huge].astype(object) @ b.astype(object)
+    return product

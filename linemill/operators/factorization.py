@@ -25,21 +25,25 @@ from linemill.plans.sizing import collect_bounded
 MAX_NARROW_COLUMNS = 1024
 
 SPARE_DIRECTIONS = 8
-SUBSPACE_ITERATIONS = 4
 RANK_TOLERANCE = 1e-14
+ROUNDING_TOLERANCE = 1e-12
 
 
-def low_rank_factors(matrix: DataFrame, rank: int) -> DataFrame:
+def low_rank_factors(
+    matrix: DataFrame, rank: int, tolerance: float = 1e-6, max_iterations: int = 500
+) -> DataFrame:
     """``(side, idx, factors)`` for every ``row`` and every ``col`` that has a cell.
 
-    The estimate of a cell is the dot product of its row's and its column's factors.
+    The estimate of a cell is the dot product of its row's and its column's factors. A wide matrix
+    is solved by iteration, until a step takes less than ``tolerance`` off the squared error; if
+    ``max_iterations`` do not lead there, the job fails.
     """
     require_positive(rank, "rank")
     cells = checkpoint(matrix_add(matrix).withColumn("value", F.col("value").cast("double")))
     columns = cells.select(F.col("col_id").alias("idx")).distinct()
     narrow = collect_bounded(columns, MAX_NARROW_COLUMNS)
     if narrow is None:
-        col_factors = _solve_wide(cells, columns, rank)
+        col_factors = _solve_wide(cells, columns, rank, tolerance, max_iterations)
     else:
         col_factors = _solve_narrow(cells, np.sort(narrow["idx"].to_numpy()), rank)
     rows = _times(cells, col_factors, rank).select(F.lit("row").alias("side"), "idx", "factors")
@@ -58,19 +62,25 @@ def _solve_narrow(cells: DataFrame, col_ids: np.ndarray, rank: int) -> DataFrame
     return cells.sparkSession.createDataFrame(table)
 
 
-def _solve_wide(cells: DataFrame, columns: DataFrame, rank: int) -> DataFrame:
+def _solve_wide(
+    cells: DataFrame, columns: DataFrame, rank: int, tolerance: float, max_iterations: int
+) -> DataFrame:
     """Column factors by randomised subspace iteration (Halko, Martinsson and Tropp, 2011).
 
     Both thin matrices stay distributed; only their small Gram matrices are collected.
     """
     width = rank + SPARE_DIRECTIONS
     noise = F.array(*(F.xxhash64("idx", F.lit(i)) / 2.0**63 for i in range(width)))
-    basis = columns.withColumn("factors", noise)
-    for _ in range(SUBSPACE_ITERATIONS):
-        for operand in (cells, transpose(cells)):
-            basis = _orthonormal(checkpoint(_times(operand, basis, width)), width)
-    _, directions = _eigen(_dense_rows(_times(cells, basis, width), width), width)
-    return _rotate(basis, directions[:, :rank])
+    basis, _, _ = _orthonormal(columns.withColumn("factors", noise), width)
+    total, before = cells.agg(F.sum(F.col("value") ** 2)).first()[0], -np.inf
+    for _ in range(max_iterations):
+        image, energies, directions = _orthonormal(_times(cells, basis, width), width)
+        captured = energies[:rank].sum()
+        if captured - before <= tolerance * (total - captured) + ROUNDING_TOLERANCE * total:
+            return _rotate(basis, directions[:, :rank])
+        basis, _, _ = _orthonormal(_times(transpose(cells), image, width), width)
+        before = captured
+    raise RuntimeError(f"the factors have not settled after {max_iterations} iterations")
 
 
 def _times(cells: DataFrame, thin: DataFrame, width: int) -> DataFrame:
@@ -80,11 +90,12 @@ def _times(cells: DataFrame, thin: DataFrame, width: int) -> DataFrame:
     return terms.groupBy(F.col("row_id").alias("idx")).agg(F.array(*sums).alias("factors"))
 
 
-def _orthonormal(thin: DataFrame, width: int) -> DataFrame:
-    """Orthonormal columns with the same span; those beyond the rank become 0."""
+def _orthonormal(thin: DataFrame, width: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Orthonormal columns with the same span, 0 beyond the rank, and the ``_eigen`` of the old."""
+    thin = checkpoint(thin)
     energies, directions = _eigen(_dense_rows(thin, width), width)
     lengths = np.sqrt(np.where(energies > energies[0] * RANK_TOLERANCE, energies, np.inf))
-    return _rotate(thin, directions / lengths)
+    return _rotate(thin, directions / lengths), energies, directions
 
 
 def _rotate(thin: DataFrame, rotation: np.ndarray) -> DataFrame:

@@ -7,24 +7,26 @@ their zeros. Shapes come from the data and are not checked.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.kernels.tiles import multiply_tiles
+from linemill.kernels.tiles import add_tiles, multiply_tiles
 from linemill.operators.aggregates import group_sums
 from linemill.operators.joins import attach, join_inner
 from linemill.operators.ordering import require_positive
 from linemill.operators.relational import union_all
 from linemill.plans.lineage import checkpoint
-from linemill.plans.sizing import collect_bounded
-from linemill.plans.skew import count_keys, find_hot_keys
+from linemill.plans.sizing import collect_bounded, looks_small
+from linemill.plans.skew import HotKeys, count_keys, find_hot_keys
 
 COORDINATES = ["row_id", "col_id"]
 CELL = [*COORDINATES, "value"]
 CELL_SCHEMA = "row_id bigint, col_id bigint, value bigint"
+TILE_SCHEMA = "row_id bigint, col_id bigint, value struct<places: array<int>, values: array<long>>"
 
 TILE_SIDE = 256
 # A right operand with up to this many cells, zeros included, takes 8 MB and is broadcast.
@@ -60,29 +62,51 @@ def chain_product(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
     """``a`` times ``b`` times ``c``, starting with the pair whose product has fewer terms.
 
     A full column that meets a full row gives a dense product, which the other order may avoid.
+    Each operand is read once, and the counts that choose the order also salt the first product.
     """
-    first, second = a.sparkSession.range(1).select(_count_terms(a, b), _count_terms(b, c)).first()
-    if (first or 0) <= (second or 0):
-        return matrix_multiply(checkpoint(matrix_multiply(a, b)), c)
-    return matrix_multiply(a, checkpoint(matrix_multiply(b, c)))
+    a, b, c = (checkpoint(matrix_add(matrix)) for matrix in (a, b, c))
+    front, back = (
+        checkpoint(count_keys(*_as_operands(*pair), ["inner"])) for pair in ((a, b), (b, c))
+    )
+
+    def times(left: DataFrame, right: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+        hot_keys = find_hot_keys(*_as_operands(left, right), ["inner"], "inner", counts)
+        return matrix_add(_terms(left, right, hot_keys))
+
+    if _count_terms(front) <= _count_terms(back):
+        return times(checkpoint(times(a, b, front)), c)
+    return times(a, checkpoint(times(b, c, back)))
 
 
 def product_terms(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The product before its sums: one cell for each pair of cells that share the inner index."""
-    # Hot indices are counted on the raw records, which spares summing repeated cells twice.
-    hot_keys = find_hot_keys(*_as_operands(a, b), ["inner"], "inner")
-    pairs = hot_keys.join(*_as_operands(matrix_add(a), matrix_add(b)))
-    return pairs.select(*COORDINATES, (F.col("left") * F.col("right")).alias("value"))
+    """The product before its sums: one cell for each pair of cells that share the inner index.
+
+    Two large operands are stored once they are summed, as their keys are counted before the join.
+    """
+    a, b = matrix_add(a), matrix_add(b)
+    if not (looks_small(a) or looks_small(b)):
+        a, b = checkpoint(a), checkpoint(b)
+    return _terms(a, b, find_hot_keys(*_as_operands(a, b), ["inner"], "inner"))
 
 
 def multiply_tiled(a: DataFrame, b: DataFrame, side: int = TILE_SIDE) -> DataFrame:
     """The result of ``matrix_multiply``, for dense operands.
 
-    Spark joins square tiles instead of cells and each task multiplies its pairs of tiles whole, so
-    the shuffles carry about one row for every ``side`` terms.
+    Spark joins square tiles instead of cells, and tasks multiply and add them whole. Only finished
+    tiles are taken apart, so the shuffles carry one row for every ``side**3`` terms.
     """
-    pairs = join_inner(*_as_operands(_tiles(a, side), _tiles(b, side)), "inner")
-    return matrix_add(pairs.select("left", "right").mapInArrow(multiply_tiles, CELL_SCHEMA))
+    return _tile_product(_tiles(a, side), _tiles(b, side), side)
+
+
+def gram_tiled(matrix: DataFrame, side: int = TILE_SIDE) -> DataFrame:
+    """``multiply_tiled`` of the transpose with the matrix, which is read and tiled once."""
+
+    def mirrored(place: Column) -> Column:
+        return (place % side * side + F.floor(place / side)).cast("int")
+
+    tiles = _tiles(matrix, side)
+    flipped = F.col("value").withField("places", F.transform("value.places", mirrored))
+    return _tile_product(transpose(tiles).withColumn("value", flipped), tiles, side)
 
 
 def multiply_dense(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -173,16 +197,30 @@ def _as_operands(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _count_terms(a: DataFrame, b: DataFrame) -> Column:
-    counts = count_keys(*_as_operands(a, b), ["inner"])
-    return counts.agg(F.sum(F.col("n_left").cast("double") * F.col("n_right"))).scalar()
+def _terms(a: DataFrame, b: DataFrame, hot_keys: HotKeys) -> DataFrame:
+    pairs = hot_keys.join(*_as_operands(a, b))
+    return pairs.select(*COORDINATES, (F.col("left") * F.col("right")).alias("value"))
+
+
+def _count_terms(counts: DataFrame) -> float:
+    return counts.agg(F.sum(F.col("n_left").cast("double") * F.col("n_right"))).first()[0] or 0.0
 
 
 def _tiles(matrix: DataFrame, side: int) -> DataFrame:
-    """A matrix of tiles: each ``value`` is a list of at most ``side**2`` cells."""
-    corner = [F.col(name) - F.pmod(name, F.lit(side)) for name in COORDINATES]
-    tiles = matrix_add(matrix).groupBy(corner).agg(F.collect_list(F.struct(CELL)))
-    return checkpoint(tiles.toDF(*CELL))
+    """A matrix of tiles, each at its first row and column, with at most ``side**2`` cells."""
+    row, col = (F.pmod(name, F.lit(side)) for name in COORDINATES)
+    cell = F.struct((row * side + col).cast("int").alias("places"), F.col("value").alias("values"))
+    tiles = matrix_add(matrix).groupBy(F.col("row_id") - row, F.col("col_id") - col)
+    tiles = tiles.agg(F.collect_list(cell)).toDF(*CELL)
+    lists = (F.col("value")[name].alias(name) for name in ("places", "values"))
+    return checkpoint(tiles.withColumn("value", F.struct(*lists)))
+
+
+def _tile_product(a: DataFrame, b: DataFrame, side: int) -> DataFrame:
+    pairs = join_inner(*_as_operands(a, b), "inner")
+    products = pairs.mapInArrow(partial(multiply_tiles, side), TILE_SCHEMA)
+    by_corner = products.repartition(*COORDINATES).sortWithinPartitions(COORDINATES)
+    return by_corner.mapInArrow(partial(add_tiles, side), CELL_SCHEMA)
 
 
 def _small_grid(matrix: DataFrame) -> tuple[DataFrame, np.ndarray] | None:

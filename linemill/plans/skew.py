@@ -81,19 +81,23 @@ class HotKeys:
 
 
 def find_hot_keys(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: JoinType = "full"
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: JoinType = "full",
+    counts: DataFrame | None = None,
 ) -> HotKeys:
     """Count the keys of both sides and lay out a grid for each hot one.
 
     A shard is a fixed share of the whole join, so there are fewer hot keys per shuffle partition
     than ``SHARDS_PER_PARTITION / COLD_SHARDS``: what is collected and broadcast does not grow with
     the data. Nothing is counted if Spark is going to broadcast a side of a join of type ``how``,
-    since rows are then not gathered by key.
+    since rows are then not gathered by key, or if the ``counts`` of ``count_keys`` are given.
     """
     on = list(on)
     if _needs_no_salt(left, right, how):
         return HotKeys(on)
-    counts = count_keys(left, right, on)
+    counts = count_keys(left, right, on) if counts is None else counts
     # A key's work is the rows that go in plus the pairs that come out.
     work = (F.col("n_left") + 1.0) * (F.col("n_right") + 1.0) - 1
     all_shards = shuffle_partitions(left.sparkSession) * SHARDS_PER_PARTITION

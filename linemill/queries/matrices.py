@@ -1,4 +1,4 @@
-"""Queries over ``matrix_lines``, in which every file name is one matrix."""
+"""Queries over ``matrix_lines`` and ``dense_lines``, in which every file name is one matrix."""
 
 from __future__ import annotations
 
@@ -148,8 +148,7 @@ MATRIX_MULTIPLY_DENSE_SQL = _sum_sql(
 
 def matrix_gram_dense(spark: SparkSession, tables: str) -> DataFrame:
     """The transpose of the dense measurements D times D: the dot products of its columns."""
-    [d] = _named(spark, tables, "d")
-    return matrix.multiply_tiled(matrix.transpose(d), d)
+    return matrix.gram_tiled(*_named(spark, tables, "d"))
 
 
 MATRIX_GRAM_DENSE_SQL = _product_sql(
@@ -157,6 +156,21 @@ MATRIX_GRAM_DENSE_SQL = _product_sql(
 )
 
 
+def matrix_cross_dense(spark: SparkSession, tables: str) -> DataFrame:
+    """The transpose of the dense readings E times F: how each gauge of E moves with each of F."""
+    lines = load_table(spark, tables, "dense_lines")
+    e, f = (matrices.read_matrix(spark, lines, f"matrix_{letter}.txt") for letter in "ef")
+    return matrix.multiply_tiled(matrix.transpose(e), f)
+
+
+_DENSE_RECORDS = sql.valid(sql.DENSE_LINES)
+MATRIX_CROSS_DENSE_SQL = _product_sql(
+    f"""SELECT col_id AS row_id, row_id AS col_id, value FROM {_DENSE_RECORDS}
+        WHERE file_name = 'matrix_e.txt'""",
+    f"SELECT * FROM {_DENSE_RECORDS} WHERE file_name = 'matrix_f.txt'",
+)
+
+
 def matrix_product_update(spark: SparkSession, tables: str) -> DataFrame:
     """The stored product of A and B, after the ``delta_`` files have corrected A."""
     a, b = _named(spark, tables, "a", "b")

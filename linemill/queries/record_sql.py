@@ -112,6 +112,7 @@ MATRIX_COLUMNS = (
     f"{integer('p[1]')} AS row_id, {integer('p[2]')} AS col_id, {integer('p[3]')} AS value"
 )
 MATRIX_LINES = classified("matrix_lines", words("line"), 3, MATRIX_COLUMNS, "row_id, col_id, value")
+DENSE_LINES = classified("dense_lines", words("line"), 3, MATRIX_COLUMNS, "row_id, col_id, value")
 POINT_LINES = classified(
     "point_lines",
     tokens("line", ","),

@@ -15,6 +15,7 @@ SCHEMAS = {
     "relation_lines": _LINES,
     "dictionary_lines": _LINES,
     "matrix_lines": _LINES,
+    "dense_lines": _LINES,
     "point_lines": _LINES,
     "corpus_files": "file_id bigint, file_name string, body string",
     "start_centres": "centre_set string, cluster_id bigint, x double, y double",

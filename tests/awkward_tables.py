@@ -93,6 +93,7 @@ def build_tables(rng: random.Random) -> dict[str, pa.Table]:
         "search_phrases": _phrases(rng),
         "start_centres": _centres(rng),
         "embeddings": _embeddings(rng),
+        "dense_lines": _lines(rng, 500, ["matrix_e.txt", "matrix_f.txt", "matrix_e"], " ", cell),
     }
 
 

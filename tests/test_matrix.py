@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from linemill.operators import matrix
+from linemill.operators import factorization, matrix
 from linemill.operators.factorization import low_rank_factors
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, counting_reads, frame
 
 SCHEMA = "row_id bigint, col_id bigint, value bigint"
 
@@ -48,6 +48,30 @@ def test_chain_is_the_same_from_either_end(spark, shapes):
     assert np.array_equal(to_dense(product, (shapes[0], shapes[3])), a @ b @ c)
 
 
+@pytest.mark.parametrize(
+    ("operation", "n_operands"),
+    [(matrix.matrix_multiply, 2), (matrix.chain_product, 3), (matrix.gram_tiled, 1)],
+)
+def test_large_operands_are_read_once(spark, as_if_large, operation, n_operands):
+    dense = sparse(1, (9, 9))
+    operands, counters = zip(*(counting_reads(cells(spark, dense)) for _ in range(n_operands)))
+    operation(*operands).collect()
+    assert {counter.value for counter in counters} == {np.count_nonzero(dense)}
+
+
+def test_gram_matrix_over_many_tiles_with_a_spike(spark, as_if_large):
+    dense = np.random.default_rng(7).integers(-300, 300, (50, 11))
+    dense[3, 4] = 10**9 + 1
+    gram = matrix.gram_tiled(cells(spark, dense), side=4)
+    assert np.array_equal(to_dense(gram, (11, 11)), dense.T @ dense)
+
+
+def test_a_sum_of_tiles_beyond_64_bits_fails(spark):
+    column = frame(spark, SCHEMA, [(0, 0, 2**31), (1, 0, 2**31)])
+    with pytest.raises(PySparkException, match="(?i)overflow"):
+        matrix.gram_tiled(column, side=1).collect()
+
+
 def test_repeated_cells_add_and_zeros_stay(spark):
     a = frame(spark, SCHEMA, [(0, 0, 4), (0, 0, -4), (1, 5, 1)])
     b = frame(spark, SCHEMA, [(0, 7, 3), (2, 8, 1)])
@@ -80,8 +104,8 @@ def test_a_vanishing_vector_stays_zero(spark):
     assert_rows(matrix.power_iteration(nilpotent, 10), [(0, 0.0), (1, 0.0), (2, 0.0)])
 
 
-def assert_near_best_factors(factors, records, rank: int) -> None:
-    """The factors cover the grid of the records and come within 5% of the least squared error."""
+def assert_near_best_factors(factors, records, rank: int, excess: float = 0.05) -> None:
+    """The factors cover the grid of the records and come that close to the least squared error."""
     found = {(row.side, row.idx): row.factors for row in factors.collect()}
     row_ids, col_ids = (sorted({record[axis] for record in records}) for axis in (0, 1))
     assert set(found) == {("row", idx) for idx in row_ids} | {("col", idx) for idx in col_ids}
@@ -91,7 +115,8 @@ def assert_near_best_factors(factors, records, rank: int) -> None:
     left = np.reshape([found["row", idx] for idx in row_ids], (len(row_ids), rank))
     right = np.reshape([found["col", idx] for idx in col_ids], (len(col_ids), rank))
     least = np.square(np.linalg.svd(dense, compute_uv=False)[rank:]).sum()
-    assert np.square(dense - left @ right.T).sum() <= 1.05 * least + 1e-9 * np.square(dense).sum()
+    allowed = (1 + excess) * least + 1e-9 * np.square(dense).sum()
+    assert np.square(dense - left @ right.T).sum() <= allowed
 
 
 @pytest.mark.parametrize("width", [0, 1, 3, 16])
@@ -104,3 +129,17 @@ def test_factors_of_a_narrow_matrix(spark, width):
 def test_factors_of_a_wide_matrix(spark, as_if_large, rank):
     table = cells(spark, sparse(5, (40, rank)) @ sparse(6, (rank, 50)))
     assert_near_best_factors(low_rank_factors(table, 4), table.collect(), 4)
+
+
+@pytest.mark.parametrize("limit", [40, 39], ids=["narrow", "wide"])
+def test_width_does_not_change_the_error_on_a_slowly_falling_spectrum(spark, monkeypatch, limit):
+    generator = np.random.default_rng(8)
+    left, right = (np.linalg.qr(generator.normal(size=(n, 40)))[0] for n in (60, 40))
+    table = cells(spark, ((left * 1e6 * 0.98 ** np.arange(40)) @ right.T).astype(np.int64))
+    monkeypatch.setattr(factorization, "MAX_NARROW_COLUMNS", limit)
+    assert_near_best_factors(low_rank_factors(table, 4), table.collect(), 4, excess=1e-5)
+
+
+def test_factors_that_have_not_settled_are_not_returned(spark, as_if_large):
+    with pytest.raises(RuntimeError, match="not settled after 2 iterations"):
+        low_rank_factors(cells(spark, sparse(9, (40, 40))), 4, max_iterations=2)
