@@ -1,4 +1,4 @@
-"""One-pass estimates, for sizing a job before running it.
+"""Estimates, for sizing a job before running it.
 
 Each task fills sketches of a fixed size. These merge in two steps, so that even for a group that is
 present in every split of the input no task receives more than a few thousand of them.
@@ -6,19 +6,25 @@ present in every split of the input no task receives more than a few thousand of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.plans.skew import count_keys
-
 # 2**14 registers give a relative standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # This many retained values keep the rank of a quantile within about 0.1%.
 QUANTILE_PRECISION = 4096
 SKETCHES_PER_MERGE = 2048
 
+# Keys with this share of a side of a join are counted exactly; that makes at most 4,000 of them.
+FREQUENT_KEY_SHARE = 0.001
+JOIN_SKETCH_WIDTH = 2**16
+# The allowed error of a join's size is to be at least so many standard deviations.
+ERROR_DEVIATIONS = 10
+
 
 def distinct_counts(df: DataFrame, value: Column | str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the exact number ``n`` of rows and an estimate ``n_distinct`` of its values.
@@ -71,21 +77,46 @@ def percentiles(df: DataFrame, key: str, value: str, pcts: Sequence[int]) -> Dat
     )
 
 
-def join_size(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+def join_size(
+    left: DataFrame, right: DataFrame, on: str, error: float = 0.1, row_error: float = 0.01
+) -> DataFrame:
     """One row: the exact ``n_left`` and ``n_right``, and an estimate of the inner ``join_rows``.
 
-    The estimate is the dot product of the two sides' histograms over hashed keys. Only counters
-    are shuffled, never keys or rows, and it errs only upwards, where hashes collide. A sample or
-    a narrow sketch would not do: one hot key can decide the size by itself.
+    The estimate aims to be off by at most the share ``error`` of the truth or ``row_error`` of the
+    left rows. Frequent keys, each of which can decide the size, are counted exactly. The others
+    share the counters of a signed count sketch, so a task shuffles the same amount however many
+    keys there are. The sketch also tells its own variance, and is widened if that is too large.
     """
-    hashed = F.when(F.col(on).isNotNull(), F.xxhash64(on)).alias("slot")
-    counters = count_keys(left.select(hashed), right.select(hashed), ["slot"])
-    pairs = F.when(F.col("slot").isNotNull(), F.col("n_left") * F.col("n_right"))
-    return counters.agg(
-        _total("n_left").alias("n_left"),
-        _total("n_right").alias("n_right"),
-        _total(pairs).alias("join_rows"),
+    hashed = F.when(F.isnotnull(on), F.xxhash64(on)).alias("key")
+    sides = left.select(hashed), right.select(hashed)
+    frequent = [frequent_items(side.dropna(), "key", FREQUENT_KEY_SHARE) for side in sides]
+    exact_keys = [row.key for row in frequent[0].union(frequent[1]).collect()]
+    keys = sides[0].withColumn("is_left", F.lit(True)).union(sides[1].select("key", F.lit(False)))
+    width = JOIN_SKETCH_WIDTH
+    while True:
+        n_left, n_right, estimate, variance = _sketch_join(keys, exact_keys, width).first()
+        allowed = max(error * estimate, row_error * n_left) / ERROR_DEVIATIONS
+        if variance <= allowed**2:
+            sizes = {"n_left": [n_left], "n_right": [n_right], "join_rows": [max(estimate, 0)]}
+            return left.sparkSession.createDataFrame(pa.table(sizes))
+        width *= 2 * math.ceil(variance / allowed**2)
+
+
+def _sketch_join(keys: DataFrame, exact_keys: list[int], width: int) -> DataFrame:
+    """One row: the rows of either side, the estimate of their join, and its variance."""
+    key, is_left = F.col("key"), F.col("is_left")
+    is_shared, sign = ~key.isin(exact_keys), F.signum(key).cast("bigint")
+    counter = F.when(is_shared, F.pmod(key, F.lit(width))).otherwise(key)
+    counters = keys.groupBy(is_shared.alias("is_shared"), counter).agg(
+        F.count_if(is_left).alias("n_left"),
+        F.count_if(~is_left).alias("n_right"),
+        F.sum(F.when(is_left, sign)).alias("left"),
+        F.sum(F.when(~is_left, sign)).alias("right"),
     )
+    left, right = F.col("left"), F.col("right")
+    energies = [_total(F.when(F.col("is_shared"), side**2)) for side in (left, right)]
+    variance = 2 * energies[0] * energies[1] / width
+    return counters.agg(_total("n_left"), _total("n_right"), _total(left * right), variance)
 
 
 def _sketches(df: DataFrame, by: Sequence[str], sketch: Column) -> DataFrame:

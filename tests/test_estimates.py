@@ -111,6 +111,20 @@ def test_join_size(query, exact):
     assert abs(found[2] - join_rows) <= max(0.1 * join_rows, 0.01 * n_products)
 
 
+@pytest.mark.parametrize("width", [sketches.JOIN_SKETCH_WIDTH, 2])
+def test_join_size_with_hot_keys_and_more_keys_than_counters(spark, monkeypatch, width):
+    monkeypatch.setattr(sketches, "JOIN_SKETCH_WIDTH", width)
+    number = F.col("id")
+    # A third of either side is one key: the left one has two partners, and the right one none.
+    left = spark.range(300_000).select(F.when(number >= 200_000, -1).otherwise(number).alias("k"))
+    right = spark.range(150_000, 450_002).select(
+        F.when(number >= 450_000, -1).when(number >= 350_000, -2).otherwise(number).alias("k")
+    )
+    nulls = frame(spark, "k bigint", [(None,)] * 1000)
+    [found] = rows(sketches.join_size(left.union(nulls), right.union(nulls), "k"))
+    assert found == (301_000, 301_002, pytest.approx(250_000, rel=0.03))
+
+
 def assign(points: np.ndarray, centres) -> tuple[np.ndarray, float]:
     squared = np.square(points[:, None] - np.asarray(centres)).sum(axis=2)
     return squared.argmin(axis=1), squared.min(axis=1).sum()
