@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from linemill.llm.batches import binary_array, list_array, offsets_of, raw_bytes
 from linemill.llm.bins import best_fit_decreasing, variable_best_fit
 from linemill.llm.tokens import token_pieces, unsigned_type
+from linemill.plans.sizing import shuffle_partitions
 
 SEQUENCE_SCHEMA = (
     "sequence_id bigint, capacity int, n_tokens int, doc_ids array<bigint>, "
@@ -102,7 +103,7 @@ def _pack(
         raise ValueError("a sequence needs room for at least one token")
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
     n_shards = math.ceil((documents.agg(F.sum(row_bytes)).first()[0] or 1) / shard_bytes)
-    shard = F.pmod(F.xxhash64("doc_id", "token_start", "ids"), F.lit(n_shards))
+    shard = F.pmod(F.xxhash64("doc_id", "token_start", "ids"), F.lit(n_shards)).cast("int")
     padding = unsigned_type(encoding.n_vocab).type(encoding.eot_token)
     ramp = np.arange(max_tokens, dtype=unsigned_type(max_tokens))
 
@@ -111,7 +112,9 @@ def _pack(
         return _assemble(pieces, *planner(pieces["n_tokens"].to_numpy()), padding, ramp)
 
     pieces = token_pieces(documents, encoding, max_tokens).withColumn("shard", shard)
-    return pieces.groupBy("shard").applyInArrow(pack_shard, SEQUENCE_SCHEMA)
+    # Hashing so few shards would give some tasks several times the load of others.
+    dealt = pieces.repartitionById(min(n_shards, shuffle_partitions(pieces.sparkSession)), "shard")
+    return dealt.groupBy("shard").applyInArrow(pack_shard, SEQUENCE_SCHEMA)
 
 
 def _assemble(
