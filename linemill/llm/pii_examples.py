@@ -31,7 +31,11 @@ SHAPES = {
             "????@?????[.]fr",
             "?????.##@????#.???????.com",
         ),
-        NO_CUE: ("?????? at ??????? dot com", "????.??? AT ????? DOT co DOT uk"),
+        NO_CUE: (
+            "?????? at ??????? dot com",
+            "?? at ?????? dot org",
+            "????.??? AT ????? DOT co DOT uk",
+        ),
         NEVER: ("????? at ??? dot ??????", "?????? @ #.##", "## @ ##.#", "???? @ ????.??????"),
     },
     "ip": {
@@ -42,7 +46,10 @@ SHAPES = {
             "2001:&&#::#",
             "1##[.]##[.]1##[.]#",
             "##.1##.##[.]1##",
+            "#[.]#[.]##[.]#",
+            "1##(.)#(.)#(.)##",
             "1##.##.#.1##",
+            "##.#.#.#",
         ),
         NEVER: (
             "1#:3#:0#",
@@ -51,6 +58,8 @@ SHAPES = {
             "face::add",
             "3##.##.9##.#",
             "##.4##.1##.7##",
+            "#.#.#.9##",
+            "5##.#.#.##",
         ),
     },
     "card": {
@@ -94,6 +103,8 @@ SHAPES = {
             "#.########",
             "0.#########",
             "+##.######",
+            "-1##.#######",
+            "###.######",
             "1# ### ### km",
             "$########",
             "# # # # # # # #",
