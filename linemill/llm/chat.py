@@ -1,8 +1,8 @@
 """Formatting conversations for fine-tuning, with a loss mask aligned by token offsets.
 
 A conversation is rendered whole and encoded once, so its tokens are exactly those that the model
-will see. The mask comes from intersecting the character spans of the turns with those of the
-tokens. The template's markers are tokens of their own, so no token straddles the edge of a text.
+will see. The mask comes from intersecting the byte spans of the turns with those of the tokens.
+The template's markers are tokens of their own, so no token straddles the edge of a text.
 """
 
 from __future__ import annotations
@@ -10,17 +10,16 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from linemill.llm.batches import slices
+from linemill.llm.batches import offsets_of, slices
 from linemill.llm.columns import whole_text
-from linemill.llm.tokens import END_OF_TEXT, tokenizer_file
+from linemill.llm.tokens import END_OF_TEXT
 from linemill.plans.lineage import checkpoint
 from linemill.plans.sizing import fits_broadcast
 from linemill.plans.skew import find_hot_keys
@@ -28,8 +27,8 @@ from linemill.plans.skew import find_hot_keys
 FORMATTED_SCHEMA = (
     "conv_id bigint, part bigint, text string, input_ids array<int>, loss_mask array<boolean>"
 )
-# Encoding with offsets takes a few hundred times the bytes of the text.
-MAX_CONVERSATION_BYTES = 512 << 10
+# Encoding with offsets takes a few dozen times the bytes of the text.
+MAX_CONVERSATION_BYTES = 2 << 20
 # What a turn takes beside its text.
 TURN_BYTES = 32
 
@@ -56,10 +55,15 @@ class ChatTemplate:
         if any(len(control) < 2 or "\\" in control for control in self.controls):
             raise ValueError("a control string needs two characters or more, and no backslash")
 
+    @property
+    def markers(self) -> tuple[str, str, str]:
+        """The strings that need a token of their own, as ``load_encoding`` gives them."""
+        return self.start, self.separator, self.end
+
     @property
     def controls(self) -> tuple[str, ...]:
         """The strings that a text must not be able to forge."""
-        return self.start, self.separator, self.end, *self.reserved
+        return *self.markers, *self.reserved
 
     def escape(self, text: str) -> str:
         """The text without any control string in it."""
@@ -75,16 +79,15 @@ class ChatTemplate:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
     def render(self, turns: Iterable[Turn]) -> tuple[str, list[tuple[int, int]]]:
-        """The conversation as one text, and the spans of it that are learnt, in order."""
-        parts, spans, length = [], [], 0
+        """The conversation as one text, and the spans of its UTF-8 bytes that are learnt."""
+        rendered, spans, end = bytearray(), [], self.end.encode()
         for role, text in turns:
-            head, body = self.start + self.escape(role) + self.separator, self.escape(text)
+            rendered += (self.start + self.escape(role) + self.separator).encode()
+            first = len(rendered)
+            rendered += self.escape(text).encode() + end
             if role in self.learned_roles:
-                first = length + len(head)
-                spans.append((first, first + len(body) + self.learn_end * len(self.end)))
-            parts.append(head + body + self.end)
-            length += len(parts[-1])
-        return "".join(parts), spans
+                spans.append((first, len(rendered) - (0 if self.learn_end else len(end))))
+        return rendered.decode(), spans
 
     def parse(self, rendered: str) -> list[Turn]:
         """The turns that ``render`` was given."""
@@ -93,22 +96,10 @@ class ChatTemplate:
         return [(self.unescape(role), self.unescape(text)) for role, text in turns]
 
 
-def load_chat_tokenizer(template: ChatTemplate, path: str | None = None) -> Tokenizer:
-    """The tokenizer of a ``.json`` file, with ids for the template's markers after its own."""
-    tokenizer = Tokenizer.from_file(path or tokenizer_file("byte_bpe_50k.json"))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([template.start, template.separator, template.end])
-    added = tokenizer.get_added_tokens_decoder().values()
-    if forgeable := {token.content for token in added if token.special} - set(template.controls):
-        raise ValueError(f"the template must reserve {sorted(forgeable)}")
-    return tokenizer
-
-
 def format_conversations(
     turns: DataFrame,
     template: ChatTemplate,
-    tokenizer: Tokenizer,
+    encoding: tiktoken.Encoding,
     max_bytes: int = MAX_CONVERSATION_BYTES,
 ) -> DataFrame:
     """One row of ``FORMATTED_SCHEMA`` per conversation of a ``(conv_id, turn, role, text)`` table.
@@ -120,12 +111,15 @@ def format_conversations(
     turn numbers, so that no task holds all of it; its rows, joined in order of ``part``, are the
     text, ids and mask of the whole.
     """
-    shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
+    if missing := set(template.markers) - encoding.special_tokens_set:
+        raise ValueError(f"the encoding has no token for the markers {sorted(missing)}")
+    tokens = encoding.decode_tokens_bytes(range(encoding.n_vocab))
+    shared = turns.sparkSession.sparkContext.broadcast((encoding, np.array([*map(len, tokens)])))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch["size"].to_numpy()):
-                yield _encode(batch[rows], template, shared.value)
+                yield _encode(batch[rows], template, *shared.value)
 
     turns = turns.select(
         F.col("conv_id").cast("bigint"),
@@ -143,14 +137,13 @@ def format_conversations(
     )
 
 
-def loss_mask(token_spans: np.ndarray, learned_spans: Iterable[tuple[int, int]]) -> np.ndarray:
-    """Whether each token, given as sorted rows of start and end, overlaps a learned span."""
-    mask = np.zeros(len(token_spans), bool)
-    token_starts, token_ends = np.ascontiguousarray(token_spans.T)
+def loss_mask(token_offsets: np.ndarray, learned_spans: Iterable[tuple[int, int]]) -> np.ndarray:
+    """Whether each token, which runs from its offset to the next, overlaps a learned span."""
+    mask = np.zeros(len(token_offsets) - 1, bool)
     for start, end in learned_spans:
         if start < end:
-            first = np.searchsorted(token_ends, start, side="right")
-            mask[first : np.searchsorted(token_starts, end, side="left")] = True
+            first = np.searchsorted(token_offsets, start, side="right") - 1
+            mask[first : np.searchsorted(token_offsets, end, side="left")] = True
     return mask
 
 
@@ -172,15 +165,17 @@ def _with_parts(turns: DataFrame, max_bytes: int) -> DataFrame:
     return turns.withColumn("part", F.coalesce(part, F.col("n_parts") + 1))
 
 
-def _encode(rows: pa.RecordBatch, template: ChatTemplate, tokenizer: Tokenizer) -> pa.RecordBatch:
-    texts, ids, masks = [], [], []
+def _encode(
+    rows: pa.RecordBatch, template: ChatTemplate, encoding: tiktoken.Encoding, sizes: np.ndarray
+) -> pa.RecordBatch:
+    """``sizes`` holds the number of bytes that each token id stands for."""
+    texts, ids, masks, markers = [], [], [], set(template.markers)
     for turns in rows["turns"].to_pylist():
         text, learned_spans = template.render((turn["role"], turn["text"]) for turn in turns)
-        encoded = tokenizer.encode(text, add_special_tokens=False)
-        token_spans = np.fromiter(chain.from_iterable(encoded.offsets), np.int64).reshape(-1, 2)
+        tokens = encoding.encode_to_numpy(text, allowed_special=markers, disallowed_special=())
         texts.append(text)
-        ids.append(np.array(encoded.ids, np.int32))
-        masks.append(loss_mask(token_spans, learned_spans))
+        ids.append(tokens.astype(np.int32))
+        masks.append(loss_mask(offsets_of(sizes[tokens]), learned_spans))
     return pa.record_batch(
         {
             "conv_id": rows["conv_id"],

@@ -7,10 +7,10 @@ from collections.abc import Iterable, Iterator
 from itertools import groupby, islice
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from linemill.llm.batches import SLICE_ROWS
 from linemill.llm.chat import ChatTemplate
@@ -25,7 +25,7 @@ DIGESTED = ("turns", "loss")
 
 
 def audit_conversations(
-    formatted: DataFrame, template: ChatTemplate, tokenizer: Tokenizer
+    formatted: DataFrame, template: ChatTemplate, encoding: tiktoken.Encoding
 ) -> DataFrame:
     """One row of ``AUDIT_SCHEMA`` per conversation that ``format_conversations`` has given.
 
@@ -34,7 +34,7 @@ def audit_conversations(
     mask decode to, unescaped. Only conversations in several parts have their text shuffled, and
     it is streamed through the digests.
     """
-    shared = formatted.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = formatted.sparkSession.sparkContext.broadcast(encoding)
     part_schema, schema = (
         to_arrow_schema(StructType.fromDDL(fields)) for fields in (PART_SCHEMA, AUDIT_SCHEMA)
     )
@@ -55,11 +55,11 @@ def audit_conversations(
     return in_order.mapInArrow(combine, AUDIT_SCHEMA)
 
 
-def _read_back(row: pa.StructScalar, template: ChatTemplate, tokenizer: Tokenizer) -> dict:
+def _read_back(row: pa.StructScalar, template: ChatTemplate, encoding: tiktoken.Encoding) -> dict:
     text, ids = row["text"].as_py(), row["input_ids"].values
     turns = template.parse(text)
     learned_ids = ids.filter(row["loss_mask"].values).to_numpy().tolist()
-    learned = template.unescape(tokenizer.decode(learned_ids, skip_special_tokens=False))
+    learned = template.unescape(encoding.decode(learned_ids))
     part = {
         "conv_id": row["conv_id"].as_py(),
         "part": row["part"].as_py(),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import base64
 import os
 import struct
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -31,24 +32,24 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"
 )
 END_OF_TEXT = "<|endoftext|>"
+DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # A task encodes so much text at once, and remembers the ids of so many stretches beyond that.
 ENCODING_BYTES = 2 << 20
 REMEMBERED_STRETCHES = 200_000
 MAX_REMEMBERED_CHARS = 64
 
 
-def tokenizer_file(name: str) -> str:
-    """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"pass the path of {name}, or set TOKENIZER_DIR to its folder")
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+def load_encoding(path: str | None = None, markers: Sequence[str] = ()) -> tiktoken.Encoding:
+    """The encoding of a ``.tiktoken`` rank file. Its free ids go to end of text and the markers.
 
-
-def load_encoding(path: str | None = None) -> tiktoken.Encoding:
-    """The encoding of a ``.tiktoken`` rank file, whose first free id marks the end of a text."""
-    lines = Path(path or tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes().splitlines()
+    Without a path, it is ``DEFAULT_VOCABULARY`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    if not (path or "TOKENIZER_DIR" in os.environ):
+        raise ValueError("pass the path of a vocabulary, or set TOKENIZER_DIR")
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    lines = file.read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    special = {END_OF_TEXT: max(ranks.values()) + 1}
+    special = dict(zip([END_OF_TEXT, *markers], count(max(ranks.values()) + 1)))
     return tiktoken.Encoding(
         "bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
     )

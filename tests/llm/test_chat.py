@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from linemill.llm.chat import ChatTemplate, format_conversations, load_chat_tokenizer, loss_mask
+from linemill.llm.chat import ChatTemplate, format_conversations, loss_mask
 from linemill.llm.chat_audit import audit_conversations
+from linemill.llm.tokens import load_encoding
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -20,8 +21,8 @@ FORGED_TEXT = st.lists(st.sampled_from(FORGERIES), max_size=6).map("".join)
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return load_chat_tokenizer(TEMPLATE)
+def encoding():
+    return load_encoding(markers=TEMPLATE.markers)
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -33,19 +34,19 @@ def test_no_text_can_forge_a_turn(turns):
 
 
 def test_a_token_is_masked_if_it_overlaps_a_span():
-    tokens = np.array([(0, 2), (2, 3), (2, 3), (3, 6), (6, 8), (8, 9)])
-    assert loss_mask(tokens, [(2, 4), (7, 7), (8, 9)]).tolist() == [0, 1, 1, 1, 0, 1]
+    offsets = np.array([0, 2, 3, 4, 6, 8, 10])
+    assert loss_mask(offsets, [(2, 5), (7, 7), (9, 10)]).tolist() == [0, 1, 1, 1, 0, 1]
 
 
 @pytest.mark.parametrize(("learn_end", "learnt"), [(False, " Hi 😀"), (True, " Hi 😀<|end|>")])
-def test_text_ids_and_mask(spark, tokenizer, learn_end, learnt):
+def test_text_ids_and_mask(spark, encoding, learn_end, learnt):
     turns = frame(spark, TURNS, [(1, 5, "assistant", " Hi 😀"), (1, 2, "user", "a<|end|>\\")])
-    [row] = format_conversations(turns, ChatTemplate(learn_end=learn_end), tokenizer).collect()
+    [row] = format_conversations(turns, ChatTemplate(learn_end=learn_end), encoding).collect()
     question = r"<|turn|>user<|text|>a<\|end|>\\<|end|>"
     assert row.text == f"{question}<|turn|>assistant<|text|> Hi 😀<|end|>"
-    assert row.input_ids == tokenizer.encode(row.text).ids and row.part is None
+    assert row.input_ids == encoding.encode(row.text, allowed_special="all") and row.part is None
     masked = list(compress(row.input_ids, row.loss_mask))
-    assert tokenizer.decode(masked, skip_special_tokens=False) == learnt
+    assert encoding.decode(masked) == learnt
 
 
 def digests(conv_id, turns):
@@ -55,12 +56,12 @@ def digests(conv_id, turns):
     return conv_id, len(turns), said_digest, len(learnt), learnt_digest
 
 
-def audited(formatted, tokenizer):
-    audit = audit_conversations(formatted, TEMPLATE, tokenizer)
+def audited(formatted, encoding):
+    audit = audit_conversations(formatted, TEMPLATE, encoding)
     return audit.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
-def test_odd_rows_read_back(spark, tokenizer):
+def test_odd_rows_read_back(spark, encoding):
     odd = [*ODD_TEXTS, *FORGERIES]
     given_rows = [(1, turn, "assistant", text) for turn, text in enumerate(odd)]
     given_rows += [(2, None, "user", "last"), (2, 0, "user", "b"), (2, 0, "user", "b")]
@@ -71,17 +72,17 @@ def test_odd_rows_read_back(spark, tokenizer):
         digests(2, [("", "c"), ("user", "a"), ("user", "b"), ("user", "b"), ("user", "last")]),
         digests(None, [("assistant", "x")]),
     ]
-    assert_rows(audited(format_conversations(turns, TEMPLATE, tokenizer), tokenizer), expected)
-    assert_rows(audited(format_conversations(turns.limit(0), TEMPLATE, tokenizer), tokenizer), [])
+    assert_rows(audited(format_conversations(turns, TEMPLATE, encoding), encoding), expected)
+    assert_rows(audited(format_conversations(turns.limit(0), TEMPLATE, encoding), encoding), [])
 
 
-def test_a_huge_conversation_is_cut_into_parts_that_add_up_to_it(spark, tokenizer, as_if_large):
+def test_a_huge_conversation_is_cut_into_parts_that_add_up_to_it(spark, encoding, as_if_large):
     said = [(("user", "assistant")[turn % 2], f"line {turn}") for turn in range(300)]
     turns = frame(spark, TURNS, [(None, 10 * turn, *pair) for turn, pair in enumerate(said)])
-    [whole] = format_conversations(turns, TEMPLATE, tokenizer).collect()
-    formatted = format_conversations(turns, TEMPLATE, tokenizer, max_bytes=1000)
+    [whole] = format_conversations(turns, TEMPLATE, encoding).collect()
+    formatted = format_conversations(turns, TEMPLATE, encoding, max_bytes=1000)
     parts = formatted.orderBy("part").collect()
     assert len(parts) > 10 and "".join(part.text for part in parts) == whole.text
     for name in ("input_ids", "loss_mask"):
         assert [value for part in parts for value in part[name]] == whole[name]
-    assert_rows(audited(formatted, tokenizer), [digests(None, said)])
+    assert_rows(audited(formatted, encoding), [digests(None, said)])
