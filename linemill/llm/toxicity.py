@@ -33,6 +33,7 @@ STEM_BYTES = 5
 HALF_BITS = 32
 UNIFORM_HALF = 2.0**-HALF_BITS
 START_OF_TEXT = 0
+LEAD_BITS = 63
 # An expression leans to a class if its odds are this many times the inherited ones, by a G-test
 # at the 0.1 % level.
 MIN_ODDS_RATIO = 3.0
@@ -162,7 +163,8 @@ def _count_expressions(labelled: DataFrame) -> DataFrame:
 
     A pair counts once per document, so that one repetitive text cannot taint it. Words have a null
     ``context``. Each distinct pair adds one to its word's continuation count, divided between the
-    classes as its documents are, so that copies of a text add nothing.
+    classes as its documents are, so that copies of a text add nothing. To the same end, ``leads``
+    has a bit for the hash of every word that a pair follows in toxic documents.
     """
 
     def word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,16 +172,19 @@ def _count_expressions(labelled: DataFrame) -> DataFrame:
             for part in slices(pc.binary_length(batch["text"]).to_numpy()):
                 ids, offsets = word_ids(batch["text"][part])
                 context, row = _previous(ids, offsets, START_OF_TEXT), owners_of(offsets)
-                seen = pa.table({"context": context, "word": ids, "row": row})
-                seen = seen.group_by(seen.column_names, use_threads=False).aggregate([])
-                toxic = batch["label"][part].take(seen["row"])
-                yield from seen.set_column(2, "toxic", toxic).to_batches()
-
+                lead = 1 << _previous(context, offsets, START_OF_TEXT) % LEAD_BITS
+                leads = lead * batch["label"][part].to_numpy()[row]
+                seen = pa.table({"row": row, "context": context, "word": ids, "leads": leads})
+                once = seen.group_by(["row", "context", "word"], use_threads=False)
+                once = once.aggregate([("leads", "max")]).rename_columns(seen.column_names)
+                yield from once.drop_columns("row").to_batches()
+
+    leads = F.bit_or("leads").alias("leads")
     pairs = (
         labelled.select("label", whole_text().alias("text"))
-        .mapInArrow(word_pairs, "context bigint, word bigint, toxic int")
+        .mapInArrow(word_pairs, "context bigint, word bigint, leads bigint")
         .groupBy("context", "word")
-        .agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+        .agg(F.count("*").alias("n"), F.count_if(F.col("leads") != 0).alias("n_toxic"), leads)
         .withColumn("n_ordinary", F.col("n") - F.col("n_toxic"))
     )
     frequent, no_context = F.col("n") >= MIN_COUNT, F.lit(None).cast("bigint")
@@ -188,7 +193,7 @@ def _count_expressions(labelled: DataFrame) -> DataFrame:
     return (
         pairs.withColumn("context", F.explode(contexts))
         .groupBy("context", "word")
-        .agg(*(F.sum(name).alias(name) for name in COUNTS), *shares)
+        .agg(*(F.sum(name).alias(name) for name in COUNTS), *shares, leads)
     )
 
 
@@ -216,7 +221,7 @@ def _estimate(counts: DataFrame, max_expressions: int) -> KneserNey:
     stem_lean = _lean(stem_counts, n_continuations, np.ones_like(stem_counts))
     inherited = stem_lean[find_sorted(stem_keys, word_keys >> HALF_BITS)]
     word_lean = _lean(word_counts, n_continuations, inherited)
-    pair_lean = _lean(pair_counts, n_words, word_lean[word])
+    pair_lean = _lean(_without_copies(pair_counts, pairs["leads"]), n_words, word_lean[word])
 
     def without_context(keys: np.ndarray, level_counts: np.ndarray, lean: np.ndarray) -> Level:
         total = n_continuations.sum(keepdims=True)
@@ -235,8 +240,18 @@ def _by_class(table: pa.Table, names: tuple[str, str]) -> np.ndarray:
     return np.column_stack([table[name].to_numpy() for name in names]).astype(float)
 
 
+def _without_copies(counts: np.ndarray, leads: pa.ChunkedArray) -> np.ndarray:
+    """The counts of pairs, with no more toxic ones than the different words that they follow."""
+    with np.errstate(divide="ignore"):
+        n_leads = -LEAD_BITS * np.log1p(-(np.bitwise_count(leads.to_numpy()) / LEAD_BITS))
+    return np.column_stack([counts[:, 0], np.minimum(counts[:, 1], n_leads)])
+
+
 def _lean(counts: np.ndarray, class_sizes: np.ndarray, inherited: np.ndarray) -> np.ndarray:
-    """How many times likelier each expression is in either class than in both together."""
+    """How many times likelier each expression is in either class than in both together.
+
+    None counts as more harmless than the average, or familiar text could outweigh an insult in it.
+    """
     prior = class_sizes / class_sizes.sum()
     total = counts.sum(axis=1, keepdims=True)
     leans = np.zeros(len(counts), bool)
@@ -245,6 +260,7 @@ def _lean(counts: np.ndarray, class_sizes: np.ndarray, inherited: np.ndarray) ->
         evidence = 2 * (counts * np.log(np.where(counts > 0, counts / expected, 1))).sum(axis=1)
         leans |= (counts[:, side] > expected[:, side]) & (evidence >= MIN_EVIDENCE)
     observed = _shares(counts + _shares(inherited * prior)) / prior
+    observed[observed[:, 1] < 1] = 1
     return np.where(leans[:, None], observed, inherited)
 
 

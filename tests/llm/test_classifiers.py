@@ -75,6 +75,17 @@ def test_toxicity_is_per_word_and_sees_the_end_of_a_long_text(spark, toxicity_mo
     assert short == pytest.approx(long) and ending_badly > 0.7 > long
 
 
+def test_copied_texts_neither_hide_an_insult_nor_taint_their_other_words(spark):
+    generator, insult = random.Random(15), " " + " ".join(INSULTS)
+    familiar, abused = remark(generator), remark(generator)
+    toxic = [remark(generator, *INSULTS) for _ in range(60)] + [abused + insult] * 40
+    documents = corpus(spark, toxic + [familiar] * 200 + [remark(generator) for _ in range(300)])
+    model = toxicity.fit_toxicity(documents, documents.withColumn("label", F.col("doc_id") < 100))
+    versions = corpus(spark, [familiar, abused, familiar + insult])
+    *harmless, insulting = column(toxicity.score_toxicity(versions, model), "toxicity")
+    assert max(harmless) < 0.3 and insulting > 0.7
+
+
 def test_the_toxicity_model_keeps_to_its_size(spark):
     generator = random.Random(4)
     documents = corpus(spark, [remark(generator) for _ in range(100)])
