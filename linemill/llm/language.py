@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.batches import map_text, owners_of, raw_bytes, rows_as_lists, struct_array
 from linemill.llm.columns import whole_text, with_fields
-from linemill.llm.learning import balanced_sample, minimise, sigmoid
+from linemill.llm.learning import SCORE_DECIMALS, balanced_sample, minimise, sigmoid
 from linemill.llm.words import BLANK_PUNCTUATION
 
 UNDETERMINED = "und"
@@ -87,7 +87,7 @@ class LanguageModel:
             for family, vote in self.within.items():
                 rows = readable & (families == family)
                 languages[rows], scores[rows] = vote.predict(features[rows])
-            scores *= confidence
+            scores = (scores * confidence).round(SCORE_DECIMALS)
         return struct_array(lang_pred=pa.array(languages, pa.string()), lang_score=scores)
 
 

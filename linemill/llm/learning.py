@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from linemill.llm.columns import draw
 
 MAX_CLASSES = 1000
+# The last digits of a matrix product depend on a row's place in its batch, and a score must not.
+SCORE_DECIMALS = 10
 # L-BFGS: the steps it remembers, and the share of the promised descent that a step must deliver.
 REMEMBERED_STEPS = 10
 SUFFICIENT_DESCENT = 1e-4

@@ -25,7 +25,7 @@ from linemill.llm.batches import (
     struct_array,
 )
 from linemill.llm.columns import draw, with_fields
-from linemill.llm.learning import balanced_sample, binary_labels, minimise, sigmoid
+from linemill.llm.learning import SCORE_DECIMALS, balanced_sample, binary_labels, minimise, sigmoid
 from linemill.llm.words import BLANK_PUNCTUATION, split_words
 
 # The kinds of characters whose shares describe a line. Kind 0 is all others, mostly small letters.
@@ -77,7 +77,7 @@ class QualityModel:
         by_line = np.zeros(len(lines.filled))
         by_line[lines.filled] = good
         by_line = list_array(pa.array(by_line, mask=~lines.filled), lines.offsets_with_blanks)
-        return struct_array(quality=quality, line_quality=by_line)
+        return struct_array(quality=quality.round(SCORE_DECIMALS), line_quality=by_line)
 
 
 def fit_quality(
