@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from linemill.llm.columns import spare_name
 from linemill.llm.decontamination import drop_contaminated
 from linemill.llm.minhash import MinHash, drop_near_duplicates
-from linemill.llm.packing import pack_variable_length, write_sequences
+from linemill.llm.packing import pack_variable_length
 from linemill.llm.pii import fit_pii, redact_pii
 from linemill.llm.pii_examples import made_up_examples
 from linemill.llm.quality import keep_good_documents
 from linemill.llm.queries import QUALITY_THRESHOLD, SEQUENCE_COSTS, quality_model
+from linemill.llm.scratch import Scratch
 from linemill.llm.tokens import load_encoding
 from linemill.plans.lineage import new_folder
 from linemill.session import build_session
@@ -75,15 +76,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, keeping each result below the shared folder."""
-    folder = new_folder(spark, "corpus-pipeline")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the table ``documents``, each reading what the one before has written.
+
+    Only the last result stays, in ``output`` or else in a new folder below the shared one.
+    """
+    output = output or new_folder(spark, "sequences")
+    require_absent(spark, output)
     docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-    return docs
+    *cleaning, packing = (stage for _, stage in STAGES)
+    with Scratch(spark) as scratch:
+        for stage in cleaning:
+            docs = scratch.save(stage(spark, docs, sf_dir))
+        sequences = packing(spark, docs, sf_dir)
+        sequences.write.parquet(output)
+    return spark.read.schema(sequences.schema).parquet(output)
 
 
 def main() -> None:
@@ -92,9 +99,7 @@ def main() -> None:
     parser.add_argument("tables")
     parser.add_argument("output")
     arguments = parser.parse_args()
-    spark = build_session("corpus pipeline")
-    require_absent(spark, arguments.output)
-    write_sequences(run(spark, arguments.tables), arguments.output)
+    run(build_session("corpus pipeline"), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":
