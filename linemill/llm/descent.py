@@ -103,7 +103,10 @@ def seed_edges(codes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
 
 
 def descend(edges: DataFrame, codes: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
-    """Refine ``EDGES`` by joining neighbours of neighbours, until hardly any links are gained."""
+    """Refine ``EDGES`` by joining neighbours of neighbours, until hardly any links are gained.
+
+    Each edge of the result has its ``rank`` in its node's list, from 1.
+    """
     is_link = F.col("similarity") >= descent.threshold - CODE_ERROR
     limit, n_before = descent.neighbours, -1
     while True:
@@ -116,7 +119,7 @@ def descend(edges: DataFrame, codes: DataFrame, descent: Descent, scratch: Scrat
         if n_saturated and limit < descent.max_neighbours:
             limit = min(2 * limit, descent.max_neighbours)
         elif n_edges == 0 or n_links <= n_before * (1 + MIN_GAIN):
-            return graph.drop("rank")
+            return graph
         edges = graph.drop("rank").union(_local_join(graph, codes, descent, limit))
         n_before = n_links
 

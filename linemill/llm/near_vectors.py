@@ -1,14 +1,16 @@
 """Groups of near-duplicate embeddings.
 
-Equal vectors become one weighted point. NN-descent finds the edges that connect the points, the
-links within each component are then counted exactly, and the counts are audited against a search
-by brute force for a sample of the points.
+Equal vectors become one weighted point. NN-descent builds the points' neighbour lists, and
+the edges that reach the threshold are the links. Around a point whose longest list is still
+saturated there may be more, which are counted exactly within its component. In the end, the counts
+are audited against a search by brute force for a sample of the points.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,8 @@ from linemill.plans.lineage import checkpoint
 # Exact comparisons go block against block, with about so many vectors in each.
 BLOCK_ROWS = 1024
 ROUNDING_MARGIN = 1e-9
+# The zones of a component: crowded points far from and near to their mean, and all others.
+FRINGE, CORE, LISTED = range(3)
 
 
 def find_near_vectors(
@@ -113,9 +117,16 @@ def _search(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[Data
         seeds = scratch.save(seed_edges(codes, descent, attempt))
         edges = seeds if edges is None else edges.union(seeds)
         graph = descend(edges.where(~is_chain), codes, descent, scratch)
-        edges = graph.union(edges.where(is_chain))
-        components = connected_components(_links(edges, points, descent.threshold), scratch)
-        linked = scratch.save(_count_links(points, components, descent.threshold, scratch))
+        edges = graph.drop("rank").union(edges.where(is_chain))
+        links = scratch.save(_links(graph, points, descent.threshold))
+        chains = edges.where(is_chain).select(links.columns)
+        components = connected_components(links.union(chains), scratch)
+        members = scratch.save(_members(points, components, graph, descent))
+        counts = _listed_counts(links, members).union(
+            _crowded_counts(members, descent.threshold, scratch)
+        )
+        totals = counts.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
+        linked = scratch.save(members.select("node", "component").join(totals, "node", "left"))
         found = F.avg(F.coalesce("n_linked", F.lit(0)) / F.col("n_true"))
         recall = truth.join(linked, "node", "left").agg(F.coalesce(found, F.lit(1.0))).first()[0]
         if recall >= descent.min_recall:
@@ -123,49 +134,67 @@ def _search(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[Data
     raise RuntimeError(f"recall is only {recall:.3f} after {descent.max_attempts} attempts")
 
 
-def _links(edges: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
-    """The edges that reach the threshold; double precision decides those that are close to it."""
-    margin = F.col("similarity") - threshold
+def _links(graph: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+    """The edges that reach the threshold, each once; double precision decides the close ones."""
+    ends, margin = ("node", "neighbour"), F.col("similarity") - threshold
     units = points.select("node", "unit")
     confirmed = (
-        edges.where(F.abs(margin) <= CODE_ERROR)
+        graph.where(F.abs(margin) <= CODE_ERROR)
         .join(units, "node")
         .join(units.toDF("neighbour", "other"), "neighbour")
         .where(_dot(F.col("unit"), F.col("other")) >= threshold)
     )
-    sure = edges.where(F.isnan(margin) | (margin > CODE_ERROR))
-    return sure.select("node", "neighbour").union(confirmed.select("node", "neighbour"))
+    links = graph.where(margin > CODE_ERROR).select(*ends).union(confirmed.select(*ends))
+    return links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
 
 
-def _count_links(
-    points: DataFrame, components: DataFrame, threshold: float, scratch: Scratch
+def _members(
+    points: DataFrame, components: DataFrame, graph: DataFrame, descent: Descent
 ) -> DataFrame:
-    """For each point of a component, the exact weight of the others in it that it links with.
+    """The points that have links, with their ``component`` and whether they are ``crowded``.
 
-    Points within half the threshold's angle of their component's mean are its core. They all link
-    with each other, so a tight cluster of any size is counted without one comparison. Only the
-    fringe is compared, with the core and with itself, and no pair leaves the task.
+    A saturated list is cut short, so the points that list its owner may not have met either.
     """
+    is_link = F.col("similarity") >= descent.threshold - CODE_ERROR
+    saturated = graph.where(is_link & (F.col("rank") == descent.max_neighbours)).select("node")
+    beside = graph.join(saturated.toDF("neighbour"), "neighbour", "left_semi").select("node")
+    crowded = saturated.union(beside).distinct().withColumn("crowded", F.lit(True))
     nodes = components.select(F.explode(F.array("node", "root")).alias("node")).distinct()
-    members = points.join(with_component(nodes, components), "node")
-    members = scratch.save(members.select("component", "node", "weight", "unit"))
-    core_cosine = math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
-    in_core = (_dot(F.col("unit"), F.col("centre")) >= core_cosine).eqNullSafe(True)
-    members = members.join(scratch.save(_centres(members)), "component")
-    members = scratch.save(members.withColumn("core", in_core).drop("centre"))
+    members = with_component(nodes, components).join(crowded, "node", "left").fillna(False)
+    return members.join(points.select("node", "weight", "unit"), "node")
+
+
+def _listed_counts(links: DataFrame, members: DataFrame) -> DataFrame:
+    """``(node, n_linked)`` for either end of each link between points that are not crowded."""
+    weights = members.where(~F.col("crowded")).select("node", "weight")
+    both = links.join(weights, "node").join(weights.toDF("neighbour", "other"), "neighbour")
+    ends = F.stack(F.lit(2), "node", "other", "neighbour", "weight")
+    return both.select(ends.alias("node", "n_linked"))
+
+
+def _crowded_counts(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Partial ``(node, n_linked)`` that add up to all links with a crowded end, exactly.
 
-    core = F.col("core")
+    Crowded points within half the threshold's angle of their mean are a component's core. They
+    all link with each other, so a tight cluster of any size is counted without one comparison.
+    """
+    centres = scratch.save(_centres(members.where("crowded")))
+    core_cosine = math.cos(math.acos(threshold) / 2) + ROUNDING_MARGIN
+    zone = (
+        F.when(~F.col("crowded"), LISTED)
+        .when(_dot(F.col("unit"), F.col("centre")) >= core_cosine, CORE)
+        .otherwise(FRINGE)
+    )
+    members = members.join(centres, "component").withColumn("zone", zone).drop("centre")
+    members, zone = scratch.save(members), F.col("zone")
+    n_blocks = [F.ceil(F.count_if(zone == one) / BLOCK_ROWS) for one in (FRINGE, CORE, LISTED)]
     sizes = members.groupBy("component").agg(
-        F.sum(F.when(core, F.col("weight"))).alias("core_weight"),
-        F.ceil(F.count_if(core) / BLOCK_ROWS).alias("core_blocks"),
-        F.ceil(F.count_if(~core) / BLOCK_ROWS).alias("fringe_blocks"),
+        F.sum(F.when(zone == CORE, F.col("weight"))).alias("core_weight"),
+        F.array(*accumulate(n_blocks, initial=F.lit(0))).alias("first_blocks"),
     )
     members = members.join(scratch.save(sizes), "component")
-    within_core = members.where(core).select(
-        "node", "component", (F.col("core_weight") - F.col("weight")).alias("n_linked")
-    )
-    counts = within_core.union(_compare_fringe(members, threshold))
-    return counts.groupBy("node", "component").agg(F.sum("n_linked").alias("n_linked"))
+    within_core = members.where(zone == CORE).select("node", F.col("core_weight") - F.col("weight"))
+    return _compare_blocks(members, threshold).union(within_core)
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -175,8 +204,8 @@ def _centres(members: DataFrame) -> DataFrame:
     return sums.groupBy("component").agg(vector).withColumn("centre", _unit(F.col("centre")))
 
 
-def _compare_fringe(members: DataFrame, threshold: float) -> DataFrame:
-    """Partial link counts from tiles, each of a fringe block and itself or a later block."""
+def _compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
+    """Partial link counts within the fringe and between the zones. No pair leaves its task."""
 
     def count(tile: Run) -> Run:
         rows, columns = tile["block"] == tile["first"], tile["block"] == tile["second"]
@@ -184,24 +213,26 @@ def _compare_fringe(members: DataFrame, threshold: float) -> DataFrame:
         links = _link_matrix(nodes[rows], units[rows], nodes[columns], units[columns], threshold)
         n_linked = np.zeros(len(nodes), np.int64)
         n_linked[rows], n_linked[columns] = links @ weights[columns], weights[rows] @ links
-        return {"node": nodes, "component": tile["component"], "n_linked": n_linked}
+        return {"node": nodes, "n_linked": n_linked}
+
+    def blocks(start: Column, stop: Column) -> Column:
+        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
 
-    core, n_core, n_fringe = F.col("core"), F.col("core_blocks"), F.col("fringe_blocks")
-    scatter = F.xxhash64("node")
-    block = F.when(core, n_fringe + F.pmod(scatter, n_core)).otherwise(F.pmod(scatter, n_fringe))
-    n_partners = F.when(core, n_fringe).otherwise(n_fringe + n_core)
+    zone, firsts = F.col("zone"), F.col("first_blocks")
+    own_start, own_stop = firsts[zone], firsts[zone + 1]
+    onwards = F.when(zone == FRINGE, own_start).otherwise(own_stop)
+    partners = F.concat(blocks(firsts[0], own_start), blocks(onwards, F.element_at(firsts, -1)))
     tile = ["component", "first", "second"]
     tiles = (
-        members.where(n_fringe > 0)
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+        members.withColumn("block", own_start + F.pmod(F.xxhash64("node"), own_stop - own_start))
+        .withColumn("partner", F.explode(partners))
         .withColumn("first", F.least("block", "partner"))
         .withColumn("second", F.greatest("block", "partner"))
         .select(*tile, "block", "node", "weight", "unit")
         .repartition(*tile)
         .sortWithinPartitions(*tile)
     )
-    return map_runs(tiles, tile, count, "node bigint, component bigint, n_linked bigint")
+    return map_runs(tiles, tile, count, "node bigint, n_linked bigint")
 
 
 def _link_matrix(
