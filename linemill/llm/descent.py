@@ -110,9 +110,10 @@ def descend(edges: DataFrame, codes: DataFrame, descent: Descent, scratch: Scrat
     is_link = F.col("similarity") >= descent.threshold - CODE_ERROR
     limit, n_before = descent.neighbours, -1
     while True:
-        ranked = edges.withColumn("rank", _rank("node", "neighbour")).where(F.col("rank") <= limit)
-        listed = ranked.where(is_link | (F.col("rank") <= descent.neighbours))
-        graph = scratch.save(listed.distinct())
+        # A hub is proposed the same edges by many neighbourhoods, so they are merged by pair first.
+        ranked = edges.distinct().withColumn("rank", _rank("node", "neighbour"))
+        listed = ranked.where(F.col("rank") <= limit)
+        graph = scratch.save(listed.where(is_link | (F.col("rank") <= descent.neighbours)))
         n_edges, n_links, n_saturated = graph.agg(
             F.count("*"), F.count_if(is_link), F.count_if(is_link & (F.col("rank") == limit))
         ).first()
@@ -144,8 +145,7 @@ def _local_join(graph: DataFrame, codes: DataFrame, descent: Descent, limit: int
 
 
 def _rank(owner: str, other: str) -> Column:
-    """An edge's place in its owner's list. Sums of codes are exact, so repeats of an edge tie."""
-    return F.dense_rank().over(Window.partitionBy(owner).orderBy(F.desc("similarity"), other))
+    return F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("similarity"), other))
 
 
 def _decode(codes: np.ndarray) -> np.ndarray:
@@ -153,6 +153,7 @@ def _decode(codes: np.ndarray) -> np.ndarray:
 
 
 def _similarities(rows: Run) -> np.ndarray:
+    """Sums of half-precision products are exact in doubles, so a pair always gets the same."""
     vectors = _decode(rows["code"])
     similarities = vectors @ vectors.T
     np.fill_diagonal(similarities, -np.inf)
