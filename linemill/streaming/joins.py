@@ -12,14 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.operators.joins import fill_misses, join_inner, join_left, lookup_entries
+from linemill.plans.bitmap import split_by_keys
 from linemill.plans.lineage import checkpoint
 from linemill.plans.sizing import fits_broadcast, looks_small
 from linemill.sources.stored import StoredTable
 from linemill.streaming.outputs import StreamJob, batch_receipt, read_appended, write_batch
 
-# A bitmap of 2**26 bits is at most a million rows of two numbers.
-KEY_BITS = 26
-
 
 def lookup_stream(
     facts: DataFrame, dim: DataFrame, on: str, order_by: str, default: str | None, folder: str
@@ -80,20 +78,11 @@ def possible_partners(history: DataFrame, new: DataFrame, on: str) -> DataFrame:
     """The rows of ``history`` whose key is among those of ``new``, and few others, unshuffled.
 
     The scan skips pages outside the range of the new keys. What it reads is tested against a bitmap
-    of their hashes, which has ``2 ** KEY_BITS`` bits at most however many keys there are.
+    of their hashes, whose size is bounded however many keys there are.
     """
     least, greatest = new.agg(F.min(on), F.max(on)).first()
-    slot = F.shiftrightunsigned(F.xxhash64(on), 64 - KEY_BITS)
-    word, place = F.shiftright(slot, 6).alias("_word"), (slot % 64).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    bitmap = new.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
-    return (
-        history.where(F.col(on).between(least, greatest))
-        .select("*", word)
-        .join(F.broadcast(bitmap), "_word")
-        .where(F.getbit("_bits", place) == 1)
-        .select(history.columns)
-    )
+    possible, _ = split_by_keys(history.where(F.col(on).between(least, greatest)), new, on)
+    return possible
 
 
 def _probe(new: DataFrame, history: DataFrame, on: str) -> DataFrame:

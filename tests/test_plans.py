@@ -3,7 +3,9 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from linemill.plans import bitmap
 from linemill.plans.lineage import new_folder, shared_folder
 from linemill.plans.sizing import collect_bounded
 from tests.support import QUERIES, plan, settings
@@ -81,3 +83,11 @@ def test_a_cluster_gets_no_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_bitmap_passes_every_partner_and_few_other_rows(spark, monkeypatch):
+    monkeypatch.setattr(bitmap, "WORD_ADDRESS_BITS", 10)
+    candidates = spark.range(40_000).select(F.col("id").cast("int"))
+    possible, others = bitmap.split_by_keys(candidates, spark.range(0, 40_000, 10), "id")
+    assert possible.where("id % 10 = 0").count() == 4000
+    assert possible.count() == 40_000 - others.count() < 4000 + 0.03 * 36_000
