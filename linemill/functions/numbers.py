@@ -1,4 +1,4 @@
-"""Strict number parsing, on top of Spark's more lenient casts."""
+"""Strict number parsing, on top of Spark's more lenient casts, and exact totals."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from linemill.functions.strings import PADDING_PATTERN, is_unpadded
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 TIE_DECIMALS = 9
+HALF_WORD = 1 << 32
 
 
 def parse_integer(text: Column, padded: bool = False) -> Column:
@@ -29,6 +30,18 @@ def parse_decimal(text: Column, padded: bool = False) -> Column:
     return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
 
 
+def exact_sum(integer: Column) -> Column:
+    """The total of 64-bit integers. It fails if it does not fit, but not for the order of its rows.
+
+    The upper and lower halves are summed apart, which is far cheaper than summing decimals. Both
+    keep their number's sign, so either can overflow only after two billion numbers of ten digits.
+    """
+    upper = F.sum(F.call_function("div", integer, F.lit(HALF_WORD)))
+    lower = F.sum(integer % HALF_WORD)
+    whole = (upper.cast("decimal(20,0)") * HALF_WORD + lower).cast("bigint")
+    return F.when(upper == 0, lower).otherwise(whole)
+
+
 def is_finite(number: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
     return F.abs(number) < math.inf

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.numbers import exact_sum
 from linemill.jobs.results import protect_sources
 from linemill.operators.joins import attach
 from linemill.operators.relational import select_project
@@ -48,10 +49,11 @@ def high_earners(employees: DataFrame, cols: Sequence[str] = ("emp_id", "salary"
 
 def department_summary(employees: DataFrame) -> DataFrame:
     """Head count, payroll, mean salary and number of high earners per department."""
+    payroll = exact_sum(F.col("salary"))
     return employees.groupBy("dept_id").agg(
         F.count("*").alias("n"),
-        F.sum("salary").alias("total_salary"),
-        (F.sum("salary") / F.count("*")).alias("mean_salary"),
+        payroll.alias("total_salary"),
+        (payroll / F.count("*")).alias("mean_salary"),
         F.count_if(F.col("salary") >= HIGH_SALARY).alias("n_high"),
     )
 

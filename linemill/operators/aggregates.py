@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.functions.numbers import tie_rounded
+from linemill.functions.numbers import exact_sum, tie_rounded
 from linemill.operators.ordering import require_positive, with_place
 
 
@@ -18,7 +18,11 @@ def group_count(df: DataFrame, *keys: Column | str, name: str = "n") -> DataFram
 
 def group_sums(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sum of every column that is not a key, under the column's own name."""
-    sums = [F.sum(name).alias(name) for name in df.columns if name not in keys]
+    sums = [
+        (exact_sum if kind == "bigint" else F.sum)(F.col(name)).alias(name)
+        for name, kind in df.dtypes
+        if name not in keys
+    ]
     return df.groupBy(*keys).agg(*sums)
 
 

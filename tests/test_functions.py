@@ -3,12 +3,14 @@
 import math
 import re
 from datetime import date, timedelta
-from itertools import product
+from itertools import permutations, product
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linemill.functions import dates, numbers, strings
+from linemill.operators.aggregates import group_sums
 from tests.awkward_tables import ODD_DATES, ODD_PIECES
 from tests.support import frame, rows, settings
 
@@ -103,3 +105,19 @@ def test_unknown_date_order_is_rejected(spark):
 def test_a_null_does_not_shift_rendered_fields(spark):
     table = frame(spark, "a string, b bigint, c double", [("100%", None, 4.0)])
     assert rows(table.select(strings.render("{{{a}|{b}|{c}}}"))) == [("{100%||4.0}",)]
+
+
+def test_a_total_that_fits_is_exact_in_every_order_of_its_rows(spark):
+    most, least = 2**63 - 1, -(2**63)
+    cases = [(most, 5, -5), (least, -1, 1), (most, most, least), (2**32, -1, None), (-7, 3, 2**31)]
+    groups = [order for case in cases for order in permutations(case)]
+    given = [(key, amount) for key, group in enumerate(groups) for amount in group]
+    amounts = frame(spark, "key int, amount bigint", [*given, (-1, None)]).coalesce(1)
+    totals = {key: sum(filter(None, group)) for key, group in enumerate(groups)}
+    assert dict(rows(group_sums(amounts, ["key"]))) == {**totals, -1: None}
+
+
+@pytest.mark.parametrize("amounts", [(2**63 - 1, 1), (-(2**63), -1)])
+def test_a_total_beyond_64_bits_fails(spark, amounts):
+    with pytest.raises(PySparkException, match="(?i)overflow"):
+        group_sums(frame(spark, "amount bigint", zip(amounts)), []).collect()
