@@ -26,7 +26,7 @@ from linemill.llm.batches import map_text, rows_as_lists, struct_array
 from linemill.llm.columns import spare_name, whole_text
 from linemill.llm.components import connected_components, with_component
 from linemill.llm.prefix_join import join_remaining
-from linemill.llm.scratch import Scratch, join_ids
+from linemill.llm.scratch import Scratch, join_ids, without_ids
 from linemill.llm.words import HASH_MULTIPLIER, KEEP_PUNCTUATION, split_words, window_hashes
 from linemill.plans.lineage import checkpoint
 
@@ -132,20 +132,15 @@ def drop_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
     Rows with a null id belong to no group and stay.
     """
-    groups, other = find_near_duplicates(documents, minhash), spare_name()
+    groups, row = find_near_duplicates(documents, minhash), spare_name()
     ids = documents.select("doc_id").dropna()
     repeated = checkpoint(ids.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
-
-    def by_id(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-        listed = listed.select(F.col("doc_id").alias(other))
-        return join_ids(rows, listed, how, F.col("doc_id") == F.col(other))
-
-    kept = by_id(documents, groups.where(~F.col("kept")), "left_anti")
+    kept = without_ids(documents, groups.where(~F.col("kept")))
     if repeated.isEmpty():
         return kept
-    one_row = F.min_by(F.struct("*"), F.xxhash64("text")).alias(other)
-    once = by_id(kept, repeated, "left_semi").groupBy("doc_id").agg(one_row).select(f"{other}.*")
-    return by_id(kept, repeated, "left_anti").union(once)
+    one_row = F.min_by(F.struct("*"), F.xxhash64("text")).alias(row)
+    once = join_ids(kept, repeated).groupBy("doc_id").agg(one_row).select(f"{row}.*")
+    return without_ids(kept, repeated).union(once)
 
 
 def _sketch(documents: DataFrame, minhash: MinHash) -> DataFrame:
@@ -177,7 +172,7 @@ def _link(nodes: DataFrame, documents: DataFrame, minhash: MinHash, scratch: Scr
     members = scratch.save(bands.join(scratch.save(shared.where(F.col("size") > 1)), "bucket"))
     candidates = scratch.save(members.select(F.col("node").alias("doc_id")).distinct())
     texts = scratch.save(
-        join_ids(documents, candidates, "left_semi")
+        join_ids(documents, candidates)
         .groupBy(F.col("doc_id").alias("node"))
         .agg(F.min_by(whole_text(), F.xxhash64("text")).alias("text"))
     )

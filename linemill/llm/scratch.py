@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.llm.columns import spare_name
+from linemill.plans.bitmap import split_by_keys
 from linemill.plans.lineage import shared_folder
 from linemill.sources.filesystem import OwnFolders
 
@@ -43,8 +45,27 @@ class Scratch:
         return self._spark.read.schema(df.schema).parquet(path)
 
 
-def join_ids(
-    documents: DataFrame, ids: DataFrame, how: str, on: str | Column = "doc_id"
-) -> DataFrame:
-    """Join documents with a narrow table of ids: by broadcast if it is counted to be small."""
-    return documents.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, on, how)
+def join_ids(rows: DataFrame, ids: DataFrame, on: str = "doc_id") -> DataFrame:
+    """The rows that a narrow table of distinct ids names, followed by its other columns.
+
+    Ids that are counted to be few are broadcast. Of more, a bitmap is broadcast instead, and only
+    the rows that pass it are shuffled.
+    """
+    if ids.count() <= MAX_BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    else:
+        rows, _ = split_by_keys(rows, ids, on)
+    listed = spare_name()
+    return rows.join(ids.withColumnRenamed(on, listed), F.col(on) == F.col(listed)).drop(listed)
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, on: str = "doc_id") -> DataFrame:
+    """The rows that ``join_ids`` leaves out, those with a null id among them. As few are moved."""
+    listed = spare_name()
+    named, is_match = ids.select(F.col(on).alias(listed)), F.col(on) == F.col(listed)
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return rows.join(F.broadcast(named), is_match, "left_anti")
+    possible, others = split_by_keys(rows, ids, on)
+    # Spark would move an anti join ahead of the bitmap, and so shuffle every row after all.
+    unmatched = possible.join(named, is_match, "left").where(F.isnull(listed)).drop(listed)
+    return others.union(unmatched)

@@ -119,7 +119,7 @@ def fit_toxicity(
     """
     with Scratch(documents.sparkSession) as scratch:
         labels = scratch.save(binary_labels(labels))
-        labelled = join_ids(documents.select("doc_id", "text"), labels, "inner")
+        labelled = join_ids(documents.select("doc_id", "text"), labels)
         models = _estimate(scratch.save(_count_expressions(labelled)), max_expressions)
 
         def difference(texts: pa.Array) -> pa.Array:
