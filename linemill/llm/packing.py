@@ -2,7 +2,8 @@
 
 Only a document longer than the longest sequence is cut. The pieces are hashed into shards of a
 bounded size, and each shard is packed in one task. That single shuffle carries two bytes a token,
-mixes sources and copies evenly, and makes the result independent of the input's partitions.
+mixes sources and copies evenly, and makes the result independent of the input's partitions. A row
+that is repeated, id and all, more often than a shard can hold is counted and shared among shards.
 
 A sequence is one row of ``SEQUENCE_SCHEMA``. Its segment ``i`` is the range from
 ``cu_seqlens[i]`` to ``cu_seqlens[i + 1]``, and holds the tokens of document ``doc_ids[i]`` from
@@ -22,6 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,22 +103,50 @@ def _pack(
 ) -> DataFrame:
     if max_tokens < 1:
         raise ValueError("a sequence needs room for at least one token")
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
-    n_shards = math.ceil((documents.agg(F.sum(row_bytes)).first()[0] or 1) / shard_bytes)
-    shard = F.pmod(F.xxhash64("doc_id", "token_start", "ids"), F.lit(n_shards)).cast("int")
+    n_bytes, most_repeated_bytes = _measure(documents)
+    n_shards = math.ceil(n_bytes / shard_bytes)
+    home = F.pmod(F.xxhash64("doc_id", "token_start", "ids"), F.lit(n_shards))
+    shard = ((home + F.col("bundle")) % n_shards).cast("int")
     padding = unsigned_type(encoding.n_vocab).type(encoding.eot_token)
     ramp = np.arange(max_tokens, dtype=unsigned_type(max_tokens))
 
     def pack_shard(pieces: pa.Table) -> pa.Table:
-        pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "token_start", "ids")])
+        keys = [(name, "ascending") for name in ("doc_id", "token_start", "ids")]
+        order = pc.sort_indices(pieces, keys).to_numpy()
+        pieces = pieces.take(np.repeat(order, pieces["copies"].to_numpy()[order]))
         return _assemble(pieces, *planner(pieces["n_tokens"].to_numpy()), padding, ramp)
 
-    pieces = token_pieces(documents, encoding, max_tokens).withColumn("shard", shard)
+    pieces = token_pieces(documents, encoding, max_tokens)
+    if most_repeated_bytes < shard_bytes:
+        pieces = pieces.withColumns({"bundle": F.lit(0), "copies": F.lit(1)})
+    else:
+        pieces = _bundle_copies(pieces, shard_bytes)
+    pieces = pieces.withColumn("shard", shard).drop("bundle")
     # Hashing so few shards would give some tasks several times the load of others.
     dealt = pieces.repartitionById(min(n_shards, shuffle_partitions(pieces.sparkSession)), "shard")
     return dealt.groupBy("shard").applyInArrow(pack_shard, SEQUENCE_SCHEMA)
 
 
+def _measure(documents: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most that one id has beside those of its largest row."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + ROW_BYTES
+    by_id = documents.groupBy("doc_id").agg(F.sum(size).alias("all"), F.max(size).alias("largest"))
+    n_bytes, repeated = by_id.agg(F.sum("all"), F.max(F.col("all") - F.col("largest"))).first()
+    return n_bytes or 1, repeated or 0
+
+
+def _bundle_copies(pieces: DataFrame, shard_bytes: int) -> DataFrame:
+    """Equal pieces as one row per ``bundle`` of so many ``copies`` as one shard can hold."""
+    per_bundle = F.ceil(shard_bytes / (F.col("n_tokens") - 1 + ROW_BYTES))
+    remaining = F.posexplode(F.sequence("count", F.lit(1), -per_bundle))
+    return (
+        pieces.groupBy(pieces.columns)
+        .count()
+        .select(*pieces.columns, remaining.alias("bundle", "copies"))
+        .withColumn("copies", F.least("copies", per_bundle))
+    )
+
+
 def _assemble(
     pieces: pa.Table,
     bins: np.ndarray,

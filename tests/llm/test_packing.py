@@ -122,6 +122,20 @@ def test_repeated_rows_null_ids_and_no_rows(spark, encoding):
     assert packing.pack_variable_length(documents.limit(0), encoding, COSTS).count() == 0
 
 
+def test_a_flood_of_one_row_is_shared_among_the_shards(spark, encoding):
+    given = [(1, "a b c")] * 2000 + [(None, "d")] * 1000 + [(2, "e"), (2, "e"), (3, "f")]
+    documents = frame(spark, "doc_id bigint, text string", given)
+    first, second = (
+        packing.pack_fixed_length(documents.repartition(n), encoding, 16, 10_000).collect()
+        for n in (1, 5)
+    )
+    assert sorted(first) == sorted(second)
+    segments = [(row.sequence_id >> 32, doc_id) for row in first for doc_id in row.doc_ids]
+    assert Counter(doc_id for _, doc_id in segments) == {1: 2000, None: 1000, 2: 2, 3: 1}
+    assert sum(row.n_tokens for row in first) == 2000 * 4 + 1003 * 2
+    assert max(Counter(segments).values()) <= 10_000 / packing.ROW_BYTES
+
+
 @pytest.mark.parametrize("character", " \na")
 def test_millions_of_one_character_are_encoded_without_loss(encoding, character):
     text = character * 2_000_000 + "end"
