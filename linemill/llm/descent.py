@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linemill.llm.batches import Run, binary_array, map_runs, rows_as_lists
+from linemill.llm.batches import Run, binary_array, list_array, map_runs, offsets_of, rows_as_lists
 from linemill.llm.components import as_stars
-from linemill.llm.scratch import Scratch
+from linemill.llm.scratch import Scratch, join_ids
 
 EDGES = "node bigint, neighbour bigint, similarity double"
 # Half precision is off by at most 2^-11 of each component, so a cosine by about half of this.
@@ -58,14 +58,31 @@ class Descent:
         return math.cos(2 * math.acos(self.threshold)) - CODE_ERROR
 
 
-def half_precision(unit: str) -> Column:
-    """The code of the unit vector in that column."""
+def unit_vectors(vectors: pa.Array) -> pa.Array:
+    """Vectors that are not zero, as doubles of length 1, without overflow of their squares."""
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(float)
+    sizes = pc.list_value_length(vectors).to_numpy()
+    offsets = offsets_of(sizes)
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), offsets[:-1]), sizes)
+    values /= np.repeat(np.sqrt(np.add.reduceat(values * values, offsets[:-1])), sizes)
+    return list_array(values, offsets)
+
+
+def half_precision(vector: str) -> Column:
+    """The code of the direction of the vector in that column."""
 
     def encode(vectors: pa.Array) -> pa.Array:
-        halves, offsets = vectors.flatten().to_numpy().astype("<f2"), vectors.offsets.to_numpy()
-        return binary_array(halves, (offsets - offsets[0]) * halves.itemsize).cast(pa.binary())
+        units = unit_vectors(vectors)
+        halves, offsets = units.flatten().to_numpy().astype("<f2"), units.offsets.to_numpy()
+        return binary_array(halves, offsets * halves.itemsize).cast(pa.binary())
+
+    return F.arrow_udf(encode, "binary")(vector)
+
 
-    return F.arrow_udf(encode, "binary")(unit)
+def at_ends(points: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The points whose ``node`` has an edge. Those without, usually most, are not moved."""
+    ends = edges.select(F.explode(F.array("node", "neighbour")).alias("node")).distinct()
+    return join_ids(points, scratch.save(ends), "node")
 
 
 def seed_edges(codes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
@@ -108,6 +125,7 @@ def descend(edges: DataFrame, codes: DataFrame, descent: Descent, scratch: Scrat
     Each edge of the result has its ``rank`` in its node's list, from 1.
     """
     is_link = F.col("similarity") >= descent.threshold - CODE_ERROR
+    codes = scratch.save(at_ends(codes.select("node", "code"), edges, scratch))
     limit, n_before = descent.neighbours, -1
     while True:
         # A hub is proposed the same edges by many neighbourhoods, so they are merged by pair first.
@@ -139,7 +157,7 @@ def _local_join(graph: DataFrame, codes: DataFrame, descent: Descent, limit: int
     members = graph.select(F.col("node").alias("centre"), F.col("neighbour").alias("node")).union(
         listing.select("neighbour", F.explode(F.array("node", "neighbour")))
     )
-    members = members.distinct().join(codes.select("node", "code"), "node")
+    members = members.distinct().join(codes, "node")
     gathered = members.repartition("centre").sortWithinPartitions("centre", "node")
     return map_runs(gathered, ["centre"], among_members, EDGES)
 

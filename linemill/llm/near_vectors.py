@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from linemill.llm.batches import Run, map_runs
 from linemill.llm.columns import draw, let
 from linemill.llm.components import connected_components, with_component
-from linemill.llm.descent import CODE_ERROR, Descent, descend, half_precision, seed_edges
+from linemill.llm.descent import (
+    CODE_ERROR,
+    Descent,
+    at_ends,
+    descend,
+    half_precision,
+    seed_edges,
+    unit_vectors,
+)
 from linemill.llm.scratch import Scratch
 from linemill.plans.lineage import checkpoint
 
@@ -89,8 +97,7 @@ def _points(rows: DataFrame, digests: DataFrame) -> DataFrame:
     weights = digests.groupBy("digest").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("weight")
     )
-    points = rows.drop("vec_id").dropDuplicates(["digest"]).join(weights, "digest")
-    return points.withColumn("unit", _unit(F.col("embedding"))).drop("embedding")
+    return rows.drop("vec_id").dropDuplicates(["digest"]).join(weights, "digest")
 
 
 def _unit(vector: Column) -> Column:
@@ -110,7 +117,7 @@ def _dot(left: Column, right: Column) -> Column:
 
 def _search(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[DataFrame, float]:
     """``(node, component, n_linked)`` for the points that link with others, and the recall."""
-    codes = scratch.save(points.select("node", "space", half_precision("unit").alias("code")))
+    codes = scratch.save(points.select("node", "space", half_precision("embedding").alias("code")))
     truth = scratch.save(_true_link_counts(points, descent))
     is_chain, edges, recall = F.isnan("similarity"), None, 0.0
     for attempt in range(descent.max_attempts):
@@ -118,10 +125,11 @@ def _search(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[Data
         edges = seeds if edges is None else edges.union(seeds)
         graph = descend(edges.where(~is_chain), codes, descent, scratch)
         edges = graph.drop("rank").union(edges.where(is_chain))
-        links = scratch.save(_links(graph, points, descent.threshold))
+        near = scratch.save(_near_points(points, edges, descent.threshold, scratch))
+        links = scratch.save(_links(graph, near, descent.threshold))
         chains = edges.where(is_chain).select(links.columns)
         components = connected_components(links.union(chains), scratch)
-        members = scratch.save(_members(points, components, graph, descent))
+        members = scratch.save(_members(near, components, graph, descent))
         counts = _listed_counts(links, members).union(
             _crowded_counts(members, descent.threshold, scratch)
         )
@@ -134,6 +142,15 @@ def _search(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[Data
     raise RuntimeError(f"recall is only {recall:.3f} after {descent.max_attempts} attempts")
 
 
+def _near_points(
+    points: DataFrame, edges: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
+    """``(node, weight, unit)`` for the points that may link, as only they need double precision."""
+    may_link = F.isnan("similarity") | (F.col("similarity") - threshold >= -CODE_ERROR)
+    near = at_ends(points.select("node", "weight", "embedding"), edges.where(may_link), scratch)
+    return near.select("node", "weight", _unit(F.col("embedding")).alias("unit"))
+
+
 def _links(graph: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
     """The edges that reach the threshold, each once; double precision decides the close ones."""
     ends, margin = ("node", "neighbour"), F.col("similarity") - threshold
@@ -244,8 +261,9 @@ def _link_matrix(
 
 def _true_link_counts(points: DataFrame, descent: Descent) -> DataFrame:
     """``(node, n_true)`` for the audited points that have links, from a search of all points."""
-    points = points.select("node", "space", "weight", "unit")
+    points = points.select("node", "space", "weight", "embedding")
     sample = points.orderBy(draw("node")).limit(descent.audit_queries).toArrow()
+    sample = sample.append_column("unit", unit_vectors(sample["embedding"].combine_chunks()))
     queries = points.sparkSession.sparkContext.broadcast(
         tuple(sample[name].to_numpy() for name in ("node", "space", "unit"))
     )
@@ -254,7 +272,8 @@ def _true_link_counts(points: DataFrame, descent: Descent) -> DataFrame:
         query_nodes, query_spaces, query_units = queries.value
         n_true = np.zeros(len(query_nodes), np.int64)
         for batch in batches:
-            nodes, spaces, weights, units = (column.to_numpy(False) for column in batch.columns)
+            nodes, spaces, weights = (column.to_numpy() for column in batch.columns[:3])
+            units = unit_vectors(batch["embedding"]).to_numpy(zero_copy_only=False)
             for space in np.intersect1d(spaces, query_spaces):
                 asking, rows = query_spaces == space, np.flatnonzero(spaces == space)
                 asked = query_nodes[asking], query_units[asking]
