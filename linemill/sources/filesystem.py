@@ -42,6 +42,13 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toString()
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder that holds few; none if it is not there."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files of a folder."""
     system, location = _locate(spark, path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from bisect import bisect_left
 from collections import deque
@@ -17,6 +18,8 @@ from linemill.sources import filesystem
 SMALL_FOLDER_BYTES = 1024**3
 # A larger one is rewritten once the folders after it have grown to this share of it.
 REWRITE_SHARE = 0.5
+# A version names so many of the latest deliveries. Each earlier one has a marker file instead.
+RECENT_RECEIPTS = 100
 
 # What has been merged: per delivery name, the last of its numbered batches.
 Receipts = Mapping[str, int]
@@ -24,16 +27,12 @@ Receipts = Mapping[str, int]
 
 @dataclass(frozen=True)
 class Version:
-    """One complete state of a table: its folders with their sizes, oldest first."""
+    """One complete state of a table: its folders' sizes and its recent receipts, oldest first."""
 
     number: int = 0
     folders: dict[str, int] = field(default_factory=dict)
     receipts: dict[str, int] = field(default_factory=dict)
 
-    def holds(self, receipts: Receipts) -> bool:
-        """Whether all of these deliveries are already in it."""
-        return all(self.receipts.get(name, -1) >= batch for name, batch in receipts.items())
-
 
 class StoredTable:
     """A table under ``path`` for one writer at a time.
@@ -82,7 +81,7 @@ class StoredTable:
         costs in proportion to the deliveries and not to the table.
         """
         current = self.version()
-        if receipts and current.holds(receipts):
+        if receipts and self._holds(current, receipts):
             return
         small_bytes = SMALL_FOLDER_BYTES if self.small_bytes is None else self.small_bytes
         kept = _settled(current.folders, small_bytes)
@@ -92,7 +91,7 @@ class StoredTable:
     def replace(self, rows: DataFrame, receipts: Receipts | None = None) -> None:
         """Make ``rows`` the whole table, unless it already holds their ``receipts``."""
         current = self.version()
-        if not (receipts and current.holds(receipts)):
+        if not (receipts and self._holds(current, receipts)):
             self._publish(current, {}, rows, receipts)
 
     def compact(self) -> None:
@@ -128,7 +127,7 @@ class StoredTable:
         version = Version(
             number=current.number + 1,
             folders={**kept, folder: filesystem.size(self.spark, location)},
-            receipts={**current.receipts, **(receipts or {})},
+            receipts=self._roll_receipts(current.receipts, receipts or {}),
         )
         text = json.dumps(asdict(version))
         filesystem.publish_text(self.spark, self._version_path(version.number), text)
@@ -137,6 +136,33 @@ class StoredTable:
             for name in self._superseded.popleft():
                 self._own.discard(name)
 
+    def _holds(self, current: Version, receipts: Receipts) -> bool:
+        """Whether all of these deliveries are already in the table."""
+
+        def last_batch(name: str) -> int:
+            if name in current.receipts:
+                return current.receipts[name]
+            markers = filesystem.list_names(self.spark, self._marker_folder(name))
+            return max((int(marker) for marker in markers if marker.isdigit()), default=-1)
+
+        return all(last_batch(name) >= batch for name, batch in receipts.items())
+
+    def _roll_receipts(self, published: Receipts, new: Receipts) -> dict[str, int]:
+        """The next version's receipts, after writing markers for those that it has no room for.
+
+        Only published receipts get markers, so these stay true if the next version never appears.
+        """
+        earlier = deque(receipt for receipt in published.items() if receipt[0] not in new)
+        while earlier and len(earlier) + len(new) > RECENT_RECEIPTS:
+            name, batch = earlier.popleft()
+            marker = f"{self._marker_folder(name)}/{batch}"
+            if not filesystem.exists(self.spark, marker):
+                filesystem.publish_text(self.spark, marker, name)
+        return {**dict(earlier), **new}
+
+    def _marker_folder(self, delivery: str) -> str:
+        return f"{self.path}/receipts/{hashlib.sha256(delivery.encode()).hexdigest()}"
+
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 

@@ -30,6 +30,18 @@ def test_a_delivery_counts_once(table):
     assert_rows(table.read(), [(1, 30)])
 
 
+def test_old_receipts_leave_the_version_and_still_count(table, monkeypatch):
+    monkeypatch.setattr(stored, "RECENT_RECEIPTS", 2)
+    add(table, [(1, 1)], {"a/1": 3})
+    add(table, [(1, 1)], {"b": 0})
+    with stopping_before_publish():
+        add(table, [(1, 1)], {"c": 0})
+    for receipts in ({"c": 0}, {"a/1": 2}, {"a/1": 3}, {"a/1": 4}, {"b": 0}, {"d": 0}, {"c": 0}):
+        add(table, [(1, 1)], receipts)
+    assert table.version().receipts == {"a/1": 4, "d": 0}
+    assert_rows(table.read(), [(1, 5)])
+
+
 def test_the_latest_of_many_versions_is_read(table):
     for batch in range(9):
         add(table, [(1, 1)], {"stream": batch})
