@@ -10,6 +10,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.batches import offsets_of, slices
+from linemill.llm.batches import SLICE_BYTES, offsets_of
 from linemill.llm.columns import whole_text
 from linemill.llm.tokens import END_OF_TEXT
 from linemill.plans.lineage import checkpoint
@@ -31,6 +33,8 @@ FORMATTED_SCHEMA = (
 MAX_CONVERSATION_BYTES = 2 << 20
 # What a turn takes beside its text.
 TURN_BYTES = 32
+# Turns that tie are divided among tasks by so many characters, and then sorted by all of them.
+RANGE_KEY_CHARS = 64
 
 Turn = tuple[str, str]
 
@@ -108,8 +112,8 @@ def format_conversations(
     role or text is empty, and the rows with a null ``conv_id`` are one conversation.
 
     ``part`` is null, unless a conversation has more than ``max_bytes``. That one is cut between
-    turn numbers, so that no task holds all of it; its rows, joined in order of ``part``, are the
-    text, ids and mask of the whole.
+    turns, however they are numbered, into parts of at most that size or of a single turn. Its rows,
+    joined in order of ``part``, are the text, ids and mask of the whole.
     """
     if missing := set(template.markers) - encoding.special_tokens_set:
         raise ValueError(f"the encoding has no token for the markers {sorted(missing)}")
@@ -117,9 +121,8 @@ def format_conversations(
     shared = turns.sparkSession.sparkContext.broadcast((encoding, np.array([*map(len, tokens)])))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in slices(batch["size"].to_numpy()):
-                yield _encode(batch[rows], template, *shared.value)
+        for parts in _chunks(_gather(batches, max_bytes), SLICE_BYTES):
+            yield _encode(parts, template, *shared.value)
 
     turns = turns.select(
         F.col("conv_id").cast("bigint"),
@@ -127,14 +130,7 @@ def format_conversations(
         F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
         whole_text().alias("text"),
     ).withColumn("size", F.octet_length("text") + F.octet_length("role") + TURN_BYTES)
-    in_order = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", "text")
-    return (
-        _with_parts(turns, max_bytes)
-        .repartition("conv_id", "part")
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(in_order)).alias("turns"), F.sum("size").alias("size"))
-        .mapInArrow(encode, FORMATTED_SCHEMA)
-    )
+    return _in_order(turns, max_bytes).mapInArrow(encode, FORMATTED_SCHEMA)
 
 
 def loss_mask(token_offsets: np.ndarray, learned_spans: Iterable[tuple[int, int]]) -> np.ndarray:
@@ -147,30 +143,56 @@ def loss_mask(token_offsets: np.ndarray, learned_spans: Iterable[tuple[int, int]
     return mask
 
 
-def _with_parts(turns: DataFrame, max_bytes: int) -> DataFrame:
-    """Give each turn of an oversized conversation the number of its range of turn numbers."""
+def _in_order(turns: DataFrame, max_bytes: int) -> DataFrame:
+    """The turns sorted into ranges that divide only oversized conversations.
+
+    The turns of those have a ``place`` that rises over all ranges; that of the others is null.
+    """
     turns = turns.withColumn("key", F.struct("conv_id"))
-    number = F.col("turn").cast("double")
-    extents = turns.groupBy("key").agg(
-        F.ceil(F.sum("size") / max_bytes).alias("n_parts"),
-        F.min(number).alias("first"),
-        (F.max(number) - F.min(number) + 1).alias("extent"),
-    )
-    oversized = checkpoint(extents.where(F.col("n_parts") > 1))
+    sizes = turns.groupBy("key").agg((F.sum("size") > max_bytes).alias("oversized"))
+    oversized = checkpoint(sizes.where("oversized"))
     if fits_broadcast(oversized):
         turns = turns.join(F.broadcast(oversized), "key", "left")
     else:
         turns = find_hot_keys(turns, oversized, ["key"], "left").join(turns, oversized, "left")
-    part = F.floor((number - F.col("first")) / F.col("extent") * F.col("n_parts"))
-    return turns.withColumn("part", F.coalesce(part, F.col("n_parts") + 1))
+    order, is_cut = [F.isnull("turn"), F.col("turn"), F.col("role")], F.col("oversized")
+    borders = (F.when(is_cut, key) for key in (*order, F.left("text", F.lit(RANGE_KEY_CHARS))))
+    place = F.when(is_cut, F.monotonically_increasing_id()).alias("place")
+    return (
+        turns.repartitionByRange("conv_id", *borders)
+        .sortWithinPartitions("conv_id", *order, "text")
+        .select("conv_id", place, "role", "text", "size")
+    )
+
+
+def _gather(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[dict]:
+    """Each conversation of the sorted turns, or each part of an oversized one."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for conv_id, own in groupby(rows, itemgetter("conv_id")):
+        for turns in _chunks(own, max_bytes):
+            size = sum(turn["size"] for turn in turns)
+            yield {"conv_id": conv_id, "part": turns[0]["place"], "turns": turns, "size": size}
+
+
+def _chunks(items: Iterable[dict], max_bytes: int) -> Iterator[list[dict]]:
+    """Consecutive items whose ``size`` adds up to ``max_bytes`` at most. A larger one is alone."""
+    held, n_bytes = [], 0
+    for item in items:
+        if held and n_bytes + item["size"] > max_bytes:
+            yield held
+            held, n_bytes = [], 0
+        held.append(item)
+        n_bytes += item["size"]
+    if held:
+        yield held
 
 
 def _encode(
-    rows: pa.RecordBatch, template: ChatTemplate, encoding: tiktoken.Encoding, sizes: np.ndarray
+    parts: list[dict], template: ChatTemplate, encoding: tiktoken.Encoding, sizes: np.ndarray
 ) -> pa.RecordBatch:
     """``sizes`` holds the number of bytes that each token id stands for."""
     texts, ids, masks, markers = [], [], [], set(template.markers)
-    for turns in rows["turns"].to_pylist():
+    for turns in map(itemgetter("turns"), parts):
         text, learned_spans = template.render((turn["role"], turn["text"]) for turn in turns)
         tokens = encoding.encode_to_numpy(text, allowed_special=markers, disallowed_special=())
         texts.append(text)
@@ -178,8 +200,8 @@ def _encode(
         masks.append(loss_mask(offsets_of(sizes[tokens]), learned_spans))
     return pa.record_batch(
         {
-            "conv_id": rows["conv_id"],
-            "part": rows["part"],
+            "conv_id": pa.array(map(itemgetter("conv_id"), parts), pa.int64()),
+            "part": pa.array(map(itemgetter("part"), parts), pa.int64()),
             "text": pa.array(texts, pa.string()),
             "input_ids": pa.array(ids, pa.list_(pa.int32())),
             "loss_mask": pa.array(masks, pa.list_(pa.bool_())),

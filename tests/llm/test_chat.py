@@ -86,3 +86,17 @@ def test_a_huge_conversation_is_cut_into_parts_that_add_up_to_it(spark, encoding
     for name in ("input_ids", "loss_mask"):
         assert [value for part in parts for value in part[name]] == whole[name]
     assert_rows(audited(formatted, encoding), [digests(None, said)])
+
+
+@pytest.mark.parametrize("numbers", [[*range(299), 2**62], [7] * 300, [None] * 300])
+def test_parts_stay_small_however_turns_are_numbered(spark, encoding, as_if_large, numbers):
+    said = [("assistant", f"line {place // 2:03}") for place in range(300)]
+    given_rows = [(5, number, *pair) for number, pair in zip(numbers, said)]
+    given_rows += [(conv_id, turn, "user", "short") for conv_id in (4, 6) for turn in range(9)]
+    turns = frame(spark, TURNS, given_rows[::-1])
+    formatted = format_conversations(turns, TEMPLATE, encoding, max_bytes=1000)
+    parts = formatted.selectExpr("conv_id", "part", "text", "spark_partition_id() task").collect()
+    assert max(len(part.text) for part in parts) <= 1000
+    assert sorted(part.conv_id for part in parts if part.part is None) == [4, 6]
+    assert len({part.task for part in parts if part.conv_id == 5}) == 3
+    assert_rows(audited(formatted.where("conv_id = 5"), encoding), [digests(5, said)])
