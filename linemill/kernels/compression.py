@@ -1,0 +1,77 @@
+"""Opening compressed text files as streams of their plain bytes.
+
+Arrow reads most formats itself. Hadoop, and so Spark, frames Snappy and LZ4 in its own way: each
+block is its plain length followed by compressed chunks, each after its own length.
+"""
+
+from __future__ import annotations
+
+import io
+from collections.abc import Callable
+
+import pyarrow as pa
+
+# The magic number of an LZ4 frame; its header for independent blocks of up to 4 MB; its end mark.
+LZ4_MAGIC = b"\x04\x22\x4d\x18"
+LZ4_HEADER = LZ4_MAGIC + b"\x60\x70\x73"
+LZ4_END = bytes(4)
+
+
+def decompressed(file: pa.NativeFile, codec: str) -> io.RawIOBase | pa.NativeFile:
+    """The plain bytes of a file that is compressed with the Arrow codec of that name."""
+    if codec == "snappy":
+        return _HadoopBlocks(file, _unpack_snappy)
+    if codec == "lz4":
+        is_frame = file.read(len(LZ4_MAGIC)) == LZ4_MAGIC
+        file.seek(0)
+        if not is_frame:
+            return _HadoopBlocks(file, _unpack_lz4)
+    return pa.CompressedInputStream(file, codec)
+
+
+class _HadoopBlocks(io.RawIOBase):
+    """Holds one plain chunk at a time. A file that ends within a block raises ``EOFError``."""
+
+    def __init__(self, file: pa.NativeFile, unpack: Callable[[bytes], bytes]) -> None:
+        self._file, self._unpack = file, unpack
+        self._chunk, self._left_in_block = io.BytesIO(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        while not (n_read := self._chunk.readinto(target)):
+            if self._left_in_block > 0:
+                plain = self._unpack(self._take(self._take_length()))
+                self._chunk = io.BytesIO(plain)
+                self._left_in_block -= len(plain)
+            elif self._file.tell() < self._file.size():
+                self._left_in_block = self._take_length()
+            else:
+                break
+        return n_read
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+    def _take_length(self) -> int:
+        return int.from_bytes(self._take(4), "big")
+
+    def _take(self, n_bytes: int) -> bytes:
+        if self._file.tell() + n_bytes > self._file.size():
+            raise EOFError("a compressed file ends within a block")
+        return self._file.read(n_bytes)
+
+
+def _unpack_snappy(chunk: bytes) -> bytes:
+    """A chunk starts with its plain length, seven bits to a byte."""
+    last = next(place for place, byte in enumerate(chunk) if byte < 0x80)
+    length = sum((byte & 0x7F) << 7 * place for place, byte in enumerate(chunk[: last + 1]))
+    return pa.decompress(chunk, length, "snappy", asbytes=True)
+
+
+def _unpack_lz4(chunk: bytes) -> bytes:
+    """A chunk does not tell its plain length, which Arrow needs unless it is given a frame."""
+    frame = LZ4_HEADER + len(chunk).to_bytes(4, "little") + chunk + LZ4_END
+    return pa.CompressedInputStream(pa.BufferReader(frame), "lz4").read()

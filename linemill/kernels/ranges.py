@@ -15,6 +15,8 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
+from linemill.kernels.compression import decompressed
+
 BATCH_BYTES = 8 * 1024**2
 
 
@@ -42,10 +44,10 @@ def _passages(
     size: int, uri: str, codec: str | None, first: int, end: float
 ) -> Iterator[tuple[int, bytes]]:
     system, path = locate(uri)
+    stream = system.open_input_file(path)
     if codec:
-        stream, end = system.open_input_stream(path, codec), math.inf
+        stream, end = decompressed(stream, codec), math.inf
     else:
-        stream = system.open_input_file(path)
         stream.seek(max(first - 1, 0))
     # Latin-1 has a character for every byte, and this mode knows all three line ends.
     with io.TextIOWrapper(io.BufferedReader(stream, 8 * size), "latin-1", newline="") as text:

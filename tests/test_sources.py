@@ -3,10 +3,12 @@
 import gzip
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from linemill.kernels.compression import decompressed
 from linemill.operators.index import token_offsets
 from linemill.sources import layouts, passages
 from linemill.sources.passages import read_lines_with_offsets, read_passages
@@ -75,6 +77,23 @@ def test_offsets_in_a_compressed_file_count_its_plain_bytes(spark, tmp_path):
     assert_rows(lines.select("line_offset", "line"), [(0, "ab"), (4, "c")])
 
 
+@pytest.mark.parametrize("codec", ["snappy", "lz4", "bzip2", "deflate"])
+def test_offsets_in_files_that_spark_has_compressed(spark, tmp_path, codec):
+    written = [*(f"line {no}" for no in range(40_000)), "long " * 150_000, "", "é", "end"]
+    text = frame(spark, "line string", zip(written)).coalesce(1)
+    text.write.text(str(tmp_path / "text"), compression=codec)
+    lines = read_lines_with_offsets(spark, str(tmp_path / "text")).toArrow().sort_by("line_offset")
+    assert lines["line"].to_pylist() == written
+    assert lines["line_offset"][-1].as_py() == sum(len(line.encode()) + 1 for line in written[:-1])
+
+
+def test_lz4_frames_are_read_and_a_cut_block_is_refused():
+    assert decompressed(pa.BufferReader(pa.compress(b"ab\n", "lz4")), "lz4").read() == b"ab\n"
+    # Made up to be corrupt: a block that promises nine bytes and has no chunk.
+    with pytest.raises(EOFError):
+        decompressed(pa.BufferReader((9).to_bytes(4, "big")), "snappy").read()
+
+
 def test_the_bytes_at_each_offset_spell_its_word(spark, tmp_path, as_if_large):
     with settings(spark, TINY_SPLITS):
         words = token_offsets(read_passages(spark, write_files(tmp_path, FILES))).collect()
