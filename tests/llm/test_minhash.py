@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from linemill.llm import prefix_join
+from linemill.llm import prefix_join, scratch
 from linemill.llm.minhash import (
     MinHash,
     circulant_signatures,
@@ -124,7 +124,9 @@ def test_a_shared_passage_and_a_dense_group_cost_few_comparisons(spark):
     assert len(compared) < 60 * 1000 and min(map(min, compared)) >= 1000
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("max_broadcast_ids", [100, 0])
+def test_one_row_of_each_group_stays(spark, monkeypatch, max_broadcast_ids):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_IDS", max_broadcast_ids)
     given = [(5, "x y"), (3, "X y"), (3, "X y"), (7, None), (8, None), (None, "x y"), (9, "other")]
     documents = frame(spark, "doc_id bigint, text string", given)
     documents = with_clashing_columns(documents, "kept", "node", "count")
