@@ -6,25 +6,37 @@ What is left of a count is divided between the classes: as observed if the expre
 leans to one of them, and otherwise as the next shorter expression does. Chance differences among
 rare words thus cancel, and an unseen inflection of an insult is still known by its stem.
 
-Arrays with two columns hold the ordinary class first and the toxic class second.
+The models are estimated as Spark tables. Their most frequent expressions, the head, are broadcast,
+and the others, the tail, are joined. A log probability is a sum of one term each for the stem, the
+word, the word before it and the pair, so the terms of the tail are added to what the head gives.
+
+Arrays with two columns or elements hold the ordinary class first and the toxic class second.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.batches import find_sorted, map_text, owners_of, slices, struct_array
-from linemill.llm.columns import whole_text, with_fields
+from linemill.llm.batches import (
+    find_sorted,
+    map_text,
+    owners_of,
+    rows_as_lists,
+    slices,
+    struct_array,
+)
+from linemill.llm.columns import spare_name, whole_text, with_fields
 from linemill.llm.learning import balanced_sample, binary_labels, minimise, sigmoid
 from linemill.llm.scratch import Scratch, join_ids
-from linemill.llm.words import BLANK_PUNCTUATION, hash_bytes, split_words
+from linemill.llm.words import BLANK_PUNCTUATION, HASH_MULTIPLIER, hash_bytes, split_words
+from linemill.plans.lineage import new_folder
 
 DISCOUNT = 0.75
 MIN_COUNT = 3
@@ -33,15 +45,20 @@ STEM_BYTES = 5
 HALF_BITS = 32
 UNIFORM_HALF = 2.0**-HALF_BITS
 START_OF_TEXT = 0
+# In a table keyed by context and word, these contexts mark the rows that are not pairs.
+AS_STEM, AS_WORD, AS_CONTEXT = 1, 2, 3
 LEAD_BITS = 63
 # An expression leans to a class if its odds are this many times the inherited ones, by a G-test
 # at the 0.1 % level.
 MIN_ODDS_RATIO = 3.0
 MIN_EVIDENCE = 10.83
 CALIBRATION_PENALTY = 0.01
+# The tail's bitmap takes up to 32 MB. When it fills up, more rows are joined and none is lost.
+MAX_ADDRESS_BITS = 22
 
 COUNTS = ("n_ordinary", "n_toxic")
 CONTINUATIONS = ("after_ordinary", "after_toxic")
+LIKELIHOODS = ("ordinary_log_likelihood", "toxic_log_likelihood")
 
 
 @dataclass(frozen=True)
@@ -55,7 +72,7 @@ class Level:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Both language models. ``pairs.backoff`` has a row per word and one for unknown words."""
+    """The head of both models. ``pairs.backoff`` has a row per word and one for all others."""
 
     stems: Level
     words: Level
@@ -73,14 +90,21 @@ class KneserNey:
         pair = find_sorted(self.pairs.keys, context << HALF_BITS | word)
         return self.pairs.probabilities[pair] + self.pairs.backoff[context] * by_word[codes]
 
-    def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The mean log probability of each text's words in either class; NaN without words."""
-        ids, offsets = word_ids(texts)
+    def log_likelihoods(self, ids: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+        """``LIKELIHOODS``: the mean log probability of each text's words; null without words."""
         owners, n_words = owners_of(offsets), np.diff(offsets)
-        n_words = np.where(n_words > 0, n_words, np.nan)
         logs = np.log(self.probabilities(ids, offsets))
-        ordinary, toxic = (np.bincount(owners, column, len(texts)) / n_words for column in logs.T)
-        return ordinary, toxic
+        sums = (np.bincount(owners, column, len(n_words)) for column in logs.T)
+        means = (pa.array(total / np.maximum(n_words, 1), mask=n_words == 0) for total in sums)
+        return dict(zip(LIKELIHOODS, means))
+
+
+@dataclass(frozen=True)
+class Tail:
+    """``(context, word, term)`` for all that the head leaves out, and a bitmap of those keys."""
+
+    terms: DataFrame
+    bitmap: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -88,57 +112,49 @@ class ToxicityModel:
     """The language models, and the curve from the difference between them to a probability."""
 
     language_models: KneserNey
+    tail: Tail | None
     scale: float
     slope: float
     intercept: float
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """``toxicity`` and both log-likelihoods of each text."""
-        ordinary, toxic = self.language_models.log_likelihoods(texts)
-        toxicity = sigmoid(self.slope * np.tanh((toxic - ordinary) / self.scale) + self.intercept)
-        return struct_array(
-            toxicity=np.nan_to_num(toxicity),
-            toxic_log_likelihood=pa.array(toxic, mask=np.isnan(toxic)),
-            ordinary_log_likelihood=pa.array(ordinary, mask=np.isnan(ordinary)),
-        )
-
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    max_expressions: int = 500_000,
+    max_broadcast: int = 500_000,
     max_calibration_documents: int = 4000,
 ) -> ToxicityModel:
     """Learn from ``labels``, which give some ``doc_id`` the ``label`` 1 (toxic) or 0 (ordinary).
 
-    Words are counted in all labelled documents. An expression is stored if it makes up at least
-    ``1 / max_expressions`` of a class, so the model has at most that many entries per class and
-    level; the counts of the others go to the shared backoff. The curve that turns likelihoods into
+    Words are counted in all labelled documents, and every expression that is counted ``MIN_COUNT``
+    times is stored. At most ``max_broadcast`` of them are held in memory; the others stay in a
+    table below the shared folder, which changes no score. The curve that turns likelihoods into
     a probability is fitted on at most ``max_calibration_documents``, with both classes weighted
     alike. Without any labelled word, every text with words gets one half.
     """
     with Scratch(documents.sparkSession) as scratch:
         labels = scratch.save(binary_labels(labels))
         labelled = join_ids(documents.select("doc_id", "text"), labels)
-        models = _estimate(scratch.save(_count_expressions(labelled)), max_expressions)
-
-        def difference(texts: pa.Array) -> pa.Array:
-            ordinary, toxic = models.log_likelihoods(texts)
-            return pa.array(toxic - ordinary, mask=np.isnan(toxic))
-
-        sample = balanced_sample(documents, labels, max_calibration_documents)
-        sample = sample.select("doc_id", "label", map_text(difference, "double").alias("gap"))
+        head, tail = _estimate(scratch.save(_count_expressions(labelled)), max_broadcast, scratch)
+        sample = scratch.save(balanced_sample(documents, labels, max_calibration_documents))
+        sample = _with_likelihoods(sample, head, tail).select("doc_id", "label", _gap())
         sample = sample.toArrow().drop_null().sort_by("doc_id")
-    return ToxicityModel(models, *_calibrate(sample["gap"].to_numpy(), sample["label"].to_numpy()))
+    curve = _calibrate(sample["gap"].to_numpy(), sample["label"].to_numpy())
+    return ToxicityModel(head, tail, *curve)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, and the log-likelihoods per word behind it, without a shuffle.
+    """Add ``toxicity``, from 0 to 1, and the log-likelihoods per word behind it.
 
     A text that is null or has no word gets 0 and null likelihoods. Repeated rows are each scored.
+    A model without a tail needs no shuffle. With one, the documents are read twice: their rare
+    expressions are joined with the tail, and the sums are joined back to them.
     """
-    fields = "toxicity double, toxic_log_likelihood double, ordinary_log_likelihood double"
-    return with_fields(documents, map_text(model.predict, fields))
+    log_odds = model.slope * F.tanh(_gap() / model.scale) + model.intercept
+    toxicity = F.coalesce(0.5 + 0.5 * F.tanh(0.5 * log_odds), F.lit(0.0))
+    added = dict.fromkeys(("toxicity", *reversed(LIKELIHOODS)), F.lit(0.0))
+    scored = _with_likelihoods(documents.withColumns(added), model.language_models, model.tail)
+    return scored.withColumn("toxicity", toxicity)
 
 
 def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -158,6 +174,94 @@ def _previous(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndar
     return shifted[:-1]
 
 
+def _gap() -> Column:
+    ordinary, toxic = map(F.col, LIKELIHOODS)
+    return (toxic - ordinary).alias("gap")
+
+
+def _with_likelihoods(documents: DataFrame, head: KneserNey, tail: Tail | None) -> DataFrame:
+    """Add ``LIKELIHOODS``. Repeated rows share their sums, which leaves the means as they are."""
+
+    def by_head(texts: pa.Array) -> pa.Array:
+        return struct_array(**head.log_likelihoods(*word_ids(texts)))
+
+    if tail is None:
+        fields = ", ".join(f"{name} double" for name in LIKELIHOODS)
+        return with_fields(documents, map_text(by_head, fields))
+
+    key = F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(whole_text()).alias("text_hash")
+    parts = _text_parts(documents.select(*key, whole_text().alias("text")), head, tail.bitmap)
+    n_words = F.sum(F.when(F.col("context") == START_OF_TEXT, F.col("n")))
+    means = (
+        (F.sum(F.col("n") * F.coalesce(name, F.col("term")[side])) / n_words).alias(name)
+        for side, name in enumerate(LIKELIHOODS)
+    )
+    id_hash, text_hash, found = (spare_name() for _ in range(3))
+    by_text = (
+        parts.join(tail.terms, ["context", "word"], "left")
+        .groupBy("id_hash", "text_hash")
+        .agg(F.struct(*means))
+        .toDF(id_hash, text_hash, found)
+    )
+    is_own = (key[0] == F.col(id_hash)) & (key[1] == F.col(text_hash))
+    joined = documents.join(by_text, is_own, "left")
+    return with_fields(joined, F.col(found)).drop(id_hash, text_hash, found)
+
+
+def _text_parts(texts: DataFrame, head: KneserNey, bitmap: np.ndarray) -> DataFrame:
+    """Per text with words, the keys that may be in the tail, each with its ``n`` occurrences.
+
+    One more row, whose context is ``START_OF_TEXT``, has the text's ``n`` words and the head's
+    ``LIKELIHOODS``. It matches nothing in the tail, and its ``word`` only spreads such rows evenly.
+    """
+    key = ["id_hash", "text_hash"]
+
+    def parts_of(batch: pa.RecordBatch) -> pa.Table:
+        ids, offsets = word_ids(batch["text"])
+        before, row = _previous(ids, offsets, START_OF_TEXT), owners_of(offsets)
+        follows, keys = before != START_OF_TEXT, pa.table(batch.select(key))
+        wanted = []
+        for context, word, applies in (
+            (np.full_like(ids, AS_STEM), ids >> HALF_BITS, True),
+            (np.full_like(ids, AS_WORD), ids, True),
+            (np.full_like(ids, AS_CONTEXT), before, follows),
+            (before, ids, follows),
+        ):
+            address, bits = _marks(context, word, len(bitmap))
+            at = np.flatnonzero((bitmap[address] & bits == bits) & applies)
+            wanted.append(pa.table({"row": row[at], "context": context[at], "word": word[at]}))
+        rare = pa.concat_tables(wanted).group_by(["row", "context", "word"], use_threads=False)
+        rare = rare.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
+        whole = pa.table(
+            {
+                "row": np.arange(len(batch)),
+                "context": np.full(len(batch), START_OF_TEXT),
+                "word": pc.bit_wise_xor(*keys.columns),
+                "n": np.diff(offsets),
+                **head.log_likelihoods(ids, offsets),
+            }
+        ).filter(np.diff(offsets) > 0)
+        both = pa.concat_tables([whole, rare], promote_options="default")
+        owners, both = keys.take(both["row"]), both.drop_columns("row")
+        return pa.table(owners.columns + both.columns, key + both.column_names)
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(pc.binary_length(batch["text"]).to_numpy()):
+                yield from parts_of(batch[part]).to_batches()
+
+    fields = [f"{name} bigint" for name in (*key, "context", "word", "n")]
+    return texts.mapInArrow(parts, ", ".join(fields + [f"{name} double" for name in LIKELIHOODS]))
+
+
+def _marks(context: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key's address in a bitmap whose size is a power of two, and its three bits there."""
+    hashed = context.view(np.uint64) * HASH_MULTIPLIER + word.view(np.uint64)
+    hashed = ((hashed ^ hashed >> 29) * HASH_MULTIPLIER >> 24).view(np.int64)
+    bits = 1 << (hashed & 63) | 1 << (hashed >> 6 & 63) | 1 << (hashed >> 12 & 63)
+    return hashed >> 18 & (size - 1), bits
+
+
 def _count_expressions(labelled: DataFrame) -> DataFrame:
     """``COUNTS`` of frequent word pairs, and those and ``CONTINUATIONS`` of all words.
 
@@ -197,50 +301,138 @@ def _count_expressions(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _estimate(counts: DataFrame, max_expressions: int) -> KneserNey:
+def _estimate(
+    counts: DataFrame, max_broadcast: int, scratch: Scratch
+) -> tuple[KneserNey, Tail | None]:
     sums = [F.sum(name).alias(name) for name in (*COUNTS, *CONTINUATIONS)]
-    words = counts.where(F.col("context").isNull())
-    stems = words.groupBy(F.shiftright("word", HALF_BITS).alias("stem")).agg(*sums)
+    stem = F.shiftright("word", HALF_BITS)
+    words = counts.where(F.col("context").isNull()).withColumn("context", F.lit(AS_WORD))
+    stems = words.groupBy(stem.alias("word")).agg(*sums).withColumn("context", F.lit(AS_STEM))
     pairs = counts.where(F.col("context") != START_OF_TEXT)
     # One imagined word per class keeps every share above zero.
     totals = np.array([(total or 0) + 1.0 for total in words.agg(*sums).first()])
     n_words, n_continuations = totals.reshape(2, 2)
-    ordinary, toxic = map(F.col, COUNTS)
-    share = F.greatest(ordinary / float(n_words[0]), toxic / float(n_words[1]))
-    stored = (share * max_expressions >= 1) & (ordinary + toxic >= MIN_COUNT)
-    stems, words, pairs = (level.where(stored).toArrow() for level in (stems, words, pairs))
-    stems, words = stems.sort_by("stem"), words.sort_by("word")
-    pairs = pairs.filter(pc.is_in(pairs["context"], words["word"].combine_chunks()))
-    pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
+    stems, words, pairs = (
+        level.withColumn("n", _pooled(COUNTS)).where(F.col("n") >= MIN_COUNT)
+        for level in (stems, words, pairs)
+    )
 
-    stem_keys, stem_counts = stems["stem"].to_numpy(), _by_class(stems, CONTINUATIONS)
-    word_keys, word_counts = words["word"].to_numpy(), _by_class(words, CONTINUATIONS)
-    context, word = (find_sorted(word_keys, pairs[name].to_numpy()) for name in ("context", "word"))
-    pair_counts = _by_class(pairs, COUNTS)
+    def without_context(level: DataFrame, context: int) -> tuple[DataFrame, DataFrame]:
+        total = F.lit(float(n_continuations.sum())).alias("total")
+        only = counts.sparkSession.range(1).select(F.lit(context).alias("context"), total)
+        return _discount(_with_lean(level, CONTINUATIONS, n_continuations), only, scratch)
+
+    even, uniform = F.lit([1.0, 1.0]), F.lit([UNIFORM_HALF, UNIFORM_HALF])
+    stems = stems.withColumns({"inherited": even, "shorter": uniform})
+    stems, of_stems = without_context(stems, AS_STEM)
+    any_ending = _in_both(lambda by_stem: by_stem * UNIFORM_HALF, "interpolated")
+    by_stem = stems.select("word", "lean", any_ending).toDF("stem", "inherited", "shorter")
+    words, of_words = without_context(words.withColumn("stem", stem).join(by_stem, "stem"), AS_WORD)
+    by_word = words.select("word", "lean", "interpolated").toDF("word", "inherited", "shorter")
+    pairs = _with_lean(pairs.join(scratch.save(by_word), "word"), COUNTS, n_words, "leads")
+    pairs, contexts = _discount(pairs, words.select("word", "n").toDF("context", "total"), scratch)
+
+    # No expression is more frequent than its stem, word or context, so the head holds those too.
+    expressions = stems.union(words).union(pairs)
+    in_head = F.col("n") >= _least_in_head(expressions, max_broadcast)
+    contexts = contexts.select(F.col("context").alias("word"), F.col("total").alias("n"), "backoff")
+    words = words.join(contexts.drop("n"), "word", "left")
+    words = words.withColumn("backoff", F.coalesce("backoff", even))
+    head = _head(*(level.where(in_head) for level in (stems, words, pairs)), of_stems, of_words)
+    terms = expressions.select("context", "word", "n", "term").union(
+        contexts.select(F.lit(AS_CONTEXT), "word", "n", _in_both(F.log, "backoff"))
+    )
+    return head, _tail(terms.where(~in_head).drop("n"))
+
+
+def _least_in_head(expressions: DataFrame, max_broadcast: int) -> int:
+    """The least count that at most ``max_broadcast`` expressions reach."""
+    n_held = 0
+    for n, n_expressions in sorted(expressions.groupBy("n").count().collect(), reverse=True):
+        n_held += n_expressions
+        if n_held > max_broadcast:
+            return n + 1
+    return MIN_COUNT
+
+
+def _head(
+    stems: DataFrame, words: DataFrame, pairs: DataFrame, of_stems: DataFrame, of_words: DataFrame
+) -> KneserNey:
+    """Collect the three levels. ``of_stems`` and ``of_words`` hold the backoff of the first two."""
 
-    stem_lean = _lean(stem_counts, n_continuations, np.ones_like(stem_counts))
-    inherited = stem_lean[find_sorted(stem_keys, word_keys >> HALF_BITS)]
-    word_lean = _lean(word_counts, n_continuations, inherited)
-    pair_lean = _lean(_without_copies(pair_counts, pairs["leads"]), n_words, word_lean[word])
+    def with_last_row(column: pa.ChunkedArray, last: float) -> np.ndarray:
+        return np.vstack([_by_class(column), [last, last]])
 
-    def without_context(keys: np.ndarray, level_counts: np.ndarray, lean: np.ndarray) -> Level:
-        total = n_continuations.sum(keepdims=True)
-        probabilities, backoff = _discount(level_counts, lean, np.zeros(len(keys), int), total)
-        return Level(keys, probabilities, backoff[0])
+    def without_context(level: pa.Table, only: DataFrame) -> Level:
+        context = only.first()
+        backoff = np.array(context["backoff"]) if context else np.ones(2)
+        return Level(level["word"].to_numpy(), with_last_row(level["probability"], 0), backoff)
 
-    pair_keys, occurrences = context << HALF_BITS | word, _by_class(words, COUNTS).sum(axis=1)
+    stems = stems.select("word", "probability").toArrow().sort_by("word")
+    words = words.select("word", "probability", "backoff").toArrow().sort_by("word")
+    pairs = pairs.select("context", "word", "probability").toArrow()
+    pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
+    word_keys = words["word"].to_numpy()
+    context, word = (find_sorted(word_keys, pairs[name].to_numpy()) for name in ("context", "word"))
+    by_pair = with_last_row(pairs["probability"], 0), with_last_row(words["backoff"], 1)
     return KneserNey(
-        without_context(stem_keys, stem_counts, stem_lean),
-        without_context(word_keys, word_counts, word_lean),
-        Level(pair_keys, *_discount(pair_counts, pair_lean, context, occurrences)),
+        without_context(stems, of_stems),
+        without_context(words, of_words),
+        Level(context << HALF_BITS | word, *by_pair),
     )
 
 
-def _by_class(table: pa.Table, names: tuple[str, str]) -> np.ndarray:
-    return np.column_stack([table[name].to_numpy() for name in names]).astype(float)
+def _tail(terms: DataFrame) -> Tail | None:
+    """Write the terms to a new folder, where they outlast the fit, and mark their keys."""
+    if terms.isEmpty():
+        return None
+    folder = new_folder(terms.sparkSession, "toxicity-tail")
+    terms.write.parquet(folder)
+    terms = terms.sparkSession.read.schema(terms.schema).parquet(folder)
+    size = 1 << min((terms.count() // 2).bit_length(), MAX_ADDRESS_BITS)
+
+    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(size, np.int64)
+        for batch in batches:
+            np.bitwise_or.at(own, *_marks(*(key.to_numpy() for key in batch.columns), size))
+        yield pa.record_batch({"address": np.flatnonzero(own), "bits": own[own != 0]})
+
+    marks = terms.select("context", "word").mapInArrow(mark, "address bigint, bits bigint")
+    marks = marks.groupBy("address").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap = np.zeros(size, np.int64)
+    bitmap[marks["address"].to_numpy()] = marks["bits"].to_numpy()
+    return Tail(terms, bitmap)
+
+
+def _pooled(names: tuple[str, str]) -> Column:
+    return F.col(names[0]) + F.col(names[1])
 
 
-def _without_copies(counts: np.ndarray, leads: pa.ChunkedArray) -> np.ndarray:
+def _in_both(formula: Callable[..., Column], *arrays: str) -> Column:
+    """An array of what the formula makes of the arrays' elements for either class."""
+    return F.array(*(formula(*(F.col(name)[side] for name in arrays)) for side in range(2)))
+
+
+def _by_class(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(arrays).to_numpy().reshape(-1, 2)
+
+
+def _with_lean(
+    level: DataFrame, names: tuple[str, str], class_sizes: np.ndarray, *leads: str
+) -> DataFrame:
+    """Replace the counts of those names, and the ``inherited`` lean, by ``pooled`` and ``lean``."""
+
+    def lean(*arrays: pa.Array) -> pa.Array:
+        counts, inherited = map(_by_class, arrays[:2])
+        counts = _without_copies(counts, arrays[2]) if leads else counts
+        return rows_as_lists(_lean(counts, class_sizes, inherited))
+
+    counts = F.array(*names).cast("array<double>")
+    leaning = F.arrow_udf(lean, "array<double>")(counts, "inherited", *leads).alias("lean")
+    return level.select("context", "word", "n", "shorter", _pooled(names).alias("pooled"), leaning)
+
+
+def _without_copies(counts: np.ndarray, leads: pa.Array) -> np.ndarray:
     """The counts of pairs, with no more toxic ones than the different words that they follow."""
     with np.errstate(divide="ignore"):
         n_leads = -LEAD_BITS * np.log1p(-(np.bitwise_count(leads.to_numpy()) / LEAD_BITS))
@@ -268,21 +460,34 @@ def _shares(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=1, keepdims=True)
 
 
-def _discount(
-    counts: np.ndarray, lean: np.ndarray, contexts: np.ndarray, context_totals: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of the expressions and backoff weights of the contexts, with last rows."""
-
-    def by_context(values: np.ndarray) -> np.ndarray:
-        return np.bincount(contexts, values, len(context_totals))
+def _discount(level: DataFrame, totals: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The expressions' ``probability``, and the ``backoff`` of the contexts with their ``total``.
 
-    pooled = counts.sum(axis=1)
-    kept = np.maximum(pooled - DISCOUNT, 0)
-    shared_backoff = (np.maximum(context_totals, by_context(pooled)) - by_context(kept))[:, None]
-    masses = kept[:, None] * lean
-    totals = np.column_stack([by_context(column) for column in masses.T]) + shared_backoff
-    probabilities, backoff = masses / totals[contexts], shared_backoff / totals
-    return np.vstack([probabilities, [0, 0]]), np.vstack([backoff, [1, 1]])
+    ``interpolated`` adds what an expression gets by backing off to the probability of its
+    ``shorter`` one, and ``term`` is the log of how many times that sum exceeds the backoff alone.
+    """
+    level = scratch.save(level).withColumn("kept", F.greatest(F.col("pooled") - DISCOUNT, F.lit(0)))
+    kept, shared = F.col("kept"), F.col("shared")
+    masses = _in_both(lambda lean: F.sum(kept * lean), "lean").alias("masses")
+    contexts = scratch.save(
+        level.groupBy("context")
+        .agg(F.sum("pooled").alias("pooled"), F.sum(kept).alias("kept"), masses)
+        .join(totals, "context")
+        .withColumn("shared", F.greatest("total", "pooled") - kept)
+        .withColumn("divisor", _in_both(lambda mass: mass + shared, "masses"))
+        .withColumn("backoff", _in_both(lambda divisor: shared / divisor, "divisor"))
+        .drop("pooled", "kept", "masses")
+    )
+    probability = _in_both(lambda lean, divisor: kept * lean / divisor, "lean", "divisor")
+    interpolated = _in_both(
+        lambda own, weight, shorter: own + weight * shorter, "probability", "backoff", "shorter"
+    )
+    term = _in_both(
+        lambda lean, shorter: F.log1p(kept * lean / (shared * shorter)), "lean", "shorter"
+    )
+    level = level.join(contexts, "context").withColumn("probability", probability)
+    added = interpolated.alias("interpolated"), term.alias("term")
+    return level.select("context", "word", "n", "lean", "probability", *added), contexts
 
 
 def _calibrate(gaps: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:

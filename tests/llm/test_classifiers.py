@@ -86,14 +86,46 @@ def test_copied_texts_neither_hide_an_insult_nor_taint_their_other_words(spark):
     assert max(harmless) < 0.3 and insulting > 0.7
 
 
-def test_the_toxicity_model_keeps_to_its_size(spark):
+def test_the_broadcast_part_of_the_toxicity_model_keeps_to_its_size(spark):
     generator = random.Random(4)
     documents = corpus(spark, [remark(generator) for _ in range(100)])
     labels = documents.withColumn("label", F.col("doc_id") % 2)
-    models = toxicity.fit_toxicity(documents, labels, max_expressions=50).language_models
+    models = toxicity.fit_toxicity(documents, labels, max_broadcast=50).language_models
     assert 0 < len(models.words.keys) <= 100 and len(models.pairs.keys) <= 100
 
 
+def test_a_rare_word_is_known_however_large_its_class(spark):
+    filler = " ".join(f"w{number}" for number in range(1000))
+    text = F.when(F.col("id") < 3, INSULTS[0]).otherwise(filler)
+    documents = spark.range(2000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    model = toxicity.fit_toxicity(documents, documents.withColumn("label", F.lit(1)))
+    scored = toxicity.score_toxicity(corpus(spark, INSULTS[:1]), model)
+    # The word ends one of 1,001 distinct pairs, beside two imagined words.
+    assert column(scored, "toxic_log_likelihood") == pytest.approx([np.log((1 - 0.75) / 1003)])
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 200])
+def test_joined_expressions_score_as_broadcast_ones(spark, as_if_large, max_broadcast):
+    generator = random.Random(16)
+    texts = [remark(generator, INSULTS[0], " ".join(THREAT)) for _ in range(40)]
+    texts += [remark(generator, f"{THREAT[0]} ok", f"ok {THREAT[1]}") for _ in range(160)]
+    documents = corpus(spark, texts)
+    labels = documents.withColumn("label", F.col("doc_id") < 40)
+    whole = toxicity.fit_toxicity(documents, labels)
+    split = toxicity.fit_toxicity(documents, labels, max_broadcast)
+    assert whole.tail is None and split.tail.terms.count() > 500
+
+    unseen = corpus(spark, [*ODD_TEXTS, *texts[35:45], remark(generator, *INSULTS * 2)])
+    unseen = unseen.union(unseen).union(unseen.withColumn("doc_id", F.lit(None)))
+    unseen = with_clashing_columns(unseen, "toxicity", "word", "n", "id_hash")
+    expected, found = (
+        toxicity.score_toxicity(unseen, model).orderBy("doc_id", "text") for model in (whole, split)
+    )
+    assert found.columns == expected.columns
+    for row, wanted in zip(found.collect(), expected.collect(), strict=True):
+        assert tuple(row) == pytest.approx(tuple(wanted), abs=1e-9)
+
+
 def test_toxicity_of_odd_rows(spark, toxicity_model):
     documents = with_clashing_columns(corpus(spark, ODD_TEXTS), "toxicity", "label")
     scored = toxicity.score_toxicity(documents.union(documents), toxicity_model)
