@@ -91,7 +91,8 @@ def seed_edges(codes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
     A tree sorts the vectors by the sides of random planes that they lie on, and a leaf is a stretch
     of that order, so even a dense cluster fills many small leaves. Edges whose similarity is NaN
     only say that a chain of sure links joins their ends within a leaf. They keep two clusters
-    connected whose lists are full of their own members.
+    connected whose lists are full of their own members. To the same end, a pair that is too close
+    to the threshold to be sure is an edge whatever its rank, unless such a chain joins it.
     """
     n_trees = descent.trees << attempt
 
@@ -108,10 +109,8 @@ def seed_edges(codes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
     def within_leaf(leaf: Run) -> Run:
         nodes, similarities = leaf["node"], _similarities(leaf)
         nearest = _nearest(nodes, similarities, descent.neighbours, descent.horizon)
-        sure = np.nonzero(np.triu(similarities >= descent.threshold + CODE_ERROR))
-        ends = as_stars(*(nodes[side] for side in sure))
-        chains = (*ends, np.full(len(ends[0]), np.nan))
-        return {name: np.concatenate([nearest[name], more]) for name, more in zip(nearest, chains)}
+        joining = _joining(nodes, similarities, descent.threshold)
+        return {name: np.concatenate([nearest[name], joining[name]]) for name in nearest}
 
     in_trees = F.posexplode(F.arrow_udf(paths, "array<bigint>")("code")).alias("tree", "path")
     order = ["space", "tree", "path", "node"]
@@ -188,3 +187,18 @@ def _nearest(nodes: np.ndarray, similarities: np.ndarray, limit: int, horizon: f
         "neighbour": nodes[columns[near]],
         "similarity": values[near],
     }
+
+
+def _joining(nodes: np.ndarray, similarities: np.ndarray, threshold: float) -> Run:
+    """The chains of sure links, and every possible link between points that no chain joins."""
+    rows, columns = np.nonzero(np.triu(similarities >= threshold - CODE_ERROR))
+    values = similarities[rows, columns]
+    sure, roots = values >= threshold + CODE_ERROR, np.arange(len(nodes))
+    chained, their_roots = as_stars(rows[sure], columns[sure])
+    roots[chained] = their_roots
+    bridges = roots[rows] != roots[columns]
+    return {
+        "node": nodes[np.append(chained, rows[bridges])],
+        "neighbour": nodes[np.append(their_roots, columns[bridges])],
+        "similarity": np.append(np.full(len(chained), np.nan), values[bridges]),
+    }

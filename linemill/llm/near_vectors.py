@@ -120,13 +120,17 @@ def _search(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[Data
     codes = scratch.save(points.select("node", "space", half_precision("embedding").alias("code")))
     truth = scratch.save(_true_link_counts(points, descent))
     is_chain, edges, recall = F.isnan("similarity"), None, 0.0
+    # These edges may be all that joins two clusters, so they stay even if no list has room.
+    is_close = F.col("similarity").between(
+        descent.threshold - CODE_ERROR, descent.threshold + CODE_ERROR
+    )
     for attempt in range(descent.max_attempts):
         seeds = scratch.save(seed_edges(codes, descent, attempt))
         edges = seeds if edges is None else edges.union(seeds)
         graph = descend(edges.where(~is_chain), codes, descent, scratch)
-        edges = graph.drop("rank").union(edges.where(is_chain))
+        edges = graph.drop("rank").union(edges.where(is_chain | is_close))
         near = scratch.save(_near_points(points, edges, descent.threshold, scratch))
-        links = scratch.save(_links(graph, near, descent.threshold))
+        links = scratch.save(_links(edges.where(~is_chain), near, descent.threshold))
         chains = edges.where(is_chain).select(links.columns)
         components = connected_components(links.union(chains), scratch)
         members = scratch.save(_members(near, components, graph, descent))
@@ -151,17 +155,18 @@ def _near_points(
     return near.select("node", "weight", _unit(F.col("embedding")).alias("unit"))
 
 
-def _links(graph: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+def _links(edges: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
     """The edges that reach the threshold, each once; double precision decides the close ones."""
     ends, margin = ("node", "neighbour"), F.col("similarity") - threshold
     units = points.select("node", "unit")
     confirmed = (
-        graph.where(F.abs(margin) <= CODE_ERROR)
+        edges.where(F.abs(margin) <= CODE_ERROR)
+        .distinct()
         .join(units, "node")
         .join(units.toDF("neighbour", "other"), "neighbour")
         .where(_dot(F.col("unit"), F.col("other")) >= threshold)
     )
-    links = graph.where(margin > CODE_ERROR).select(*ends).union(confirmed.select(*ends))
+    links = edges.where(margin > CODE_ERROR).select(*ends).union(confirmed.select(*ends))
     return links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct()
 
 

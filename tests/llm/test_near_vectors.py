@@ -55,6 +55,21 @@ def test_copies_pairs_chains_and_dense_clusters(spark, as_if_large, monkeypatch)
     assert_rows(found, [(*row, 1.0) for row in by_all_pairs(vectors, labels)])
 
 
+def test_full_lists_do_not_hide_a_bridge_next_to_the_threshold(spark):
+    def two_clusters(cosine):
+        """Only their centres have that cosine, as all other members lean out of their plane."""
+        centres = np.pad([[1, 0], [cosine, math.sqrt(1 - cosine**2)]], [(0, 0), (0, 22)])
+        leaning = np.pad(unit(np.random.default_rng(3).normal(size=(120, 22))), [(0, 0), (2, 0)])
+        return np.vstack([centres, np.repeat(centres, 60, axis=0) + 0.05 * leaning])
+
+    vectors = np.vstack([two_clusters(0.93 + 1e-6), two_clusters(0.93 - 1e-6)])
+    labels = np.repeat([0, 1], 122)
+    expected = by_all_pairs(vectors, labels)
+    assert [node for node, *_, kept in expected if kept] == [0, 122, 123]
+    found = find_near_vectors(table(spark, vectors, labels), within="label")
+    assert_rows(found.drop("audited_recall"), expected)
+
+
 def test_descent_finds_what_the_trees_miss_and_enlarges_saturated_lists(spark):
     generator = np.random.default_rng(1)
     vectors = unit(np.vstack([cloud(generator, axis, 13, 0.15) for axis in np.eye(16)]))
