@@ -35,8 +35,9 @@ class Descent:
 
     A vector lists its ``neighbours`` nearest. A list that holds nothing but links is saturated, and
     doubles up to ``max_neighbours``. Lists start from the leaves of so many random-projection
-    ``trees``. Recall is audited on ``audit_queries`` vectors; while it is below ``min_recall``, the
-    search is extended with twice the trees, for ``max_attempts`` in all.
+    ``trees``. Recall is audited on blocks of ``audit_queries`` vectors, until ``audit_linked`` of
+    them have true links or no vector is left. While it is below ``min_recall``, the search is
+    extended with twice the trees, for ``max_attempts`` in all.
     """
 
     threshold: float = 0.93
@@ -47,10 +48,13 @@ class Descent:
     audit_queries: int = 2048
     min_recall: float = 0.97
     max_attempts: int = 6
+    audit_linked: int = 200
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or not 1 <= self.neighbours <= self.max_neighbours:
             raise ValueError("need 0 < threshold <= 1 and 1 <= neighbours <= max_neighbours")
+        if min(self.audit_queries, self.audit_linked) < 1:
+            raise ValueError("need audit_queries >= 1 and audit_linked >= 1")
 
     @property
     def horizon(self) -> float:

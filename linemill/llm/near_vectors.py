@@ -3,7 +3,7 @@
 Equal vectors become one weighted point. NN-descent builds the points' neighbour lists, and
 the edges that reach the threshold are the links. Around a point whose longest list is still
 saturated there may be more, which are counted exactly within its component. In the end, the counts
-are audited against a search by brute force for a sample of the points.
+are audited against a search by brute force, for a sample that grows until enough of it has links.
 """
 
 from __future__ import annotations
@@ -47,7 +47,8 @@ def find_near_vectors(
     ``n_links`` counts the other vectors whose cosine, in double precision, reaches the threshold.
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks the vector that has
     it. ``audited_recall`` is the mean share of their true links that the audited vectors got; the
-    search fails rather than return less than ``descent.min_recall``.
+    search fails rather than return less than ``descent.min_recall``. It is null if there is nothing to
+    measure, because an audit of all vectors found no link between two different ones.
 
     Only vectors of equal length are compared and, with ``within``, only those that have the same
     value in that column. A vector links with nothing if that value is null, or if the vector is
@@ -69,7 +70,7 @@ def find_near_vectors(
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
             component.alias("component_id"),
             (component == F.col("vec_id")).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
         return checkpoint(groups)
 
@@ -115,10 +116,12 @@ def _dot(left: Column, right: Column) -> Column:
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
 
 
-def _search(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[DataFrame, float]:
+def _search(
+    points: DataFrame, descent: Descent, scratch: Scratch
+) -> tuple[DataFrame, float | None]:
     """``(node, component, n_linked)`` for the points that link with others, and the recall."""
     codes = scratch.save(points.select("node", "space", half_precision("embedding").alias("code")))
-    truth = scratch.save(_true_link_counts(points, descent))
+    truth = scratch.save(_audit(points, descent))
     is_chain, edges, recall = F.isnan("similarity"), None, 0.0
     # These edges may be all that joins two clusters, so they stay even if no list has room.
     is_close = F.col("similarity").between(
@@ -140,8 +143,8 @@ def _search(points: DataFrame, descent: Descent, scratch: Scratch) -> tuple[Data
         totals = counts.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
         linked = scratch.save(members.select("node", "component").join(totals, "node", "left"))
         found = F.avg(F.coalesce("n_linked", F.lit(0)) / F.col("n_true"))
-        recall = truth.join(linked, "node", "left").agg(F.coalesce(found, F.lit(1.0))).first()[0]
-        if recall >= descent.min_recall:
+        recall = truth.join(linked, "node", "left").agg(found).first()[0]
+        if recall is None or recall >= descent.min_recall:
             return linked, recall
     raise RuntimeError(f"recall is only {recall:.3f} after {descent.max_attempts} attempts")
 
@@ -264,10 +267,26 @@ def _link_matrix(
     return (cosines >= least) & (nodes[:, None] != others)
 
 
-def _true_link_counts(points: DataFrame, descent: Descent) -> DataFrame:
-    """``(node, n_true)`` for the audited points that have links, from a search of all points."""
+def _audit(points: DataFrame, descent: Descent) -> DataFrame:
+    """``(node, n_true)`` for at least ``audit_linked`` random points with links, or for all such.
+
+    The rarer links are, the more blocks it takes. Without any, all pairs are compared.
+    """
     points = points.select("node", "space", "weight", "embedding")
-    sample = points.orderBy(draw("node")).limit(descent.audit_queries).toArrow()
+    drawn, turn = points.withColumn("turn", draw("node")), F.col("turn")
+    waiting, blocks, n_linked = drawn, [], 0
+    while True:
+        sample = waiting.orderBy("turn", "node").limit(descent.audit_queries).toArrow()
+        blocks.append(_true_link_counts(points, sample, descent.threshold))
+        n_linked += len(blocks[-1])
+        if n_linked >= descent.audit_linked or len(sample) < descent.audit_queries:
+            return points.sparkSession.createDataFrame(pa.concat_tables(blocks).combine_chunks())
+        last, node = (sample[name][-1].as_py() for name in ("turn", "node"))
+        waiting = drawn.where((turn > last) | ((turn == last) & (F.col("node") > node)))
+
+
+def _true_link_counts(points: DataFrame, sample: pa.Table, threshold: float) -> pa.Table:
+    """``(node, n_true)`` for the sampled points that have links, from a search of all points."""
     sample = sample.append_column("unit", unit_vectors(sample["embedding"].combine_chunks()))
     queries = points.sparkSession.sparkContext.broadcast(
         tuple(sample[name].to_numpy() for name in ("node", "space", "unit"))
@@ -283,9 +302,11 @@ def _true_link_counts(points: DataFrame, descent: Descent) -> DataFrame:
                 asking, rows = query_spaces == space, np.flatnonzero(spaces == space)
                 asked = query_nodes[asking], query_units[asking]
                 for block in np.array_split(rows, math.ceil(len(rows) / BLOCK_ROWS)):
-                    links = _link_matrix(*asked, nodes[block], units[block], descent.threshold)
+                    links = _link_matrix(*asked, nodes[block], units[block], threshold)
                     n_true[asking] += links @ weights[block]
         yield pa.record_batch({"node": query_nodes, "n_true": n_true}).filter(n_true > 0)
 
     partial_counts = points.mapInArrow(search, "node bigint, n_true bigint")
-    return partial_counts.groupBy("node").agg(F.sum("n_true").alias("n_true"))
+    counts = partial_counts.groupBy("node").agg(F.sum("n_true").alias("n_true")).toArrow()
+    queries.destroy()
+    return counts

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linemill.llm import near_vectors
+from linemill.llm.columns import draw
 from linemill.llm.descent import Descent, descend, half_precision, seed_edges
 from linemill.llm.near_vectors import find_near_vectors
 from linemill.llm.scratch import Scratch
@@ -94,6 +95,21 @@ def test_a_search_that_fails_its_audit_is_extended_and_in_the_end_refused(spark)
     assert recall >= 0.9 and recall == pytest.approx(n_links / n_true)
 
 
+def test_the_audit_goes_on_until_it_meets_links(spark):
+    vectors = np.eye(24)
+    one, other = (row.id for row in spark.range(24).orderBy(draw("id")).tail(2))
+    vectors[one] = vectors[other] + 0.1 * vectors[one]
+    # Leaves of one vector find nothing, and only the last block of the audit has the linked pair.
+    blind = Descent(leaf_size=1, audit_queries=8, max_attempts=1)
+    with pytest.raises(RuntimeError, match="recall is only 0.000"):
+        find_near_vectors(table(spark, vectors, np.zeros(24, int)), blind)
+
+
+def test_recall_is_unmeasured_without_any_link(spark):
+    found = find_near_vectors(table(spark, np.eye(5), np.zeros(5, int)))
+    assert_rows(found, [(node, 0, node, True, None) for node in range(5)])
+
+
 def test_odd_vectors_and_cosines_next_to_the_threshold(spark):
     def at(cosine):
         return [cosine, math.sqrt(1 - cosine**2)]
