@@ -189,23 +189,25 @@ def _with_likelihoods(documents: DataFrame, head: KneserNey, tail: Tail | None)
         fields = ", ".join(f"{name} double" for name in LIKELIHOODS)
         return with_fields(documents, map_text(by_head, fields))
 
-    key = F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(whole_text()).alias("text_hash")
-    parts = _text_parts(documents.select(*key, whole_text().alias("text")), head, tail.bitmap)
+    # The key is made ahead of the joins, so that no text is shuffled unless the caller keeps it.
+    number, digest, found = (spare_name() for _ in range(3))
+    any_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))
+    keyed = documents.withColumns({number: any_id, digest: F.xxhash64(whole_text())})
+    texts = keyed.select(number, digest, whole_text()).toDF("doc_id", "digest", "text")
     n_words = F.sum(F.when(F.col("context") == START_OF_TEXT, F.col("n")))
     means = (
         (F.sum(F.col("n") * F.coalesce(name, F.col("term")[side])) / n_words).alias(name)
         for side, name in enumerate(LIKELIHOODS)
     )
-    id_hash, text_hash, found = (spare_name() for _ in range(3))
     by_text = (
-        parts.join(tail.terms, ["context", "word"], "left")
-        .groupBy("id_hash", "text_hash")
+        _text_parts(texts, head, tail.bitmap)
+        .join(tail.terms, ["context", "word"], "left")
+        .groupBy("doc_id", "digest")
         .agg(F.struct(*means))
-        .toDF(id_hash, text_hash, found)
+        .toDF(number, digest, found)
     )
-    is_own = (key[0] == F.col(id_hash)) & (key[1] == F.col(text_hash))
-    joined = documents.join(by_text, is_own, "left")
-    return with_fields(joined, F.col(found)).drop(id_hash, text_hash, found)
+    joined = keyed.join(by_text, [number, digest], "left")
+    return with_fields(joined, F.col(found)).drop(number, digest, found)
 
 
 def _text_parts(texts: DataFrame, head: KneserNey, bitmap: np.ndarray) -> DataFrame:
@@ -214,7 +216,7 @@ def _text_parts(texts: DataFrame, head: KneserNey, bitmap: np.ndarray) -> DataFr
     One more row, whose context is ``START_OF_TEXT``, has the text's ``n`` words and the head's
     ``LIKELIHOODS``. It matches nothing in the tail, and its ``word`` only spreads such rows evenly.
     """
-    key = ["id_hash", "text_hash"]
+    key = ["doc_id", "digest"]
 
     def parts_of(batch: pa.RecordBatch) -> pa.Table:
         ids, offsets = word_ids(batch["text"])

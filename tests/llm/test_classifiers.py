@@ -1,6 +1,7 @@
 """Toxicity, language and quality, on invented text whose labels are known."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -117,11 +118,13 @@ def test_joined_expressions_score_as_broadcast_ones(spark, as_if_large, max_broa
 
     unseen = corpus(spark, [*ODD_TEXTS, *texts[35:45], remark(generator, *INSULTS * 2)])
     unseen = unseen.union(unseen).union(unseen.withColumn("doc_id", F.lit(None)))
-    unseen = with_clashing_columns(unseen, "toxicity", "word", "n", "id_hash")
+    unseen = with_clashing_columns(unseen, "toxicity", "word", "n", "digest")
     expected, found = (
         toxicity.score_toxicity(unseen, model).orderBy("doc_id", "text") for model in (whole, split)
     )
     assert found.columns == expected.columns
+    scores = toxicity.score_toxicity(documents, split).select("toxicity")
+    assert not re.search(r"Exchange.*\btext#", plan(scores))
     for row, wanted in zip(found.collect(), expected.collect(), strict=True):
         assert tuple(row) == pytest.approx(tuple(wanted), abs=1e-9)
 
