@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from linemill.operators import blocks, factorization, index, matrix, sketches
 from linemill.plans import skew
 from linemill.queries import all_queries
+from linemill.session import settings
 from linemill.sources import filesystem, passages, stored
 
 SPARK_TYPE_NAMES = {
@@ -155,19 +156,3 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(index, "MAX_PUSHED_WORDS", 2)
         patch.setattr(sketches, "SKETCHES_PER_MERGE", 1)
         yield
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
