@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -43,6 +44,30 @@ def slices(
         start = stop
 
 
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", max_rows: int = SLICE_ROWS
+) -> Iterator[pa.RecordBatch]:
+    """The batches, cut into ``slices`` by the bytes in one column."""
+    for batch in batches:
+        for part in slices(pc.binary_length(batch[column]).to_numpy(), max_rows=max_rows):
+            yield batch[part]
+
+
+def gather(
+    batches: Iterable[pa.RecordBatch], enough_bytes: int, enough_rows: float = math.inf
+) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have enough bytes or enough rows. None is empty."""
+    held, n_bytes, n_rows = [], 0, 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        n_bytes, n_rows = n_bytes + batch.nbytes, n_rows + len(batch)
+        if n_bytes >= enough_bytes or n_rows >= enough_rows:
+            joined, held, n_bytes, n_rows = pa.concat_batches(held), [], 0, 0
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def map_runs(
     rows: DataFrame,
     keys: Sequence[str],

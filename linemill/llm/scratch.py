@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from linemill.llm.columns import spare_name
 from linemill.plans.bitmap import split_by_keys
 from linemill.plans.lineage import shared_folder
+from linemill.session import settings
 from linemill.sources.filesystem import OwnFolders
 
 # So many rows of an id and a number or two make a hash table of about 50 MB.
 MAX_BROADCAST_IDS = 1_000_000
+# Shuffle files otherwise stay on the executors until the driver happens to collect its garbage.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
 
 class Scratch:
@@ -38,10 +41,11 @@ class Scratch:
             self._folders.discard(name)
 
     def save(self, df: DataFrame) -> DataFrame:
-        """Compute the rows once and read them back."""
+        """Compute the rows once and read them back. The shuffles that made them are freed."""
         self._names.append(self._folders.new_name())
         path = f"{self._parent}/{self._names[-1]}"
-        df.write.parquet(path)
+        with settings(self._spark, FREE_SHUFFLE_FILES):
+            df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
 
