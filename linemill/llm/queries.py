@@ -1,8 +1,8 @@
 """The operators with their production settings, as functions ``(spark, tables) -> DataFrame``.
 
-``tables`` is a folder with the Parquet tables ``documents``, ``labels``, ``benchmark`` and
-``embeddings``. The classifiers hold out a fixed share of the documents by a checksum of their ids,
-so that their results show how well they do on rows that they have not learnt from.
+``tables`` is a folder with the Parquet tables ``documents``, ``labels``, ``benchmark``,
+``conversations`` and ``embeddings``. The classifiers hold out a fixed share of the documents by a
+checksum of their ids, so that their results show how they do on rows that they have not seen.
 """
 
 from __future__ import annotations
@@ -13,15 +13,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.llm import packing
+from linemill.llm.chat import ChatTemplate, format_conversations
+from linemill.llm.chat_audit import audit_conversations
 from linemill.llm.decontamination import find_contamination
 from linemill.llm.descent import Descent
+from linemill.llm.hard_negatives import Mining, mine_hard_negatives
 from linemill.llm.language import fit_languages, identify_languages
+from linemill.llm.lexical_search import Bm25, ranked_search
 from linemill.llm.minhash import MinHash, find_near_duplicates
 from linemill.llm.near_vectors import find_near_vectors
 from linemill.llm.pii import find_pii, fit_pii
 from linemill.llm.pii_candidates import KINDS
 from linemill.llm.pii_examples import made_up_examples
 from linemill.llm.quality import QualityModel, fit_quality, score_quality
+from linemill.llm.subwords import ID_TYPE, load_tokenizer
+from linemill.llm.tiered_packing import balance_steps, pack_tiers
+from linemill.llm.tiers import Tiers
 from linemill.llm.tokens import load_encoding
 from linemill.llm.toxicity import fit_toxicity, score_toxicity
 from linemill.plans.lineage import new_folder
@@ -180,12 +187,121 @@ def variable_length_sequences(spark: SparkSession, tables: str) -> DataFrame:
     return packing.pack_variable_length(documents, load_encoding(), SEQUENCE_COSTS)
 
 
+def formatted_conversations(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every conversation, read back from its formatted text, ids and loss mask."""
+    return conversation_digests(load_table(spark, tables, "conversations"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """``formatted_conversations`` for any ``(conv_id, turn, role, text)`` table."""
+    template = ChatTemplate()
+    encoding = load_encoding(markers=template.markers)
+    return audit_conversations(format_conversations(turns, template, encoding), template, encoding)
+
+
 def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Per vector, its links and its group among those of its label with a cosine of 0.93."""
     embeddings = load_table(spark, tables, "embeddings")
     return find_near_vectors(embeddings, Descent(threshold=0.93), within="label")
 
 
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """Per benchmark item, the 20 documents that BM25 ranks highest for its text."""
+    documents, benchmark = (load_table(spark, tables, name) for name in ("documents", "benchmark"))
+    return ranked_search(documents, benchmark, k=20, bm25=Bm25(k1_tenths=12, b_percent=25))
+
+
+BENCHMARK_SEARCH_SQL = r"""
+WITH texts AS (
+    SELECT 'item' AS side, item_id AS id, max(text) AS text FROM benchmark GROUP BY item_id
+    UNION ALL SELECT 'document', doc_id, text FROM documents
+), terms AS (
+    SELECT side, id, term, count(*) AS tf FROM (
+        SELECT side, id, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+        FROM texts WHERE id IS NOT NULL
+    ) GROUP BY side, id, term
+), postings AS (
+    SELECT id, term, tf, (sum(tf) OVER (PARTITION BY id))::BIGINT AS n,
+           count(*) OVER (PARTITION BY term) AS df
+    FROM terms WHERE side = 'document'
+), totals AS (
+    SELECT count(DISTINCT id) AS n_documents, sum(tf)::BIGINT AS n_terms FROM postings
+), scores AS (
+    SELECT item.id AS item_id, p.id AS doc_id, sum(
+        item.tf * floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * p.tf // (1000 * p.tf + 12 * (75 + 25 * n * n_documents // n_terms)))
+    )::BIGINT AS score
+    FROM terms item JOIN postings p USING (term), totals
+    WHERE item.side = 'item' GROUP BY item.id, p.id
+)
+SELECT * FROM (
+    SELECT item_id,
+           (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank,
+           doc_id, score
+    FROM scores WHERE score > 0
+) WHERE rank <= 20
+"""
+
+
+def tiered_sequence_pieces(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each piece of the corpus lies in sequences of 256, 512 and 1,024 token ids.
+
+    Documents end with id 0. ``ids_crc32`` is read back from the packed ids, and ``step`` and
+    ``rank`` schedule the sequence for eight ranks that each take 4,096 tokens at a time.
+    """
+
+    def with_checksum(piece: Column) -> Column:
+        first, size = (piece[name] * ID_TYPE.itemsize for name in ("offset", "length"))
+        ids = F.substring("input_ids", (first + 1).cast("int"), size.cast("int"))
+        return piece.withField("ids_crc32", F.crc32(ids))
+
+    documents = load_table(spark, tables, "documents")
+    sequences = pack_tiers(documents, load_tokenizer(), end_id=0, tiers=Tiers((256, 512, 1024)))
+    sequences = sequences.withColumn("pieces", F.transform("pieces", with_checksum))
+    pieces = balance_steps(sequences, n_ranks=8, rank_tokens=4096).select("*", F.inline("pieces"))
+    return pieces.select(
+        *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"),
+        *("capacity", "step", "rank"),
+    )
+
+
+def hard_negative_triples(spark: SparkSession, tables: str) -> DataFrame:
+    """For every hundredth vector, five positives, each with five negatives at 80 to 100 % of it."""
+    return training_triples(load_table(spark, tables, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """``hard_negative_triples`` for any ``(vec_id, embedding, label)`` table."""
+    mining = Mining(positives=5, negatives=5, low_percent=80, high_percent=100, scale=256)
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0, mining)
+
+
+HARD_NEGATIVE_TRIPLES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_same,
+           list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors b ON a.vec_id <> b.vec_id WHERE a.vec_id % 100 = 0
+), positives AS (
+    SELECT * FROM scores WHERE is_same
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT * FROM (
+    SELECT p.anchor_id, p.vec_id AS positive_id,
+           (row_number() OVER (
+               PARTITION BY p.anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+           n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+    FROM positives p JOIN scores n ON n.anchor_id = p.anchor_id AND NOT n.is_same
+    WHERE 100 * n.score BETWEEN 80 * p.score AND 100 * p.score
+) WHERE rank <= 5
+"""
+
+
 def _training_labels(spark: SparkSession, tables: str, column: str, held_out: Fold) -> DataFrame:
     labels = load_table(spark, tables, "labels").where(~held_out.holds())
     return labels.select("doc_id", F.col(column).alias("label"))

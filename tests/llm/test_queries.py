@@ -1,20 +1,25 @@
 """The operators with their production settings, and the pipeline, on the sample tables."""
 
+from collections import Counter, defaultdict
 from hashlib import sha256
 from zlib import crc32
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linemill.llm import queries
 from linemill.llm.pii_candidates import KINDS
+from linemill.llm.subwords import load_tokenizer
 from linemill.llm.tokens import load_encoding
 from linemill.sources.tables import load_table
 from tests.llm.support import ODD_TEXTS, corpus, with_clashing_columns
+from tests.llm.test_chat import digests
 from tests.llm.test_minhash import by_all_pairs
 from tests.llm.test_packing import unpack
 from tests.llm.test_pii import certain_spans
+from tests.llm.test_tiered_packing import plain_ids
 from tests.support import assert_matches_sql, assert_rows, rows
 
 
@@ -81,9 +86,36 @@ def test_near_duplicate_documents(spark, sample_tables):
     assert_rows(queries.near_duplicate_documents(spark, tables), expected)
 
 
-def test_benchmark_overlap_matches_its_sql(spark, sample_tables):
-    overlap = queries.benchmark_overlap(spark, sample_tables)
-    assert_matches_sql(overlap, queries.BENCHMARK_OVERLAP_SQL, sample_tables)
+@pytest.mark.parametrize("name", ["benchmark_overlap", "benchmark_search", "hard_negative_triples"])
+def test_queries_match_their_sql(spark, sample_tables, name):
+    found = getattr(queries, name)(spark, sample_tables)
+    assert found.count() > 50
+    assert_matches_sql(found, getattr(queries, f"{name.upper()}_SQL"), sample_tables)
+
+
+def test_conversations_read_back(spark, sample_tables):
+    turns = defaultdict(list)
+    for row in sorted(load_table(spark, sample_tables, "conversations").collect()):
+        turns[row.conv_id].append((row.role, row.text or ""))
+    found = queries.formatted_conversations(spark, sample_tables)
+    assert_rows(found.select(found.columns[:5]), [digests(*own) for own in turns.items()])
+
+
+def test_tiered_pieces_tile_both_their_documents_and_their_sequences(spark, sample_tables, texts):
+    tokenizer, covered, filled = load_tokenizer(), Counter(), Counter()
+    ids = [np.array(plain_ids(tokenizer, text), "<u4") for text in texts]
+    pieces = queries.tiered_sequence_pieces(spark, sample_tables).collect()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(own))
+        assert piece.ids_crc32 == crc32(own[piece.start : piece.start + piece.length])
+        covered[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+    assert covered == dict(enumerate(map(len, ids))) and max(filled.values()) == 1024
+    padded = sum(length if length in (256, 512) else 1024 for length in filled.values())
+    assert 512 in filled.values() and filled.total() > 0.99 * padded
 
 
 @pytest.mark.parametrize(
