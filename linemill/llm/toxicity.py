@@ -1,119 +1,51 @@
 """Toxicity from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-Each model interpolates word pairs, the continuation counts of words, and word stems. The discount
-is taken from the counts of both classes together, so both back off with the same shared counts.
-What is left of a count is divided between the classes: as observed if the expression clearly
-leans to one of them, and otherwise as the next shorter expression does. Chance differences among
-rare words thus cancel, and an unseen inflection of an insult is still known by its stem.
-
-The models are estimated as Spark tables. Their most frequent expressions, the head, are broadcast,
-and the others, the tail, are joined. A log probability is a sum of one term each for the stem, the
-word, the word before it and the pair, so the terms of the tail are added to what the head gives.
-
-Arrays with two columns or elements hold the ordinary class first and the toxic class second.
+Each word is three events: its stem, its ending after that stem, and how the next word begins after
+that stem. An unseen inflection of an insult is thus known by its stem, and a threat of two harmless
+words by their meeting, without a table of all word pairs. A text's log-likelihood is the sum over
+its events, divided by its words. The score follows from the difference between the two.
+
+Even a toxic text consists mostly of ordinary words, so its model mixes the toxic class into the
+ordinary one. Familiar prose then cannot outweigh an insult in it, and the chance differences
+between the classes, of which a large vocabulary has many, stay small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.batches import (
-    find_sorted,
-    map_text,
-    owners_of,
-    rows_as_lists,
-    slices,
-    struct_array,
-)
-from linemill.llm.columns import spare_name, whole_text, with_fields
+from linemill.llm.batches import owners_of, sliced
+from linemill.llm.columns import spare_name, whole_text
+from linemill.llm.kneser_ney import CLASSES, HALF_BITS, Estimate, estimate, term_keys
 from linemill.llm.learning import balanced_sample, binary_labels, minimise, sigmoid
+from linemill.llm.lookup import SplitTable, split_table, with_means
 from linemill.llm.scratch import Scratch, join_ids
+from linemill.llm.scripts import with_plain_spacing
 from linemill.llm.words import BLANK_PUNCTUATION, HASH_MULTIPLIER, hash_bytes, split_words
-from linemill.plans.lineage import new_folder
-
-DISCOUNT = 0.75
-MIN_COUNT = 3
-# A word's id is a hash of its first bytes, the stem, followed by a hash of all of it.
-STEM_BYTES = 5
-HALF_BITS = 32
-UNIFORM_HALF = 2.0**-HALF_BITS
-START_OF_TEXT = 0
-# In a table keyed by context and word, these contexts mark the rows that are not pairs.
-AS_STEM, AS_WORD, AS_CONTEXT = 1, 2, 3
-LEAD_BITS = 63
-# An expression leans to a class if its odds are this many times the inherited ones, by a G-test
-# at the 0.1 % level.
-MIN_ODDS_RATIO = 3.0
-MIN_EVIDENCE = 10.83
-CALIBRATION_PENALTY = 0.01
-# The tail's bitmap takes up to 32 MB. When it fills up, more rows are joined and none is lost.
-MAX_ADDRESS_BITS = 22
-
-COUNTS = ("n_ordinary", "n_toxic")
-CONTINUATIONS = ("after_ordinary", "after_toxic")
-LIKELIHOODS = ("ordinary_log_likelihood", "toxic_log_likelihood")
-
-
-@dataclass(frozen=True)
-class Level:
-    """Sorted expressions and their discounted probabilities; a last row of 0 is for all others."""
-
-    keys: np.ndarray
-    probabilities: np.ndarray
-    backoff: np.ndarray
 
-
-@dataclass(frozen=True)
-class KneserNey:
-    """The head of both models. ``pairs.backoff`` has a row per word and one for all others."""
-
-    stems: Level
-    words: Level
-    pairs: Level
-
-    def probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each word of some texts, its probability after the word before it, by class."""
-        distinct, codes = np.unique(ids, return_inverse=True)
-        stem = find_sorted(self.stems.keys, distinct >> HALF_BITS)
-        word = find_sorted(self.words.keys, distinct)
-        by_stem = self.stems.probabilities[stem] + self.stems.backoff * UNIFORM_HALF
-        by_word = self.words.probabilities[word] + self.words.backoff * by_stem * UNIFORM_HALF
-        word = word[codes]
-        context = _previous(word, offsets, -1)
-        pair = find_sorted(self.pairs.keys, context << HALF_BITS | word)
-        return self.pairs.probabilities[pair] + self.pairs.backoff[context] * by_word[codes]
-
-    def log_likelihoods(self, ids: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-        """``LIKELIHOODS``: the mean log probability of each text's words; null without words."""
-        owners, n_words = owners_of(offsets), np.diff(offsets)
-        logs = np.log(self.probabilities(ids, offsets))
-        sums = (np.bincount(owners, column, len(n_words)) for column in logs.T)
-        means = (pa.array(total / np.maximum(n_words, 1), mask=n_words == 0) for total in sums)
-        return dict(zip(LIKELIHOODS, means))
-
-
-@dataclass(frozen=True)
-class Tail:
-    """``(context, word, term)`` for all that the head leaves out, and a bitmap of those keys."""
-
-    terms: DataFrame
-    bitmap: np.ndarray
+STEM_LETTERS = 5
+ONSET_LETTERS = 2
+EVENTS_PER_WORD = 3
+# The half keys of the context in which every stem stands, and of the onset after a text's end.
+WORD_START = END_OF_TEXT = 1
+CALIBRATION_PENALTY = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The language models, and the curve from the difference between them to a probability."""
 
-    language_models: KneserNey
-    tail: Tail | None
-    scale: float
+    log_terms: SplitTable
+    log_unseen_piece: float
+    toxic_share: float
     slope: float
     intercept: float
 
@@ -123,380 +55,162 @@ def fit_toxicity(
     labels: DataFrame,
     max_broadcast: int = 500_000,
     max_calibration_documents: int = 4000,
+    toxic_share: float = 0.002,
+    tail_folder: str | None = None,
 ) -> ToxicityModel:
     """Learn from ``labels``, which give some ``doc_id`` the ``label`` 1 (toxic) or 0 (ordinary).
 
-    Words are counted in all labelled documents, and every expression that is counted ``MIN_COUNT``
-    times is stored. At most ``max_broadcast`` of them are held in memory; the others stay in a
-    table below the shared folder, which changes no score. The curve that turns likelihoods into
-    a probability is fitted on at most ``max_calibration_documents``, with both classes weighted
-    alike. Without any labelled word, every text with words gets one half.
+    Every labelled text is counted, and every event is kept. So that one text cannot taint its
+    words, copies of it under other ids add nothing, and within it a word counts once for each
+    different word that follows. ``toxic_share`` is the weight of the toxic class in the model of
+    toxic text; 1 mixes nothing.
+
+    At most ``max_broadcast`` terms of the models are held in memory. The others stay in a table,
+    which changes no score. It is written to ``tail_folder``, which must be new and is yours to
+    remove, or else is a checkpoint that lasts as long as the model.
+
+    The curve is fitted on at most ``max_calibration_documents``, with both classes weighted alike,
+    and each event scored without its document's own sightings of it. Without any labelled word,
+    every text with words gets one half.
     """
+    if not 0 < toxic_share <= 1:
+        raise ValueError("toxic_share must be above 0 and at most 1")
     with Scratch(documents.sparkSession) as scratch:
-        labels = scratch.save(binary_labels(labels))
-        labelled = join_ids(documents.select("doc_id", "text"), labels)
-        head, tail = _estimate(scratch.save(_count_expressions(labelled)), max_broadcast, scratch)
+        texts = documents.select("doc_id", "text")
+        labels = scratch.save(_first_copies(join_ids(texts, scratch.save(binary_labels(labels)))))
+        models = estimate(scratch.save(_count_events(join_ids(texts, labels))), scratch)
         sample = scratch.save(balanced_sample(documents, labels, max_calibration_documents))
-        sample = _with_likelihoods(sample, head, tail).select("doc_id", "label", _gap())
-        sample = sample.toArrow().drop_null().sort_by("doc_id")
-    curve = _calibrate(sample["gap"].to_numpy(), sample["label"].to_numpy())
-    return ToxicityModel(head, tail, *curve)
+        gaps = _held_out_gaps(sample, models, toxic_share).toArrow().sort_by("doc_id")
+        terms = split_table(models.log_terms(toxic_share), max_broadcast, tail_folder)
+    curve = _calibrate(np.arcsinh(gaps["gap"].to_numpy() / toxic_share), gaps["label"].to_numpy())
+    return ToxicityModel(terms, math.log(models.unseen_piece), toxic_share, *curve)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, and the log-likelihoods per word behind it.
+    """Add ``toxicity``, from 0 to 1, ``toxic_log_likelihood`` and ``ordinary_log_likelihood``.
 
-    A text that is null or has no word gets 0 and null likelihoods. Repeated rows are each scored.
-    A model without a tail needs no shuffle. With one, the documents are read twice: their rare
-    expressions are joined with the tail, and the sums are joined back to them.
+    They replace any columns of those names. A text that is null or has no word gets 0 and null
+    likelihoods, and a very long one is scored whole. Repeated rows are each scored, and no rows
+    give no rows. A model that fits its ``max_broadcast`` needs no shuffle.
     """
-    log_odds = model.slope * F.tanh(_gap() / model.scale) + model.intercept
-    toxicity = F.coalesce(0.5 + 0.5 * F.tanh(0.5 * log_odds), F.lit(0.0))
-    added = dict.fromkeys(("toxicity", *reversed(LIKELIHOODS)), F.lit(0.0))
-    scored = _with_likelihoods(documents.withColumns(added), model.language_models, model.tail)
-    return scored.withColumn("toxicity", toxicity)
-
-
-def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The id of every lower-cased word of the texts, and the offsets of the texts among them."""
-    words = split_words(pc.utf8_lower(texts), BLANK_PUNCTUATION)
-    stems = pc.binary_slice(words.vocabulary, 0, STEM_BYTES)
-    stem_half, word_half = (
-        hash_bytes(values.to_numpy(zero_copy_only=False)) >> HALF_BITS
-        for values in (stems, words.vocabulary)
-    )
-    return (stem_half << HALF_BITS | word_half).view(np.int64)[words.codes], words.offsets
-
-
-def _previous(values: np.ndarray, offsets: np.ndarray, at_start: int) -> np.ndarray:
-    shifted = np.append(at_start, values)
-    shifted[offsets] = at_start
-    return shifted[:-1]
-
-
-def _gap() -> Column:
-    ordinary, toxic = map(F.col, LIKELIHOODS)
-    return (toxic - ordinary).alias("gap")
-
-
-def _with_likelihoods(documents: DataFrame, head: KneserNey, tail: Tail | None) -> DataFrame:
-    """Add ``LIKELIHOODS``. Repeated rows share their sums, which leaves the means as they are."""
-
-    def by_head(texts: pa.Array) -> pa.Array:
-        return struct_array(**head.log_likelihoods(*word_ids(texts)))
-
-    if tail is None:
-        fields = ", ".join(f"{name} double" for name in LIKELIHOODS)
-        return with_fields(documents, map_text(by_head, fields))
-
-    # The key is made ahead of the joins, so that no text is shuffled unless the caller keeps it.
-    number, digest, found = (spare_name() for _ in range(3))
-    any_id = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0))
-    keyed = documents.withColumns({number: any_id, digest: F.xxhash64(whole_text())})
-    texts = keyed.select(number, digest, whole_text()).toDF("doc_id", "digest", "text")
-    n_words = F.sum(F.when(F.col("context") == START_OF_TEXT, F.col("n")))
-    means = (
-        (F.sum(F.col("n") * F.coalesce(name, F.col("term")[side])) / n_words).alias(name)
-        for side, name in enumerate(LIKELIHOODS)
-    )
-    by_text = (
-        _text_parts(texts, head, tail.bitmap)
-        .join(tail.terms, ["context", "word"], "left")
-        .groupBy("doc_id", "digest")
-        .agg(F.struct(*means))
-        .toDF(number, digest, found)
+    means = spare_name()
+    ordinary, toxic = (
+        EVENTS_PER_WORD * (F.col(means)[label] + model.log_unseen_piece) for label in (0, 1)
     )
-    joined = keyed.join(by_text, [number, digest], "left")
-    return with_fields(joined, F.col(found)).drop(number, digest, found)
-
-
-def _text_parts(texts: DataFrame, head: KneserNey, bitmap: np.ndarray) -> DataFrame:
-    """Per text with words, the keys that may be in the tail, each with its ``n`` occurrences.
-
-    One more row, whose context is ``START_OF_TEXT``, has the text's ``n`` words and the head's
-    ``LIKELIHOODS``. It matches nothing in the tail, and its ``word`` only spreads such rows evenly.
-    """
-    key = ["doc_id", "digest"]
-
-    def parts_of(batch: pa.RecordBatch) -> pa.Table:
-        ids, offsets = word_ids(batch["text"])
-        before, row = _previous(ids, offsets, START_OF_TEXT), owners_of(offsets)
-        follows, keys = before != START_OF_TEXT, pa.table(batch.select(key))
-        wanted = []
-        for context, word, applies in (
-            (np.full_like(ids, AS_STEM), ids >> HALF_BITS, True),
-            (np.full_like(ids, AS_WORD), ids, True),
-            (np.full_like(ids, AS_CONTEXT), before, follows),
-            (before, ids, follows),
-        ):
-            address, bits = _marks(context, word, len(bitmap))
-            at = np.flatnonzero((bitmap[address] & bits == bits) & applies)
-            wanted.append(pa.table({"row": row[at], "context": context[at], "word": word[at]}))
-        rare = pa.concat_tables(wanted).group_by(["row", "context", "word"], use_threads=False)
-        rare = rare.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
-        whole = pa.table(
+    log_odds = model.slope * F.asinh((toxic - ordinary) / model.toxic_share) + model.intercept
+    added = {
+        "toxicity": F.coalesce(1 / (1 + F.exp(-log_odds)), F.lit(0.0)),
+        "toxic_log_likelihood": toxic,
+        "ordinary_log_likelihood": ordinary,
+    }
+    return with_means(documents, model.log_terms, _itemise, means).withColumns(added).drop(means)
+
+
+def _word_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row of event keys for every word of the texts, and the offsets of the texts among them."""
+    words = split_words(with_plain_spacing(pc.utf8_lower(texts), 1), BLANK_PUNCTUATION)
+    spellings = words.vocabulary.view(pa.large_string())
+    stem = _hashes(pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS))
+    ending = _hashes(pc.utf8_replace_slice(spellings, 0, STEM_LETTERS, ""))
+    onset = _half(_hashes(pc.utf8_slice_codeunits(spellings, 0, ONSET_LETTERS)))
+    before_ending, before_onset = stem * HASH_MULTIPLIER, ~stem * HASH_MULTIPLIER
+    next_onset = _following(onset[words.codes], words.offsets, END_OF_TEXT)
+    events = [
+        (WORD_START << HALF_BITS | _half(stem))[words.codes],
+        (_half(before_ending) << HALF_BITS | _half(ending))[words.codes],
+        (_half(before_onset) << HALF_BITS)[words.codes] | next_onset,
+    ]
+    return np.column_stack(events), words.offsets
+
+
+def _hashes(pieces: pa.Array) -> np.ndarray:
+    distinct = pieces.view(pa.large_binary()).dictionary_encode()
+    return hash_bytes(distinct.dictionary.to_numpy(zero_copy_only=False))[distinct.indices]
+
+
+def _half(hashes: np.ndarray) -> np.ndarray:
+    return np.maximum(hashes >> HALF_BITS, 1).view(np.int64)
+
+
+def _following(values: np.ndarray, offsets: np.ndarray, at_end: int) -> np.ndarray:
+    shifted = np.append(values, at_end)
+    shifted[offsets] = at_end
+    return shifted[1:]
+
+
+def _itemise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    events, offsets = _word_events(texts)
+    distinct = pa.array(events.ravel()).dictionary_encode()
+    keys = term_keys(distinct.dictionary.to_numpy())
+    return keys, distinct.indices.to_numpy(), offsets * EVENTS_PER_WORD
+
+
+def _sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """``(doc_id, label, key, share)`` per counted event; it stands for that share of the words."""
+    for part in sliced(batches):
+        events, offsets = _word_events(part["text"])
+        rows, words = owners_of(offsets), events[:, 1]
+        pair = {"row": rows, "word": words, "next": _following(words, offsets, 0)}
+        pairs = _grouped(pa.table({**pair, "at": np.arange(len(rows))}), *pair)
+        pairs = pairs.aggregate([("at", "min"), ("at", "count")])
+        at, rows = pairs["at_min"].to_numpy(), np.repeat(pairs["row"], EVENTS_PER_WORD)
+        yield pa.table(
             {
-                "row": np.arange(len(batch)),
-                "context": np.full(len(batch), START_OF_TEXT),
-                "word": pc.bit_wise_xor(*keys.columns),
-                "n": np.diff(offsets),
-                **head.log_likelihoods(ids, offsets),
+                "doc_id": part["doc_id"].take(rows),
+                "label": part["label"].take(rows),
+                "key": events[at].ravel(),
+                "share": np.repeat(pairs["at_count"], EVENTS_PER_WORD) / np.diff(offsets)[rows],
             }
-        ).filter(np.diff(offsets) > 0)
-        both = pa.concat_tables([whole, rare], promote_options="default")
-        owners, both = keys.take(both["row"]), both.drop_columns("row")
-        return pa.table(owners.columns + both.columns, key + both.column_names)
+        )
 
-    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]).to_numpy()):
-                yield from parts_of(batch[part]).to_batches()
 
-    fields = [f"{name} bigint" for name in (*key, "context", "word", "n")]
-    return texts.mapInArrow(parts, ", ".join(fields + [f"{name} double" for name in LIKELIHOODS]))
+def _grouped(table: pa.Table, *keys: str) -> pa.TableGroupBy:
+    return table.group_by(list(keys), use_threads=False)
 
 
-def _marks(context: np.ndarray, word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each key's address in a bitmap whose size is a power of two, and its three bits there."""
-    hashed = context.view(np.uint64) * HASH_MULTIPLIER + word.view(np.uint64)
-    hashed = ((hashed ^ hashed >> 29) * HASH_MULTIPLIER >> 24).view(np.int64)
-    bits = 1 << (hashed & 63) | 1 << (hashed >> 6 & 63) | 1 << (hashed >> 12 & 63)
-    return hashed >> 18 & (size - 1), bits
+def _first_copies(labelled: DataFrame) -> DataFrame:
+    """``(doc_id, label)`` of the first document of each class that has a text."""
+    by_text = labelled.groupBy("label", F.xxhash64("text")).agg(F.min("doc_id").alias("doc_id"))
+    return by_text.select("doc_id", "label").distinct()
 
 
-def _count_expressions(labelled: DataFrame) -> DataFrame:
-    """``COUNTS`` of frequent word pairs, and those and ``CONTINUATIONS`` of all words.
+def _labelled_texts(labelled: DataFrame) -> DataFrame:
+    return labelled.select(F.col("doc_id").cast("bigint"), "label", whole_text().alias("text"))
 
-    A pair counts once per document, so that one repetitive text cannot taint it. Words have a null
-    ``context``. Each distinct pair adds one to its word's continuation count, divided between the
-    classes as its documents are, so that copies of a text add nothing. To the same end, ``leads``
-    has a bit for the hash of every word that a pair follows in toxic documents.
-    """
-
-    def word_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(pc.binary_length(batch["text"]).to_numpy()):
-                ids, offsets = word_ids(batch["text"][part])
-                context, row = _previous(ids, offsets, START_OF_TEXT), owners_of(offsets)
-                lead = 1 << _previous(context, offsets, START_OF_TEXT) % LEAD_BITS
-                leads = lead * batch["label"][part].to_numpy()[row]
-                seen = pa.table({"row": row, "context": context, "word": ids, "leads": leads})
-                once = seen.group_by(["row", "context", "word"], use_threads=False)
-                once = once.aggregate([("leads", "max")]).rename_columns(seen.column_names)
-                yield from once.drop_columns("row").to_batches()
-
-    leads = F.bit_or("leads").alias("leads")
-    pairs = (
-        labelled.select("label", whole_text().alias("text"))
-        .mapInArrow(word_pairs, "context bigint, word bigint, leads bigint")
-        .groupBy("context", "word")
-        .agg(F.count("*").alias("n"), F.count_if(F.col("leads") != 0).alias("n_toxic"), leads)
-        .withColumn("n_ordinary", F.col("n") - F.col("n_toxic"))
-    )
-    frequent, no_context = F.col("n") >= MIN_COUNT, F.lit(None).cast("bigint")
-    contexts = F.when(frequent, F.array(no_context, "context")).otherwise(F.array(no_context))
-    shares = (F.sum(F.col(n) / F.col("n")).alias(name) for n, name in zip(COUNTS, CONTINUATIONS))
-    return (
-        pairs.withColumn("context", F.explode(contexts))
-        .groupBy("context", "word")
-        .agg(*(F.sum(name).alias(name) for name in COUNTS), *shares, leads)
-    )
-
-
-def _estimate(
-    counts: DataFrame, max_broadcast: int, scratch: Scratch
-) -> tuple[KneserNey, Tail | None]:
-    sums = [F.sum(name).alias(name) for name in (*COUNTS, *CONTINUATIONS)]
-    stem = F.shiftright("word", HALF_BITS)
-    words = counts.where(F.col("context").isNull()).withColumn("context", F.lit(AS_WORD))
-    stems = words.groupBy(stem.alias("word")).agg(*sums).withColumn("context", F.lit(AS_STEM))
-    pairs = counts.where(F.col("context") != START_OF_TEXT)
-    # One imagined word per class keeps every share above zero.
-    totals = np.array([(total or 0) + 1.0 for total in words.agg(*sums).first()])
-    n_words, n_continuations = totals.reshape(2, 2)
-    stems, words, pairs = (
-        level.withColumn("n", _pooled(COUNTS)).where(F.col("n") >= MIN_COUNT)
-        for level in (stems, words, pairs)
-    )
-
-    def without_context(level: DataFrame, context: int) -> tuple[DataFrame, DataFrame]:
-        total = F.lit(float(n_continuations.sum())).alias("total")
-        only = counts.sparkSession.range(1).select(F.lit(context).alias("context"), total)
-        return _discount(_with_lean(level, CONTINUATIONS, n_continuations), only, scratch)
-
-    even, uniform = F.lit([1.0, 1.0]), F.lit([UNIFORM_HALF, UNIFORM_HALF])
-    stems = stems.withColumns({"inherited": even, "shorter": uniform})
-    stems, of_stems = without_context(stems, AS_STEM)
-    any_ending = _in_both(lambda by_stem: by_stem * UNIFORM_HALF, "interpolated")
-    by_stem = stems.select("word", "lean", any_ending).toDF("stem", "inherited", "shorter")
-    words, of_words = without_context(words.withColumn("stem", stem).join(by_stem, "stem"), AS_WORD)
-    by_word = words.select("word", "lean", "interpolated").toDF("word", "inherited", "shorter")
-    pairs = _with_lean(pairs.join(scratch.save(by_word), "word"), COUNTS, n_words, "leads")
-    pairs, contexts = _discount(pairs, words.select("word", "n").toDF("context", "total"), scratch)
-
-    # No expression is more frequent than its stem, word or context, so the head holds those too.
-    expressions = stems.union(words).union(pairs)
-    in_head = F.col("n") >= _least_in_head(expressions, max_broadcast)
-    contexts = contexts.select(F.col("context").alias("word"), F.col("total").alias("n"), "backoff")
-    words = words.join(contexts.drop("n"), "word", "left")
-    words = words.withColumn("backoff", F.coalesce("backoff", even))
-    head = _head(*(level.where(in_head) for level in (stems, words, pairs)), of_stems, of_words)
-    terms = expressions.select("context", "word", "n", "term").union(
-        contexts.select(F.lit(AS_CONTEXT), "word", "n", _in_both(F.log, "backoff"))
-    )
-    return head, _tail(terms.where(~in_head).drop("n"))
-
-
-def _least_in_head(expressions: DataFrame, max_broadcast: int) -> int:
-    """The least count that at most ``max_broadcast`` expressions reach."""
-    n_held = 0
-    for n, n_expressions in sorted(expressions.groupBy("n").count().collect(), reverse=True):
-        n_held += n_expressions
-        if n_held > max_broadcast:
-            return n + 1
-    return MIN_COUNT
-
-
-def _head(
-    stems: DataFrame, words: DataFrame, pairs: DataFrame, of_stems: DataFrame, of_words: DataFrame
-) -> KneserNey:
-    """Collect the three levels. ``of_stems`` and ``of_words`` hold the backoff of the first two."""
-
-    def with_last_row(column: pa.ChunkedArray, last: float) -> np.ndarray:
-        return np.vstack([_by_class(column), [last, last]])
-
-    def without_context(level: pa.Table, only: DataFrame) -> Level:
-        context = only.first()
-        backoff = np.array(context["backoff"]) if context else np.ones(2)
-        return Level(level["word"].to_numpy(), with_last_row(level["probability"], 0), backoff)
-
-    stems = stems.select("word", "probability").toArrow().sort_by("word")
-    words = words.select("word", "probability", "backoff").toArrow().sort_by("word")
-    pairs = pairs.select("context", "word", "probability").toArrow()
-    pairs = pairs.sort_by([("context", "ascending"), ("word", "ascending")])
-    word_keys = words["word"].to_numpy()
-    context, word = (find_sorted(word_keys, pairs[name].to_numpy()) for name in ("context", "word"))
-    by_pair = with_last_row(pairs["probability"], 0), with_last_row(words["backoff"], 1)
-    return KneserNey(
-        without_context(stems, of_stems),
-        without_context(words, of_words),
-        Level(context << HALF_BITS | word, *by_pair),
-    )
-
-
-def _tail(terms: DataFrame) -> Tail | None:
-    """Write the terms to a new folder, where they outlast the fit, and mark their keys."""
-    if terms.isEmpty():
-        return None
-    folder = new_folder(terms.sparkSession, "toxicity-tail")
-    terms.write.parquet(folder)
-    terms = terms.sparkSession.read.schema(terms.schema).parquet(folder)
-    size = 1 << min((terms.count() // 2).bit_length(), MAX_ADDRESS_BITS)
-
-    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = np.zeros(size, np.int64)
-        for batch in batches:
-            np.bitwise_or.at(own, *_marks(*(key.to_numpy() for key in batch.columns), size))
-        yield pa.record_batch({"address": np.flatnonzero(own), "bits": own[own != 0]})
-
-    marks = terms.select("context", "word").mapInArrow(mark, "address bigint, bits bigint")
-    marks = marks.groupBy("address").agg(F.bit_or("bits").alias("bits")).toArrow()
-    bitmap = np.zeros(size, np.int64)
-    bitmap[marks["address"].to_numpy()] = marks["bits"].to_numpy()
-    return Tail(terms, bitmap)
-
-
-def _pooled(names: tuple[str, str]) -> Column:
-    return F.col(names[0]) + F.col(names[1])
 
+def _count_events(labelled: DataFrame) -> DataFrame:
+    """``(key, n_ordinary, n_toxic)``. A task adds up its own counts before they are shuffled."""
+    names = [f"n_{name}" for name in CLASSES]
 
-def _in_both(formula: Callable[..., Column], *arrays: str) -> Column:
-    """An array of what the formula makes of the arrays' elements for either class."""
-    return F.array(*(formula(*(F.col(name)[side] for name in arrays)) for side in range(2)))
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seen in _sightings(batches):
+            sums = _grouped(seen, "key").aggregate([("label", "count"), ("label", "sum")])
+            counts = [pc.subtract(sums["label_count"], sums["label_sum"]), sums["label_sum"]]
+            yield from pa.table([sums["key"], *counts], ["key", *names]).to_batches()
 
+    schema = ", ".join(f"{name} bigint" for name in ("key", *names))
+    counts = _labelled_texts(labelled).mapInArrow(count, schema)
+    return counts.groupBy("key").agg(*(F.sum(name).alias(name) for name in names))
 
-def _by_class(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(arrays).to_numpy().reshape(-1, 2)
 
+def _held_out_gaps(sample: DataFrame, models: Estimate, toxic_share: float) -> DataFrame:
+    """``(doc_id, label, gap)``: how far the likelihoods would differ for texts that are new."""
 
-def _with_lean(
-    level: DataFrame, names: tuple[str, str], class_sizes: np.ndarray, *leads: str
-) -> DataFrame:
-    """Replace the counts of those names, and the ``inherited`` lean, by ``pooled`` and ``lean``."""
+    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seen in _sightings(batches):
+            by_event = _grouped(seen, "doc_id", "label", "key")
+            sums = by_event.aggregate([("share", "count"), ("share", "sum")])
+            yield from sums.rename_columns(["doc_id", "label", "key", "own", "share"]).to_batches()
 
-    def lean(*arrays: pa.Array) -> pa.Array:
-        counts, inherited = map(_by_class, arrays[:2])
-        counts = _without_copies(counts, arrays[2]) if leads else counts
-        return rows_as_lists(_lean(counts, class_sizes, inherited))
-
-    counts = F.array(*names).cast("array<double>")
-    leaning = F.arrow_udf(lean, "array<double>")(counts, "inherited", *leads).alias("lean")
-    return level.select("context", "word", "n", "shorter", _pooled(names).alias("pooled"), leaning)
-
-
-def _without_copies(counts: np.ndarray, leads: pa.Array) -> np.ndarray:
-    """The counts of pairs, with no more toxic ones than the different words that they follow."""
-    with np.errstate(divide="ignore"):
-        n_leads = -LEAD_BITS * np.log1p(-(np.bitwise_count(leads.to_numpy()) / LEAD_BITS))
-    return np.column_stack([counts[:, 0], np.minimum(counts[:, 1], n_leads)])
-
-
-def _lean(counts: np.ndarray, class_sizes: np.ndarray, inherited: np.ndarray) -> np.ndarray:
-    """How many times likelier each expression is in either class than in both together.
-
-    None counts as more harmless than the average, or familiar text could outweigh an insult in it.
-    """
-    prior = class_sizes / class_sizes.sum()
-    total = counts.sum(axis=1, keepdims=True)
-    leans = np.zeros(len(counts), bool)
-    for side, tilt in enumerate(([MIN_ODDS_RATIO, 1], [1, MIN_ODDS_RATIO])):
-        expected = total * _shares(inherited * prior * tilt)
-        evidence = 2 * (counts * np.log(np.where(counts > 0, counts / expected, 1))).sum(axis=1)
-        leans |= (counts[:, side] > expected[:, side]) & (evidence >= MIN_EVIDENCE)
-    observed = _shares(counts + _shares(inherited * prior)) / prior
-    observed[observed[:, 1] < 1] = 1
-    return np.where(leans[:, None], observed, inherited)
-
-
-def _shares(values: np.ndarray) -> np.ndarray:
-    return values / values.sum(axis=1, keepdims=True)
-
-
-def _discount(level: DataFrame, totals: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The expressions' ``probability``, and the ``backoff`` of the contexts with their ``total``.
-
-    ``interpolated`` adds what an expression gets by backing off to the probability of its
-    ``shorter`` one, and ``term`` is the log of how many times that sum exceeds the backoff alone.
-    """
-    level = scratch.save(level).withColumn("kept", F.greatest(F.col("pooled") - DISCOUNT, F.lit(0)))
-    kept, shared = F.col("kept"), F.col("shared")
-    masses = _in_both(lambda lean: F.sum(kept * lean), "lean").alias("masses")
-    contexts = scratch.save(
-        level.groupBy("context")
-        .agg(F.sum("pooled").alias("pooled"), F.sum(kept).alias("kept"), masses)
-        .join(totals, "context")
-        .withColumn("shared", F.greatest("total", "pooled") - kept)
-        .withColumn("divisor", _in_both(lambda mass: mass + shared, "masses"))
-        .withColumn("backoff", _in_both(lambda divisor: shared / divisor, "divisor"))
-        .drop("pooled", "kept", "masses")
-    )
-    probability = _in_both(lambda lean, divisor: kept * lean / divisor, "lean", "divisor")
-    interpolated = _in_both(
-        lambda own, weight, shorter: own + weight * shorter, "probability", "backoff", "shorter"
-    )
-    term = _in_both(
-        lambda lean, shorter: F.log1p(kept * lean / (shared * shorter)), "lean", "shorter"
-    )
-    level = level.join(contexts, "context").withColumn("probability", probability)
-    added = interpolated.alias("interpolated"), term.alias("term")
-    return level.select("context", "word", "n", "lean", "probability", *added), contexts
+    schema = "doc_id bigint, label int, key bigint, own bigint, share double"
+    events = models.with_held_out_ratio(_labelled_texts(sample).mapInArrow(tally, schema))
+    gap = F.sum(F.col("share") * F.log(1 - toxic_share + toxic_share * F.col("ratio")))
+    return events.groupBy("doc_id", "label").agg(gap.alias("gap"))
 
 
-def _calibrate(gaps: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
-    """Scale, slope and intercept of a logistic curve over the squashed likelihood differences."""
-    medians = [np.median(gaps[toxic == label]) for label in np.unique(toxic)]
-    scale = float(np.ptp(medians)) if len(set(medians)) == 2 else 1.0
-    features = np.column_stack([np.tanh(gaps / scale), np.ones(len(gaps))])
+def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept of a logistic curve over the evidence, with classes of equal weight."""
+    features = np.column_stack([evidence, np.ones(len(evidence))])
     weights = len(toxic) / (2 * np.bincount(toxic)[toxic])
 
     def objective(line: np.ndarray) -> tuple[float, np.ndarray]:
@@ -505,4 +219,4 @@ def _calibrate(gaps: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float
         return loss + penalty @ line, weights * (sigmoid(log_odds) - toxic) @ features + 2 * penalty
 
     slope, intercept = minimise(objective, 2)
-    return scale, float(slope), float(intercept)
+    return float(slope), float(intercept)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import frame, rows
 
 # Made up for the tests: texts that have no words, or that are hard on cutting and counting.
 ODD_TEXTS = [None, "", " \t\r\n\n", "!?", "\x00", "\ufeffÉ 😀 中文 x", "z" * 70_000]
@@ -19,6 +19,11 @@ def corpus(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, "doc_id bigint, text string", enumerate(texts))
 
 
+def column(documents: DataFrame, name: Column | str) -> list:
+    """The values of one column, in order of the ids."""
+    return [value for value, in rows(documents.orderBy("doc_id").select(name))]
+
+
 def with_clashing_columns(documents: DataFrame, *names: str) -> DataFrame:
     """Add columns that an operator could mistake for its own, and one that is hard to name."""
     return documents.withColumns({name: F.lit("mine") for name in (*names, "odd.name")})
