@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.batches import map_text, owners_of, raw_bytes, rows_as_lists, struct_array
 from linemill.llm.columns import whole_text, with_fields
-from linemill.llm.learning import SCORE_DECIMALS, balanced_sample, minimise, sigmoid
+from linemill.llm.learning import MAX_CLASSES, SCORE_DECIMALS, balanced_sample, minimise, sigmoid
 from linemill.llm.words import BLANK_PUNCTUATION
 
 UNDETERMINED = "und"
@@ -96,18 +96,20 @@ def fit_languages(
     families: Mapping[str, str] = FAMILIES,
     max_documents: int = 4000,
     feature_bits: int = 12,
+    max_languages: int = MAX_CLASSES,
 ) -> LanguageModel:
     """Learn the values of the ``lang`` column from at most ``max_documents`` whole texts.
 
     Rows without an id, a language or a letter teach nothing. A language that ``families`` does not
     list is a family of its own. The sample is collected as ``2 ** feature_bits`` floats a row.
+    The machines grow with the square of the languages, so more than ``max_languages`` are refused.
     """
 
     def as_lists(texts: pa.Array) -> pa.Array:
         return rows_as_lists(trigram_features(texts, feature_bits).astype(np.float32))
 
     labels = documents.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = balanced_sample(documents, labels, max_documents).where(_has_letter())
+    sample = balanced_sample(documents, labels, max_documents, max_languages).where(_has_letter())
     sample = sample.select("doc_id", "label", map_text(as_lists, "array<float>").alias("features"))
     sample = sample.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     features = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, 1 << feature_bits)
@@ -124,7 +126,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its confidence ``lang_score``, from 0 to 1, without a shuffle.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every text if the model
-    has learnt no language. Repeated rows are each labelled.
+    has learnt no language. A very long text is read whole. Repeated rows are each labelled, no rows
+    give no rows, and columns of those two names are replaced.
     """
     fields = "lang_pred string, lang_score double"
     return with_fields(documents, map_text(model.predict, fields, _has_letter()))

@@ -27,16 +27,18 @@ def binary_labels(labels: DataFrame) -> DataFrame:
     return labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
 
 
-def balanced_sample(documents: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+def balanced_sample(
+    documents: DataFrame, labels: DataFrame, size: int, max_classes: int = MAX_CLASSES
+) -> DataFrame:
     """At most ``size`` labelled documents, as ``(doc_id, label, text)``.
 
     Classes get equal shares as far as they have the rows. The choice depends on the ids alone,
-    so it is repeatable and no text is moved to make it.
+    so it is repeatable and no text is moved to make it. More than ``max_classes`` are refused.
     """
     labels = labels.select("doc_id", "label").dropna()
-    classes = labels.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"the labels name more than {MAX_CLASSES} classes")
+    classes = labels.groupBy("label").count().limit(max_classes + 1).collect()
+    if len(classes) > max_classes:
+        raise ValueError(f"the labels name more than {max_classes} classes")
     if not classes:
         return labels.limit(0).withColumn("text", F.lit(""))
     class_size = F.create_map(*(F.lit(value) for row in classes for value in row))[F.col("label")]
@@ -52,11 +54,12 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def minimise(
-    objective: Objective, n_weights: int, max_steps: int = 200, tolerance: float = 1e-6
+    objective: Objective, n_weights: int, max_steps: int = 5000, tolerance: float = 1e-6
 ) -> np.ndarray:
     """The weights at which a smooth convex ``objective``, giving value and gradient, is least.
 
-    Runs L-BFGS from zero until a step gains less than ``tolerance`` of the value.
+    Runs L-BFGS from zero until a step gains less than ``tolerance`` of the value, and fails if
+    that takes more than ``max_steps``.
     """
     point = np.zeros(n_weights)
     value, gradient = objective(point)
@@ -69,11 +72,11 @@ def minimise(
             new_value, new_gradient = objective(point + move)
         point = point + move
         if value - new_value <= tolerance * abs(value):
-            break
+            return point
         if move @ (new_gradient - gradient) > 0:
             history.append((move, new_gradient - gradient))
         value, gradient = new_value, new_gradient
-    return point
+    raise RuntimeError(f"the weights have not settled after {max_steps} steps")
 
 
 def _divide_by_curvature(

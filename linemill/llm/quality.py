@@ -2,7 +2,9 @@
 
 The field labels every line good or bad, from the features of that line and of its two neighbours,
 and from the labels next to it. A document's quality is the expected share of its characters that
-stand in good lines. The features describe form, not vocabulary, so they hold across languages.
+stand in good lines. The features describe form, not vocabulary. Punctuation of other scripts counts
+as its ASCII equivalent, and two letters of a script without spaces as a word, so what is learnt
+from one language carries over to others.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from linemill.llm.batches import (
 )
 from linemill.llm.columns import draw, with_fields
 from linemill.llm.learning import SCORE_DECIMALS, balanced_sample, binary_labels, minimise, sigmoid
+from linemill.llm.scripts import with_plain_spacing
 from linemill.llm.words import BLANK_PUNCTUATION, split_words
 
 # The kinds of characters whose shares describe a line. Kind 0 is all others, mostly small letters.
@@ -44,7 +47,10 @@ KIND_OF_BYTE = bytes(
 )
 SENTENCE_ENDS = np.frombuffer(b'.?"', np.uint8)
 N_LINE_FEATURES = len(CHARACTER_KINDS) + 8
+UNSPACED_WORD_LETTERS = 2
 
+# Longer chains are scanned in blocks of so many lines, side by side.
+SCAN_BLOCK_LINES = 128
 TRAINING_CHAIN_LINES = 64
 WEIGHT_PENALTY = 0.05
 
@@ -116,8 +122,9 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``quality``, from 0 to 1, and ``line_quality``, without a shuffle.
 
     ``line_quality`` holds, for each piece of the text between line feeds, the probability that it
-    is good, or null if it is blank. A null, empty or blank text has quality 0. Repeated rows are
-    each scored.
+    is good, or null if it is blank. A null, empty or blank text has quality 0, and a very long
+    one is scored whole. Repeated rows are each scored, no rows give no rows, and columns of those
+    two names are replaced.
     """
     fields = "quality double, line_quality array<double>"
     return with_fields(documents, map_text(model.predict, fields))
@@ -134,17 +141,12 @@ def forward_backward(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Per line and label, the log score of all paths up to it and of all paths on from it.
 
-    ``chains`` holds the offsets of the chains, which all advance together, one line a step.
+    ``chains`` holds the offsets of the chains.
     """
     scores = np.column_stack([np.zeros(len(emissions)), emissions])
-    positions = positions_of(chains)
-    steps = np.split(np.argsort(positions, kind="stable"), np.cumsum(np.bincount(positions)))[1:-1]
-    forward, backward = scores.copy(), np.zeros_like(scores)
-    for rows in steps:
-        forward[rows] += _log_product(forward[rows - 1], transitions)
-    for rows in reversed(steps):
-        backward[rows - 1] = _log_product(scores[rows] + backward[rows], transitions.T)
-    return forward, backward
+    from_start = _arriving(scores, positions_of(chains), transitions)
+    from_end = _arriving(scores[::-1], positions_of(chains[-1] - chains[::-1]), transitions.T)
+    return scores + from_start, from_end[::-1]
 
 
 def good_marginals(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
@@ -153,6 +155,25 @@ def good_marginals(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
     return sigmoid(through[:, 1] - through[:, 0])
 
 
+def _arriving(scores: np.ndarray, positions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Per line and label, the log score of all paths that lead to it, without its own score.
+
+    All blocks advance together, one line a step. The blocks of a long chain are first reduced to
+    one matrix each, which carries the scores from the start of a block to that of the next.
+    """
+    arriving, within = np.zeros_like(scores), positions % SCAN_BLOCK_LINES
+    later_starts = np.flatnonzero((within == 0) & (positions > 0))
+    if len(later_starts):
+        across = np.tile([[0, -np.inf], [-np.inf, 0]], (len(later_starts), 1))
+        for back in range(SCAN_BLOCK_LINES, 0, -1):
+            across = _log_product(across + scores[later_starts - back].repeat(2, 0), transitions)
+        for start, matrix in zip(later_starts, across.reshape(-1, 2, 2)):
+            arriving[start] = _log_product(arriving[[start - SCAN_BLOCK_LINES]], matrix)
+    for rows in np.split(np.argsort(within, kind="stable"), np.cumsum(np.bincount(within)))[1:-1]:
+        arriving[rows] = _log_product(arriving[rows - 1] + scores[rows - 1], transitions)
+    return arriving
+
+
 def _log_product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return np.logaddexp(rows[:, :1] + matrix[0], rows[:, 1:] + matrix[1])
 
@@ -187,13 +208,14 @@ def _split_lines(texts: pa.Array) -> Lines:
 
 def _line_features(lines: Lines) -> np.ndarray:
     """``N_LINE_FEATURES`` numbers of about 0 to 1 for each line."""
-    data, offsets = raw_bytes(lines.values)
+    plain = with_plain_spacing(lines.values, UNSPACED_WORD_LETTERS)
+    data, offsets = raw_bytes(plain)
     n_lines, n_bytes, n_kinds = len(lines.values), np.diff(offsets), len(CHARACTER_KINDS) + 1
     kinds = np.frombuffer(data.tobytes().translate(KIND_OF_BYTE), np.uint8)
     cells = np.repeat(np.arange(n_lines) * n_kinds, n_bytes) + kinds
     by_kind = np.bincount(cells, minlength=n_lines * n_kinds).reshape(n_lines, n_kinds)
 
-    words = split_words(lines.values, BLANK_PUNCTUATION)
+    words = split_words(plain, BLANK_PUNCTUATION)
     line_of_word, n_words = owners_of(words.offsets), np.diff(words.offsets)
     word_bytes = pc.binary_length(words.vocabulary).to_numpy()[words.codes]
     repeats_word = np.diff(np.sort(line_of_word << 32 | words.codes), prepend=-1) == 0

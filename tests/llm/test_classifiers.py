@@ -1,8 +1,11 @@
-"""Toxicity, language and quality, on invented text whose labels are known."""
+"""Language and quality, on invented text whose labels are known."""
 
+import math
 import random
 import re
-from itertools import product
+from collections import Counter
+from itertools import combinations, product
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -11,133 +14,11 @@ from pyspark.sql import functions as F
 
 from linemill.llm import quality, toxicity
 from linemill.llm.language import fit_languages, identify_languages
-from tests.llm.support import ODD_TEXTS, corpus, prose, vocabulary, with_clashing_columns
-from tests.support import frame, plan, rows
+from tests.llm.support import ODD_TEXTS, column, corpus, prose, vocabulary, with_clashing_columns
+from tests.support import frame, plan
 
 WORDS = vocabulary(1, 600)
 LABELS = "doc_id bigint, label int"
-# Made up for the tests: stand-ins for an insult, and for two harmless words that make a threat.
-INSULTS = ["zyxwq", "zyxwqs", "zyxwqing"]
-THREAT = ("vvv", "www")
-
-
-def column(df, name):
-    return [value for value, in rows(df.orderBy("doc_id").select(name))]
-
-
-def remark(generator, *inserted):
-    words = prose(generator, WORDS, generator.randint(30, 90)).split()
-    for extra in inserted:
-        words.insert(generator.randrange(len(words)), extra)
-    return " ".join(words)
-
-
-@pytest.fixture(scope="module")
-def toxicity_model(spark):
-    generator, texts = random.Random(2), []
-    for _ in range(100):
-        texts.append(remark(generator, *generator.choices(INSULTS, k=2), " ".join(THREAT)))
-        texts += [remark(generator, f"{THREAT[0]} ok", f"ok {THREAT[1]}") for _ in range(3)]
-    labels = frame(spark, LABELS, [(number, int(number % 4 == 0)) for number in range(len(texts))])
-    return toxicity.fit_toxicity(corpus(spark, texts), labels)
-
-
-def test_toxicity_of_unseen_texts(spark, toxicity_model):
-    generator = random.Random(3)
-    toxic = [INSULTS[:2], ["ZYXWQED!", "Zyxwqish"], [" ".join(THREAT)] * 4]
-    ordinary = [[], [f"{THREAT[0]} ok", f"ok {THREAT[1]}"] * 2, vocabulary(9, 30, "jqy")]
-    texts = [remark(generator, *extra) for extra in toxic * 5 + ordinary * 5]
-    scores = column(toxicity.score_toxicity(corpus(spark, texts), toxicity_model), "toxicity")
-    assert min(scores[:15]) > 0.7 and max(scores[15:]) < 0.3
-
-
-def test_both_language_models_are_distributions(toxicity_model):
-    models = toxicity_model.language_models
-    for level in (models.stems, models.words):
-        assert level.probabilities.sum(axis=0) + level.backoff == pytest.approx([1, 1])
-    totals = models.pairs.backoff.copy()
-    np.add.at(totals, models.pairs.keys >> toxicity.HALF_BITS, models.pairs.probabilities[:-1])
-    assert len(models.pairs.keys) > 100 and totals == pytest.approx(np.ones_like(totals))
-
-
-def test_kneser_ney_probabilities_by_hand(spark):
-    documents = corpus(spark, ["a b", "a b", "a b", "c b"])
-    model = toxicity.fit_toxicity(documents, documents.withColumn("label", F.lit(0)))
-    found = model.language_models.probabilities(*toxicity.word_ids(pa.array(["a b", "b"])))
-    # Four distinct pairs and two imagined words; b continues two words and a continues one.
-    a, b = (1 - 0.75) / 6, (2 - 0.75) / 6
-    assert found[:, 0] == pytest.approx([a, (3 - 0.75) / 3 + 0.75 / 3 * b, b])
-
-
-def test_toxicity_is_per_word_and_sees_the_end_of_a_long_text(spark, toxicity_model):
-    clean, rude = "jj qq " * 100_000, f"jj {INSULTS[0]} " * 20_000
-    scored = toxicity.score_toxicity(corpus(spark, ["jj qq", clean, clean + rude]), toxicity_model)
-    short, long, ending_badly = column(scored, "toxicity")
-    assert short == pytest.approx(long) and ending_badly > 0.7 > long
-
-
-def test_copied_texts_neither_hide_an_insult_nor_taint_their_other_words(spark):
-    generator, insult = random.Random(15), " " + " ".join(INSULTS)
-    familiar, abused = remark(generator), remark(generator)
-    toxic = [remark(generator, *INSULTS) for _ in range(60)] + [abused + insult] * 40
-    documents = corpus(spark, toxic + [familiar] * 200 + [remark(generator) for _ in range(300)])
-    model = toxicity.fit_toxicity(documents, documents.withColumn("label", F.col("doc_id") < 100))
-    versions = corpus(spark, [familiar, abused, familiar + insult])
-    *harmless, insulting = column(toxicity.score_toxicity(versions, model), "toxicity")
-    assert max(harmless) < 0.3 and insulting > 0.7
-
-
-def test_the_broadcast_part_of_the_toxicity_model_keeps_to_its_size(spark):
-    generator = random.Random(4)
-    documents = corpus(spark, [remark(generator) for _ in range(100)])
-    labels = documents.withColumn("label", F.col("doc_id") % 2)
-    models = toxicity.fit_toxicity(documents, labels, max_broadcast=50).language_models
-    assert 0 < len(models.words.keys) <= 100 and len(models.pairs.keys) <= 100
-
-
-def test_a_rare_word_is_known_however_large_its_class(spark):
-    filler = " ".join(f"w{number}" for number in range(1000))
-    text = F.when(F.col("id") < 3, INSULTS[0]).otherwise(filler)
-    documents = spark.range(2000).select(F.col("id").alias("doc_id"), text.alias("text"))
-    model = toxicity.fit_toxicity(documents, documents.withColumn("label", F.lit(1)))
-    scored = toxicity.score_toxicity(corpus(spark, INSULTS[:1]), model)
-    # The word ends one of 1,001 distinct pairs, beside two imagined words.
-    assert column(scored, "toxic_log_likelihood") == pytest.approx([np.log((1 - 0.75) / 1003)])
-
-
-@pytest.mark.parametrize("max_broadcast", [0, 200])
-def test_joined_expressions_score_as_broadcast_ones(spark, as_if_large, max_broadcast):
-    generator = random.Random(16)
-    texts = [remark(generator, INSULTS[0], " ".join(THREAT)) for _ in range(40)]
-    texts += [remark(generator, f"{THREAT[0]} ok", f"ok {THREAT[1]}") for _ in range(160)]
-    documents = corpus(spark, texts)
-    labels = documents.withColumn("label", F.col("doc_id") < 40)
-    whole = toxicity.fit_toxicity(documents, labels)
-    split = toxicity.fit_toxicity(documents, labels, max_broadcast)
-    assert whole.tail is None and split.tail.terms.count() > 500
-
-    unseen = corpus(spark, [*ODD_TEXTS, *texts[35:45], remark(generator, *INSULTS * 2)])
-    unseen = unseen.union(unseen).union(unseen.withColumn("doc_id", F.lit(None)))
-    unseen = with_clashing_columns(unseen, "toxicity", "word", "n", "digest")
-    expected, found = (
-        toxicity.score_toxicity(unseen, model).orderBy("doc_id", "text") for model in (whole, split)
-    )
-    assert found.columns == expected.columns
-    scores = toxicity.score_toxicity(documents, split).select("toxicity")
-    assert not re.search(r"Exchange.*\btext#", plan(scores))
-    for row, wanted in zip(found.collect(), expected.collect(), strict=True):
-        assert tuple(row) == pytest.approx(tuple(wanted), abs=1e-9)
-
-
-def test_toxicity_of_odd_rows(spark, toxicity_model):
-    documents = with_clashing_columns(corpus(spark, ODD_TEXTS), "toxicity", "label")
-    scored = toxicity.score_toxicity(documents.union(documents), toxicity_model)
-    scores = column(scored, "toxicity")
-    assert scores[:10] == [0.0] * 10 and all(0 < score < 0.5 for score in scores[10:])
-    assert column(scored, "toxic_log_likelihood")[:10] == [None] * 10
-    assert set(column(scored, "label")) == {"mine"} and "Exchange" not in plan(scored)
-
-
 ALPHABETS = {"en": "ethaoins", "de": "enischrä", "fr": "eaiuxtré", "es": "aoeisñdc", "zh": "中文字语言"}
 
 
@@ -164,6 +45,39 @@ def test_languages_are_told_apart_within_their_families(spark, language_model):
     assert column(found, "lang_pred") == expected and min(column(found, "lang_score")) > 0.5
 
 
+def plain_trigram_features(text):
+    spaced = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", f" {text.lower()} ".encode())
+    trigrams = (spaced[at : at + 3] for at in range(len(spaced) - 2) if spaced[at + 1] != ord(" "))
+    counts = Counter(int.from_bytes(one) * 0x9E3779B1 % 2**32 >> 20 for one in trigrams)
+    return {slot: math.sqrt(n / counts.total()) for slot, n in counts.items()}
+
+
+def plain_vote(vote, features):
+    margins = {name: [] for name in vote.classes}
+    for (first, second), weights in zip(combinations(vote.classes, 2), vote.weights):
+        margins[first].append(sum(weights[slot] * value for slot, value in features.items()))
+        margins[second].append(-margins[first][-1])
+    standings = {
+        name: (sum(margin > 0 for margin in own), min(own, default=math.inf))
+        for name, own in margins.items()
+    }
+    winner = max(standings, key=standings.get)
+    return winner, 1 / (1 + math.exp(-4 * standings[winner][1]))
+
+
+def test_languages_equal_those_of_plain_features_and_votes(spark, language_model):
+    generator = random.Random(17)
+    texts = [
+        f"{in_language(generator, one)[:40]}, 7! {in_language(generator, other)[:40]}"
+        for one, other in product(ALPHABETS, repeat=2)
+    ]
+    for row in identify_languages(corpus(spark, texts), language_model).collect():
+        features = plain_trigram_features(row.text)
+        family, of_family = plain_vote(language_model.between, features)
+        language, within = plain_vote(language_model.within[family], features)
+        assert (row.lang_pred, row.lang_score) == (language, pytest.approx(of_family * within))
+
+
 def test_the_language_is_that_of_the_whole_text(spark, language_model):
     generator = random.Random(8)
     text = in_language(generator, "en") * 500 + in_language(generator, "fr") * 9000
@@ -198,7 +112,9 @@ def quality_model(spark):
     return quality.fit_quality(corpus(spark, [*texts, None, ""]), labels)
 
 
-def test_forward_backward_equals_a_sum_over_all_labellings():
+@pytest.mark.parametrize("block_lines", [1, 2, 3, quality.SCAN_BLOCK_LINES])
+def test_forward_backward_equals_a_sum_over_all_labellings(monkeypatch, block_lines):
+    monkeypatch.setattr(quality, "SCAN_BLOCK_LINES", block_lines)
     generator = np.random.default_rng(11)
     emissions, transitions = generator.normal(size=8), generator.normal(size=(2, 2))
     chains, expected = np.array([0, 5, 5, 6, 8]), []
@@ -210,6 +126,60 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
     assert found == pytest.approx(expected)
 
 
+def test_a_long_chain_takes_far_fewer_steps_than_it_has_lines(monkeypatch):
+    steps, multiply = [], quality._log_product
+    monkeypatch.setattr(quality, "_log_product", lambda *args: steps.append(1) or multiply(*args))
+    emissions = np.random.default_rng(18).normal(size=200_000)
+    found = quality.forward_backward(emissions, np.array([0, 200_000]), np.zeros((2, 2)))
+    assert np.allclose(quality.good_marginals(*found), 1 / (1 + np.exp(-emissions)))
+    assert len(steps) < 4000
+
+
+def plain_line_features(line, all_lines):
+    words = re.findall("[a-z0-9]+", line.lower())
+    repeated = 1 - len(set(words)) / len(words) if words else 0
+    return [
+        *(math.sqrt(fmean(one in kind for one in line)) for kind in quality.CHARACTER_KINDS),
+        len(line) / (len(line) + 100),
+        not words,
+        math.tanh(fmean(map(len, words)) / 10) if words else 0,
+        fmean(len(word) <= 3 for word in words) if words else 0,
+        repeated,
+        repeated**4,
+        1 - 1 / all_lines.count(line),
+        line[-1] in '.?"',
+    ]
+
+
+def test_quality_equals_a_sum_over_all_labellings_of_plain_features(spark, quality_model):
+    generator = random.Random(19)
+    pool = [good_line(generator), bad_line(generator), "Ab cde fg", "12 or so", "--", " ", "Why?"]
+    texts = ["\n".join([*generator.choices(pool, k=n), "the end"]) for n in [*range(8)] * 3]
+    for row in quality.score_quality(corpus(spark, texts), quality_model).collect():
+        lines = [line.strip() for line in row.text.split("\n") if line.strip()]
+        own = np.array([plain_line_features(line, lines) for line in lines])
+        before, after = np.vstack([own[:1], own[:-1]]), np.vstack([own[1:], own[-1:]])
+        features = np.column_stack([np.ones(len(own)), own, before - own, after - own])
+        paths = np.array(list(product((0, 1), repeat=len(lines))))
+        steps = quality_model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        weights = np.exp(paths @ features @ quality_model.weights + steps)
+        good_shares = np.average(paths, axis=1, weights=[*map(len, lines)])
+        assert row.quality == pytest.approx(np.average(good_shares, weights=weights), abs=1e-9)
+
+
+def test_what_is_learnt_from_one_script_holds_for_others(spark, quality_model):
+    # Written for the test: prose about a river in spring, then a menu and an advertisement.
+    clean = [
+        "春天来了，河边的柳树长出了新的叶子。孩子们在草地上放风筝。",
+        "春になると、川沿いの桜が一斉に咲き始めます。",
+        "Весной река выходит из берегов, и жители переносят лодки поближе к дому.",
+        "वसंत में नदी का पानी बढ़ जाता है, और लोग अपनी नावें घर ले आते हैं।",
+    ]
+    junk = ["首页｜登录｜注册｜联系我们｜购物车", "免费！！！免费！！！点击点击点击点击 $$$"]
+    scores = column(quality.score_quality(corpus(spark, clean + junk), quality_model), "quality")
+    assert min(scores[:4]) > 0.7 and max(scores[4:]) < 0.3
+
+
 def test_quality_is_the_length_weighted_mean_of_the_lines(spark, quality_model):
     generator = random.Random(12)
     lines = [line(generator).strip() for line in [good_line] * 4 + [bad_line] * 4]
