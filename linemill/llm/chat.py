@@ -16,15 +16,14 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.batches import SLICE_BYTES, offsets_of
 from linemill.llm.columns import whole_text
 from linemill.llm.tokens import END_OF_TEXT
+from linemill.operators.joins import attach
 from linemill.plans.lineage import checkpoint
-from linemill.plans.sizing import fits_broadcast
-from linemill.plans.skew import find_hot_keys
 
 FORMATTED_SCHEMA = (
     "conv_id bigint, part bigint, text string, input_ids array<int>, loss_mask array<boolean>"
@@ -109,11 +108,13 @@ def format_conversations(
     """One row of ``FORMATTED_SCHEMA`` per conversation of a ``(conv_id, turn, role, text)`` table.
 
     Rows go by ``turn``, nulls last, then by role and text; a repeated row is a further turn. A null
-    role or text is empty, and the rows with a null ``conv_id`` are one conversation.
+    role or text is empty, and the rows with a null ``conv_id`` are one conversation. Other columns
+    are ignored, and no turns give no rows.
 
     ``part`` is null, unless a conversation has more than ``max_bytes``. That one is cut between
     turns, however they are numbered, into parts of at most that size or of a single turn. Its rows,
-    joined in order of ``part``, are the text, ids and mask of the whole.
+    joined in order of ``part``, are the text, ids and mask of the whole. The cuts and the values
+    of ``part`` depend on the turns alone.
     """
     if missing := set(template.markers) - encoding.special_tokens_set:
         raise ValueError(f"the encoding has no token for the markers {sorted(missing)}")
@@ -121,7 +122,7 @@ def format_conversations(
     shared = turns.sparkSession.sparkContext.broadcast((encoding, np.array([*map(len, tokens)])))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for parts in _chunks(_gather(batches, max_bytes), SLICE_BYTES):
+        for parts in _chunks(_gather(batches), SLICE_BYTES):
             yield _encode(parts, template, *shared.value)
 
     turns = turns.select(
@@ -144,34 +145,53 @@ def loss_mask(token_offsets: np.ndarray, learned_spans: Iterable[tuple[int, int]
 
 
 def _in_order(turns: DataFrame, max_bytes: int) -> DataFrame:
-    """The turns sorted into ranges that divide only oversized conversations.
-
-    The turns of those have a ``place`` that rises over all ranges; that of the others is null.
-    """
+    """The turns with their ``part``, those of one part side by side and sorted."""
     turns = turns.withColumn("key", F.struct("conv_id"))
     sizes = turns.groupBy("key").agg((F.sum("size") > max_bytes).alias("oversized"))
     oversized = checkpoint(sizes.where("oversized"))
-    if fits_broadcast(oversized):
-        turns = turns.join(F.broadcast(oversized), "key", "left")
+    if oversized.isEmpty():
+        turns = turns.withColumn("part", F.lit(None).cast("bigint"))
     else:
-        turns = find_hot_keys(turns, oversized, ["key"], "left").join(turns, oversized, "left")
-    order, is_cut = [F.isnull("turn"), F.col("turn"), F.col("role")], F.col("oversized")
-    borders = (F.when(is_cut, key) for key in (*order, F.left("text", F.lit(RANGE_KEY_CHARS))))
-    place = F.when(is_cut, F.monotonically_increasing_id()).alias("place")
+        turns = attach(turns, oversized, "key")
+        whole, cut = turns.where(F.isnull("oversized")), _cut(turns.where("oversized"), max_bytes)
+        turns = whole.unionByName(cut, allowMissingColumns=True)
     return (
-        turns.repartitionByRange("conv_id", *borders)
-        .sortWithinPartitions("conv_id", *order, "text")
-        .select("conv_id", place, "role", "text", "size")
+        turns.repartition("conv_id", "part")
+        .sortWithinPartitions("conv_id", "part", *_turn_order(), "text")
+        .select("conv_id", "part", "role", "text", "size")
     )
 
 
-def _gather(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[dict]:
+def _turn_order() -> list[Column]:
+    return [F.isnull("turn"), F.col("turn"), F.col("role")]
+
+
+def _cut(turns: DataFrame, max_bytes: int) -> DataFrame:
+    """Add ``part``, by the stretch of half ``max_bytes`` in which a turn starts.
+
+    A turn longer than such a stretch is the last to start in it, and is a part of its own. The
+    bytes before a turn are summed within sorted ranges, so many tasks share one conversation.
+    """
+    order = ["conv_id", *_turn_order()]
+    ranges = turns.repartitionByRange(*order, F.left("text", F.lit(RANGE_KEY_CHARS)))
+    ranges = checkpoint(ranges.withColumn("range", F.spark_partition_id()))
+    before, place = Window.rowsBetween(Window.unboundedPreceding, -1), ["key", "range"]
+    carried = F.sum(F.sum("size")).over(before.partitionBy("key").orderBy("range"))
+    # Only the first conversation of a range can have begun earlier: at most one row per partition.
+    continued = ranges.groupBy(place).agg(carried.alias("carried")).dropna(subset="carried")
+    in_range = F.sum("size").over(before.partitionBy(*place).orderBy(*order, "text"))
+    start, stretch = F.zeroifnull("carried") + F.zeroifnull(in_range), max(max_bytes // 2, 1)
+    part = 2 * F.floor(start / stretch) + (F.col("size") > stretch).cast("int")
+    return ranges.join(F.broadcast(continued), place, "left").withColumn("part", part)
+
+
+def _gather(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Each conversation of the sorted turns, or each part of an oversized one."""
     rows = (row for batch in batches for row in batch.to_pylist())
-    for conv_id, own in groupby(rows, itemgetter("conv_id")):
-        for turns in _chunks(own, max_bytes):
-            size = sum(turn["size"] for turn in turns)
-            yield {"conv_id": conv_id, "part": turns[0]["place"], "turns": turns, "size": size}
+    for (conv_id, part), own in groupby(rows, itemgetter("conv_id", "part")):
+        turns = list(own)
+        size = sum(turn["size"] for turn in turns)
+        yield {"conv_id": conv_id, "part": part, "turns": turns, "size": size}
 
 
 def _chunks(items: Iterable[dict], max_bytes: int) -> Iterator[list[dict]]:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from linemill.llm.chat import ChatTemplate, format_conversations, loss_mask
 from linemill.llm.chat_audit import audit_conversations
 from linemill.llm.tokens import load_encoding
+from linemill.session import settings as session_settings
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -100,3 +101,16 @@ def test_parts_stay_small_however_turns_are_numbered(spark, encoding, as_if_larg
     assert sorted(part.conv_id for part in parts if part.part is None) == [4, 6]
     assert len({part.task for part in parts if part.conv_id == 5}) == 3
     assert_rows(audited(formatted.where("conv_id = 5"), encoding), [digests(5, said)])
+
+
+def test_parts_are_the_same_for_any_number_of_partitions(spark, encoding, as_if_large):
+    said = [("user", "word " * (turn * 37 % 11) ** 2) for turn in range(120)]
+    given_rows = [(conv_id, n // 3, *pair) for conv_id in (None, 1) for n, pair in enumerate(said)]
+    results = []
+    for n_partitions in (1, 7):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": n_partitions}):
+            turns = frame(spark, TURNS, given_rows * 2).repartition(n_partitions)
+            formatted = format_conversations(turns, TEMPLATE, encoding, max_bytes=800)
+            results.append(formatted.orderBy("conv_id", "part").collect())
+    assert results[0] == results[1] and len(results[0]) > 100
+    assert max(len(part.text) for part in results[0]) <= 800
