@@ -74,7 +74,8 @@ def find_pii(documents: DataFrame, model: PiiModel, output: str = "pii_spans") -
 
     Places count code points, and ends are exclusive. Every certain span is listed, and every other
     selected span that does not lie within a listed one; of two in the same place, the likelier.
-    A null or empty text has no spans. Repeated rows are each searched.
+    A null or empty text has no spans, and a very long one is searched whole. Repeated rows are each
+    searched, no rows give no rows, and a column named ``output`` is replaced.
     """
     log_odds = f"if(one.certain, double('inf'), {model.trees.as_sql('one.features')})"
     scored = f"struct(one.kind, one.start, one.end, one.certain, {log_odds} AS log_odds)"

@@ -22,8 +22,13 @@ CUES = {
     "email": "email e-mail mail contact write kontakt courriel correo",
     "ip": "ip ipv6 host address server client login adresse servidor",
     "card": "card visa mastercard amex credit debit kreditkarte carte tarjeta",
-    "phone": "phone tel call mobile cell fax dial whatsapp telefon téléphone teléfono",
+    "phone": (
+        "phone telephone tel call mobile cell fax dial hotline whatsapp "
+        "telefon telefonnummer rufnummer handy téléphone tél portable teléfono móvil"
+    ),
 }
+# Words that may stand between such a word and its value. Any other takes the value for itself.
+LINK_WORDS = "number no nr is was me us him her them on at nummer ist unter numéro est au es al"
 # Words that announce some other number or name.
 COUNTER_CUES = "order invoice isbn serial tracking sku version build ticket checksum total visit"
 UNITS = "km kg m s ms mb gb bytes eur usd euros dollars people times"
@@ -175,7 +180,12 @@ def _describe(match: Column) -> Column:
 def _features(match: Column) -> list[Column]:
     value, before, after = match["value"], match["before"], match["after"]
     n_digits = F.length(digits_of(value))
-    own_cue = (F.when(match["kind"] == kind, before.rlike(_any_word(CUES[kind]))) for kind in KINDS)
+
+    def own_cue(followed_by: str) -> Column:
+        patterns = {kind: _any_word(CUES[kind]) + followed_by for kind in KINDS}
+        found = (F.when(match["kind"] == kind, before.rlike(patterns[kind])) for kind in KINDS)
+        return F.coalesce(*found)
+
     return [
         match["generator"],
         F.length(value),
@@ -191,7 +201,9 @@ def _features(match: Column) -> list[Column]:
         value.contains("::"),
         value.rlike(r"\b(?:19|20)\d\d[-./]\d\d[-./]\d\d\b|\b\d\d?[-./]\d\d?[-./](?:19|20)\d\d\b"),
         F.lower(value).rlike(_any_word(COMMON_DOMAIN_ENDINGS) + "$"),
-        F.coalesce(*own_cue),
+        value.rlike(r"^(?:(?:19|20)\d\d(?:\D+|$))+$"),
+        own_cue(""),
+        own_cue(rf"(?:\P{{L}}|{_any_word(LINK_WORDS)})*+\z"),
         before.rlike(_any_word(COUNTER_CUES)),
         before.rlike(r"[\w$€£#/=-]\z"),
         before.rlike(r"[0-9][ ()./-]{1,2}\z"),

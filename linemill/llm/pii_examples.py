@@ -77,7 +77,14 @@ SHAPES = {
             "#### #### #### ###~",
             "####-####-####-###~",
         ),
-        NEVER: ("16##########~", "978#########~", "##################~"),
+        NEVER: (
+            "16##########~",
+            "978#########~",
+            "##################~",
+            "201# 202# 202# 202~",
+            "19## 19## 20## 20#~",
+            "19##-19##-20##-20#~",
+        ),
     },
     "phone": {
         COUNTER_CUE: ("(###) ###-####", "+1 (###) ###-####", "+1 ###-###-####", "+4# ## #### ####"),
@@ -89,16 +96,25 @@ SHAPES = {
             "0## #### ####",
             "(0##) #### ####",
             "0### #######",
+            "0## ######",
             "0##/#######",
             "004# ### #######",
         ),
-        OWN_CUE: ("##########", "###-####", "### ### ####", "9## ### ###", "9## ## ## ##"),
+        OWN_CUE: (
+            "##########",
+            "#######",
+            "###-####",
+            "### ### ####",
+            "9## ### ###",
+            "9## ## ## ##",
+        ),
         NEVER: (
             "20##-0#-1#",
             "20##-1#-0# 1#:3#",
             "0#.0#.20##",
             "0#/1#/19##",
             "19##-20##",
+            "20## 20## 20##",
             "(19##-20##)",
             "#.########",
             "0.#########",
@@ -115,6 +131,8 @@ SHAPES = {
     },
 }
 NEUTRAL_LEADS = ("", "see ", "it is ", "and then: ", "(", "one.\n", "room 12 ")
+# After one of these, a word for personal data is no hint, as in "cell count" or "visa fees".
+OTHER_SUBJECTS = (" count ", " fees: ", " sales were ", " volume of ", " users (", " size ")
 LINKS = (" ", ": ", " is ", " number ", " me on ")
 TRAILS = ("", ".", ", thanks", " and so on", ")", "!! Yes", "\nNext", " 24 hours a day")
 
@@ -146,9 +164,13 @@ def made_up_examples(spark: SparkSession, n_examples: int = 8000) -> DataFrame:
     )
     kind, weakest, shape, own_cues = (F.col("form")[field] for field in range(4))
     strength = F.col("id") % NEVER
-    cue = pick(F.split(F.when(strength == OWN_CUE, own_cues).otherwise(COUNTER_CUES), " "), shape)
-    lead = F.when(strength == NO_CUE, pick_of("lead", NEUTRAL_LEADS))
-    lead = lead.otherwise(F.concat(F.lit("So "), cue, pick_of("link", LINKS)))
+    cues = F.when(strength == COUNTER_CUE, COUNTER_CUES).otherwise(own_cues)
+    cue = F.concat(F.lit("So "), pick(F.split(cues, " "), shape))
+    lead = (
+        F.when(strength != NO_CUE, F.concat(cue, pick_of("link", LINKS)))
+        .when(F.col("id") % 2 == 0, F.concat(cue, pick_of("subject", OTHER_SUBJECTS)))
+        .otherwise(pick_of("lead", NEUTRAL_LEADS))
+    )
 
     unchecked = F.translate(shape, RIGHT_CHECK + WRONG_CHECK, "")
     check_digits = F.filter(_split(string.digits, ""), ends_as_asked)

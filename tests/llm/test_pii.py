@@ -1,5 +1,7 @@
 """Personal data. Every address and number in this file is made up for the tests."""
 
+import importlib
+import inspect
 import random
 import re
 
@@ -76,9 +78,14 @@ def test_the_trees_add_what_the_strict_patterns_miss_and_spare_look_alikes(spark
         "Use 4111111111111111 5555555555554444 here": "Use [CARD] [CARD] here",
         "😀 +1 (555) 010-4477 192.0.2.44 a@example.com": "😀 [PHONE] [IP] [EMAIL]",
         "My card 4111 1111 1111 1112 failed": "My card [CARD] failed",
+        "Rufnummer 030 123456": "Rufnummer [PHONE]",
+        "My cell is 5550144": "My cell is [PHONE]",
     }
     harmless = [
         "Order 5550104477 has shipped",
+        "Visa applications 2019 2020 2021 2022",
+        "cell count 1234567",
+        "Mobile subscribers reached 4815162 last year",
         "It was 4111111111111112 in all",
         "On 2024-05-17 at 12:30:45, for 1914-1918",
         "Pi is 3.14159265 and std::vector is a type",
@@ -99,6 +106,36 @@ def test_precision_and_recall_on_examples_that_were_not_learnt(spark, model):
     assert n_true > 500 and n_right > 0.95 * n_true and n_right > 0.9 * n_found
 
 
+def test_precision_and_recall_on_text_from_elsewhere(spark, model):
+    """Lines full of numbers from Python's standard library, and sentences written by hand."""
+    modules = "_pydecimal calendar colorsys difflib fractions random statistics tarfile zipfile"
+    source = "\n".join(inspect.getsource(importlib.import_module(one)) for one in modules.split())
+    numeric = {line for line in source.splitlines() if len(re.findall(r"\d", line)) >= 6}
+    harmless = sorted(line for line in numeric if not certain_spans(line))
+    marked = [
+        "Questions? The front desk answers at <212-555-0147> until noon.",
+        "Lost dog, brown collar. Please phone <555-0199>!",
+        "Tel. <(030) 5550 1234>, Zimmer 4",
+        "Appelez le <01 99 00 12 34> avant midi",
+        "Mi móvil es <655 50 01 23>",
+        "Handy: <0171 5550123>",
+        "fax <415.555.0132> (attn. billing)",
+        "Reservations: <020 7946 0958>",
+        "patches go to <maintainer (at) example (dot) net>, not to me",
+        "ping <sam at example dot org> about it",
+        "The beacon called back to <203[.]0[.]113[.]9> every hour.",
+        "inet6 <2001:db8::ff00:42:8329> scope global",
+        "Paid by Amex <3782 822463 10006> on Monday",
+        "Kreditkarte <5555.5555.5555.4444> gesperrt",
+    ]
+    true = {(n, line.index("<"), line.index(">") - 1) for n, line in enumerate(marked)}
+    spans = found_spans(spark, model, [re.sub("[<>]", "", line) for line in marked] + harmless)
+    found = {(n, span.start, span.end) for n, own in enumerate(spans) for span in own}
+    wrong = [(marked + harmless)[n] for n, *_ in found ^ true]
+    assert len(harmless) > 300
+    assert len(true & found) >= 0.9 * len(true) and len(true & found) >= 0.9 * len(found), wrong
+
+
 def test_long_and_hostile_texts_take_no_more_than_linear_work(spark, model):
     hostile = ["7" * 300_000, "a" * 300_000 + "@", "1 " * 150_000, "a@" + "b." * 100_000 + "c"]
     crowded = "é 192.0.2.44, " * 20_000
