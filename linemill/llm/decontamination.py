@@ -50,6 +50,9 @@ def find_contamination(
     ids of the items met. A null text has no words, an item without an id hits but is not listed,
     and repeated documents are each scanned. A benchmark whose windows take more than
     ``max_broadcast_bytes`` is applied in as many passes as it needs, with the same result.
+
+    A very long text is scanned whole, and columns of those four names are replaced. No documents
+    give no rows, and an empty benchmark hits nothing.
     """
     found = spare_name()
     scanned = _scan(documents, found, benchmark, width, max_broadcast_bytes)

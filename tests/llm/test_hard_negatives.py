@@ -27,7 +27,8 @@ def by_sorting_all_scores(given, mining):
         ranked = sorted(scores.keys() - {anchor}, key=lambda n: (-scores[n], n))
         others = [n for n in ranked if labels[n] != labels[anchor]]
         for positive in [n for n in ranked if n not in others][: mining.positives]:
-            low, high = (scores[positive] * end for end in (mining.low_percent, mining.high_percent))
+            percents = mining.low_percent, mining.high_percent
+            low, high = (scores[positive] * percent for percent in percents)
             inside = [n for n in others if low <= 100 * scores[n] <= high]
             for rank, negative in enumerate(inside[: mining.negatives], 1):
                 yield anchor, positive, rank, negative, scores[positive], scores[negative]
@@ -48,13 +49,14 @@ def test_sums_of_quadrants_may_wrap_around():
 
 def test_each_level_takes_seven_products_instead_of_eight(monkeypatch):
     leaves, einsum = [], np.einsum
-    monkeypatch.setattr(np, "einsum", lambda *given: leaves.append(given[1].shape) or einsum(*given))
+    monkeypatch.setattr(np, "einsum", lambda *args: leaves.append(args[1].shape) or einsum(*args))
     strassen.inner_products(np.ones((15, 16), np.int64), np.ones((16, 16), np.int64), 2)
     assert leaves == [(2, 2)] * 7**3
 
 
 @pytest.mark.parametrize(
-    "mining", [Mining(), Mining(3, 4, low_percent=33, high_percent=110, tile_rows=7, band_bytes=9000)]
+    "mining",
+    [Mining(), Mining(3, 4, low_percent=33, high_percent=110, tile_rows=7, band_bytes=9000)],
 )
 def test_triples_equal_a_sort_of_all_scores(spark, mining):
     generator = np.random.default_rng(1)

@@ -53,6 +53,49 @@ def test_the_segment_tree_finds_the_bins_that_a_linear_search_does(sizes):
     assert sorted(np.bincount(bins, sizes)) == sorted(loads) and len(capacities) == len(loads)
 
 
+def by_linear_search(sizes, costs):
+    """The sorted ``(capacity, sizes)`` of all bins, looking at every bin for every item."""
+    bins, remaining = [], sum(sizes)
+    for size in sorted(sizes, reverse=True):
+        fitting = [one for one in bins if sum(one[1]) + size <= one[0]]
+        if fitting:
+            # Of bins with equal room, the one that was last added to.
+            chosen = min(reversed(fitting), key=lambda one: one[0] - sum(one[1]))
+        else:
+            prices = {n: cost / min(n, remaining) for n, cost in costs.items() if n >= size}
+            chosen = (min(prices, key=prices.get), [])
+        bins = [*(one for one in bins if one is not chosen), (chosen[0], [*chosen[1], size])]
+        remaining -= size
+    return sorted((min((n for n in costs if n >= sum(own)), key=costs.get), own) for _, own in bins)
+
+
+def least_cost(sizes, loads=()):
+    """The cost of the best of all ways to add the items to bins of these loads, or to new ones."""
+    if not sizes:
+        return sum(min(cost for n, cost in COSTS.items() if n >= load) for load in loads)
+    options = (
+        (*loads[:at], load + sizes[0], *loads[at + 1 :]) for at, load in enumerate((*loads, 0))
+    )
+    return min(least_cost(sizes[1:], option) for option in options if max(option) <= max(COSTS))
+
+
+@QUICK
+@given(st.lists(st.integers(1, 64), max_size=60))
+def test_variable_bins_are_those_of_a_linear_search(sizes):
+    sizes = np.array(sorted(sizes, reverse=True), int)
+    bins, capacities = variable_best_fit(sizes, COSTS)
+    found = [(capacity, sizes[bins == n].tolist()) for n, capacity in enumerate(capacities)]
+    assert sorted(found) == by_linear_search(sizes.tolist(), COSTS)
+
+
+def test_variable_bins_cost_little_more_than_the_best_of_all_packings():
+    ratios = []
+    for sizes in np.random.default_rng(1).integers(1, 45, (150, 7)):
+        cost = sum(COSTS[capacity] for capacity in variable_best_fit(sizes, COSTS)[1])
+        ratios.append(cost / least_cost(sizes.tolist()))
+    assert min(ratios) == 1 and np.mean(ratios) < 1.02 and max(ratios) < 11 / 9
+
+
 def test_variable_bins_open_at_the_least_cost_share_their_room_and_shrink():
     bins, capacities = variable_best_fit(np.array([40, 20, 18, 14, 10, 4]), COSTS)
     assert bins.tolist() == [0, 0, 1, 1, 2, 0] and capacities.tolist() == [64, 32, 16]
@@ -107,6 +150,18 @@ def test_variable_lengths_lose_nothing_and_cost_less(spark, encoding, texts):
     assert sum(COSTS[row.capacity] for row in mixed) < all_longest
 
 
+def test_whole_corpora_are_packed_as_by_a_linear_search(spark, encoding, texts):
+    some = texts[:300] + texts[-3:]
+    lengths = [len(encoding.encode_ordinary(text)) + 1 for text in some]
+    sizes = [min(64, length - start) for length in lengths for start in range(0, length, 64)]
+    for packed, costs in [
+        (packing.pack_fixed_length(corpus(spark, some), encoding, 64), {64: 1.0}),
+        (packing.pack_variable_length(corpus(spark, some), encoding, COSTS), COSTS),
+    ]:
+        found = [(row.capacity, sorted(np.diff(row.cu_seqlens))[::-1]) for row in packed.collect()]
+        assert sorted(found) == by_linear_search(sizes, costs)
+
+
 def test_packing_does_not_depend_on_the_partitions(spark, encoding, texts):
     first, second = (
         packing.pack_variable_length(corpus(spark, texts).repartition(n), encoding, COSTS, 30_000)

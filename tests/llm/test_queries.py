@@ -158,3 +158,14 @@ def test_stages_take_odd_rows_and_keep_the_columns(spark, sample_tables, stage,
     assert result.dtypes == docs.dtypes and len(kept) == n_kept
     assert all(row.spans == "mine" and (row.n_chars or 0) == len(row.text or "") for row in kept)
     assert apply(spark, docs.limit(0), sample_tables).count() == 0
+
+
+def test_the_packing_stage_takes_odd_rows(spark, sample_tables):
+    pack, encoding = dict(corpus_pipeline.STAGES)["packing"], load_encoding()
+    docs = with_clashing_columns(corpus(spark, ODD_TEXTS), "shard", "ids", "capacity")
+    texts = [text or "" for text in ODD_TEXTS]
+    assert unpack(pack(spark, docs, sample_tables).collect(), encoding, 4096) == texts
+    thrice = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None)))
+    n_tokens = sum(len(encoding.encode_ordinary(text)) + 1 for text in texts)
+    assert pack(spark, thrice, sample_tables).agg(F.sum("n_tokens")).first()[0] == 3 * n_tokens
+    assert pack(spark, docs.limit(0), sample_tables).count() == 0
