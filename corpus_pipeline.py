@@ -31,7 +31,10 @@ from linemill.sources.tables import load_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality model rejects, null and blank texts among them."""
+    """Drop the documents that the quality model rejects, null and blank texts among them.
+
+    Every row is judged by the whole of its own text, so repeated rows all stay or all go.
+    """
     return keep_good_documents(docs, quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
@@ -44,7 +47,10 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter."""
+    """Drop every row that holds ten consecutive words of a benchmark item, or all of a shorter.
+
+    Null and empty texts stay. Repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
@@ -63,7 +69,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the tokens of every row into sequences of several lengths; a null text is empty."""
+    """Pack the tokens of every row into sequences of several lengths; a null text is empty.
+
+    Repeated rows and rows without an id are each packed, and a very long text is cut without loss.
+    """
     return pack_variable_length(docs, load_encoding(), SEQUENCE_COSTS)
 
 
