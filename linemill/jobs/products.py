@@ -22,8 +22,9 @@ from linemill.sources.records import read_records
 from linemill.sources.sinks import write_formatted, write_table
 from linemill.sources.text import Source
 from linemill.streaming.inbox import stream_inbox
-from linemill.streaming.joins import join_streams, lookup_stream
-from linemill.streaming.outputs import StreamJob
+from linemill.streaming.joins import lookup_stream
+from linemill.streaming.outputs import StreamChain, StreamJob
+from linemill.streaming.pairs import join_streams
 
 # In a folder with both relations, files with this in their name hold products and all others codes.
 PRODUCT_FILE_MARK = "relation_a"
@@ -212,7 +213,7 @@ def append_described(products: DataFrame, dictionary: DataFrame, folder: str) ->
     return lookup_stream(facts, dictionary, "code", "line_id", "null", folder)
 
 
-def append_code_matches(products: DataFrame, codes: DataFrame, folder: str) -> StreamJob:
+def append_code_matches(products: DataFrame, codes: DataFrame, folder: str) -> StreamChain:
     """Append every pair of a product and a code line from two streams, whichever comes first."""
     left = products.select(F.col("line_id").alias("product_line_id"), *_PRODUCT)
     return join_streams(left, codes.withColumnRenamed("line_id", "code_line_id"), "code", folder)

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linemill.plans.lineage import new_folder
 from linemill.plans.sizing import source_bytes, useful_tasks
@@ -22,7 +23,7 @@ def stream_text(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def stream_table(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder."""
     return spark.readStream.schema(schema).options(**batch_limit(files_per_batch)).parquet(folder)

@@ -1,4 +1,4 @@
-"""Joining a stream with a fixed table or with another stream.
+"""Joining a stream with a fixed table.
 
 Each batch is written to a folder of its own, named by its number. A batch that runs again after a
 stop writes the same rows to the same folder, so no row is lost or repeated.
@@ -11,12 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.operators.joins import fill_misses, join_inner, join_left, lookup_entries
-from linemill.plans.bitmap import split_by_keys
-from linemill.plans.lineage import checkpoint
-from linemill.plans.sizing import fits_broadcast, looks_small
-from linemill.sources.stored import StoredTable
-from linemill.streaming.outputs import StreamJob, batch_receipt, read_appended, write_batch
+from linemill.operators.joins import fill_misses, join_left, lookup_entries
+from linemill.plans.sizing import fits_broadcast
+from linemill.streaming.outputs import StreamJob, read_appended, write_batch
 
 
 def lookup_stream(
@@ -39,53 +36,3 @@ def lookup_stream(
     schema = fill_misses(facts.join(entries, on, "left"), facts, default).schema
     result = partial(read_appended, facts.sparkSession, folder, schema)
     return StreamJob(facts.writeStream.foreachBatch(join_batch), folder, result)
-
-
-def join_streams(left: DataFrame, right: DataFrame, on: str, folder: str) -> StreamJob:
-    """Append each pair of rows with equal ``on`` once, in the batch that brings the later one.
-
-    Partners may arrive any time apart, so no row can be forgotten. Spark's stream-stream join
-    would hold them all in its state store, with a hot key in one partition for good. Here they are
-    kept in a stored table, sorted by side and key, whose folders merge as they grow. Every batch is
-    an ordinary join, sized and salted afresh, with only those stored rows that may have its keys.
-    """
-    columns = {"left": left.columns, "right": right.columns}
-    arrivals = left.withColumn("_side", F.lit("left")).unionByName(
-        right.withColumn("_side", F.lit("right")), allowMissingColumns=True
-    )
-    schema = arrivals.withColumn("_batch", F.lit(0).cast("bigint")).schema
-    spark = left.sparkSession
-    seen = StoredTable(spark, f"{folder}/seen", schema, sort_by=["_side", on], small_bytes=0)
-
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.where(F.col("_side") == name).select(columns[name])
-
-    def join_batch(batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
-        seen.merge(new, batch_receipt(batch_id))
-        so_far = seen.read()
-        earlier = so_far.where(F.col("_batch") < batch_id)
-        pairs = _probe(side(new, "left"), side(so_far, "right"), on).unionByName(
-            _probe(side(new, "right"), side(earlier, "left"), on)
-        )
-        write_batch(pairs, folder, batch_id)
-
-    result = partial(read_appended, spark, folder, left.join(right, on).schema)
-    return StreamJob(arrivals.writeStream.foreachBatch(join_batch), folder, result)
-
-
-def possible_partners(history: DataFrame, new: DataFrame, on: str) -> DataFrame:
-    """The rows of ``history`` whose key is among those of ``new``, and few others, unshuffled.
-
-    The scan skips pages outside the range of the new keys. What it reads is tested against a bitmap
-    of their hashes, whose size is bounded however many keys there are.
-    """
-    least, greatest = new.agg(F.min(on), F.max(on)).first()
-    possible, _ = split_by_keys(history.where(F.col(on).between(least, greatest)), new, on)
-    return possible
-
-
-def _probe(new: DataFrame, history: DataFrame, on: str) -> DataFrame:
-    if not (looks_small(new) or looks_small(history)):
-        history = checkpoint(possible_partners(history, new, on))
-    return join_inner(new, history, on)

@@ -7,6 +7,7 @@ same folder continues where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,11 +23,15 @@ from linemill.sources.stored import Receipts, StoredTable
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to run; ``result`` reads what it has stored so far."""
+    """A stream that is ready to run; ``result`` reads what it has stored so far.
+
+    It starts within ``configured()``, and keeps the session settings that hold there.
+    """
 
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame]
+    configured: Callable[[], AbstractContextManager] = nullcontext
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and look for new input at every interval."""
@@ -38,7 +43,30 @@ class StreamJob:
         return self.result()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        return self.writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
+        with self.configured():
+            writer = self.writer.trigger(**trigger)
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
+
+
+@dataclass(frozen=True)
+class StreamChain:
+    """Stream jobs of which each reads what the one before it has written."""
+
+    stages: Sequence[StreamJob]
+
+    def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
+        """Keep all stages running. Each of them can be stopped at any time."""
+        return [stage.start(interval) for stage in self.stages]
+
+    def catch_up(self) -> DataFrame:
+        """Let each stage in turn work off its input, and return the result."""
+        for stage in self.stages:
+            stage.catch_up()
+        return self.result()
+
+    def result(self) -> DataFrame:
+        """What the last stage has stored so far."""
+        return self.stages[-1].result()
 
 
 def append_rows(rows: DataFrame, folder: str) -> StreamJob:

@@ -23,6 +23,7 @@ from linemill.plans import skew
 from linemill.queries import all_queries
 from linemill.session import settings
 from linemill.sources import filesystem, passages, stored
+from linemill.streaming import pairs
 
 SPARK_TYPE_NAMES = {
     "VARCHAR": "string",
@@ -150,6 +151,7 @@ def lowered_limits(spark: SparkSession) -> Iterator[None]:
         patch.setattr(skew, "MIN_SHARD_ROWS", 4)
         patch.setattr(passages, "PASSAGE_SIZE", 40)
         patch.setattr(stored, "SMALL_FOLDER_BYTES", 0)
+        patch.setattr(pairs, "FLOOD_ROWS", 2)
         patch.setattr(matrix, "GRID_BAND_WIDTH", 3)
         patch.setattr(blocks, "MAX_COLLECTED_SLOTS", 0)
         patch.setattr(factorization, "MAX_NARROW_COLUMNS", 2)

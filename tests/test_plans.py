@@ -91,3 +91,11 @@ def test_a_bitmap_passes_every_partner_and_few_other_rows(spark, monkeypatch):
     possible, others = bitmap.split_by_keys(candidates, spark.range(0, 40_000, 10), "id")
     assert possible.where("id % 10 = 0").count() == 4000
     assert possible.count() == 40_000 - others.count() < 4000 + 0.03 * 36_000
+
+
+def test_rows_without_one_of_the_keys_are_told_apart_unshuffled(spark, as_if_large):
+    table = spark.range(200_000).select(F.col("id").cast("string").alias("code"), "id")
+    possible, _ = bitmap.split_by_keys(table, table.where("id % 40 = 0").select("code"), "code")
+    assert possible.where("id % 40 = 0").count() == 5000 and possible.count() < 5050
+    table_side = plan(possible).split("BroadcastExchange")[0]
+    assert "Range" in table_side and "Exchange" not in table_side
