@@ -10,14 +10,16 @@ import io
 import math
 import re
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 
-from linemill.kernels.compression import decompressed
-
 BATCH_BYTES = 8 * 1024**2
+LZ4_FRAME_MAGIC = b"\x04\x22\x4d\x18"
 
 
 def read_ranges(passage_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,6 +37,36 @@ def read_ranges(passage_size: int, batches: Iterable[pa.RecordBatch]) -> Iterato
             yield _as_batch(batch, held)
 
 
+def without_lz4_frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``(uri, codec)`` whose file is not in the standard LZ4 format."""
+
+    def is_frame(uri: str, codec: str) -> bool:
+        if codec != "lz4":
+            return False
+        system, path = locate(uri)
+        with system.open_input_file(path) as file:
+            return file.read(len(LZ4_FRAME_MAGIC)) == LZ4_FRAME_MAGIC
+
+    for batch in batches:
+        yield batch.filter([not is_frame(**file) for file in batch.to_pylist()])
+
+
+def join_lines(passage_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages ``(file, start, text)`` from whole files as ``(file, line)``, cut at line feeds."""
+    current, start = None, 0
+    for batch in batches:
+        files, lines = batch["file"].to_numpy(), batch["line"]
+        passage = np.cumsum(pc.binary_length(lines).to_numpy() + 1) // passage_size
+        cuts = np.flatnonzero((files[1:] != files[:-1]) | (passage[1:] != passage[:-1])) + 1
+        held = []
+        for first, end in pairwise([0, *cuts, len(batch)]):
+            current, start = files[first], start if files[first] == current else 0
+            text = b"\n".join(lines[first:end].to_pylist()) + b"\n"
+            held.append((current, start, text))
+            start += len(text)
+        yield pa.record_batch(list(map(pa.array, zip(*held))), ["file", "start", "text"])
+
+
 def locate(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system that holds a file, and its path there, from Spark's URI of it."""
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
@@ -46,7 +78,7 @@ def _passages(
     system, path = locate(uri)
     stream = system.open_input_file(path)
     if codec:
-        stream, end = decompressed(stream, codec), math.inf
+        stream, end = pa.CompressedInputStream(stream, codec), math.inf
     else:
         stream.seek(max(first - 1, 0))
     # Latin-1 has a character for every byte, and this mode knows all three line ends.

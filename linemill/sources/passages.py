@@ -7,15 +7,18 @@ Text operators work on passages rather than on files, so many tasks can share on
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Callable
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.functions.strings import LINE_END_PATTERN
 from linemill.kernels import offsets
-from linemill.kernels.ranges import read_ranges
+from linemill.kernels.ranges import join_lines, read_ranges, without_lz4_frames
+from linemill.operators.joins import attach
 from linemill.plans.sizing import scan_tasks, spread
 from linemill.sources.text import Source, base_name, source_paths
 
@@ -24,7 +27,7 @@ PASSAGE_SIZE = 128 * 1024
 # Several ranges per task even out the luck of hashing them.
 RANGES_PER_TASK = 16
 
-# Arrow's codec for each ending of a compressed file's name.
+# The codec for each ending of a compressed file's name.
 CODECS = {
     "bz2": "bz2",
     "deflate": "gzip",
@@ -35,6 +38,8 @@ CODECS = {
     "zst": "zstd",
     "zstd": "zstd",
 }
+# Hadoop, and so Spark, writes these in blocks of its own, which Arrow does not read.
+HADOOP_CODECS = ("lz4", "snappy")
 
 
 def read_passages(spark: SparkSession, source: Source) -> DataFrame:
@@ -112,8 +117,37 @@ def read_files(files: DataFrame) -> DataFrame:
 
     Only descriptions of byte ranges are dealt out, never text. A compressed file is one range, and
     its offsets count plain bytes.
+
+    Snappy and LZ4 files as Hadoop writes them are left to Spark's text source. That drops a leading
+    byte-order mark, holds in memory all text between two line feeds, and may end a truncated file
+    early without an error. The passages of such a file always end in a line feed.
     """
-    n_bytes = files.agg(F.sum("length")).first()[0] or 1
+    is_hadoop = codec_of_file().isin(*HADOOP_CODECS)
+    n_bytes, n_hadoop = files.agg(F.sum("length"), F.count_if(is_hadoop)).first()
+    if n_hadoop == 0:
+        return _read_by_ranges(files, n_bytes or 1)
+    named = files.where(is_hadoop).select("uri", codec_of_file().alias("codec"))
+    # One name per file, which Spark's text source would list on the driver in any case.
+    uris = named.mapInArrow(without_lz4_frames, named.schema).select("uri").distinct().toArrow()
+    others = files.join(files.sparkSession.createDataFrame(uris), "uri", "left_anti")
+    passages = _read_by_ranges(others, n_bytes)
+    return passages.union(_read_by_spark(files, uris["uri"].to_pylist())) if uris else passages
+
+
+def _read_by_spark(files: DataFrame, uris: list[str]) -> DataFrame:
+    """The passages of some compressed files. One task reads all of a file, in order."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    lines = files.sparkSession.read.text(paths, lineSep="\n").select(
+        F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("line")
+    )
+    schema = "file bigint, start bigint, text binary"
+    passages = lines.mapInArrow(partial(join_lines, PASSAGE_SIZE), schema)
+    names = files.select(F.xxhash64("uri").alias("file"), "file_id", "file_name")
+    named = attach(passages, names, "file")
+    return named.select("file_id", "file_name", "start", F.col("text").cast("string"))
+
+
+def _read_by_ranges(files: DataFrame, n_bytes: int) -> DataFrame:
     n_tasks = scan_tasks(files.sparkSession, n_bytes)
     range_bytes = math.ceil(n_bytes / (n_tasks * RANGES_PER_TASK))
     last = F.when(F.isnull("codec"), F.col("length") - 1).otherwise(0)

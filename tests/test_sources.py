@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from linemill.kernels.compression import decompressed
 from linemill.operators.index import token_offsets
 from linemill.sources import layouts, passages
 from linemill.sources.passages import read_lines_with_offsets, read_passages
@@ -87,11 +86,27 @@ def test_offsets_in_files_that_spark_has_compressed(spark, tmp_path, codec):
     assert lines["line_offset"][-1].as_py() == sum(len(line.encode()) + 1 for line in written[:-1])
 
 
-def test_lz4_frames_are_read_and_a_cut_block_is_refused():
-    assert decompressed(pa.BufferReader(pa.compress(b"ab\n", "lz4")), "lz4").read() == b"ab\n"
-    # Made up to be corrupt: a block that promises nine bytes and has no chunk.
-    with pytest.raises(EOFError):
-        decompressed(pa.BufferReader((9).to_bytes(4, "big")), "snappy").read()
+def test_a_folder_of_mixed_codecs_keeps_names_line_ends_and_offsets(spark, tmp_path, as_if_large):
+    text, folder = "ab\r\n\né\rc\n" * 30, tmp_path / "mixed"
+    files = dict.fromkeys(["a [1] 100%.snappy", "b{*}é.lz4", "frame.lz4", "plain"], text)
+    write_files(folder, files)
+    (folder / "frame.lz4").write_bytes(pa.compress(text.encode(), "lz4", asbytes=True))
+    for name, codec in zip(files, ["snappy", "lz4"]):
+        whole = frame(spark, "line string", [(text[:-1],)]).coalesce(1)
+        whole.write.text(str(tmp_path / codec), compression=codec)
+        (folder / name).write_bytes(next((tmp_path / codec).glob("part-*")).read_bytes())
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        lines = read_lines_with_offsets(spark, str(folder))
+        assert_rows(lines.drop("file_id"), expected_lines(files))
+    only_frame = read_lines_with_offsets(spark, str(folder / "frame.lz4"))
+    assert_rows(only_frame.drop("file_id"), expected_lines({"frame.lz4": text}))
+
+
+def test_a_truncated_lz4_frame_is_refused(spark, tmp_path):
+    # Made up to be corrupt: the file lacks its last bytes.
+    (tmp_path / "cut.lz4").write_bytes(pa.compress(b"line\n" * 1000, "lz4", asbytes=True)[:-9])
+    with pytest.raises(Exception, match="Truncated"):
+        read_lines_with_offsets(spark, str(tmp_path)).collect()
 
 
 def test_the_bytes_at_each_offset_spell_its_word(spark, tmp_path, as_if_large):
