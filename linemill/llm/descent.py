@@ -35,9 +35,10 @@ class Descent:
 
     A vector lists its ``neighbours`` nearest. A list that holds nothing but links is saturated, and
     doubles up to ``max_neighbours``. Lists start from the leaves of so many random-projection
-    ``trees``. Recall is audited on blocks of ``audit_queries`` vectors, until ``audit_linked`` of
-    them have true links or no vector is left. While it is below ``min_recall``, the search is
-    extended with twice the trees, for ``max_attempts`` in all.
+    ``trees``. Recall is audited on a sample of ``audit_queries`` vectors. If fewer than
+    ``audit_linked`` of them have true links, each also gets a planted neighbour at the threshold.
+    While recall is below ``min_recall``, the search is extended with twice the trees, for
+    ``max_attempts`` in all.
     """
 
     threshold: float = 0.93
@@ -89,36 +90,56 @@ def at_ends(points: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     return join_ids(points, scratch.save(ends), "node")
 
 
-def seed_edges(codes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
-    """``EDGES`` to the nearest vectors within the leaves of a new set of trees.
-
-    A tree sorts the vectors by the sides of random planes that they lie on, and a leaf is a stretch
-    of that order, so even a dense cluster fills many small leaves. Edges whose similarity is NaN
-    only say that a chain of sure links joins their ends within a leaf. They keep two clusters
-    connected whose lists are full of their own members. To the same end, a pair that is too close
-    to the threshold to be sure is an edge whatever its rank, unless such a chain joins it.
-    """
-    n_trees = descent.trees << attempt
+def tree_paths(code: Column | str, n_trees: int, seed: int) -> Column:
+    """Per tree, a number that tells on which side of each of its random planes a code lies."""
 
     def paths(batch: pa.Array) -> pa.Array:
         sizes, keys = pc.binary_length(batch).to_numpy(), np.zeros((len(batch), n_trees), np.int64)
         for size in np.unique(sizes):
             vectors = _decode(batch.filter(sizes == size).to_numpy(zero_copy_only=False))
-            random = np.random.default_rng(attempt)
+            random = np.random.default_rng(seed)
             for tree in range(n_trees):
                 sides = vectors @ random.normal(size=(vectors.shape[1], TREE_DEPTH)) > 0
                 keys[sizes == size, tree] = sides @ (1 << np.arange(TREE_DEPTH))
         return rows_as_lists(keys)
 
-    def within_leaf(leaf: Run) -> Run:
-        nodes, similarities = leaf["node"], _similarities(leaf)
-        nearest = _nearest(nodes, similarities, descent.neighbours, descent.horizon)
-        joining = _joining(nodes, similarities, descent.threshold)
-        return {name: np.concatenate([nearest[name], joining[name]]) for name in nearest}
+    return F.arrow_udf(paths, "array<bigint>")(code)
+
+
+def seed_edges(
+    codes: DataFrame, descent: Descent, attempt: int, probes: DataFrame | None = None
+) -> DataFrame:
+    """``EDGES`` to the nearest vectors within the leaves of a new set of trees.
+
+    A tree sorts the vectors by the sides of random planes that they lie on, and a leaf is a stretch
+    of that order, so even a dense cluster fills many small leaves. Edges whose similarity is NaN
+    only say that a chain of sure links joins their ends within a leaf. They keep two clusters
+    connected whose lists are full of their own members. To the same end, a pair that is too close
+    to the threshold to be sure is an edge whatever its rank, unless such a chain joins it.
+
+    ``probes`` are further codes, each under the ``node`` that it should meet. One that shares a
+    leaf with that node gives an edge from the node to itself, and has no other effect.
+    """
 
-    in_trees = F.posexplode(F.arrow_udf(paths, "array<bigint>")("code")).alias("tree", "path")
-    order = ["space", "tree", "path", "node"]
-    leaves = codes.select("*", in_trees).repartitionByRange(*order).sortWithinPartitions(*order)
+    def within_leaf(rows: Run) -> Run:
+        leaf = {name: values[~rows["is_probe"]] for name, values in rows.items()}
+        nodes = leaf["node"]
+        met = np.intersect1d(nodes, rows["node"][rows["is_probe"]])
+        parts = [{"node": met, "neighbour": met, "similarity": np.ones(len(met))}]
+        if len(nodes):
+            similarities = _similarities(leaf)
+            parts.append(_nearest(nodes, similarities, descent.neighbours, descent.horizon))
+            parts.append(_joining(nodes, similarities, descent.threshold))
+        return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+    rows = codes.withColumn("is_probe", F.lit(False))
+    if probes is not None:
+        rows = rows.unionByName(probes.withColumn("is_probe", F.lit(True)))
+    paths = tree_paths("code", descent.trees << attempt, attempt)
+    rows = rows.select("*", F.posexplode(paths).alias("tree", "path"))
+    # Vectors with one path are shuffled anew in each tree, or the same cuts would always part them.
+    order = ["space", "tree", "path", F.xxhash64("node", "tree", F.lit(attempt))]
+    leaves = rows.repartitionByRange(*order).sortWithinPartitions(*order, "is_probe")
     return map_runs(leaves, order[:2], within_leaf, EDGES, descent.leaf_size)
 
 

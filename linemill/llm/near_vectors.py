@@ -1,16 +1,16 @@
 """Groups of near-duplicate embeddings.
 
 Equal vectors become one weighted point. NN-descent builds the points' neighbour lists, and
-the edges that reach the threshold are the links. Around a point whose longest list is still
-saturated there may be more, which are counted exactly within its component. In the end, the counts
-are audited against a search by brute force, for a sample that grows until enough of it has links.
+the edges that reach the threshold are the links. Around a point whose list holds nothing but links
+there may be more, which are counted exactly within its component. In the end, the counts are
+audited against one search by brute force, for a sample of bounded size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,14 +27,18 @@ from linemill.llm.descent import (
     descend,
     half_precision,
     seed_edges,
+    tree_paths,
     unit_vectors,
 )
 from linemill.llm.scratch import Scratch
+from linemill.operators.joins import join_inner
 from linemill.plans.lineage import checkpoint
 
 # Exact comparisons go block against block, with about so many vectors in each.
 BLOCK_ROWS = 1024
 ROUNDING_MARGIN = 1e-9
+# Next to 0, an angle has only half the digits of its cosine.
+ANGLE_MARGIN = 1e-6
 # The zones of a component: crowded points far from and near to their mean, and all others.
 FRINGE, CORE, LISTED = range(3)
 
@@ -46,14 +50,15 @@ def find_near_vectors(
 
     ``n_links`` counts the other vectors whose cosine, in double precision, reaches the threshold.
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks the vector that has
-    it. ``audited_recall`` is the mean share of their true links that the audited vectors got; the
-    search fails rather than return less than ``descent.min_recall``. It is null if there is nothing to
-    measure, because an audit of all vectors found no link between two different ones.
+    it. ``audited_recall`` is the share of the audited vectors' true links that were found, or that
+    of the planted links if it is lower. The search fails rather than return less than
+    ``descent.min_recall``. It is null if all vectors were audited and no two different ones link.
 
     Only vectors of equal length are compared and, with ``within``, only those that have the same
     value in that column. A vector links with nothing if that value is null, or if the vector is
     null, empty, zero, or has a null or non-finite component. Rows with a null id are left out, and
-    rows with the same id are one vector: the usable one with the least hash.
+    rows with the same id are one vector: the usable one with the least hash. Neighbours that tie,
+    such as rescaled copies, all count. Other columns are ignored, and no rows give no rows.
     """
     rows = _usable_rows(vectors, within)
     with Scratch(vectors.sparkSession) as scratch:
@@ -121,14 +126,16 @@ def _search(
 ) -> tuple[DataFrame, float | None]:
     """``(node, component, n_linked)`` for the points that link with others, and the recall."""
     codes = scratch.save(points.select("node", "space", half_precision("embedding").alias("code")))
-    truth = scratch.save(_audit(points, descent))
-    is_chain, edges, recall = F.isnan("similarity"), None, 0.0
+    audit, met = _start_audit(points, descent, scratch), codes.select("node").limit(0)
+    is_chain, edges, lowest = F.isnan("similarity"), None, 0.0
     # These edges may be all that joins two clusters, so they stay even if no list has room.
     is_close = F.col("similarity").between(
         descent.threshold - CODE_ERROR, descent.threshold + CODE_ERROR
     )
     for attempt in range(descent.max_attempts):
-        seeds = scratch.save(seed_edges(codes, descent, attempt))
+        seeds = scratch.save(seed_edges(codes, descent, attempt, audit.probes))
+        met = met.union(seeds.where("node = neighbour").select("node"))
+        seeds = seeds.where("node != neighbour")
         edges = seeds if edges is None else edges.union(seeds)
         graph = descend(edges.where(~is_chain), codes, descent, scratch)
         edges = graph.drop("rank").union(edges.where(is_chain | is_close))
@@ -137,16 +144,15 @@ def _search(
         chains = edges.where(is_chain).select(links.columns)
         components = connected_components(links.union(chains), scratch)
         members = scratch.save(_members(near, components, graph, descent))
-        counts = _listed_counts(links, members).union(
-            _crowded_counts(members, descent.threshold, scratch)
-        )
+        counts = _listed_counts(links, members)
+        if not members.where("crowded").isEmpty():
+            counts = counts.union(_crowded_counts(members, descent.threshold, scratch))
         totals = counts.groupBy("node").agg(F.sum("n_linked").alias("n_linked"))
         linked = scratch.save(members.select("node", "component").join(totals, "node", "left"))
-        found = F.avg(F.coalesce("n_linked", F.lit(0)) / F.col("n_true"))
-        recall = truth.join(linked, "node", "left").agg(found).first()[0]
-        if recall is None or recall >= descent.min_recall:
+        recall, by_vector = audit.recalls(linked, met)
+        if recall is None or (lowest := min(recall, by_vector)) >= descent.min_recall:
             return linked, recall
-    raise RuntimeError(f"recall is only {recall:.3f} after {descent.max_attempts} attempts")
+    raise RuntimeError(f"recall is only {lowest:.3f} after {descent.max_attempts} attempts")
 
 
 def _near_points(
@@ -178,10 +184,11 @@ def _members(
 ) -> DataFrame:
     """The points that have links, with their ``component`` and whether they are ``crowded``.
 
-    A saturated list is cut short, so the points that list its owner may not have met either.
+    A list of nothing but links may lack some, however far it has grown: vectors that tie all list
+    the same few, and so never meet each other. The points that list its owner may not have either.
     """
     is_link = F.col("similarity") >= descent.threshold - CODE_ERROR
-    saturated = graph.where(is_link & (F.col("rank") == descent.max_neighbours)).select("node")
+    saturated = graph.where(is_link & (F.col("rank") == descent.neighbours)).select("node")
     beside = graph.join(saturated.toDF("neighbour"), "neighbour", "left_semi").select("node")
     crowded = saturated.union(beside).distinct().withColumn("crowded", F.lit(True))
     nodes = components.select(F.explode(F.array("node", "root")).alias("node")).distinct()
@@ -210,16 +217,14 @@ def _crowded_counts(members: DataFrame, threshold: float, scratch: Scratch) -> D
         .when(_dot(F.col("unit"), F.col("centre")) >= core_cosine, CORE)
         .otherwise(FRINGE)
     )
-    members = members.join(centres, "component").withColumn("zone", zone).drop("centre")
-    members, zone = scratch.save(members), F.col("zone")
-    n_blocks = [F.ceil(F.count_if(zone == one) / BLOCK_ROWS) for one in (FRINGE, CORE, LISTED)]
-    sizes = members.groupBy("component").agg(
-        F.sum(F.when(zone == CORE, F.col("weight"))).alias("core_weight"),
-        F.array(*accumulate(n_blocks, initial=F.lit(0))).alias("first_blocks"),
-    )
-    members = members.join(scratch.save(sizes), "component")
-    within_core = members.where(zone == CORE).select("node", F.col("core_weight") - F.col("weight"))
-    return _compare_blocks(members, threshold).union(within_core)
+    members = join_inner(members, centres, "component").withColumn("zone", zone)
+    members = members.select("component", "zone", "node", "weight", "unit")
+    path = tree_paths(half_precision("unit"), 1, 0)[0]
+    members = scratch.save(_in_blocks(scratch.save(members.withColumn("path", path))))
+    core = members.where(F.col("zone") == CORE).select("component", "node", "weight")
+    totals = scratch.save(core.groupBy("component").agg(F.sum("weight").alias("total")))
+    within_core = join_inner(core, totals, "component").select("node", F.expr("total - weight"))
+    return _compare_blocks(members, threshold, scratch).union(within_core)
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -229,7 +234,43 @@ def _centres(members: DataFrame) -> DataFrame:
     return sums.groupBy("component").agg(vector).withColumn("centre", _unit(F.col("centre")))
 
 
-def _compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Add ``block``, which groups points of one zone that are neighbours by their ``path``.
+
+    The point that a block is named after has its ``centre``, and the angle to its farthest point.
+    """
+
+    def describe(run: Run) -> Run:
+        units, n_rows = np.stack(run["unit"]), len(run["node"])
+        centres, total = np.full(n_rows, None), units.sum(axis=0)
+        centres[0] = total / np.linalg.norm(total) if np.linalg.norm(total) > 0.5 else units[0]
+        radius = np.arccos(np.clip((units @ centres[0]).min(), -1, 1))
+        shared = {"block": np.full(n_rows, run["node"][0]), "radius": np.full(n_rows, radius)}
+        return {**run, **shared, "centre": centres}
+
+    order = ["component", "zone", "path", "node"]
+    given = ", ".join(map(" ".join, members.dtypes))
+    schema = f"{given}, block bigint, radius double, centre array<double>"
+    in_order = members.repartitionByRange(*order).sortWithinPartitions(*order)
+    return map_runs(in_order, order[:2], describe, schema, BLOCK_ROWS)
+
+
+def _block_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """``(first, second)`` for blocks that are near enough for a link that nothing else counts."""
+    head = F.struct("block", "zone", "centre", "radius")
+    blocks = members.where(F.isnotnull("centre")).select("component", head.alias("one"))
+    one, other = F.col("one"), F.col("other")
+    pairs = join_inner(
+        blocks.where(one["zone"] != CORE), blocks.toDF("component", "other"), "component"
+    )
+    from_fringe = (other["zone"] != FRINGE) | (one["block"] <= other["block"])
+    is_needed = F.when(one["zone"] == FRINGE, from_fringe).otherwise(other["zone"] == CORE)
+    angle = F.acos(F.least(F.greatest(_dot(one["centre"], other["centre"]), F.lit(-1)), F.lit(1)))
+    is_near = angle - one["radius"] - other["radius"] <= math.acos(threshold) + ANGLE_MARGIN
+    return pairs.where(is_needed & is_near).selectExpr("one.block first", "other.block second")
+
+
+def _compare_blocks(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """Partial link counts within the fringe and between the zones. No pair leaves its task."""
 
     def count(tile: Run) -> Run:
@@ -240,23 +281,10 @@ def _compare_blocks(members: DataFrame, threshold: float) -> DataFrame:
         n_linked[rows], n_linked[columns] = links @ weights[columns], weights[rows] @ links
         return {"node": nodes, "n_linked": n_linked}
 
-    def blocks(start: Column, stop: Column) -> Column:
-        return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())
-
-    zone, firsts = F.col("zone"), F.col("first_blocks")
-    own_start, own_stop = firsts[zone], firsts[zone + 1]
-    onwards = F.when(zone == FRINGE, own_start).otherwise(own_stop)
-    partners = F.concat(blocks(firsts[0], own_start), blocks(onwards, F.element_at(firsts, -1)))
-    tile = ["component", "first", "second"]
-    tiles = (
-        members.withColumn("block", own_start + F.pmod(F.xxhash64("node"), own_stop - own_start))
-        .withColumn("partner", F.explode(partners))
-        .withColumn("first", F.least("block", "partner"))
-        .withColumn("second", F.greatest("block", "partner"))
-        .select(*tile, "block", "node", "weight", "unit")
-        .repartition(*tile)
-        .sortWithinPartitions(*tile)
-    )
+    tile, ends = ["first", "second"], F.explode(F.array_distinct(F.array("first", "second")))
+    partners = scratch.save(_block_pairs(members, threshold).withColumn("block", ends))
+    tiles = members.select("block", "node", "weight", "unit").join(partners, "block")
+    tiles = tiles.repartition(*tile).sortWithinPartitions(*tile)
     return map_runs(tiles, tile, count, "node bigint, n_linked bigint")
 
 
@@ -267,27 +295,52 @@ def _link_matrix(
     return (cosines >= least) & (nodes[:, None] != others)
 
 
-def _audit(points: DataFrame, descent: Descent) -> DataFrame:
-    """``(node, n_true)`` for at least ``audit_linked`` random points with links, or for all such.
+@dataclass(frozen=True)
+class _Audit:
+    """``(node, n_true)`` for sampled points with links, and the codes of planted neighbours."""
 
-    The rarer links are, the more blocks it takes. Without any, all pairs are compared.
-    """
+    truth: DataFrame
+    probes: DataFrame | None = None
+
+    def recalls(self, linked: DataFrame, met: DataFrame) -> tuple[float | None, float | None]:
+        """The share of links found, and its mean by vector, in which sparse ones weigh as much."""
+        found = F.least(F.zeroifnull("n_linked"), "n_true")
+        by_links, by_vector = F.sum(found) / F.sum("n_true"), F.avg(found / F.col("n_true"))
+        shares = self.truth.join(linked, "node", "left").agg(by_links, by_vector).first()
+        if self.probes is None:
+            return tuple(shares)
+        planted = met.distinct().count() / self.probes.count()
+        return tuple(planted if share is None else min(share, planted) for share in shares)
+
+
+def _start_audit(points: DataFrame, descent: Descent, scratch: Scratch) -> _Audit:
+    """Search all points once for the links of a random sample, and plant some if it has too few."""
     points = points.select("node", "space", "weight", "embedding")
-    drawn, turn = points.withColumn("turn", draw("node")), F.col("turn")
-    waiting, blocks, n_linked = drawn, [], 0
-    while True:
-        sample = waiting.orderBy("turn", "node").limit(descent.audit_queries).toArrow()
-        blocks.append(_true_link_counts(points, sample, descent.threshold))
-        n_linked += len(blocks[-1])
-        if n_linked >= descent.audit_linked or len(sample) < descent.audit_queries:
-            return points.sparkSession.createDataFrame(pa.concat_tables(blocks).combine_chunks())
-        last, node = (sample[name][-1].as_py() for name in ("turn", "node"))
-        waiting = drawn.where((turn > last) | ((turn == last) & (F.col("node") > node)))
+    sample = points.orderBy(draw("node"), "node").limit(descent.audit_queries).toArrow()
+    sample = sample.append_column("unit", unit_vectors(sample["embedding"].combine_chunks()))
+    truth = _true_link_counts(points, sample, descent.threshold)
+    as_frame = points.sparkSession.createDataFrame
+    if len(truth) >= descent.audit_linked or len(sample) < descent.audit_queries:
+        return _Audit(as_frame(truth))
+    turned = _turned(sample["unit"].to_numpy(), descent.threshold)
+    probes = as_frame(sample.select(["node", "space"]).append_column("code", turned))
+    return _Audit(as_frame(truth), scratch.save(probes.withColumn("code", half_precision("code"))))
+
+
+def _turned(units: np.ndarray, cosine: float) -> pa.Array:
+    """Each unit vector turned in a random direction until it has that cosine with the original."""
+    random, sine = np.random.default_rng([len(units), 1]), math.sqrt(1 - cosine**2)
+
+    def turn(unit: np.ndarray) -> np.ndarray:
+        aside = random.normal(size=len(unit))
+        aside -= (aside @ unit) * unit
+        return cosine * unit + sine * aside / np.linalg.norm(aside) if len(unit) > 1 else unit
+
+    return pa.array([*map(turn, units)], pa.list_(pa.float64()))
 
 
 def _true_link_counts(points: DataFrame, sample: pa.Table, threshold: float) -> pa.Table:
     """``(node, n_true)`` for the sampled points that have links, from a search of all points."""
-    sample = sample.append_column("unit", unit_vectors(sample["embedding"].combine_chunks()))
     queries = points.sparkSession.sparkContext.broadcast(
         tuple(sample[name].to_numpy() for name in ("node", "space", "unit"))
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.llm import near_vectors
+from linemill.llm import near_vectors, queries
 from linemill.llm.columns import draw
 from linemill.llm.descent import Descent, descend, half_precision, seed_edges
 from linemill.llm.near_vectors import find_near_vectors
@@ -95,16 +95,87 @@ def test_a_search_that_fails_its_audit_is_extended_and_in_the_end_refused(spark)
     assert recall >= 0.9 and recall == pytest.approx(n_links / n_true)
 
 
-def test_the_audit_goes_on_until_it_meets_links(spark):
+def test_planted_neighbours_expose_a_blind_search_where_the_sample_has_no_links(spark):
     vectors = np.eye(24)
     one, other = (row.id for row in spark.range(24).orderBy(draw("id")).tail(2))
     vectors[one] = vectors[other] + 0.1 * vectors[one]
-    # Leaves of one vector find nothing, and only the last block of the audit has the linked pair.
+    # Leaves of one vector find nothing, and the linked pair is not in the sample.
     blind = Descent(leaf_size=1, audit_queries=8, max_attempts=1)
     with pytest.raises(RuntimeError, match="recall is only 0.000"):
         find_near_vectors(table(spark, vectors, np.zeros(24, int)), blind)
 
 
+def tied_cluster(generator, kind, n):
+    centre = unit(generator.normal(size=64))
+    if kind == "rescaled":
+        return centre * generator.uniform(0.5, 2, (n, 1))
+    if kind == "noisy":
+        return centre + 1e-6 * generator.normal(size=(n, 64))
+    # Each vector leans out along an axis of its own, so all pairs have the cosine ``kind``.
+    axes, _ = np.linalg.qr(generator.normal(size=(64, 64)))
+    return math.sqrt(kind) * axes[0] + math.sqrt(1 - kind) * axes[1 : n + 1]
+
+
+@pytest.mark.parametrize("n_pairs", [0, 2000])
+def test_the_query_counts_every_link_of_clusters_that_tie(spark, tmp_path, n_pairs):
+    generator = np.random.default_rng(4)
+    sizes = [("rescaled", 100), ("noisy", 100), ("rescaled", 12), (0.99, 40), (0.931, 40)]
+    vectors = np.vstack(
+        [
+            generator.normal(size=(500, 64)),
+            *(cloud(generator, centre, 2, 0.1) for centre in generator.normal(size=(n_pairs, 64))),
+            *(tied_cluster(generator, *size) for size in sizes),
+        ]
+    )
+    vectors, labels = generator.permutation(vectors), np.zeros(len(vectors), int)
+    table(spark, vectors, labels).write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = queries.near_duplicate_embeddings(spark, str(tmp_path))
+    assert_rows(found, [(*row, 1.0) for row in by_all_pairs(vectors, labels)])
+
+
+def test_a_tied_cluster_that_fills_many_leaves_stays_one(spark):
+    vectors = tied_cluster(np.random.default_rng(5), "rescaled", 400)
+    found = find_near_vectors(table(spark, vectors, np.zeros(400, int)), Descent(leaf_size=50))
+    assert_rows(found, [(node, 399, 0, node == 0, 1.0) for node in range(400)])
+
+
+def test_recall_counts_links_and_not_only_vectors(spark):
+    truth = frame(spark, "node bigint, n_true bigint", [(0, 91), *((n, 1) for n in range(1, 10))])
+    linked = frame(spark, "node bigint, n_linked bigint", [(n, 1) for n in range(1, 10)])
+    assert near_vectors._Audit(truth).recalls(linked, None) == pytest.approx((0.09, 0.9))
+
+
+@pytest.mark.parametrize("n_vectors", [20_000, 80_000])
+def test_unlinked_vectors_are_audited_in_one_pass_by_planted_links(spark, monkeypatch, n_vectors):
+    passes, search = [], near_vectors._true_link_counts
+
+    def counted(points, sample, threshold):
+        passes.append(len(sample))
+        return search(points, sample, threshold)
+
+    monkeypatch.setattr(near_vectors, "_true_link_counts", counted)
+    vector = F.array(*map(F.randn, range(0, 6400, 100))).alias("embedding")
+    found = find_near_vectors(spark.range(n_vectors).select(F.col("id").alias("vec_id"), vector))
+    n_kept, recall = found.agg(F.count_if("kept"), F.min("audited_recall")).first()
+    assert passes == [2048] and n_kept == n_vectors and 0.97 <= recall <= 1
+
+
+def test_distant_blocks_of_a_long_crowded_component_are_not_compared(spark, monkeypatch):
+    angles = np.linspace(0, 5, 1000)[:, None]
+    vectors, labels = np.hstack([np.cos(angles), np.sin(angles)]), np.zeros(1000, int)
+    n_pairs, block_pairs = [], near_vectors._block_pairs
+
+    def counted(members, threshold):
+        n_pairs.extend(block_pairs(members, least).count() for least in (threshold, -1))
+        return block_pairs(members, threshold)
+
+    monkeypatch.setattr(near_vectors, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(near_vectors, "_block_pairs", counted)
+    found = find_near_vectors(table(spark, vectors, labels))
+    assert_rows(found.drop("audited_recall"), by_all_pairs(vectors, labels))
+    assert n_pairs[0] < n_pairs[1] / 3
+
+
 def test_recall_is_unmeasured_without_any_link(spark):
     found = find_near_vectors(table(spark, np.eye(5), np.zeros(5, int)))
     assert_rows(found, [(node, 0, node, True, None) for node in range(5)])
