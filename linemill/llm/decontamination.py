@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -99,12 +100,15 @@ def _scan(
         F.array().cast("array<int>").alias("hit_words"),
         F.array().cast(f"array<{id_type}>").alias("item_ids"),
     )
-    scanned = documents.withColumn(found, nothing_yet)
+    scanned, shared = documents.withColumn(found, nothing_yet), None
     with Scratch(documents.sparkSession) as scratch:
-        for number, part in enumerate(_parts(scratch.save(_windows(benchmark, width)), max_bytes)):
-            # Ending the earlier pass first keeps executors from needing two parts at once.
-            scanned = checkpoint(scanned) if number else scanned
-            scanned = scanned.withColumn(found, _add_findings(F.col(found), part, id_type))
+        for part in _parts(scratch.save(_windows(benchmark, width)), max_bytes):
+            if shared is not None:
+                # Ending the earlier pass first keeps anyone from holding two parts at once.
+                scanned = checkpoint(scanned)
+                shared.destroy()
+            shared = _broadcast_windows(part)
+            scanned = scanned.withColumn(found, _add_findings(F.col(found), shared, id_type))
     return scanned
 
 
@@ -137,8 +141,8 @@ def _parts(windows: DataFrame, max_bytes: int) -> list[DataFrame]:
         n_parts = math.ceil(n_parts * largest / max_bytes)
 
 
-def _add_findings(earlier: Column, windows: DataFrame, id_type: str) -> Column:
-    """Broadcast the windows, and add their occurrences in ``text`` to the earlier findings."""
+def _broadcast_windows(windows: DataFrame) -> Broadcast:
+    """The windows sorted by hash, flags for hashes that may be among them, and their widths."""
     table = (
         windows.groupBy("text", "width")
         .agg(F.collect_list("item_id").alias("item_ids"))
@@ -148,9 +152,12 @@ def _add_findings(earlier: Column, windows: DataFrame, id_type: str) -> Column:
     )
     maybe = np.zeros(1 << (FILTER_SLOTS_PER_WINDOW * len(table) // 2).bit_length(), bool)
     maybe[table["hash"].to_numpy() & (len(maybe) - 1)] = True
-    shared = windows.sparkSession.sparkContext.broadcast(
-        (table, maybe, set(table["width"].unique().to_pylist()))
-    )
+    widths = set(table["width"].unique().to_pylist())
+    return windows.sparkSession.sparkContext.broadcast((table, maybe, widths))
+
+
+def _add_findings(earlier: Column, shared: Broadcast, id_type: str) -> Column:
+    """The earlier findings, and the occurrences in ``text`` of the shared windows."""
     return map_text(
         lambda texts, before: _findings(texts, before, *shared.value),
         "n_words bigint, hit_words array<int>, spans array<struct<start: int, end: int>>, "
