@@ -113,7 +113,7 @@ class _Floods:
             writer.parquet(f"{self.folder}/floods/{batch_id}", mode="overwrite")
             entries = marked.where(F.isnull("flood")).unionByName(tickets, allowMissingColumns=True)
         draft = f"{self.folder}/drafts/{batch_id}"
-        entries.write.parquet(draft, mode="overwrite")
+        entries.coalesce(shuffle_partitions(spark)).write.parquet(draft, mode="overwrite")
         filesystem.publish(spark, draft, target)
 
     def redeem(self, matches: DataFrame) -> DataFrame:
