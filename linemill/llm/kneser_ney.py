@@ -18,7 +18,6 @@ Neither hash is 0, so a context or a piece alone is a key as well.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 

@@ -105,8 +105,8 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
 
     ``component_id`` is the smallest id that links lead to, and ``kept`` marks the document that has
     it. A text that is null or has no word links with nothing. Rows with a null id are left out.
-    Rows with the same id are one document, with the text among theirs that has the least hash. A very
-    long text is compared whole, other columns are ignored, and no rows give no rows.
+    Rows with the same id are one document, with the text among theirs that has the least hash.
+    A very long text is compared whole, other columns are ignored, and no rows give no rows.
     """
     documents = documents.select(F.col("doc_id").cast("bigint"), "text").dropna(subset="doc_id")
     with Scratch(documents.sparkSession) as scratch:

@@ -8,7 +8,6 @@ from itertools import combinations, product
 from statistics import fmean
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
