@@ -13,6 +13,7 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -136,19 +137,7 @@ class _Grid:
 
     def search(self, anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> DataFrame:
         """``(anchor_id, slot, place, vec_id, score)``: the best ``k`` rows in each window."""
-
-        def search_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: list[_AnchorTile] = []
-            for batch in batches:
-                n_anchors = len(batch) - batch["windows"].null_count
-                for tile in self._tiles(batch[:n_anchors]):
-                    held.append(_AnchorTile(tile, self.width, k, same_label))
-                for tile in self._tiles(batch[n_anchors:]):
-                    candidates = _Tile(tile.sort_by("vec_id"), self.width)
-                    for asking in held:
-                        asking.meet(candidates)
-            yield from (asking.best() for asking in held)
-
+        search_cell = partial(_search_cell, self.width, self.tile_rows, k, same_label)
         height, width = self.anchor_bands, self.candidate_bands
         first = F.pmod(F.xxhash64("vec_id"), F.lit(height)).cast("int") * width
         column = F.pmod(F.xxhash64("vec_id"), F.lit(width)).cast("int")
@@ -165,9 +154,6 @@ class _Grid:
         )
         return top_k_per_group(heaps, ["anchor_id", "slot"], [F.desc("score"), "vec_id"], k)
 
-    def _tiles(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return (batch.slice(at, self.tile_rows) for at in range(0, len(batch), self.tile_rows))
-
 
 def _lay_out(rows: DataFrame, mining: Mining) -> _Grid:
     """Bands of at most ``band_bytes``, and enough of them for all cores."""
@@ -186,6 +172,25 @@ def _lay_out(rows: DataFrame, mining: Mining) -> _Grid:
     return _Grid(anchor_bands, candidate_bands, width, mining.tile_rows)
 
 
+def _search_cell(
+    width: int, tile_rows: int, k: int, same_label: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Hold the anchors of a cell, which come first, and stream its candidates past them."""
+
+    def tiles(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (batch.slice(at, tile_rows) for at in range(0, len(batch), tile_rows))
+
+    held: list[_AnchorTile] = []
+    for batch in batches:
+        n_anchors = len(batch) - batch["windows"].null_count
+        held += (_AnchorTile(tile, width, k, same_label) for tile in tiles(batch[:n_anchors]))
+        for tile in tiles(batch[n_anchors:]):
+            candidates = _Tile(tile.sort_by("vec_id"), width)
+            for asking in held:
+                asking.meet(candidates)
+    yield from (asking.best() for asking in held)
+
+
 class _Tile:
     """Some rows, with their vectors as one matrix."""
 
