@@ -44,13 +44,14 @@ class BatchEncoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)``, then ``end_id``.
 
     A byte-level tokenizer encodes the fragments between certain cuts apart, so each is looked up
-    instead of being encoded again. Any other tokenizer is given whole texts.
+    instead of being encoded again. Any other tokenizer is given whole texts. Encoders of one
+    tokenizer can share their ``memory`` of fragments.
     """
 
-    def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
+    def __init__(self, tokenizer: Tokenizer, end_id: int, memory: dict | None = None) -> None:
         self._tokenizer, self._end_id = tokenizer, end_id
         self._by_fragments = _encodes_fragments_apart(tokenizer)
-        self._remembered: dict[str, bytes] = {}
+        self._remembered: dict[str, bytes] = {} if memory is None else memory
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of the texts among them."""

@@ -51,11 +51,13 @@ def pack_tiers(
     of their rows, and other columns are ignored. No documents give no sequences. In each
     ``shard_bytes`` of ids, all but two sequences have less padding than ``tiers.min_cut``.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(BatchEncoder(tokenizer, end_id))
+    # Each worker keeps its copy of the dictionary from task to task, as the encoder's memory.
+    shared = documents.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer, "memory": {}})
 
     def tokenise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = BatchEncoder(end_id=end_id, **shared.value)
         for part in sliced(batches):
-            ids = list_array(*shared.value(part["text"]))
+            ids = list_array(*encode(part["text"]))
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": ids})
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
