@@ -123,11 +123,11 @@ def seed_edges(
 
     def within_leaf(rows: Run) -> Run:
         leaf = {name: values[~rows["is_probe"]] for name, values in rows.items()}
-        nodes = leaf["node"]
-        met = np.intersect1d(nodes, rows["node"][rows["is_probe"]])
+        met = np.intersect1d(leaf["node"], rows["node"][rows["is_probe"]])
         parts = [{"node": met, "neighbour": met, "similarity": np.ones(len(met))}]
-        if len(nodes):
-            similarities = _similarities(leaf)
+        near = _may_have_neighbour(leaf["code"], descent.horizon)
+        if near.any():
+            nodes, similarities = leaf["node"][near], _similarities(leaf["code"][near])
             parts.append(_nearest(nodes, similarities, descent.neighbours, descent.horizon))
             parts.append(_joining(nodes, similarities, descent.threshold))
         return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
@@ -146,14 +146,17 @@ def seed_edges(
 def descend(edges: DataFrame, codes: DataFrame, descent: Descent, scratch: Scratch) -> DataFrame:
     """Refine ``EDGES`` by joining neighbours of neighbours, until hardly any links are gained.
 
-    Each edge of the result has its ``rank`` in its node's list, from 1.
+    Each edge of the result has its ``rank`` in its node's list, from 1. A pass compares only the
+    neighbourhoods that the one before has changed, so settled groups are not searched again.
     """
     is_link = F.col("similarity") >= descent.threshold - CODE_ERROR
     codes = scratch.save(at_ends(codes.select("node", "code"), edges, scratch))
-    limit, n_before = descent.neighbours, -1
+    limit, n_before, edge = descent.neighbours, -1, edges.columns
+    edges = edges.withColumn("is_new", F.lit(True))
     while True:
         # A hub is proposed the same edges by many neighbourhoods, so they are merged by pair first.
-        ranked = edges.distinct().withColumn("rank", _rank("node", "neighbour"))
+        merged = edges.groupBy(edge).agg(F.bool_and("is_new").alias("is_new"))
+        ranked = merged.withColumn("rank", _rank("node", "neighbour"))
         listed = ranked.where(F.col("rank") <= limit)
         graph = scratch.save(listed.where(is_link | (F.col("rank") <= descent.neighbours)))
         n_edges, n_links, n_saturated = graph.agg(
@@ -162,27 +165,34 @@ def descend(edges: DataFrame, codes: DataFrame, descent: Descent, scratch: Scrat
         if n_saturated and limit < descent.max_neighbours:
             limit = min(2 * limit, descent.max_neighbours)
         elif n_edges == 0 or n_links <= n_before * (1 + MIN_GAIN):
-            return graph
-        edges = graph.drop("rank").union(_local_join(graph, codes, descent, limit))
-        n_before = n_links
+            return graph.drop("is_new")
+        proposed = _local_join(graph, codes, descent, limit).withColumn("is_new", F.lit(True))
+        edges, n_before = proposed.union(graph.select(*edge, F.lit(False))), n_links
 
 
 def _local_join(graph: DataFrame, codes: DataFrame, descent: Descent, limit: int) -> DataFrame:
     """Compare the members of each neighbourhood: a vector, its list, and those that list it.
 
-    Only the nearest of the last take part, so a hub has a neighbourhood like any other.
+    Only the nearest of the last take part, so a hub has a neighbourhood like any other. One without
+    an edge that ``is_new`` has been compared before, and is left out before any code is fetched.
     """
 
     def among_members(members: Run) -> Run:
-        return _nearest(members["node"], _similarities(members), limit, descent.horizon)
+        return _nearest(members["node"], _similarities(members["code"]), limit, descent.horizon)
 
     listing = graph.withColumn("rank", _rank("neighbour", "node"))
     listing = listing.where(F.col("rank") <= descent.neighbours)
-    members = graph.select(F.col("node").alias("centre"), F.col("neighbour").alias("node")).union(
-        listing.select("neighbour", F.explode(F.array("node", "neighbour")))
+    both_ways = graph.select("node", "neighbour", "is_new").union(
+        listing.select("neighbour", "node", "is_new")
     )
-    members = members.distinct().join(codes, "node")
-    gathered = members.repartition("centre").sortWithinPartitions("centre", "node")
+    neighbourhoods = both_ways.groupBy(F.col("node").alias("centre")).agg(
+        F.collect_set("neighbour").alias("others"), F.bool_or("is_new").alias("has_changed")
+    )
+    members = neighbourhoods.where("has_changed").select(
+        "centre", F.explode(F.array_append("others", F.col("centre"))).alias("node")
+    )
+    gathered = members.join(codes, "node").repartition("centre")
+    gathered = gathered.sortWithinPartitions("centre", "node")
     return map_runs(gathered, ["centre"], among_members, EDGES)
 
 
@@ -190,14 +200,22 @@ def _rank(owner: str, other: str) -> Column:
     return F.row_number().over(Window.partitionBy(owner).orderBy(F.desc("similarity"), other))
 
 
-def _decode(codes: np.ndarray) -> np.ndarray:
-    return np.frombuffer(b"".join(codes), "<f2").reshape(len(codes), -1).astype(float)
+def _decode(codes: np.ndarray, precision: type = float) -> np.ndarray:
+    return np.frombuffer(b"".join(codes), "<f2").reshape(len(codes), -1).astype(precision)
+
+
+def _may_have_neighbour(codes: np.ndarray, horizon: float) -> np.ndarray:
+    """False for the codes that single precision shows to be far from all others, as most are."""
+    if len(codes) == 0:
+        return np.zeros(0, bool)
+    return _similarities(codes, np.float32).max(axis=1) >= horizon - CODE_ERROR
 
 
-def _similarities(rows: Run) -> np.ndarray:
+def _similarities(codes: np.ndarray, precision: type = float) -> np.ndarray:
     """Sums of half-precision products are exact in doubles, so a pair always gets the same."""
-    vectors = _decode(rows["code"])
-    similarities = vectors @ vectors.T
+    vectors = _decode(codes, precision)
+    # Given a view, NumPy computes one triangle and mirrors it, which is slower for short vectors.
+    similarities = vectors @ vectors.T.copy()
     np.fill_diagonal(similarities, -np.inf)
     return similarities
 
@@ -216,7 +234,8 @@ def _nearest(nodes: np.ndarray, similarities: np.ndarray, limit: int, horizon: f
 
 def _joining(nodes: np.ndarray, similarities: np.ndarray, threshold: float) -> Run:
     """The chains of sure links, and every possible link between points that no chain joins."""
-    rows, columns = np.nonzero(np.triu(similarities >= threshold - CODE_ERROR))
+    rows, columns = np.divmod(np.flatnonzero(similarities >= threshold - CODE_ERROR), len(nodes))
+    rows, columns = rows[rows < columns], columns[rows < columns]
     values = similarities[rows, columns]
     sure, roots = values >= threshold + CODE_ERROR, np.arange(len(nodes))
     chained, their_roots = as_stars(rows[sure], columns[sure])

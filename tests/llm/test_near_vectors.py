@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from linemill.llm import descent as graph_search
 from linemill.llm import near_vectors, queries
 from linemill.llm.columns import draw
 from linemill.llm.descent import Descent, descend, half_precision, seed_edges
@@ -83,6 +84,31 @@ def test_descent_finds_what_the_trees_miss_and_enlarges_saturated_lists(spark):
         assert 0.95 * n_true < descend(seeds, codes, descent, scratch).count() <= n_true
 
 
+def test_settled_neighbourhoods_are_not_compared_again(spark, monkeypatch):
+    generator = np.random.default_rng(6)
+    pairs = [cloud(generator, axis, 2, 0.1) for axis in np.eye(16)[1:]]
+    vectors = unit(np.vstack([cloud(generator, np.eye(16)[0], 8, 0.1), *pairs]))
+    points = frame(spark, "node bigint, unit array<double>", enumerate(vectors.tolist()))
+    halves = vectors.astype("<f2").astype(float)
+    # The cluster starts as a path and needs several passes; the pairs are complete at once.
+    ends = [(node, node + 1) for node in (*range(7), *range(8, len(vectors), 2))]
+    ends += [(other, one) for one, other in ends]
+    seeds = [(one, other, float(halves[one] @ halves[other])) for one, other in ends]
+    compared, local_join = [], graph_search._local_join
+
+    def watched(*arguments):
+        compared.append({row.node for row in local_join(*arguments).collect()})
+        return local_join(*arguments)
+
+    monkeypatch.setattr(graph_search, "_local_join", watched)
+    with Scratch(spark) as scratch:
+        codes = points.select("node", half_precision("unit").alias("code"))
+        graph = descend(frame(spark, graph_search.EDGES, seeds), codes, Descent(), scratch)
+        assert graph.count() == 8 * 7 + 2 * len(pairs)
+    assert compared[0] == set(range(len(vectors)))
+    assert len(compared) > 2 and all(nodes == set(range(8)) for nodes in compared[1:])
+
+
 def test_a_search_that_fails_its_audit_is_extended_and_in_the_end_refused(spark):
     generator = np.random.default_rng(2)
     vectors = np.vstack([cloud(generator, one, 2, 0.2) for one in generator.normal(size=(60, 32))])
