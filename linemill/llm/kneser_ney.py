@@ -14,6 +14,9 @@ shared count stays 1.
 
 An event's key has a hash of the context in its upper half and one of the piece in its lower.
 Neither hash is 0, so a context or a piece alone is a key as well.
+
+Events come in words. A word opens with a piece in the context ``WORD_START``, whose hash is even.
+That number and the next are the contexts of the word's other events.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.scratch import Scratch
@@ -33,6 +36,10 @@ DISCOUNT = 0.75
 HALF_BITS = 32
 PIECE_HALF = (1 << HALF_BITS) - 1
 UNIFORM = 1 / PIECE_HALF
+WORD_START = 1
+# So often an event keeps the class of its word's opening; otherwise the class is drawn anew. If it
+# always did, an ending that the toxic class has never seen would clear any stem.
+KEEPS_CLASS = 0.5
 
 
 @dataclass(frozen=True)
@@ -49,12 +56,12 @@ class Estimate:
 
         The log probability of any event is that of an unseen piece plus the terms of its
         ``term_keys``, as far as they are listed. Toxic text is taken to draw ``toxic_share`` of
-        its events from the toxic class and all others from the ordinary one.
+        its words from the toxic class and all others from the ordinary one.
         """
 
         def mixed(of_class: Callable[[str], Column]) -> tuple[Column, Column]:
             ordinary, toxic = map(of_class, CLASSES)
-            return ordinary, (1 - toxic_share) * ordinary + toxic_share * toxic
+            return ordinary, _mixture(ordinary, toxic, toxic_share)
 
         backoffs, of_piece = mixed(_backoff), F.col("piece_probability")
         gains = (F.log(own / (rest * of_piece)) for own, rest in zip(mixed(_probability), backoffs))
@@ -66,10 +73,10 @@ class Estimate:
             .toDF("key", "weight", *CLASSES)
         )
 
-    def with_held_out_ratio(self, sightings: DataFrame) -> DataFrame:
-        """Add to each ``(key, label, own)`` how many times likelier the toxic class makes it.
+    def with_held_out_ratio(self, sightings: DataFrame, toxic_share: float) -> DataFrame:
+        """Add to each ``(doc_id, key, label, own)`` how many times likelier it is in toxic text.
 
-        That ``ratio`` is taken without the ``own`` counts that the row has given to its class.
+        That ``ratio`` is taken without the ``own`` counts that the document has given to its class.
         """
         own, reduced = F.col("own"), {}
         for label, name in enumerate(CLASSES):
@@ -80,7 +87,12 @@ class Estimate:
         reduced["types"] = F.col("types") - (_of_both("n") == own).cast("int")
         ordinary, toxic = map(_probability, CLASSES)
         held_out = sightings.join(self.events, "key").withColumns(reduced)
-        return held_out.select(*sightings.columns, (toxic / ordinary).alias("ratio"))
+        ratios = held_out.select(*sightings.columns, (toxic / ordinary).alias("ratio"))
+        word = Window.partitionBy("doc_id", _opening("key"))
+        of_opening = F.max(F.when(_opens_word("key"), F.col("ratio"))).over(word)
+        odds = F.when(_opens_word("key"), 1.0).otherwise(of_opening)
+        mixed = _mixture(F.lit(1.0), F.col("ratio"), toxic_share)
+        return ratios.repartition("doc_id").withColumn("odds", odds).withColumn("ratio", mixed)
 
 
 def estimate(counts: DataFrame, scratch: Scratch) -> Estimate:
@@ -101,6 +113,7 @@ def estimate(counts: DataFrame, scratch: Scratch) -> Estimate:
     unseen = UNIFORM * (DISCOUNT * n_pieces / n_events if n_events else 1)
     probability = _discounted(F.col("contexts"), F.lit(n_events or 0)) + unseen
     pieces = pieces.withColumn("piece_probability", probability)
+    contexts = scratch.save(_with_odds(contexts, events, pieces))
     for table, on, n_matching in ((pieces, "piece", "contexts"), (contexts, "context", "types")):
         sizes = table.select(on, n_matching, F.lit(1)).toDF(on, "n_left", "n_right")
         hot = find_hot_keys(events, table, [on], "left", sizes)
@@ -113,6 +126,33 @@ def term_keys(events: np.ndarray) -> np.ndarray:
     return np.column_stack([events, events & ~PIECE_HALF, events & PIECE_HALF])
 
 
+def _with_odds(contexts: DataFrame, events: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Add ``odds``: how many times likelier the toxic class is to open the context's word."""
+    word_start = F.broadcast(contexts.where(_opens_word("context")))
+    openings = events.where(_opens_word("key")).join(word_start, "context").join(pieces, "piece")
+    ordinary, toxic = map(_probability, CLASSES)
+    odds = openings.select("piece", (toxic / ordinary).alias("odds"))
+    opened = contexts.withColumn("piece", _opening("context")).join(odds, "piece", "left")
+    return opened.drop("piece").fillna(1.0, "odds")
+
+
+def _opens_word(key: str) -> Column:
+    return F.shiftrightunsigned(key, HALF_BITS) == WORD_START
+
+
+def _opening(key: str) -> Column:
+    """The piece that opens the word of an event or a context; 0 for ``WORD_START`` itself."""
+    opened = F.shiftrightunsigned(key, HALF_BITS).bitwiseAND(~1)
+    return F.when(_opens_word(key), F.col(key).bitwiseAND(PIECE_HALF)).otherwise(opened)
+
+
+def _mixture(ordinary: Column, toxic: Column, toxic_share: float) -> Column:
+    """Both classes, each weighted by how likely the event is its own, given the word's ``odds``."""
+    weight = toxic_share * F.col("odds")
+    share = KEEPS_CLASS * weight / (1 - toxic_share + weight) + (1 - KEEPS_CLASS) * toxic_share
+    return (1 - share) * ordinary + share * toxic
+
+
 def _probability(name: str) -> Column:
     n_classes = sum((F.col(f"n_{one}") > 0).cast("int") for one in CLASSES)
     own = _discounted(F.col(f"n_{name}"), F.col(f"total_{name}"))

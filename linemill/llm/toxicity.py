@@ -7,7 +7,8 @@ its events, divided by its words. The score follows from the difference between
 
 Even a toxic text consists mostly of ordinary words, so its model mixes the toxic class into the
 ordinary one. Familiar prose then cannot outweigh an insult in it, and the chance differences
-between the classes, of which a large vocabulary has many, stay small.
+between the classes, of which a large vocabulary has many, stay small. The more a stem speaks for
+the toxic class, the more that class decides the word's other two events.
 """
 
 from __future__ import annotations
@@ -24,18 +25,18 @@ from pyspark.sql import functions as F
 
 from linemill.llm.batches import owners_of, sliced
 from linemill.llm.columns import spare_name, whole_text
-from linemill.llm.kneser_ney import CLASSES, HALF_BITS, Estimate, estimate, term_keys
+from linemill.llm.kneser_ney import CLASSES, HALF_BITS, WORD_START, Estimate, estimate, term_keys
 from linemill.llm.learning import balanced_sample, binary_labels, minimise, sigmoid
 from linemill.llm.lookup import SplitTable, split_table, with_means
 from linemill.llm.scratch import Scratch, join_ids
 from linemill.llm.scripts import with_plain_spacing
-from linemill.llm.words import BLANK_PUNCTUATION, HASH_MULTIPLIER, hash_bytes, split_words
+from linemill.llm.words import BLANK_PUNCTUATION, hash_bytes, split_words
 
 STEM_LETTERS = 5
 ONSET_LETTERS = 2
 EVENTS_PER_WORD = 3
-# The half keys of the context in which every stem stands, and of the onset after a text's end.
-WORD_START = END_OF_TEXT = 1
+# The half key of the onset after a text's end.
+END_OF_TEXT = 1
 CALIBRATION_PENALTY = 0.01
 
 
@@ -110,26 +111,23 @@ def _word_events(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A row of event keys for every word of the texts, and the offsets of the texts among them."""
     words = split_words(with_plain_spacing(pc.utf8_lower(texts), 1), BLANK_PUNCTUATION)
     spellings = words.vocabulary.view(pa.large_string())
-    stem = _hashes(pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS))
-    ending = _hashes(pc.utf8_replace_slice(spellings, 0, STEM_LETTERS, ""))
-    onset = _half(_hashes(pc.utf8_slice_codeunits(spellings, 0, ONSET_LETTERS)))
-    before_ending, before_onset = stem * HASH_MULTIPLIER, ~stem * HASH_MULTIPLIER
+    stem = _half_keys(pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS))
+    ending = _half_keys(pc.utf8_replace_slice(spellings, 0, STEM_LETTERS, ""))
+    onset = _half_keys(pc.utf8_slice_codeunits(spellings, 0, ONSET_LETTERS))
     next_onset = _following(onset[words.codes], words.offsets, END_OF_TEXT)
     events = [
-        (WORD_START << HALF_BITS | _half(stem))[words.codes],
-        (_half(before_ending) << HALF_BITS | _half(ending))[words.codes],
-        (_half(before_onset) << HALF_BITS)[words.codes] | next_onset,
+        (WORD_START << HALF_BITS | stem)[words.codes],
+        (stem << HALF_BITS | ending)[words.codes],
+        ((stem + 1) << HALF_BITS)[words.codes] | next_onset,
     ]
     return np.column_stack(events), words.offsets
 
 
-def _hashes(pieces: pa.Array) -> np.ndarray:
+def _half_keys(pieces: pa.Array) -> np.ndarray:
+    """An even hash above 0 for each piece."""
     distinct = pieces.view(pa.large_binary()).dictionary_encode()
-    return hash_bytes(distinct.dictionary.to_numpy(zero_copy_only=False))[distinct.indices]
-
-
-def _half(hashes: np.ndarray) -> np.ndarray:
-    return np.maximum(hashes >> HALF_BITS, 1).view(np.int64)
+    hashes = hash_bytes(distinct.dictionary.to_numpy(zero_copy_only=False))
+    return np.maximum((hashes >> HALF_BITS).view(np.int64) & ~1, 2)[distinct.indices]
 
 
 def _following(values: np.ndarray, offsets: np.ndarray, at_end: int) -> np.ndarray:
@@ -203,8 +201,9 @@ def _held_out_gaps(sample: DataFrame, models: Estimate, toxic_share: float) -> D
             yield from sums.rename_columns(["doc_id", "label", "key", "own", "share"]).to_batches()
 
     schema = "doc_id bigint, label int, key bigint, own bigint, share double"
-    events = models.with_held_out_ratio(_labelled_texts(sample).mapInArrow(tally, schema))
-    gap = F.sum(F.col("share") * F.log(1 - toxic_share + toxic_share * F.col("ratio")))
+    sightings = _labelled_texts(sample).mapInArrow(tally, schema)
+    events = models.with_held_out_ratio(sightings, toxic_share)
+    gap = F.sum(F.col("share") * F.log("ratio"))
     return events.groupBy("doc_id", "label").agg(gap.alias("gap"))
 
 

@@ -9,8 +9,8 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.llm import lookup
-from linemill.llm.kneser_ney import UNIFORM
+from linemill.llm import lookup, toxicity
+from linemill.llm.kneser_ney import UNIFORM, Estimate
 from linemill.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.support import ODD_TEXTS, column, corpus, prose, vocabulary, with_clashing_columns
 from tests.support import plan, rows
@@ -68,11 +68,15 @@ class PlainKneserNey:
         return result
 
     def log_likelihood(self, text, toxic_share):
-        def of_event(event):
-            ordinary, toxic = (self.probability(label, *event) for label in (0, 1))
-            return math.log((1 - toxic_share) * ordinary + toxic_share * toxic)
+        def mixed(event, share):
+            return (1 - share) * self.probability(0, *event) + share * self.probability(1, *event)
 
-        return fmean(sum(map(of_event, events_of(*pair))) for pair in word_pairs(text))
+        def of_word(stem, *others):
+            of_stem = mixed(stem, toxic_share)
+            share_after_stem = toxic_share * fmean([self.probability(1, *stem) / of_stem, 1])
+            return math.log(of_stem * math.prod(mixed(one, share_after_stem) for one in others))
+
+        return fmean(of_word(*events_of(*pair)) for pair in word_pairs(text))
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +120,25 @@ def test_both_likelihoods_are_those_of_the_plain_models(
         assert likelihoods == pytest.approx(expected, abs=1e-9)
 
 
+def test_with_nothing_held_out_the_curve_is_fitted_on_the_plain_gaps(spark, classes, monkeypatch):
+    held_out, gaps = Estimate.with_held_out_ratio, []
+
+    def with_own_counts(models, sightings, share):
+        return held_out(models, sightings.withColumn("own", F.lit(0)), share)
+
+    def record(evidence, _):
+        gaps.extend(0.01 * math.sinh(value) for value in evidence)
+        return 1.0, 0.0
+
+    monkeypatch.setattr(Estimate, "with_held_out_ratio", with_own_counts)
+    monkeypatch.setattr(toxicity, "_calibrate", record)
+    toxic, ordinary = classes[0][:10], classes[1][:20]
+    fit(spark, toxic, ordinary, toxic_share=0.01)
+    likelihood = PlainKneserNey(toxic, ordinary).log_likelihood
+    expected = [likelihood(text, 0.01) - likelihood(text, 0) for text in toxic + ordinary]
+    assert gaps == pytest.approx(expected, abs=1e-9)
+
+
 def test_toxicity_of_unseen_texts(spark, model):
     generator = random.Random(3)
     toxic = [INSULTS[:2], ["ZYXWQED!", "Zyxwqish"], [" ".join(THREAT)] * 4]
