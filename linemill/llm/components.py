@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.scratch import Scratch
+from linemill.operators.joins import join_left
 
 # How many edges a task contracts at once.
 MAX_LOCAL_EDGES = 2_000_000
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ``links`` has two columns of ids. Each pass moves every edge from its smaller end to the least
     neighbour of that end, and then lets each task reduce the edges it holds to stars. A path
     halves in every pass. Edges are gathered by their larger end only, which has few of them, so the
-    centre of a huge component is never a group.
+    centre of a huge component is never a group. Where it is a join key, it is salted.
     """
     ends = [F.col(name).cast("bigint") for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
@@ -30,8 +31,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         edges = scratch.save(by_node.mapInArrow(_contract, "node bigint, root bigint"))
         if _are_stars(edges):
             return edges
-        parents = edges.groupBy(F.col("node").alias("child")).agg(F.min("root").alias("parent"))
-        edges = edges.join(scratch.save(parents), F.col("root") == F.col("child"), "left")
+        parents = edges.groupBy("node").agg(F.min("root")).toDF("root", "parent")
+        edges = join_left(edges, scratch.save(parents), "root")
         edges = edges.select("node", F.coalesce("parent", "root").alias("root"))
 
 

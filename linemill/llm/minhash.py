@@ -6,6 +6,8 @@
    comparison per member, and it settles a bucket of near copies however large it is.
 3. The members of buckets that still span several components go to ``join_remaining``, which finds
    the links left among them exactly, without comparing all pairs.
+
+A digest, a bucket or a pivot that many documents share is salted wherever it is a join key.
 """
 
 from __future__ import annotations
@@ -26,9 +28,11 @@ from linemill.llm.batches import map_text, rows_as_lists, struct_array
 from linemill.llm.columns import spare_name, whole_text
 from linemill.llm.components import connected_components, with_component
 from linemill.llm.prefix_join import join_remaining
-from linemill.llm.scratch import Scratch, join_ids, without_ids
+from linemill.llm.scratch import Scratch, join_groups, join_ids, without_ids
 from linemill.llm.words import HASH_MULTIPLIER, KEEP_PUNCTUATION, split_words, window_hashes
+from linemill.operators.joins import join_inner
 from linemill.plans.lineage import checkpoint
+from linemill.plans.skew import find_hot_keys
 
 # The permutations act on so many slots. Shingles that share one can only add candidates.
 N_SLOTS = 1 << 20
@@ -112,14 +116,19 @@ def find_near_duplicates(documents: DataFrame, minhash: MinHash = MinHash()) ->
     with Scratch(documents.sparkSession) as scratch:
         sketches = scratch.save(_sketch(documents, minhash))
         nodes = scratch.save(
-            sketches.where(F.col("n_shingles") > 0)
-            .groupBy("digest")
-            .agg(F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets"))
+            sketches.groupBy("digest", "n_shingles").agg(
+                F.min("doc_id").alias("node"),
+                F.count("*").alias("n_rows"),
+                F.any_value("buckets").alias("buckets"),
+            )
         )
-        components = _link(nodes, documents, minhash, scratch)
-        by_digest = with_component(nodes.select("digest", "node"), components)
-        component = F.coalesce("component", "doc_id")
-        groups = sketches.join(by_digest, "digest", "left").select(
+        has_words = F.col("n_shingles") > 0
+        components = _link(nodes.where(has_words), documents, minhash, scratch)
+        by_digest = with_component(nodes.select("digest", "node", "n_rows"), components)
+        loses_rows = (F.col("n_rows") > 1) | (F.col("component") != F.col("node"))
+        by_digest = scratch.save(by_digest.where(loses_rows).drop("node"))
+        component = F.coalesce(F.when(has_words, F.col("component")), "doc_id")
+        groups = join_groups(sketches.drop("buckets"), by_digest, "digest", "left").select(
             "doc_id",
             "n_shingles",
             component.alias("component_id"),
@@ -169,17 +178,19 @@ def _sketch(documents: DataFrame, minhash: MinHash) -> DataFrame:
 def _link(nodes: DataFrame, documents: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """The connected components of the verified links between nodes."""
     bands = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = scratch.save(bands.join(scratch.save(shared.where(F.col("size") > 1)), "bucket"))
-    candidates = scratch.save(members.select(F.col("node").alias("doc_id")).distinct())
+    shared = bands.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n_rows"))
+    members = scratch.save(join_groups(bands, scratch.save(shared.where("n_rows > 1")), "bucket"))
+    sizes = nodes.select("node", "n_shingles").join(members.select("node").distinct(), "node")
+    sizes = scratch.save(sizes)
     texts = scratch.save(
-        join_ids(documents, candidates)
+        join_ids(documents, sizes.select(F.col("node").alias("doc_id")))
         .groupBy(F.col("doc_id").alias("node"))
         .agg(F.min_by(whole_text(), F.xxhash64("text")).alias("text"))
     )
 
     def verify(pairs: DataFrame) -> DataFrame:
-        return _verify(pairs, texts, minhash)
+        possible = _of_like_size(scratch.save(pairs.distinct()), sizes, minhash.exact_threshold)
+        return _verify(scratch.save(possible), texts, minhash)
 
     def as_lists(batch: pa.Array) -> pa.Array:
         return pa.array(minhash.hashed_shingles(batch), pa.list_(pa.int64()))
@@ -188,15 +199,27 @@ def _link(nodes: DataFrame, documents: DataFrame, minhash: MinHash, scratch: Scr
     components = connected_components(verify(others.select("node", "pivot")), scratch)
 
     others = with_component(others, components)
-    mixed = others.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    unsettled = others.join(scratch.save(mixed.where("mixed")), "bucket").select("node").distinct()
+    buckets = others.groupBy("bucket").agg(
+        (F.min("component") < F.max("component")).alias("mixed"), F.count("*").alias("n_rows")
+    )
+    mixed = scratch.save(buckets.where("mixed"))
+    unsettled = join_groups(others.select("bucket", "node"), mixed, "bucket")
+    unsettled = unsettled.select("node").distinct()
     elements = map_text(as_lists, "array<bigint>").alias("elements")
     sets = texts.join(unsettled, "node", "left_semi").select("node", elements)
     return join_remaining(sets, components, minhash.exact_threshold, verify, scratch)
 
 
+def _of_like_size(pairs: DataFrame, sizes: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ``(node, pivot)`` pairs that would link if the smaller set lay wholly in the larger."""
+    pairs = join_inner(pairs, sizes.toDF("pivot", "of_pivot"), "pivot")
+    smaller, larger = F.least("n_shingles", "of_pivot"), F.greatest("n_shingles", "of_pivot")
+    could_link = smaller * threshold.denominator >= larger * threshold.numerator
+    return pairs.join(sizes, "node").where(could_link).select("node", "pivot")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The distinct ``(node, pivot)`` pairs that link, judged on their words and not on hashes."""
+    """The saved ``(node, pivot)`` pairs that link, judged on their words and not on hashes."""
     threshold = minhash.exact_threshold
 
     def links(own_texts: pa.Array, pivot_texts: pa.Array) -> pa.Array:
@@ -208,10 +231,10 @@ def _verify(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
         return pa.array(verdicts, pa.bool_())
 
     texts = texts.select("node", F.col("text").cast("binary"))
+    pivots = texts.toDF("pivot", "pivot_text")
     return (
-        pairs.distinct()
-        .join(texts, "node")
-        .join(texts.toDF("pivot", "pivot_text"), "pivot")
+        find_hot_keys(pairs, pivots, ["pivot"], "left")
+        .join(pairs.join(texts, "node"), pivots)
         .where(F.arrow_udf(links, "boolean").asNondeterministic()("text", "pivot_text"))
         .select("node", "pivot")
     )

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from linemill.llm.columns import draw
 from linemill.llm.components import connected_components, with_component
-from linemill.llm.scratch import Scratch
+from linemill.llm.scratch import Scratch, join_groups
+from linemill.operators.joins import join_inner
 
 # An element starts with about so many pivots, and gets so many times more in each further pass.
 FIRST_PIVOTS = 32
@@ -51,7 +52,8 @@ def join_remaining(
         outsider = F.col("component") != F.col("largest_component")
         drawn = draw("node") * F.col("n_outsiders") < n_pivots
         is_pivot = (outsider & drawn) | (F.col("node") == F.col("smallest_set"))
-        entries = scratch.save(entries.join(contested, "element").withColumn("is_pivot", is_pivot))
+        entries = join_groups(entries, contested, "element")
+        entries = scratch.save(entries.withColumn("is_pivot", is_pivot))
         links = scratch.save(verify(_pivot_pairs(entries)))
         if not links.isEmpty():
             components = connected_components(components.union(links), scratch)
@@ -79,7 +81,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction, scratch: Scratch) -> DataFra
     overlap, size = F.col("overlap"), F.col("size")
     part, whole = threshold.numerator, threshold.denominator
     return (
-        elements.join(shared, "element")
+        join_groups(elements, shared.withColumn("n_rows", F.col("frequency")), "element")
         .withColumn("overlap", F.row_number().over(common_first).cast("bigint"))
         .withColumn("reach", F.floor(overlap * (part + whole) / part) - size)
         .where((overlap * whole >= size * part) & (F.col("reach") >= F.col("least_size")))
@@ -94,6 +96,7 @@ def _contested_elements(entries: DataFrame) -> DataFrame:
     )
     by_element = by_component.groupBy("element").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest_component"),
+        F.sum("n").alias("n_rows"),
         (F.sum("n") - F.max("n")).alias("n_outsiders"),
         F.min("smallest")["node"].alias("smallest_set"),
     )
@@ -110,5 +113,5 @@ def _pivot_pairs(entries: DataFrame) -> DataFrame:
         & (F.col("pivot.size") <= F.col("reach"))
     )
     once = ~F.col("is_pivot") | (F.col("node") > F.col("pivot.node"))
-    pairs = entries.join(pivots, "element").where(could_link & once)
+    pairs = join_inner(entries, pivots, "element").where(could_link & once)
     return pairs.select("node", F.col("pivot.node").alias("pivot"))

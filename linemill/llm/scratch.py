@@ -1,8 +1,8 @@
-"""Working tables in the shared folder, and joins that spare the corpus a shuffle."""
+"""Working tables in the shared folder, and joins with them that spare a shuffle or a count."""
 
 from __future__ import annotations
 
-from typing import Self
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from linemill.llm.columns import spare_name
 from linemill.plans.bitmap import split_by_keys
 from linemill.plans.lineage import shared_folder
+from linemill.plans.skew import find_hot_keys
 from linemill.session import settings
 from linemill.sources.filesystem import OwnFolders
 
@@ -49,6 +50,19 @@ class Scratch:
         return self._spark.read.schema(df.schema).parquet(path)
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, on: str, how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join rows with a saved table of their groups, which has ``n_rows`` for each key.
+
+    Those sizes tell which groups are hot, so these are salted without another pass over the rows.
+    They decide nothing else, and ``n_rows`` is not among the columns of the result.
+    """
+    counts = groups.select(on, "n_rows", F.lit(1)).toDF(on, "n_left", "n_right")
+    groups = groups.drop("n_rows")
+    return find_hot_keys(rows, groups, [on], "left", counts).join(rows, groups, how)
+
+
 def join_ids(rows: DataFrame, ids: DataFrame, on: str = "doc_id") -> DataFrame:
     """The rows that a narrow table of distinct ids names, followed by its other columns.
 

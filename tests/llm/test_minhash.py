@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linemill.llm import minhash as minhash_module
 from linemill.llm import prefix_join, scratch
 from linemill.llm.minhash import (
     MinHash,
@@ -18,12 +19,13 @@ from linemill.llm.minhash import (
 from linemill.llm.scratch import Scratch
 from tests.llm.support import (
     ODD_TEXTS,
+    column,
     corpus,
     smallest_reachable,
     vocabulary,
     with_clashing_columns,
 )
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, rows, settings
 
 WORDS = vocabulary(0, 3000)
 PAIRS = "node bigint, pivot bigint"
@@ -82,6 +84,29 @@ def test_a_pair_right_on_the_threshold_links_and_whole_texts_count(spark):
     assert [row.component_id for row in found.collect()] == [0, 0, 2, 3, 4, 5]
 
 
+def test_floods_of_copies_near_copies_and_blank_texts_without_broadcasts(spark):
+    generator = random.Random(3)
+    near = [" ".join(edited(generator, WORDS[:40], 1)) for _ in range(1200)]
+    texts = [*near, *[near[-1]] * 1200, *[" ", None] * 600, "all alone"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = find_near_duplicates(corpus(spark, texts), MinHash(shingle_words=2))
+    assert column(found, "component_id") == [0] * 2400 + [*range(2400, 3601)]
+
+
+def test_texts_of_unlike_size_are_not_fetched(spark, monkeypatch):
+    verify, fetched = minhash_module._verify, set()
+
+    def recorded(pairs, *others):
+        fetched.update(map(frozenset, rows(pairs)))
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(minhash_module, "_verify", recorded)
+    texts = [" ".join(WORDS[:size]) for size in (100, 80, 79, 126)]
+    found = find_near_duplicates(corpus(spark, texts), MinHash(shingle_words=1))
+    assert_rows(found, by_all_pairs(texts, 1))
+    assert fetched == {frozenset({0, 1}), frozenset({1, 2})}
+
+
 def test_signatures_are_minima_under_shifts_of_one_permutation_and_estimate_jaccard():
     minhash = MinHash(shingle_words=1, bands=100, rows=10)
     first, second = minhash.permutations()
