inverted_index_update: hold fewer postings in each task

Symptom: Updating and reading a large stored index spilled to disk.
Evidence: Every posting was shuffled and sorted to merge offset lists, and once more to drop old versions when the replaced names were too many to broadcast. On 14 MB of input the merge alone took in 3,033,841 rows (71 MB).
Fix: Only postings of replaced files and of files with several passages are shuffled, picked by a bitmap of bounded size. A task sorts the postings of about 8 MB of new text or 16 MB of stored index.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 908 -> 785 s, shuffle 1.03 -> 0.45 GB, spill 0.07 -> 0.00 GB, read 0.86 -> 1.02 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 403 -> 202 MB; at 6 GB of input CPU 2871 -> 2334 s, shuffle 7.27 -> 4.01 GB, spill 3.01 -> 0.00 GB, read 4.77 -> 5.32 GB, longest task 53 -> 35 s, peak JVM execution memory of a task 940 -> 241 MB; with hot keys, at 1 GB of input CPU 880 -> 740 s, shuffle 1.03 -> 0.45 GB, spill 0.07 -> 0.00 GB, read 0.86 -> 1.02 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 403 -> 202 MB.

@@ -1,11 +1,12 @@
 """A positional inverted index over passages: as a table, as text lines, and kept up to date.
 
-The corpus is read and cut into words once, into *pieces* ``(word, file_name, offsets)``. A piece
-holds a word's occurrences in one passage, so it stays small however large a file or common a word.
+The corpus is read once and cut into *pieces* ``(word, file_name, offsets)``. A piece holds a word's
+occurrences in one passage, so it stays small however large a file or common a word.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import Literal
@@ -15,9 +16,12 @@ from pyspark.sql import functions as F
 
 from linemill.kernels.offsets import list_offsets, locate_words
 from linemill.kernels.postings import join_lines
+from linemill.operators.aggregates import group_count
 from linemill.operators.joins import attach, join_inner, latest_per_key
+from linemill.plans.bitmap import split_by_keys
 from linemill.plans.lineage import checkpoint
-from linemill.plans.sizing import collect_bounded, fits_broadcast
+from linemill.plans.sizing import collect_bounded, fits_broadcast, scan_limit, useful_tasks
+from linemill.session import settings
 from linemill.sources.passages import cut_passages, list_files, map_passages, read_files
 from linemill.sources.stored import StoredTable
 from linemill.sources.text import Source
@@ -29,6 +33,10 @@ POSTINGS_PER_LINE = 100_000
 POSTINGS_PER_ROW = 32
 # Up to so many looked-up words become a filter of the scan; more would touch most pages anyway.
 MAX_PUSHED_WORDS = 10_000
+# A task sorts all the pieces that it stores, and in memory they can take over ten times the bytes
+# they came from. So it gets only about this much new text, or this much of the stored index.
+TASK_TEXT_BYTES = 8 * 1024**2
+TASK_STORED_BYTES = 16 * 1024**2
 
 
 def token_offsets(passages: DataFrame) -> DataFrame:
@@ -58,11 +66,23 @@ def inverted_index(passages: DataFrame, mode: OffsetMode = "nominal") -> DataFra
     return merge_pieces(index_pieces(passages, mode, by=["file_name"]))
 
 
-def merge_pieces(pieces: DataFrame) -> DataFrame:
-    """The rows of ``inverted_index``. No list grows with the corpus, only with a file's size."""
-    offsets = F.sort_array(F.flatten(F.collect_list("offsets"))).alias("offsets")
-    merged = pieces.repartition("word", "file_name").groupBy("word", "file_name").agg(offsets)
-    return merged.select("word", "file_name", _n_postings().alias("n"), "offsets")
+def merge_pieces(pieces: DataFrame, passage_counts: DataFrame | None = None) -> DataFrame:
+    """The rows of ``inverted_index``. No list grows with the corpus, only with a file's size.
+
+    ``passage_counts`` gives every ``file_name`` its number ``n`` of passages, or null if unknown.
+    The pieces of a name with only one are finished rows, and are spared the shuffle.
+    """
+    pieces = pieces.select("word", "file_name", "offsets")
+    if passage_counts is None:
+        merged = _gather_offsets(pieces)
+    else:
+        # Files without a name share their rows too. Unlike the name, its hash is never null.
+        key = F.xxhash64("file_name").alias("key")
+        divided = passage_counts.where(F.isnull("n") | (F.col("n") > 1)).select(key)
+        partial_lists, whole_lists = split_by_keys(pieces.select("*", key), divided, "key")
+        merged = _gather_offsets(partial_lists).unionByName(whole_lists.drop("key"))
+    offsets = F.sort_array("offsets").alias("offsets")
+    return merged.select("word", "file_name", _n_postings().alias("n"), offsets)
 
 
 def index_lines(
@@ -125,8 +145,8 @@ class StoredIndex:
     """An inverted index of the latest version of every file name, updated as versions arrive.
 
     It holds pieces with their sizes, sorted by word within each file. Beside them each version has
-    one header row. The header keeps an older version from returning, even where the latest one has
-    no words.
+    one header row, whose ``n`` counts its passages. The header keeps an older version from
+    returning, even where the latest one has no words.
     """
 
     _SCHEMA = (
@@ -139,7 +159,8 @@ class StoredIndex:
 
     def read(self) -> DataFrame:
         """``(word, file_name, offsets)`` as of the last complete update."""
-        return merge_pieces(self._table.read().where(~F.col("header"))).drop("n")
+        rows = self._table.read()
+        return merge_pieces(rows.where(~F.col("header")), rows.where("header")).drop("n")
 
     def look_up(self, words: DataFrame) -> DataFrame:
         """The pieces ``(word, file_name, n, offsets)`` of the values in the column ``word``."""
@@ -155,7 +176,8 @@ class StoredIndex:
 
         No other file is opened. Delivering a version again changes nothing.
         """
-        files = FileVersions(self._table.spark, source)
+        spark = self._table.spark
+        files = FileVersions(spark, source)
         headers = self._table.read().where("header")
         newer = checkpoint(
             files.latest()
@@ -163,22 +185,51 @@ class StoredIndex:
             .where(F.isnull("old") | (F.col("file_id") > F.col("old")))
             .select("file_name", "file_id", F.lit(True).alias("header"))
         )
-        if not newer.isEmpty():
-            pieces = checkpoint(index_pieces(files.passages(newer)))
-            pieces = pieces.withColumns({"n": _n_postings(), "header": F.lit(False)})
-            self._table.merge(newer.unionByName(pieces, allowMissingColumns=True))
+        if newer.isEmpty():
+            return
+        passages = checkpoint(files.passages(newer))
+        counted = newer.join(group_count(passages, "file_name"), "file_name", "left")
+        new_headers = checkpoint(counted.fillna(0, "n"))
+        pieces = index_pieces(_limit_text_per_task(passages))
+        pieces = pieces.withColumns({"n": _n_postings(), "header": F.lit(False)})
+        task_bytes = min(scan_limit(spark), TASK_STORED_BYTES)
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": task_bytes}):
+            self._table.merge(new_headers.unionByName(pieces, allowMissingColumns=True))
+
+
+def _limit_text_per_task(passages: DataFrame) -> DataFrame:
+    """Deal stored passages out anew if a partition has more than ``TASK_TEXT_BYTES`` of text."""
+    sizes = passages.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("n"))
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
+    if (largest or 0) <= TASK_TEXT_BYTES:
+        return passages
+    n_tasks = max(math.ceil(total / TASK_TEXT_BYTES), useful_tasks(passages.sparkSession, total))
+    return passages.repartition(n_tasks, "file_name", "start")
 
 
 def _drop_replaced_versions(rows: DataFrame) -> DataFrame:
-    """Only names with several headers are looked up, so the postings normally stay unshuffled."""
-    contested = (
+    """Only names with several headers are looked up; the other postings stay where they are."""
+    contested = checkpoint(
         rows.where("header")
         .groupBy("file_name")
         .agg(F.min("file_id").alias("oldest"), F.max("file_id").alias("latest"))
         .where(F.col("oldest") < F.col("latest"))
     )
-    is_current = F.col("file_id") == F.coalesce("latest", "file_id")
-    return attach(rows, contested, "file_name").where(is_current).select(rows.columns)
+
+    def current(candidates: DataFrame) -> DataFrame:
+        is_current = F.col("file_id") == F.coalesce("latest", "file_id")
+        return attach(candidates, contested, "file_name").where(is_current).select(rows.columns)
+
+    if fits_broadcast(contested):
+        return current(rows)
+    # A row without a file id is never current, whether or not its name is looked up.
+    candidates, others = split_by_keys(rows.dropna(subset="file_id"), contested, "file_name")
+    return current(candidates).unionByName(others)
+
+
+def _gather_offsets(pieces: DataFrame) -> DataFrame:
+    offsets = F.flatten(F.collect_list("offsets")).alias("offsets")
+    return pieces.repartition("word", "file_name").groupBy("word", "file_name").agg(offsets)
 
 
 def _n_postings() -> Column:

@@ -25,6 +25,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return _sql_settings(spark).numShufflePartitions()
 
 
+def scan_limit(spark: SparkSession) -> int:
+    """``spark.sql.files.maxPartitionBytes`` in bytes."""
+    return _sql_settings(spark).filesMaxPartitionBytes()
+
+
 def partition_count(df: DataFrame) -> int:
     """The number of partitions of a DataFrame that is already cached or checkpointed."""
     return df.rdd.getNumPartitions()

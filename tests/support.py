@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import inspect
 import math
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -129,6 +130,22 @@ def counting_reads(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     return df.mapInArrow(count, df.schema), counter
 
 
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs that ``work`` starts write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    scala_context, tracker = context._jsc.sc(), context.statusTracker()
+    scala_context.listenerBus().waitUntilEmpty()
+    jobs = scala_context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    store = scala_context.statusStore()
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextmanager
 def stopping_before_publish() -> Iterator[None]:
     """Expect the block to be stopped once it has written its data but not yet published it."""

@@ -5,16 +5,28 @@ import random
 import re
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from linemill.jobs import corpus
 from linemill.operators import index, search
 from linemill.sources.passages import cut_passages
+from linemill.sources.stored import StoredTable
 from tests.awkward_tables import random_text
-from tests.support import assert_rows, counting_reads, frame, plan, settings, write_files
+from tests.support import (
+    assert_rows,
+    counting_reads,
+    frame,
+    plan,
+    settings,
+    shuffled_rows,
+    write_files,
+)
 
 FILE_SCHEMA = "file_id bigint, file_name string, body string"
 FILES = [(no, f"{no % 7}.txt", random_text(random.Random(no), 15 * no)) for no in range(10)]
+# Made up for the tests: one-line files with 10,000 postings in all.
+ONE_LINERS = [(no, f"{no}.txt", " ".join(f"w{at}" for at in range(200))) for no in range(50)]
 
 
 def words_of(text: str) -> list[str]:
@@ -81,6 +93,42 @@ def test_stored_index_keeps_only_the_latest_versions(spark, tmp_path):
     assert_rows(stored.read(), [(*key, offsets) for key, offsets in expected.items()])
 
 
+def test_an_update_leaves_the_postings_of_other_files_unshuffled(spark, tmp_path, as_if_large):
+    stored = index.StoredIndex(spark, str(tmp_path))
+    stored.update(frame(spark, FILE_SCHEMA, ONE_LINERS))
+    later = [(99, "0.txt", "several passages\n" * 9)]
+    assert shuffled_rows(spark, lambda: stored.update(frame(spark, FILE_SCHEMA, later))) < 1000
+    assert shuffled_rows(spark, stored.read().collect) < 1000
+    expected = nominal_postings(later + ONE_LINERS[1:])
+    assert_rows(stored.read(), [(*key, offsets) for key, offsets in expected.items()])
+
+
+def test_a_task_sorts_only_a_share_of_a_large_delivery(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index, "TASK_TEXT_BYTES", 2000)
+    delivery = frame(spark, FILE_SCHEMA, ONE_LINERS).coalesce(1)
+    index.StoredIndex(spark, str(tmp_path)).update(delivery)
+    stored = [pq.read_table(path)["word"].drop_null() for path in tmp_path.rglob("*.parquet")]
+    assert sum(map(len, stored)) == 10_000 and max(map(len, stored)) <= 2000
+    assert all(words == words.sort() for words in stored)
+
+
+def test_stored_index_of_null_empty_and_repeated_rows(spark, tmp_path, as_if_large):
+    first = [(1, "a", "x y x"), (1, "a", "x y x"), (2, None, "x"), (None, "b", "x"), (3, "c", "x")]
+    later = [(4, "c", ""), (None, "d", "x"), (5, "e", None)]
+    stored = index.StoredIndex(spark, str(tmp_path))
+    for delivery in (first, later, [(6, "d", "z")]):
+        stored.update(frame(spark, FILE_SCHEMA, delivery))
+    assert_rows(stored.read(), [("x", "a", [0, 0, 4, 4]), ("y", "a", [2, 2]), ("z", "d", [0])])
+
+
+def test_pieces_are_merged_if_their_header_has_no_passage_count(spark, tmp_path):
+    schema = index.StoredIndex._SCHEMA
+    pieces = [("x", "a", 1, 1, [offset], False) for offset in (9, 0)]
+    rows = frame(spark, schema, [(None, "a", 1, None, None, True), *pieces])
+    StoredTable(spark, str(tmp_path), schema).replace(rows)
+    assert_rows(index.StoredIndex(spark, str(tmp_path)).read(), [("x", "a", [0, 9])])
+
+
 def test_both_forms_of_the_index_come_from_one_read(spark, tmp_path, as_if_large):
     files, reads = counting_reads(frame(spark, FILE_SCHEMA, FILES))
     table = corpus.run_inverted_index(spark, files, str(tmp_path))
