inverted_index: skip the second shuffle for finished offset lists

Symptom: Building the index shuffled 199 MB for 14 MB of input.
Evidence: All postings were shuffled twice, 88 MB into word order and 83 MB to merge lists per word and file, although a file name with a single passage has nothing to merge.
Fix: Count the passages of each name and merge only for names with several, picked by a bitmap of bounded size. The shuffle into word order stays, as the text output needs it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 848 -> 955 s, shuffle 2.10 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4279 -> 3823 s, shuffle 12.66 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 36 -> 49 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1281 -> 868 s, shuffle 2.10 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 38 -> 16 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.jobs.results import create_result, protect_sources
+from linemill.operators.aggregates import group_count
 from linemill.operators.index import (
     FileVersions,
     StoredIndex,
     index_lines,
     index_pieces,
     merge_pieces,
+    require_offset_mode,
 )
 from linemill.operators.search import concordance
 from linemill.operators.words import passage_lines, tokenize, word_count
@@ -33,9 +35,12 @@ def run_inverted_index(
 ) -> DataFrame:
     """Write the file and offset of every occurrence of every word, replacing the output."""
     protect_sources(spark, output, source)
-    pieces = checkpoint(index_pieces(read_passages(spark, source), mode))
+    require_offset_mode(mode)
+    passages = checkpoint(read_passages(spark, source))
+    passage_counts = checkpoint(group_count(passages, "file_name"))
+    pieces = checkpoint(index_pieces(passages, mode))
     write_key_values(index_lines(pieces, separator), output, "{word}", "{postings}")
-    return merge_pieces(pieces)
+    return merge_pieces(pieces, passage_counts)
 
 
 def run_inverted_index_update(spark: SparkSession, source: Source, index: str) -> DataFrame:

@@ -50,12 +50,17 @@ def token_offsets(passages: DataFrame) -> DataFrame:
     return map_passages(passages, locate_words, added)
 
 
+def require_offset_mode(mode: str) -> None:
+    """Reject anything but an ``OffsetMode``."""
+    if mode not in ("nominal", "bytes"):
+        raise ValueError(f"mode must be 'nominal' or 'bytes', not {mode!r}")
+
+
 def index_pieces(
     passages: DataFrame, mode: OffsetMode = "nominal", by: Sequence[str] = ("file_name", "file_id")
 ) -> DataFrame:
     """``(*by, word, offsets)`` for each passage on its own, without a shuffle."""
-    if mode not in ("nominal", "bytes"):
-        raise ValueError(f"mode must be 'nominal' or 'bytes', not {mode!r}")
+    require_offset_mode(mode)
     kernel = partial(list_offsets, "nominal_offset" if mode == "nominal" else "byte_offset")
     added = "word string, offsets array<bigint>"
     return map_passages(passages.select(*by, "start", "text"), kernel, added)

@@ -135,6 +135,24 @@ def test_both_forms_of_the_index_come_from_one_read(spark, tmp_path, as_if_large
     assert table.count() == len(nominal_postings(FILES)) and reads.value == len(FILES)
 
 
+def test_postings_of_short_files_are_shuffled_only_into_word_order(spark, tmp_path):
+    files = frame(spark, FILE_SCHEMA, ONE_LINERS).coalesce(1)
+
+    def build():
+        assert len(corpus.run_inverted_index(spark, files, str(tmp_path)).collect()) == 10_000
+
+    assert 10_000 <= shuffled_rows(spark, build) < 11_000
+
+
+def test_index_of_long_nameless_empty_and_repeated_files(spark, tmp_path, as_if_large):
+    repeated = [(20, "twice", "x y x")] * 2
+    odd = [(21, None, "x"), (22, None, "y x"), (None, "no id", "x"), (23, "a", ""), (24, "b", None)]
+    files = FILES + repeated + odd
+    table = corpus.run_inverted_index(spark, frame(spark, FILE_SCHEMA, files), str(tmp_path))
+    expected = [(*key, len(offsets), offsets) for key, offsets in nominal_postings(files).items()]
+    assert_rows(table, expected)
+
+
 def test_updating_from_a_folder_opens_only_changed_files(spark, tmp_path, as_if_large):
     folder, stored = tmp_path / "texts", str(tmp_path / "index")
 
