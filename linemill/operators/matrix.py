matrix_column_similarity: shuffle the column pairs once

Symptom: Ten times the matrix took 23 times the shuffle, 4.2 and 97 MB.
Evidence: Once the column lengths were too many to broadcast, all 1,166,364 pairs were shuffled three more times to look them up. The cells were also summed three times.
Fix: Join the lengths to the cells, which are summed once, and carry them through the product. The number of join tasks follows the number of products.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 722 -> 511 s, shuffle 1.22 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 2066 -> 1031 s, shuffle 7.28 -> 3.27 GB, spill 0.10 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 1074 -> 369 MB; with hot keys, at 1 GB of input CPU 735 -> 479 s, shuffle 1.22 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -7,6 +7,7 @@ their zeros. Shapes come from the data and are not checked.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -15,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.kernels.tiles import add_tiles, multiply_tiles
-from linemill.operators.aggregates import group_sums
+from linemill.operators.aggregates import group_count, group_sums
 from linemill.operators.joins import attach, join_inner
 from linemill.operators.ordering import require_positive
 from linemill.operators.relational import union_all
 from linemill.plans.lineage import checkpoint
-from linemill.plans.sizing import collect_bounded, looks_small
+from linemill.plans.sizing import collect_bounded, looks_small, scan_tasks, shuffle_partitions
 from linemill.plans.skew import HotKeys, count_keys, find_hot_keys
+from linemill.session import settings
 
 COORDINATES = ["row_id", "col_id"]
 CELL = [*COORDINATES, "value"]
@@ -33,19 +35,25 @@ TILE_SIDE = 256
 SMALL_GRID_CELLS = 1_000_000
 # A full grid is laid out in bands of about this many columns.
 GRID_BAND_WIDTH = 1024
+# A row of five numbers in Spark's memory: a term with the lengths of its two columns.
+SIMILARITY_TERM_BYTES = 48
 
 # A product multiplies the vector by less than 2**160, so five of them cannot overflow a double.
 PRODUCTS_PER_RESCALE = 5
 
 
-def matrix_add(*matrices: DataFrame) -> DataFrame:
-    """The cell-wise sum of any number of matrices, in one pre-aggregated shuffle."""
-    return group_sums(union_all(*(matrix.select(CELL) for matrix in matrices)), COORDINATES)
+def matrix_add(*matrices: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The cell-wise sum of any number of matrices, in one pre-aggregated shuffle.
+
+    Cells keep the fields named in ``carried``, which must be equal wherever their coordinates are.
+    """
+    keys = [*COORDINATES, *carried]
+    return group_sums(union_all(*(matrix.select(*keys, "value") for matrix in matrices)), keys)
 
 
-def transpose(matrix: DataFrame) -> DataFrame:
-    """Rows for columns."""
-    return matrix.select("col_id", "row_id", "value").toDF(*CELL)
+def transpose(matrix: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Rows for columns. Cells keep the fields named in ``carried``."""
+    return matrix.select("col_id", "row_id", "value", *carried).toDF(*CELL, *carried)
 
 
 def matrix_multiply(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -78,15 +86,21 @@ def chain_product(a: DataFrame, b: DataFrame, c: DataFrame) -> DataFrame:
     return times(a, checkpoint(times(b, c, back)))
 
 
-def product_terms(a: DataFrame, b: DataFrame) -> DataFrame:
+def product_terms(
+    a: DataFrame, b: DataFrame, hot_keys: HotKeys | None = None, carried: Sequence[str] = ()
+) -> DataFrame:
     """The product before its sums: one cell for each pair of cells that share the inner index.
 
     Two large operands are stored once they are summed, as their keys are counted before the join.
+    Operands whose ``hot_keys`` are given are joined as they are. A term has the ``carried`` fields
+    of both its cells, with ``_a`` and ``_b`` after their names.
     """
-    a, b = matrix_add(a), matrix_add(b)
-    if not (looks_small(a) or looks_small(b)):
-        a, b = checkpoint(a), checkpoint(b)
-    return _terms(a, b, find_hot_keys(*_as_operands(a, b), ["inner"], "inner"))
+    if hot_keys is None:
+        a, b = matrix_add(a, carried=carried), matrix_add(b, carried=carried)
+        if not (looks_small(a) or looks_small(b)):
+            a, b = checkpoint(a), checkpoint(b)
+        hot_keys = find_hot_keys(*_as_operands(a, b), ["inner"], "inner")
+    return _terms(a, b, hot_keys, carried)
 
 
 def multiply_tiled(a: DataFrame, b: DataFrame, side: int = TILE_SIDE) -> DataFrame:
@@ -132,15 +146,19 @@ def column_similarity(matrix: DataFrame) -> DataFrame:
 
     This is the sparse product of the transpose with the matrix, so only cells that share a row
     meet, and a long row is split like any hot key. The cosine is null at length zero.
+
+    Pairs can far outnumber cells, so lengths are joined to the cells and pairs are shuffled once.
     """
-    cells = checkpoint(matrix_add(matrix))
-    upper = product_terms(transpose(cells), cells).where(F.col("row_id") <= F.col("col_id"))
-    pairs = checkpoint(matrix_add(upper).toDF("col_a", "col_b", "dot"))
-    lengths = pairs.where(F.col("col_a") == F.col("col_b")).select("col_a", F.sqrt("dot"))
-    for side in "ab":
-        pairs = attach(pairs, lengths.toDF(f"col_{side}", f"length_{side}"), f"col_{side}")
-    cosine = F.try_divide("dot", F.col("length_a") * F.col("length_b"))
-    return pairs.select("col_a", "col_b", "dot", cosine.alias("cosine"))
+    cells = checkpoint(matrix_add(matrix)).dropna(subset=COORDINATES)
+    col_id, value = F.col("col_id"), F.col("value")
+    diagonal = checkpoint(matrix_add(cells.select(col_id, col_id, value * value).toDF(*CELL)))
+    length = F.sqrt(value)
+    measured = attach(cells, diagonal.select(col_id, length.alias("length")), "col_id")
+    terms = _similarity_terms(measured, checkpoint(group_count(cells, "row_id")))
+    terms = terms.withColumn("scale", F.col("length_a") * F.col("length_b"))
+    upper = matrix_add(terms.where(F.col("row_id") < col_id), carried=["scale"])
+    pairs = upper.unionByName(diagonal.withColumn("scale", length * length))
+    return pairs.select(*CELL, F.try_divide(value, "scale")).toDF("col_a", "col_b", "dot", "cosine")
 
 
 def shape_report(matrices: DataFrame, by: str) -> DataFrame:
@@ -189,17 +207,41 @@ def power_iteration(matrix: DataFrame, iterations: int) -> DataFrame:
     return indices.join(vector, "col_id", "left").fillna(0.0, "weight").toDF("idx", "weight")
 
 
-def _as_operands(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _as_operands(
+    a: DataFrame, b: DataFrame, carried: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The two sides of a product, with the index that they share named ``inner``."""
     return (
-        a.select(CELL).toDF("row_id", "inner", "left"),
-        b.select(CELL).toDF("inner", "col_id", "right"),
+        a.select(*CELL, *carried).toDF("row_id", "inner", "left", *_of_sides(carried, "a")),
+        b.select(*CELL, *carried).toDF("inner", "col_id", "right", *_of_sides(carried, "b")),
     )
 
 
-def _terms(a: DataFrame, b: DataFrame, hot_keys: HotKeys) -> DataFrame:
-    pairs = hot_keys.join(*_as_operands(a, b))
-    return pairs.select(*COORDINATES, (F.col("left") * F.col("right")).alias("value"))
+def _of_sides(names: Sequence[str], *sides: str) -> list[str]:
+    return [f"{name}_{side}" for side in sides for name in names]
+
+
+def _terms(a: DataFrame, b: DataFrame, hot_keys: HotKeys, carried: Sequence[str] = ()) -> DataFrame:
+    pairs = hot_keys.join(*_as_operands(a, b, carried))
+    value = F.col("left") * F.col("right")
+    return pairs.select(*COORDINATES, value.alias("value"), *_of_sides(carried, "a", "b"))
+
+
+def _similarity_terms(cells: DataFrame, row_sizes: DataFrame) -> DataFrame:
+    """The terms of the transpose times the cells, with the ``length`` of both their columns.
+
+    The number of tasks follows the terms. Spark would size them by the far fewer cells they read.
+    """
+    spark = cells.sparkSession
+    counts = row_sizes.select("row_id", "n", "n").toDF("inner", "n_left", "n_right")
+    n_tasks = scan_tasks(spark, int(_count_terms(counts)) * SIMILARITY_TERM_BYTES)
+    hot_keys = find_hot_keys(*_as_operands(transpose(cells), cells), ["inner"], "inner", counts)
+    if hot_keys.grids is None:
+        # Without salts, one shuffle serves both sides of the join.
+        cells = cells.repartition(n_tasks, "row_id")
+    # A salted join takes its number of partitions from the session.
+    with settings(spark, {"spark.sql.shuffle.partitions": max(n_tasks, shuffle_partitions(spark))}):
+        return product_terms(transpose(cells, ["length"]), cells, hot_keys, ["length"])
 
 
 def _count_terms(counts: DataFrame) -> float:

@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from linemill.operators import factorization, matrix
 from linemill.operators.factorization import low_rank_factors
-from tests.support import assert_rows, counting_reads, frame
+from tests.support import assert_rows, counting_reads, frame, shuffled_rows
 
 SCHEMA = "row_id bigint, col_id bigint, value bigint"
 
@@ -41,6 +41,40 @@ def test_tiles_give_the_cells_of_the_plain_product(spark, scale):
     assert_rows(matrix.multiply_tiled(a, b, side=8), matrix.matrix_multiply(a, b).collect())
 
 
+def test_column_pairs_are_shuffled_once(spark, as_if_large):
+    # Made up for the test: 20 rows with 50 columns each to themselves.
+    blocks = cells(spark, np.kron(np.eye(20, dtype=np.int64), np.arange(1, 51)))
+    n_pairs = 20 * 50 * 51 // 2
+
+    def compare():
+        assert len(matrix.column_similarity(blocks).collect()) == n_pairs
+
+    assert shuffled_rows(spark, compare) < 1.5 * n_pairs
+
+
+def test_similarity_with_a_full_row_and_a_full_column(spark, as_if_large):
+    dense = sparse(1, (30, 20))
+    dense[0, :], dense[:, 0] = 7, -3
+    dots, lengths = dense.T @ dense, np.linalg.norm(dense, axis=0)
+    expected = [
+        (a, b, int(dots[a, b]), float(dots[a, b] / (lengths[a] * lengths[b])))
+        for a in range(20)
+        for b in range(a, 20)
+    ]
+    assert_rows(matrix.column_similarity(cells(spark, dense)), expected)
+
+
+def test_similarity_of_null_zero_and_repeated_cells(spark):
+    repeated = [(0, 0, 1), (0, 0, 1), (0, 1, 5), (0, 1, -5), (0, 2, -3), (1, 2, 4)]
+    nulls = [(None, 0, 9), (0, None, 9), (None, 4, 9), (1, 3, None)]
+    expected = [
+        *[(0, 0, 4, 1.0), (0, 1, 0, None), (0, 2, -6, -0.6), (1, 1, 0, None), (1, 2, 0, None)],
+        *[(2, 2, 25, 1.0), (2, 3, None, None), (3, 3, None, None)],
+    ]
+    assert_rows(matrix.column_similarity(frame(spark, SCHEMA, repeated + nulls)), expected)
+    assert_rows(matrix.column_similarity(frame(spark, SCHEMA, [])), [])
+
+
 @pytest.mark.parametrize("shapes", [(2, 20, 20, 20), (20, 20, 20, 2)])
 def test_chain_is_the_same_from_either_end(spark, shapes):
     a, b, c = (sparse(seed, shapes[seed : seed + 2]) for seed in range(3))
